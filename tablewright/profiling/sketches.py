@@ -1,0 +1,69 @@
+"""Cheap estimates for very large exports: one scan, with only small summaries shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablewright.functions.text import match_key, trim_text
+from tablewright.profiling.cells import Cells
+from tablewright.runtime import union_all
+
+# A theta sketch of 2 ** 14 hashes is exact up to that many values and within about 0.8% beyond.
+_SKETCH_BITS = 14
+# A frequent-items sketch of n entries miscounts by at most 3.5 / n of all values.
+_ENTRIES_PER_HOT_VALUE = 40
+
+
+def distinct_estimates(cells: Cells) -> DataFrame:
+    """Per column, its non-null values and about how many are distinct, however the rows are stored."""
+    sketch = F.theta_sketch_agg(F.xxhash64(match_key("value")), _SKETCH_BITS)
+    per_column = cells.values().dropna(subset=["value"]).groupBy("column_no").agg(
+        F.count("*").alias("value_count"),
+        F.least(F.theta_sketch_estimate(sketch), F.count("*")).alias("distinct_estimate"),
+    )
+    return cells.report(per_column, ["value_count", "distinct_estimate"])
+
+
+def length_quantiles(cells: Cells, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """Per column, percentiles of the trimmed length.
+
+    Lengths take few distinct values, so their histogram is smaller than a sketch and also exact.
+    """
+    column = Window.partitionBy("column_no")
+    histogram = (
+        cells.values()
+        .dropna(subset=["value"])
+        .groupBy("column_no", F.length(trim_text("value")).alias("length"))
+        .count()
+        .withColumns({"reached": F.sum("count").over(column.orderBy("length")), "total": F.sum("count").over(column)})
+    )
+    quantiles = (
+        F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col("length"))).alias(f"p{percent}_length")
+        for percent in percents
+    )
+    per_column = histogram.groupBy("column_no").agg(
+        F.sum("count").alias("value_count"), *quantiles, F.max("length").alias("max_length")
+    )
+    return cells.report(per_column, ["value_count"])
+
+
+def hot_values(keys: Mapping[str, DataFrame], min_share: float = 0.01) -> DataFrame:
+    """The values that make up ``min_share`` of a join key; ``keys`` maps names to one-column frames.
+
+    Every such value is reported, and none with less than half that share.
+    """
+    values = union_all(
+        rows.select(F.lit(name).alias("key_name"), match_key(rows.columns[0]).alias("key_value")) for name, rows in keys.items()
+    )
+    most_hot = int(2 / min_share)
+    sketch = F.expr(f"approx_top_k(key_value, {most_hot}, {int(_ENTRIES_PER_HOT_VALUE / min_share)})")
+    return (
+        values.where(F.col("key_value") != "")
+        .groupBy("key_name")
+        .agg(sketch.alias("top"), F.count("*").alias("total_count"))
+        .select("key_name", F.inline("top").alias("key_value", "count_estimate"), "total_count")
+        .where(F.col("count_estimate") >= F.col("total_count") * (0.75 * min_share))
+    )

@@ -1,0 +1,90 @@
+"""Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tablewright.runtime import materialize, scratch_scope, task_count
+from tablewright.sources.warehouse import Table, Warehouse
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch. Spark offers it again if it stopped before noting that the batch was done.
+
+    A table is therefore written together with ``label``, and left alone if it carries it already.
+    """
+
+    rows: DataFrame
+    warehouse: Warehouse
+    stream: str
+    number: int
+
+    @property
+    def label(self) -> dict[str, int]:
+        return {f"{self.stream}_batch": self.number}
+
+    def is_applied_to(self, table: Table) -> bool:
+        return self.label.items() <= self.warehouse.labels(table.name).items()
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        if not self.is_applied_to(table):
+            self.warehouse.append(table, rows, **self.label)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream that starts inside the block, where the session has none of its own.
+
+    No bound on lateness is known, so state is never evicted and has to be able to outgrow the heap.
+    """
+    store = "spark.sql.streaming.stateStore"
+    defaults = {
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def start_stream(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Batch], None],
+    every: str | None = None,
+    output_mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Start, or restart, the stream ``name`` and hand each of its batches to ``apply``.
+
+    With ``every``, such as ``"1 minute"``, it keeps running; otherwise it stops once it has read
+    all that has arrived. Its progress is kept in the warehouse, beside the tables that it fills.
+    A batch is materialized, after ``prepare`` if given, so ``apply`` may read it many times.
+    """
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            stored = materialize(prepare(batch) if prepare else batch, warehouse.spark)
+            apply(Batch(stored, warehouse, name, number))
+
+    writer = (
+        rows.writeStream.foreachBatch(apply_batch)
+        .outputMode(output_mode)
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    )
+    with _state_defaults(rows.sparkSession):
+        return writer.start()
