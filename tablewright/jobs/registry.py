@@ -7,11 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.jobs import csv_files, incremental, loads, migration, profiling, quality, repair, reports, steps, streams
+from tablewright.jobs import (
+    csv_files,
+    incremental,
+    loads,
+    migration,
+    profiling,
+    quality,
+    readings,
+    repair,
+    reports,
+    steps,
+    streams,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (migration, csv_files, loads, quality, profiling, incremental, streams, reports, repair, steps)
+_MODULES = (migration, csv_files, loads, quality, profiling, incremental, streams, reports, repair, steps, readings)
 
 
 def all_jobs() -> dict[str, Job]:

@@ -1,14 +1,13 @@
-WITH addressed AS (
+WITH cleaned AS (
     SELECT pickup_point_id,
-           list_transform([postal_code, city, street, house],
-                          lambda part: lower(trim(regexp_replace(coalesce(part, ''), '[\t\p{Zs}]+', ' ', 'g'), ' ')))
-               AS address,
-           (SELECT count(*) FROM unique_orders o WHERE o.pickup_point_id = p.pickup_point_id) AS orders_before
-    FROM pickup_points p
-)
-SELECT *, if(pickup_point_id = kept_point_id, sum(orders_before) OVER (PARTITION BY kept_point_id), 0)::BIGINT
-              AS orders_after
-FROM (SELECT pickup_point_id,
-             if('' IN address, pickup_point_id, min(pickup_point_id) OVER (PARTITION BY address)) AS kept_point_id,
-             orders_before
-      FROM addressed)
+           nullif(lower(trim(regexp_replace(COLUMNS(* EXCLUDE (pickup_point_id)), '[\t\p{Zs}]+', ' ', 'g'), ' ')), '')
+    FROM pickup_points
+),
+kept AS (
+    SELECT p.pickup_point_id, coalesce(min(same.pickup_point_id), p.pickup_point_id) AS kept_point_id
+    FROM cleaned p LEFT JOIN cleaned same USING (postal_code, city, street, house) GROUP BY 1
+),
+moved AS (FROM unique_orders JOIN kept USING (pickup_point_id))
+SELECT *, (SELECT count(*) FROM moved WHERE moved.pickup_point_id = kept.pickup_point_id) AS orders_before,
+       (SELECT count(*) FROM moved WHERE moved.kept_point_id = kept.pickup_point_id) AS orders_after
+FROM kept

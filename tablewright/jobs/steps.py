@@ -1,14 +1,198 @@
-"""The migration step by step, for tracing why a record loads the way that it does."""
+"""The migration one step at a time, for tracing why a record loads the way that it does."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.operators.packed import explode_tokens
-from tablewright.plans.model import ORDER_SHEET
-from tablewright.sources.staging import Staging
+from tablewright.functions.convert import to_bigint
+from tablewright.functions.text import match_key
+from tablewright.jobs.workspace import Workspace
+from tablewright.operators.joins import lookup_join
+from tablewright.operators.lookups import Lookup, resolve
+from tablewright.operators.ordering import number_rows
+from tablewright.operators.packed import explode_tokens, odd_tokens, unpack_pairs
+from tablewright.plans import loads, model
+from tablewright.plans.migration import import_files, stored_members
+from tablewright.plans.model import LOOKUP_SHEETS, ORDER_SHEET, PRODUCT_SHEET, SHEETS, USER_SHEET
+from tablewright.quality.names import spellings
+from tablewright.runtime import union_all
+from tablewright.sources.csv_import import problems_table
+from tablewright.sources.line_archive import header_columns
+from tablewright.sources.sheets import Sheet
+from tablewright.sources.warehouse import Table
+
+
+def _item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Workspace(spark, data_dir).staging.rows(ORDER_SHEET).select("src_row", "items")
+
+
+def import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the files of all four sheets, and count each sheet's staged rows and problems."""
+    job = Workspace(spark, data_dir)
+    import_files(job.restored_files(), job.warehouse)
+    return job.warehouse.row_counts([name for sheet in SHEETS for name in (sheet.table, problems_table(sheet).name)])
+
+
+def header_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each sheet's headers are spelt across its files, and the column name of each."""
+    fields = header_columns(Workspace(spark, data_dir).archive(), SHEETS)
+    by_spelling = fields.groupBy(F.substring_index("file_name", "_", 1).alias("sheet"), "raw_name", "column_name")
+    return by_spelling.agg(F.count_distinct("file_name").alias("file_count"))
+
+
+def staging_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the staging tables' columns, and give each one's size and range of line numbers."""
+    staging = Workspace(spark, data_dir).staging
+    extent = [F.count("*").alias("row_count"), F.min("src_row").alias("first_row"), F.max("src_row").alias("last_row")]
+    return union_all(staging.rows(sheet).agg(F.lit(sheet.table).alias("table_name"), *extent) for sheet in SHEETS)
+
+
+def role_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which of the fixed roles, if any, each staged role text stands for."""
+    users = Workspace(spark, data_dir).staging.rows(USER_SHEET)
+    counted = users.groupBy("role_name").agg(F.count("*").alias("row_count"))
+    return counted.withColumn("role_id", loads.role_id("role_name"))
+
+
+def cleaned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the users as they will load, before ids are given and without passwords."""
+    return Workspace(spark, data_dir).dry_run.read("users").select("src_row", "role_id", "full_name", "login")
+
+
+def lookup_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the members of the four extracted lookups, before ids are given."""
+    staging = Workspace(spark, data_dir).staging
+    return union_all(
+        lookup.names(staging.rows(sheet)).select(F.lit(lookup.table), lookup.name).toDF("lookup_name", "member_name")
+        for lookup, sheet in LOOKUP_SHEETS.items()
+    )
+
+
+def collation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each lookup's members when names are compared with and without regard to case."""
+    return (
+        spellings(Workspace(spark, data_dir).staging, LOOKUP_SHEETS)
+        .groupBy("lookup_name")
+        .agg(F.count("*").alias("with_case"), F.count_distinct(match_key("spelling")).alias("without_case"))
+    )
+
+
+def classified_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the product records that name a category, a manufacturer and a supplier, as all must."""
+    products = Workspace(spark, data_dir).staging.rows(PRODUCT_SHEET)
+    return products.select("src_row", *model.PRODUCT_RULES.required).dropna()
+
+
+def _resolved(job: Workspace, sheet: Sheet, *lookups: Lookup) -> DataFrame:
+    job.load(*(lookup.table for lookup in lookups))
+    resolved = resolve(job.staging.rows(sheet), stored_members(job.warehouse, *lookups), spread_by=["src_row"])
+    return resolved.select("src_row", *(lookup.id for lookup in lookups))
+
+
+def product_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the three lookup ids of each product record that has all three names."""
+    return _resolved(Workspace(spark, data_dir), PRODUCT_SHEET, *model.PRODUCT_LOOKUPS)
+
+
+def order_status_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the status id of each order record that has a status."""
+    return _resolved(Workspace(spark, data_dir), ORDER_SHEET, model.STATUS)
+
+
+def order_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every client that each order record's name matches, or null; staff never match."""
+    staging = Workspace(spark, data_dir).staging
+    users = loads.numbered_users(staging.rows(USER_SHEET))
+    return loads.with_every_client(staging.rows(ORDER_SHEET), users).select("src_row", "user_id")
+
+
+def order_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each order record the gapless key that it would get if its own number were not kept."""
+    return number_rows(_item_lists(spark, data_dir).select("src_row"), ["src_row"], "position")
+
+
+def order_number_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the key that each order number, as typed, is kept under; null if it has none."""
+    job = Workspace(spark, data_dir)
+    keys = job.staging.rows(ORDER_SHEET).select("src_row", "order_no", to_bigint("order_no").alias("order_id"))
+    return job.warehouse.save("order_number_keys", keys)
+
+
+def order_record_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the valid order records of the main export, and then of the feed, to one table."""
+    job = Workspace(spark, data_dir)
+    origins = ("src_row", "feed_id")
+    log = Table("order_record_log", dict.fromkeys(("order_id", *origins), "bigint") | {"order_date": "date"}, origins)
+    for records in (job.staging.rows(ORDER_SHEET), job.staging.feed(ORDER_SHEET).distinct()):
+        job.warehouse.append(log, model.ORDER_RULES.accepted(records))
+    return job.warehouse.read(log.name)
 
 
 def explode_item_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold the item lists into numbered tokens, each beside its successor."""
-    return explode_tokens(Staging.in_folder(spark, data_dir).rows(ORDER_SHEET).select("src_row", "items"), "items")
+    return explode_tokens(_item_lists(spark, data_dir), "items")
+
+
+def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each token occurs in the item lists; stray text shows up among the rare ones."""
+    return explode_item_tokens(spark, data_dir).groupBy("token").agg(F.count("*").alias("occurrences"))
+
+
+def empty_token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the empty tokens in the item lists: stray commas and missing quantities."""
+    return explode_item_tokens(spark, data_dir).where(F.col("token") == "").select("src_row", "token_no")
+
+
+def listed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tokens at odd positions, which are the ones that are read as articles."""
+    tokens = odd_tokens(_item_lists(spark, data_dir), "items")
+    return tokens.groupBy(F.lower("items").alias("article_key")).agg(F.count("*").alias("occurrences"))
+
+
+def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each article token with the token after it, before anything is checked."""
+    return unpack_pairs(_item_lists(spark, data_dir), "items", "article", "quantity_text").dropna()
+
+
+def _well_formed(orders: DataFrame) -> DataFrame:
+    return loads.list_entries(loads.with_order_id(orders)).dropna(subset=["quantity"])
+
+
+def well_formed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs with both a valid order number and a valid quantity, known article or not."""
+    pairs = _well_formed(Workspace(spark, data_dir).staging.rows(ORDER_SHEET))
+    return pairs.select("src_row", "pair_no", "order_id", "article", "quantity")
+
+
+def ordered_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the loaded products that occur in any item list, each once however often it does."""
+    job = Workspace(spark, data_dir)
+    listed = loads.known_articles(odd_tokens(job.staging.rows(ORDER_SHEET), "items").toDF("article"))
+    products = loads.keyed_products(job.staging.rows(PRODUCT_SHEET))
+    return lookup_join(products, listed, "article_key", "left_semi", spread_by=["src_row"]).select("src_row", "article")
+
+
+def unpacking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows after each stage on the way from item lists to order lines."""
+    job = Workspace(spark, data_dir)
+    orders = job.staging.rows(ORDER_SHEET)
+    stages = {
+        "lists": orders.dropna(subset=["items"]),
+        "tokens": explode_tokens(orders, "items"),
+        "well_formed_pairs": _well_formed(orders),
+        "order_lines": job.dry_run.read("order_lines"),
+    }
+    return union_all(
+        rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count")) for stage, rows in stages.items()
+    )
+
+
+def reload_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty and refill the order lines once later exports have added articles that they lacked."""
+    job = Workspace(spark, data_dir)
+    job.warehouse.replace(model.ORDER_LINES, job.dry_run.read("order_lines"))
+    products = model.PRODUCT_RULES.accepted(union_all([job.staging.rows(PRODUCT_SHEET), job.staging.feed(PRODUCT_SHEET)]))
+    orders = loads.with_order_id(job.staging.rows(ORDER_SHEET))
+    job.warehouse.replace(model.ORDER_LINES, loads.order_lines(orders, loads.known_articles(products)))
+    return job.warehouse.read("order_lines").drop("feed_id")

@@ -16,34 +16,37 @@ from tablewright.functions.text import trim_text
 TOKEN_WIDTH = 100
 
 
-def _clean(token: Column, width: int | None) -> Column:
+def raw_tokens(packed: Column | str) -> Column:
+    """The text between the commas. Empty tokens stay, since dropping one shifts every later pair."""
+    return F.split(packed, ",", -1)
+
+
+def clean_token(token: Column, width: int | None = TOKEN_WIDTH) -> Column:
+    """A raw token as the list format reads it: limited to ``width``, then trimmed."""
     return trim_text(token if width is None else F.substring(token, 1, width))
 
 
 def explode_tokens(rows: DataFrame, column: str, width: int | None = TOKEN_WIDTH) -> DataFrame:
-    """Replace ``column`` by a row per token: ``token_no`` from 1, ``token`` and ``next_token``.
-
-    Empty tokens are kept, since dropping one would shift every later pair. Null gives no rows.
-    """
+    """Replace ``column`` by a row per token: ``token_no`` from 1, ``token`` and ``next_token``."""
     others = [name for name in rows.columns if name != column]
     tokens = F.col("_tokens")
     neighbours = F.arrays_zip(tokens.alias("this"), F.slice(tokens, 2, F.array_size(tokens)).alias("next"))
     return (
-        rows.withColumn("_tokens", F.split(column, ",", -1))
+        rows.withColumn("_tokens", raw_tokens(column))
         .select(*others, F.posexplode(neighbours).alias("_index", "_pair"))
         .select(
             *others,
             (F.col("_index") + 1).alias("token_no"),
-            _clean(F.col("_pair.this"), width).alias("token"),
-            _clean(F.col("_pair.next"), width).alias("next_token"),
+            clean_token(F.col("_pair.this"), width).alias("token"),
+            clean_token(F.col("_pair.next"), width).alias("next_token"),
         )
     )
 
 
 def odd_tokens(rows: DataFrame, column: str, width: int | None = TOKEN_WIDTH) -> DataFrame:
     """Only ``column``, with a row for the first, third, fifth... token of each list."""
-    tokens = rows.select(F.posexplode(F.split(column, ",", -1)).alias("_index", "_token"))
-    return tokens.where(F.col("_index") % 2 == 0).select(_clean(F.col("_token"), width).alias(column))
+    tokens = rows.select(F.posexplode(raw_tokens(column)).alias("_index", "_token"))
+    return tokens.where(F.col("_index") % 2 == 0).select(clean_token(F.col("_token"), width).alias(column))
 
 
 def unpack_pairs(rows: DataFrame, column: str, first: str, second: str, width: int | None = TOKEN_WIDTH) -> DataFrame:

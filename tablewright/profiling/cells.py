@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.runtime import literal_rows, union_all
+from tablewright.runtime import union_all
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
 
@@ -41,11 +41,12 @@ class Cells:
 
         return union_all(map(cells_of, self.tables))
 
-    def names(self) -> DataFrame:
-        """A row per column: ``column_no``, ``table_name`` and ``column_name``."""
-        numbered = [(number, table, column) for number, (table, column) in enumerate(self.columns)]
-        return literal_rows(self.spark, numbered, {"column_no": "int", "table_name": "string", "column_name": "string"})
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Replace ``column_no`` by ``table_name`` and ``column_name``."""
+        tables, columns = (F.get(F.lit(list(names)), "column_no") for names in zip(*self.columns))
+        return rows.select(tables.alias("table_name"), columns.alias("column_name"), "*").drop("column_no")
 
-    def report(self, per_column: DataFrame, counts: Sequence[str]) -> DataFrame:
-        """Statistics per ``column_no`` under the columns' names; ``counts`` are 0 without any cells."""
-        return self.names().join(per_column, "column_no", "left").drop("column_no").fillna(0, list(counts))
+    def report(self, per_column: DataFrame, counts: Iterable[str]) -> DataFrame:
+        """Like ``named``, with a row for every column; ``counts`` are 0 for one without any cells."""
+        every_column = self.spark.range(0, len(self.columns), numPartitions=1).select(F.col("id").cast("int"))
+        return self.named(every_column.toDF("column_no").join(per_column, "column_no", "left")).fillna(0, list(counts))

@@ -124,10 +124,9 @@ def foreign_key_candidates(cells: Cells, packed: Collection[tuple[str, str]] = (
         .groupBy("child", "parent")
         .agg(F.sum("count").alias("shared_values"))
     )
-    sizes = overlaps.where(F.col("child") == F.col("parent")).select(F.col("child").alias("column_no"), "shared_values")
-    described = cells.names().join(sizes, "column_no")
+    sizes = cells.named(overlaps.where(F.col("child") == F.col("parent")).withColumnRenamed("parent", "column_no"))
     for role in ("child", "parent"):
-        overlaps = overlaps.join(described.toDF(role, f"{role}_table", f"{role}_column", f"{role}_values"), role)
+        overlaps = overlaps.join(sizes.toDF(f"{role}_table", f"{role}_column", role, f"{role}_values"), role)
     return (
         overlaps.where(F.col("child_table") != F.col("parent_table"))
         .where(F.col("shared_values") * 100 >= F.col("child_values") * min_percent)

@@ -61,4 +61,4 @@ def hidden_characters(cells: Cells) -> DataFrame:
             F.min(cells.row_id).alias(f"first_{cells.row_id}"),
         )
     )
-    return cells.names().join(per_character, "column_no").drop("column_no")
+    return cells.named(per_character)
