@@ -15,23 +15,26 @@ MONEY = "decimal(18,2)"
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-_DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-_DAY_MONTH_YEAR = r"\A([0-9]{1,2})\.([0-9]{1,2})\.(?!0000)([0-9]{4})\z"
+# Each rule is tested on the raw text first: it fails at the first wrong character, whereas a cast
+# that fails is slow, and Spark's casts forgive more than the rules do.
+_WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *\z"
+_GROUPED_DIGITS = r"\p{Zs}*+[0-9][0-9\p{Zs}]*+"
+_DECIMAL_NUMBER = rf"\A\p{{Zs}}*+[+-]?{_GROUPED_DIGITS}(\.{_GROUPED_DIGITS})?\z"
+_DAY_MONTH_YEAR = r"\A *+[0-9][0-9]?\.[0-9][0-9]?\.(?!0000)[0-9]{4} *\z"
 
 
-def _cast_if(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def _if_matches(text: Column | str, pattern: str, value: Column) -> Column:
+    return F.when(F.rlike(text, F.lit(pattern)), value)
 
 
 def to_int(text: Column | str) -> Column:
     """An optional sign and ASCII digits that fit 32 bits."""
-    return _cast_if(trim_text(text), _WHOLE_NUMBER, "int")
+    return _if_matches(text, _WHOLE_NUMBER, trim_text(text).try_cast("int"))
 
 
 def to_bigint(text: Column | str) -> Column:
     """An optional sign and ASCII digits that fit 64 bits."""
-    return _cast_if(trim_text(text), _WHOLE_NUMBER, "bigint")
+    return _if_matches(text, _WHOLE_NUMBER, trim_text(text).try_cast("bigint"))
 
 
 def to_quantity(text: Column | str) -> Column:
@@ -41,14 +44,15 @@ def to_quantity(text: Column | str) -> Column:
 
 def to_decimal(text: Column | str) -> Column:
     """An amount such as ``2 350`` or ``99.90``, to two places with halves away from zero."""
-    return _cast_if(F.regexp_replace(text, r"\p{Zs}", ""), _DECIMAL_NUMBER, MONEY)
+    return _if_matches(text, _DECIMAL_NUMBER, F.regexp_replace(text, r"\p{Zs}", "").try_cast(MONEY))
 
 
 def to_date(text: Column | str) -> Column:
     """A real Gregorian date written as day.month.year, with a four-digit year."""
     trimmed = trim_text(text)
-    year_first = F.regexp_replace(trimmed, _DAY_MONTH_YEAR, "$3-$2-$1")
-    return F.when(trimmed.rlike(_DAY_MONTH_YEAR), year_first.try_cast("date"))
+    day, year = F.substring_index(trimmed, ".", 1), F.substring_index(trimmed, ".", -1)
+    month = F.substring_index(F.substring_index(trimmed, ".", 2), ".", -1)
+    return _if_matches(text, _DAY_MONTH_YEAR, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 CONVERTERS = {"int": to_int, "bigint": to_bigint, "decimal": to_decimal, "date": to_date}

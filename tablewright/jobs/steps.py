@@ -16,7 +16,7 @@ from tablewright.plans import loads, model
 from tablewright.plans.migration import import_files, stored_members
 from tablewright.plans.model import LOOKUP_SHEETS, ORDER_SHEET, PRODUCT_SHEET, SHEETS, USER_SHEET
 from tablewright.quality.names import spellings
-from tablewright.runtime import union_all
+from tablewright.runtime import count_rows, union_all
 from tablewright.sources.csv_import import problems_table
 from tablewright.sources.line_archive import header_columns
 from tablewright.sources.sheets import Sheet
@@ -44,8 +44,8 @@ def header_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the staging tables' columns, and give each one's size and range of line numbers."""
     staging = Workspace(spark, data_dir).staging
-    extent = [F.count("*").alias("row_count"), F.min("src_row").alias("first_row"), F.max("src_row").alias("last_row")]
-    return union_all(staging.rows(sheet).agg(F.lit(sheet.table).alias("table_name"), *extent) for sheet in SHEETS)
+    tables = {sheet.table: staging.rows(sheet) for sheet in SHEETS}
+    return count_rows(tables, F.min("src_row").alias("first_row"), F.max("src_row").alias("last_row"))
 
 
 def role_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,9 +183,7 @@ def unpacking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "well_formed_pairs": _well_formed(orders),
         "order_lines": job.dry_run.read("order_lines"),
     }
-    return union_all(
-        rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count")) for stage, rows in stages.items()
-    )
+    return count_rows(stages).withColumnRenamed("table_name", "stage")
 
 
 def reload_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

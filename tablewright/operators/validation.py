@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +16,15 @@ from tablewright.functions.text import trim_text
 MALFORMED = "malformed_value"
 
 
+def computed_once(rows: DataFrame, new_columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that will be filtered on.
+
+    After ``withColumns`` Spark would copy each expression into the filter and parse every cell
+    twice. It cannot move a filter below a generator, so the values come from a one-row generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in new_columns.items())))))
+
+
 @dataclass(frozen=True)
 class Conversion:
     """Text in ``source`` becomes a value of ``kind`` (a key of ``CONVERTERS``) in ``target``."""
@@ -38,24 +48,24 @@ class RecordRules:
     conversions: tuple[Conversion, ...] = ()
     trimmed: tuple[str, ...] = ()
 
-    def _is_malformed(self) -> Column:
-        return reduce(operator.or_, (conversion.fails() for conversion in self.conversions), F.lit(False))
-
     def reason(self) -> Column:
         """Why a record is rejected: the first ``missing_<column>``, then ``malformed_value``; else null."""
         missing = (F.when(F.col(column).isNull(), f"missing_{column}") for column in self.required)
-        return F.coalesce(*missing, F.when(self._is_malformed(), MALFORMED))
+        is_malformed = reduce(operator.or_, (conversion.fails() for conversion in self.conversions), F.lit(False))
+        return F.coalesce(*missing, F.when(is_malformed, MALFORMED))
 
     def accepted(self, records: DataFrame) -> DataFrame:
         """The accepted records, trimmed and converted; other columns pass through."""
-        for column in self.required:
-            records = records.where(F.col(column).isNotNull())
-        cleaned = {column: trim_text(column) for column in self.trimmed}
-        cleaned |= {conversion.source: conversion.value() for conversion in self.conversions}
+        typed = {f"_{conversion.source}": conversion for conversion in self.conversions}
+        if typed:
+            records = computed_once(records, {name: conversion.value() for name, conversion in typed.items()})
+        present = [F.isnotnull(column) for column in self.required]
+        converted = [F.isnull(conversion.source) | F.isnotnull(name) for name, conversion in typed.items()]
         return (
-            records.where(~self._is_malformed())
-            .withColumns(cleaned)
-            .withColumnsRenamed({conversion.source: conversion.target for conversion in self.conversions})
+            records.where(reduce(operator.and_, present + converted, F.lit(True)))
+            .drop(*(conversion.source for conversion in self.conversions))
+            .withColumnsRenamed({name: conversion.target for name, conversion in typed.items()})
+            .withColumns({column: trim_text(column) for column in self.trimmed})
         )
 
     def rejected(self, records: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tablewright.functions.text import match_key, trim_text
 from tablewright.operators.joins import left_join_all, lookup_join
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.packed import unpack_pairs
+from tablewright.operators.validation import computed_once
 from tablewright.operators.versions import last_per_key
 from tablewright.plans.model import CLIENT_ROLE, ORDER_RULES, POINT_SHEET, PRODUCT_RULES, ROLE_NAMES
 
@@ -33,7 +34,8 @@ def role_id(role_name: Column | str) -> Column:
 def user_records(users: DataFrame) -> DataFrame:
     """The users with a known role, trimmed, with ``role_id`` in place of its name."""
     trimmed = {column: trim_text(column) for column in ("full_name", "login", "password")}
-    return users.withColumns(trimmed | {"role_id": role_id("role_name")}).dropna(subset=["role_id"]).drop("role_name")
+    known = computed_once(users, {"role_id": role_id("role_name")}).dropna(subset=["role_id"])
+    return known.withColumns(trimmed).drop("role_name")
 
 
 def numbered_users(users: DataFrame) -> DataFrame:
@@ -97,12 +99,12 @@ def last_orders(orders: DataFrame) -> DataFrame:
 def list_entries(orders: DataFrame) -> DataFrame:
     """A row per entry of ``items``; ``quantity`` is null where it is missing or malformed."""
     entries = unpack_pairs(orders, "items", "article", "quantity_text")
-    return entries.withColumns({"article_key": F.lower("article"), "quantity": to_quantity("quantity_text")})
+    return computed_once(entries, {"article_key": F.lower("article"), "quantity": to_quantity("quantity_text")})
 
 
 def with_order_id(orders: DataFrame) -> DataFrame:
     """The records with a valid order number, whatever else is wrong with them."""
-    return orders.withColumn("order_id", to_bigint("order_no")).dropna(subset=["order_id"])
+    return computed_once(orders, {"order_id": to_bigint("order_no")}).dropna(subset=["order_id"])
 
 
 def known_articles(products: DataFrame) -> DataFrame:

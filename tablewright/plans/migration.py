@@ -14,7 +14,7 @@ from tablewright.operators.validation import MALFORMED
 from tablewright.plans import loads, model
 from tablewright.plans.model import ORDER_SHEET, POINT_SHEET, PRODUCT_SHEET, SHEETS, USER_SHEET
 from tablewright.quality import rejects
-from tablewright.runtime import concurrently, literal_rows, scratch_scope, union_all
+from tablewright.runtime import concurrently, count_rows, literal_rows, scratch_scope
 from tablewright.sources.csv_import import import_sheet, report_stray_files
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
@@ -69,12 +69,12 @@ class Migration:
 
     def run(self) -> None:
         """Replace all tables. Malformed records go to the reject reports and stop nothing."""
-        self._check_staging()
+        self.staging.check(SHEETS)
         self.load(TABLES + REJECT_REPORTS, run=self._begin_run(resuming=False))
 
     def resume(self) -> None:
         """Write only the tables that the last migration did not complete, however it ended."""
-        self._check_staging()
+        self.staging.check(SHEETS)
         last = self._runs.latest()
         if last and last["unique_keys"] != self.unique_keys:
             raise ValueError(f"the migration was begun with unique_keys={last['unique_keys']}")
@@ -87,7 +87,7 @@ class Migration:
 
         That table and all later ones are left absent, also where an earlier run wrote them.
         """
-        self._check_staging()
+        self.staging.check(SHEETS)
         bad_rows = self._count_bad_rows()
         stop = next((step for step, name in enumerate(TABLES) if bad_rows.get(name)), len(TABLES))
         run = self._begin_run(resuming=False)
@@ -155,9 +155,6 @@ class Migration:
             table, records = model.SALES_ORDERS, loads.with_every_client(model.ORDER_RULES.accepted(staged), users)
         return table, resolve(records, stored_members(self.warehouse, model.STATUS), spread_by=["src_row"])
 
-    def _check_staging(self) -> None:
-        concurrently(self.warehouse.spark, [partial(self.staging.rows, sheet) for sheet in SHEETS])
-
     def _begin_run(self, resuming: bool) -> int:
         last = self._runs.latest()
         run = last.get("run", 0) + 1
@@ -190,10 +187,8 @@ def migrate_files(folder: str, warehouse: Warehouse, unique_keys: bool = False)
 def table_summary(warehouse: Warehouse) -> DataFrame:
     """The ``row_count`` of each of the ten stored tables, beside its number of distinct keys."""
 
-    def summarize(name: str) -> DataFrame:
-        key = F.lower("article") if name == "products" else F.col(TABLE_KEYS[name])
-        return warehouse.read(name).agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.count_distinct(key).alias("key_count")
-        )
+    def keys(name: str) -> DataFrame:
+        key = F.lower("article") if name == "products" else F.col(TABLE_KEYS[name]).cast("string")
+        return warehouse.read(name).select(key.alias("key"))
 
-    return union_all(map(summarize, TABLES))
+    return count_rows({name: keys(name) for name in TABLES}, F.count_distinct("key").alias("key_count"))

@@ -21,6 +21,7 @@ from tablewright.plans.model import (
     PRODUCT_SHEET,
     USER_SHEET,
 )
+from tablewright.runtime import materialize
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Warehouse
 
@@ -57,6 +58,13 @@ class Shop(ABC):
     def lines(self, order_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         """The lines of ``orders``, each beside columns of its order and of its product."""
 
+    def _with_products(self, lines: DataFrame, columns: Sequence[str], keys_like: DataFrame) -> DataFrame:
+        catalogue = self.catalogue(*columns)
+        if _lookups_named_in(columns):
+            # Spark cannot size the result of a join, so it would never find this one small.
+            catalogue = materialize(catalogue)
+        return lookup_join(lines, catalogue, "article_key", spread_by=["order_id", "pair_no"], keys_like=keys_like)
+
 
 class StagedShop(Shop):
     """A dry run: the rows that a migration would load, derived from staging and never stored.
@@ -101,13 +109,8 @@ class StagedShop(Shop):
     def lines(self, order_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         # Lists are unpacked after repeated orders are dropped, so lines are never joined to orders.
         entries = loads.list_entries(self.orders("items", *order_columns)).dropna(subset=["quantity"])
-        return lookup_join(
-            entries.select(*_LINE_COLUMNS, *order_columns),
-            self.catalogue(*product_columns),
-            "article_key",
-            spread_by=["order_id", "pair_no"],
-            keys_like=loads.list_entries(self._staging.rows(ORDER_SHEET)),
-        )
+        staged_entries = loads.list_entries(self._staging.rows(ORDER_SHEET))
+        return self._with_products(entries.select(*_LINE_COLUMNS, *order_columns), product_columns, staged_entries)
 
     def _last_records(self, records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
         lookups = _lookups_named_in(columns)
@@ -139,13 +142,8 @@ class StoredShop(Shop):
         record = {"_record": F.coalesce("feed_id", "src_row")}
         stored = self.read("order_lines").withColumns(record | {"article_key": F.lower("article")})
         orders = self.orders("feed_id", "src_row", *order_columns).withColumns(record)
-        return lookup_join(
-            stored.join(orders, ["order_id", "_record"]).select(*_LINE_COLUMNS, *order_columns),
-            self.catalogue(*product_columns),
-            "article_key",
-            spread_by=["order_id", "pair_no"],
-            keys_like=stored,
-        )
+        lines = stored.join(orders, ["order_id", "_record"]).select(*_LINE_COLUMNS, *order_columns)
+        return self._with_products(lines, product_columns, stored)
 
     def _unique(self, name: str, key: str, columns: Sequence[str]) -> DataFrame:
         require_unique_keys(self._warehouse, name)

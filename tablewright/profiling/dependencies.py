@@ -8,10 +8,10 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import compact_key, match_key
+from tablewright.functions.text import compact_key, match_key, trim_text
 from tablewright.operators.packed import odd_tokens
 from tablewright.profiling.cells import Cells
 from tablewright.runtime import literal_rows, materialize, task_count, union_all
@@ -100,6 +100,33 @@ def minimal_keys(rows: DataFrame, min_percent: int = 98) -> DataFrame:
     )
 
 
+def _values_per_holders(values: DataFrame, column_count: int) -> DataFrame:
+    """For each set of columns (``holders``), the ``count`` of values that exactly those columns hold."""
+
+    def word(number: Column) -> Column:
+        return F.shiftright(number, 6)
+
+    def bit(number: Column) -> Column:
+        return number.bitwiseAND(63)
+
+    # The set is kept as 64-bit masks, which Spark aggregates much faster than it collects sets.
+    own = F.col("column_no")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(own))
+    masks = F.array(*(F.bit_or(F.when(word(own) == index, flag)) for index in range(column_count // 64 + 1)))
+    holders = F.filter(
+        F.sequence(F.lit(0), F.lit(column_count - 1)),
+        lambda number: F.getbit(F.get("masks", word(number)), bit(number)) == 1,
+    )
+    return (
+        values.withColumn("key", match_key("value"))
+        .groupBy(compact_key(F.col("key")))
+        .agg(masks.alias("masks"))
+        .groupBy("masks")
+        .count()
+        .select(holders.alias("holders"), "count")
+    )
+
+
 def foreign_key_candidates(cells: Cells, packed: Collection[tuple[str, str]] = (), min_percent: int = 50) -> DataFrame:
     """Pairs of columns of different tables where the parent holds much of the child's values.
 
@@ -112,13 +139,9 @@ def foreign_key_candidates(cells: Cells, packed: Collection[tuple[str, str]] = (
         )
         for table, column in packed
     )
-    values = union_all([cells.values(skip=packed), *tokens]).select("column_no", match_key("value").alias("key"))
+    values = union_all([cells.values(skip=packed), *tokens]).where(trim_text("value") != "")
     overlaps = materialize(
-        values.where(F.col("key") != "")
-        .groupBy(compact_key(F.col("key")))
-        .agg(F.sort_array(F.collect_set("column_no")).alias("holders"))
-        .groupBy("holders")
-        .count()
+        _values_per_holders(values, len(cells.columns))
         .withColumn("child", F.explode("holders"))
         .withColumn("parent", F.explode("holders"))
         .groupBy("child", "parent")

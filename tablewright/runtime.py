@@ -94,3 +94,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping
     records = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
     fields = ", ".join(f"`{name}`: {kind}" for name, kind in columns.items())
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{fields}>>")))
+
+
+def count_rows(tables: Mapping[str, DataFrame], *totals: Column) -> DataFrame:
+    """The ``row_count`` of each ``table_name``, empty ones included, and any further aggregates."""
+    named = [rows.withColumns({"table_name": F.lit(name), "_row": F.lit(True)}) for name, rows in tables.items()]
+    every_name = literal_rows(named[0].sparkSession, [(name,) for name in tables], {"table_name": "string"})
+    return union_all([*named, every_name]).groupBy("table_name").agg(F.count("_row").alias("row_count"), *totals)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,11 @@ class Staging:
         """The main export of a sheet."""
         return self._checked(sheet.table, sheet.staged_types)
 
+    def check(self, sheets: Iterable[Sheet]) -> None:
+        """Fail now, before anything is written, if a main export lacks a declared column."""
+        for sheet in sheets:
+            self.rows(sheet)
+
     def feed(self, sheet: Sheet) -> DataFrame:
         """The later records of a sheet; rows with equal ``feed_id`` are redelivered copies."""
         return self._checked(sheet.feed, sheet.feed_types)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import files
-from tablewright.runtime import union_all
+from tablewright.runtime import count_rows
 
 _SHARD_FOLDER = "shard="
 
@@ -110,9 +110,7 @@ class Warehouse:
 
     def row_counts(self, names: Collection[str]) -> DataFrame:
         """The ``row_count`` of each ``table_name``, counted from its files."""
-        return union_all(
-            self.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in names
-        )
+        return count_rows({name: self.read(name).select() for name in names})
 
     def create_if_absent(self, table: Table) -> None:
         """Make a table readable, as an empty one, before its first rows arrive."""
