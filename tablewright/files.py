@@ -12,14 +12,21 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str, must_exist: bool = False) -> list[str]:
-    """The sorted names directly inside ``folder``; by default, none if it does not exist."""
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern with wildcards."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``."""
     system, location = _locate(spark, folder)
-    if system.exists(location):
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
-    if must_exist:
-        raise FileNotFoundError(folder)
-    return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

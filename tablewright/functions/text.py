@@ -34,7 +34,7 @@ def words(text: Column | str) -> Column:
 def compact_key(text: Column) -> Column:
     """A short stand-in for long text in equality tests, so that shuffles stay narrow.
 
-    Text under 64 bytes stands for itself and longer text for its 64-digit SHA-256 digest, so the
+    Text under 32 bytes is kept and longer text is replaced by its 32-byte SHA-256 digest, so the
     two kinds cannot be confused.
     """
-    return F.when(F.octet_length(text) < 64, text).otherwise(F.sha2(text, 256))
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))

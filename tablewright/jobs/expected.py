@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from importlib.resources import files
 
+from tablewright.plans.model import SHEETS
+
 _FOLDER = files(__package__) / "sql"
 _SHARED = "migrated_tables"
 
@@ -19,4 +21,9 @@ def jobs_with_sql() -> list[str]:
 def expected_sql(job: str) -> str:
     """One self-contained statement: the shared definitions, then the job's own query."""
     shared, query = ((_FOLDER / f"{name}.sql").read_text(encoding="utf-8") for name in (_SHARED, job))
-    return f"{shared}\nSELECT * FROM (\n{query})"
+    statement = f"{shared}\nSELECT * FROM (\n{query})"
+    if job != "migrate_from_files":
+        return statement
+    # This job stages its own input, so the results of the imports take the staging tables' names.
+    imports = (f"{sheet.table} AS ({expected_sql(f'import_{sheet.name}_csv')})" for sheet in SHEETS)
+    return f"WITH {', '.join(imports)}\nSELECT * FROM ({statement})"

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.workspace import ORDER_TABLES, PRODUCT_TABLES, USER_TABLES, Workspace
+from tablewright.operators.frames import union_all
 from tablewright.plans import catch_up, history
 from tablewright.plans.model import ORDER_SHEET, PRODUCT_LOOKUPS, PRODUCT_SHEET, STATUS, USER_SHEET
-from tablewright.runtime import concurrently, materialize, union_all
+from tablewright.runtime import concurrently, materialize
 
 
 def migrate_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import match_key
 from tablewright.jobs.workspace import ORDER_TABLES, PRODUCT_TABLES, USER_TABLES, Workspace
+from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join, lookup_joins
 from tablewright.operators.lookups import Lookup, keys_by_first_appearance
 from tablewright.plans import model
 from tablewright.plans.extracts import cut_trial_subset
 from tablewright.plans.flat_tables import normalize_table
-from tablewright.runtime import union_all
 
 
 def _loaded(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

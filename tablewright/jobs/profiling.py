@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.jobs.workspace import Workspace
 from tablewright.operators.packed import odd_tokens
 from tablewright.plans.model import ORDER_SHEET, PRODUCT_SHEET, SHEETS
-from tablewright.profiling import dependencies, normal_form, sketches, statistics
+from tablewright.profiling import dependencies, estimates, normal_form, statistics
 from tablewright.profiling.cells import Cells
 from tablewright.sources.staging import Staging
 
@@ -33,19 +33,19 @@ def hidden_characters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each column's distinct values, to tell lookups from keys in very large exports."""
-    return sketches.distinct_estimates(_cells(spark, data_dir))
+    return estimates.distinct_estimates(_cells(spark, data_dir))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the spread of text lengths in each column, to size the target's text columns."""
-    return sketches.length_quantiles(_cells(spark, data_dir))
+    return estimates.length_quantiles(_cells(spark, data_dir))
 
 
 def approx_hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clients, pickup points and articles that make up 1% or more of the orders."""
     orders = Staging.in_folder(spark, data_dir).rows(ORDER_SHEET)
     keys = {column: orders.select(column) for column in ("client_name", "pickup_point")}
-    return sketches.hot_values(keys | {"article": odd_tokens(orders, "items")})
+    return estimates.hot_values(keys | {"article": odd_tokens(orders, "items")})
 
 
 def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

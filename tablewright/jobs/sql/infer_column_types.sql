@@ -8,6 +8,6 @@ FROM (
            count(try_cast(regexp_extract(regexp_replace(value, '\p{Zs}', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$')
                           AS DECIMAL(18, 2))) AS decimal_count,
            count(try_strptime(trim(value), '%d.%m.%Y'))
-               FILTER (value ~ ' *\d\d?\.\d\d?\.\d{4} *' AND value NOT LIKE '%.0000%') AS date_count
+               FILTER (regexp_full_match(value, ' *\d\d?\.\d\d?\.\d{4} *') AND value NOT LIKE '%.0000%') AS date_count
     FROM cells GROUP BY 1, 2
 )

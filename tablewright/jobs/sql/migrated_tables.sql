@@ -80,9 +80,9 @@ order_records AS (
            try_cast(regexp_extract(order_no, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS order_id,
            try_cast(regexp_extract(pickup_point, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS pickup_point_id,
            try_cast(regexp_extract(code, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER) AS receive_code,
-           CASE WHEN ordered ~ ' *\d\d?\.\d\d?\.\d{4} *' AND ordered NOT LIKE '%.0000%'
+           CASE WHEN regexp_full_match(ordered, ' *\d\d?\.\d\d?\.\d{4} *') AND ordered NOT LIKE '%.0000%'
                 THEN try_strptime(trim(ordered), '%d.%m.%Y')::DATE END AS order_date,
-           CASE WHEN delivered ~ ' *\d\d?\.\d\d?\.\d{4} *' AND delivered NOT LIKE '%.0000%'
+           CASE WHEN regexp_full_match(delivered, ' *\d\d?\.\d\d?\.\d{4} *') AND delivered NOT LIKE '%.0000%'
                 THEN try_strptime(trim(delivered), '%d.%m.%Y')::DATE END AS delivery_date,
            CASE WHEN status IS NULL THEN 'missing_status'
                 WHEN order_no IS NULL THEN 'missing_order_no'

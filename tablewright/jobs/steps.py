@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tablewright.functions.convert import to_bigint
 from tablewright.functions.text import match_key
 from tablewright.jobs.workspace import Workspace
+from tablewright.operators.frames import count_rows, union_all
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.lookups import Lookup, resolve
 from tablewright.operators.ordering import number_rows
-from tablewright.operators.packed import explode_tokens, odd_tokens, unpack_pairs
+from tablewright.operators.packed import explode_tokens, unpack_pairs
 from tablewright.plans import loads, model
 from tablewright.plans.migration import import_files, stored_members
 from tablewright.plans.model import LOOKUP_SHEETS, ORDER_SHEET, PRODUCT_SHEET, SHEETS, USER_SHEET
 from tablewright.quality.names import spellings
-from tablewright.runtime import count_rows, union_all
 from tablewright.sources.csv_import import problems_table
 from tablewright.sources.line_archive import header_columns
 from tablewright.sources.sheets import Sheet
@@ -103,8 +103,8 @@ def order_status_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every client that each order record's name matches, or null; staff never match."""
     staging = Workspace(spark, data_dir).staging
-    users = loads.numbered_users(staging.rows(USER_SHEET))
-    return loads.with_every_client(staging.rows(ORDER_SHEET), users).select("src_row", "user_id")
+    orders, users = staging.rows(ORDER_SHEET), loads.numbered_users(staging.rows(USER_SHEET))
+    return loads.with_every_client(orders, users, orders).select("src_row", "user_id")
 
 
 def order_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +146,8 @@ def empty_token_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens at odd positions, which are the ones that are read as articles."""
-    tokens = odd_tokens(_item_lists(spark, data_dir), "items")
-    return tokens.groupBy(F.lower("items").alias("article_key")).agg(F.count("*").alias("occurrences"))
+    articles = loads.listed_articles(_item_lists(spark, data_dir))
+    return articles.groupBy("article_key").agg(F.count("*").alias("occurrences"))
 
 
 def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def well_formed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loaded products that occur in any item list, each once however often it does."""
     job = Workspace(spark, data_dir)
-    listed = loads.known_articles(odd_tokens(job.staging.rows(ORDER_SHEET), "items").toDF("article"))
+    listed = loads.listed_articles(job.staging.rows(ORDER_SHEET)).distinct()
     products = loads.keyed_products(job.staging.rows(PRODUCT_SHEET))
     return lookup_join(products, listed, "article_key", "left_semi", spread_by=["src_row"]).select("src_row", "article")
 

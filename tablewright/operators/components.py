@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.joins import lookup_join, sized
 from tablewright.runtime import materialize
 
 
@@ -21,7 +21,7 @@ def links_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """
     members = rows.select(F.col(node).alias("high"), value).dropna()
     shared = members.groupBy(value).agg(F.min("high").alias("low"), F.count("*").alias("_members"))
-    hubs = shared.where(F.col("_members") > 1).drop("_members")
+    hubs = sized(shared.where(F.col("_members") > 1).drop("_members"))
     return lookup_join(members, hubs, value, spread_by=["high"]).select("high", "low")
 
 

@@ -22,28 +22,32 @@ CHUNK_SIZE = 128
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(rows: DataFrame, basket: str, item: str, min_baskets: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def frequent_pairs(
+    rows: DataFrame, basket: str, item: str, min_baskets: int, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` in at least ``min_baskets`` baskets, with counts and lift."""
-    contents = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
+    contents = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     frequent = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
     large = materialize(sizes.where(F.col("size") > chunk_size))
-    items = materialize(frequent.join(_largest_baskets(contents, large, min_baskets - 1), "item", "left"))
-
-    members = lookup_join(contents, items.select("item", "probed"), "item", spread_by=["basket"])
-    paired = members.where(~F.coalesce(F.array_contains("probed", F.col("basket")), F.lit(False)))
-    paired = lookup_join(paired, large, "basket", "left", spread_by=["item"], keys_like=contents)
-    counted = _pairs_by_chunk(paired, chunk_size).groupBy(*_PAIR).agg(F.count("*").alias("counted"))
-
-    ends = {f"item_{end}": items.toDF(f"item_{end}", f"{end}_baskets", f"{end}_probed") for end in "ab"}
-    candidates = lookup_joins(counted, ends, spread_by=_PAIR).withColumn(
-        "probed", F.array_distinct(F.flatten(F.array_compact(F.array("a_probed", "b_probed"))))
+    items = frequent.join(_largest_baskets(contents, large, min_baskets - 1), "item", "left")
+    items = materialize(items.withColumn("probed", F.coalesce("probed", F.array())))
+
+    members = lookup_join(contents, large, "basket", "left", spread_by=["item"])
+    members = lookup_join(members, items, "item", spread_by=["basket"], keys_like=contents)
+    promising = (
+        _pairs_by_chunk(members.where(~F.array_contains("probed", F.col("basket"))), chunk_size)
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("counted"), F.max("probes").alias("probes"))
+        .where(F.col("counted") + F.col("probes") >= min_baskets)
     )
-    candidates = materialize(candidates.where(F.col("counted") + F.array_size("probed") >= min_baskets))
-    both = F.col("counted") + F.coalesce("confirmed", F.lit(0))
+    ends = {f"item_{end}": items.toDF(f"item_{end}", f"{end}_baskets", f"{end}_probed") for end in "ab"}
+    candidates = lookup_joins(materialize(promising), ends, spread_by=_PAIR)
+
+    both = F.col("counted") + F.zeroifnull("confirmed")
     lift = both.cast("double") * sizes.count() / (F.col("a_baskets").cast("double") * F.col("b_baskets"))
     return (
-        candidates.join(_confirm(candidates, contents), _PAIR, "left")
+        candidates.join(_confirm(candidates, members.dropna(subset=["size"])), _PAIR, "left")
         .where(both >= min_baskets)
         .select(*_PAIR, both.alias("both_baskets"), "a_baskets", "b_baskets", lift.alias("lift"))
     )
@@ -62,26 +66,37 @@ def _largest_baskets(contents: DataFrame, large: DataFrame, count: int) -> DataF
 
 
 def _pairs_by_chunk(members: DataFrame, chunk_size: int) -> DataFrame:
-    """A row per basket and pair of its ``members``; a join key holds about ``chunk_size`` a side."""
+    """A row per basket and pair of its ``members``, with the number of baskets left to probe for it.
+
+    A join key holds about ``chunk_size`` items a side; a basket that is not large is one chunk.
+    """
     chunks = F.coalesce(F.ceil(F.col("size") / chunk_size), F.lit(1))
-    copies = members.select(
-        "basket",
-        "item",
-        F.pmod(F.xxhash64("item"), chunks).alias("own"),
-        F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
-    )
     meeting = ["basket", "first", "second"]
-    copies = copies.select("*", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
-    copies = copies.repartition(task_count(members.sparkSession), *meeting)
-    left = copies.select(*meeting, F.col("item").alias("item_a"), F.col("other").alias("wanted"))
-    right = copies.select(*meeting, F.col("item").alias("item_b"), F.col("own").alias("offered"))
-    pairs = left.hint("merge").join(right, meeting)
-    return pairs.where((F.col("wanted") == F.col("offered")) & (F.col("item_a") < F.col("item_b"))).select(*_PAIR)
-
-
-def _confirm(candidates: DataFrame, contents: DataFrame) -> DataFrame:
-    """Per candidate pair, in how many of its ``probed`` baskets both items are."""
-    probes = candidates.select(*_PAIR, F.explode("probed").alias("basket"))
-    keyed = probes.withColumns({f"{end}_in": F.struct("basket", F.col(end).alias("item")) for end in _PAIR})
-    present = {f"{end}_in": contents.select(F.struct("basket", "item").alias(f"{end}_in")) for end in _PAIR}
-    return lookup_joins(keyed, present, "left_semi", spread_by=_PAIR).groupBy(*_PAIR).agg(F.count("*").alias("confirmed"))
+    copies = (
+        members.select(
+            "basket",
+            "item",
+            F.array_size("probed").alias("probes"),
+            F.pmod(F.xxhash64("item"), chunks).alias("own"),
+            F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
+        )
+        .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+        .repartition(task_count(members.sparkSession), *meeting)
+    )
+    return (
+        copies.alias("a")
+        .hint("merge")
+        .join(copies.alias("b"), meeting)
+        .where("a.item < b.item AND a.other = b.own AND a.own = b.other")
+        .selectExpr("a.item AS item_a", "b.item AS item_b", "a.probes + b.probes AS probes")
+    )
+
+
+def _confirm(candidates: DataFrame, large_contents: DataFrame) -> DataFrame:
+    """Per candidate pair, in how many of the baskets to probe both items are."""
+    present = materialize(large_contents.select(F.struct("basket", "item").alias("entry")))
+    probes = candidates.select(*_PAIR, F.explode(F.array_union("a_probed", "b_probed")).alias("basket"))
+    probes = probes.withColumns({f"{end}_entry": F.struct("basket", F.col(end).alias("item")) for end in _PAIR})
+    lookups = {f"{end}_entry": present.toDF(f"{end}_entry") for end in _PAIR}
+    found = lookup_joins(probes, lookups, "left_semi", spread_by=_PAIR)
+    return found.groupBy(*_PAIR).agg(F.count("*").alias("confirmed"))

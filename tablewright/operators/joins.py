@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.runtime import task_count
+from tablewright.operators.sketches import frequent_values
+from tablewright.runtime import materialize, task_count
 
 # At most this many keys are salted; any further key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-_KEYS_TRACKED = 10_000
+_MAX_HOT_KEYS = 1_000
+# Salts land on tasks at random, so a task should get many small ones to even out.
+_SALTS_PER_TASK = 16
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -20,15 +23,23 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[str | None]:
-    """The keys, as text, that alone would fill more than half of a shuffle task.
+def sized(lookup: DataFrame) -> DataFrame:
+    """A lookup made by a join or a grouping, whose size Spark overrates, in a form that it can size."""
+    return lookup if is_small(lookup) else materialize(lookup)
 
-    One pass over the key column feeds a frequent-items sketch; no rows are shuffled.
+
+def salt_counts(rows: DataFrame, key: str) -> dict[str | None, int]:
+    """The keys, as text, that alone would half fill a shuffle task, and how many salts each needs.
+
+    Salts are given in proportion to rows, so their total is bounded by the number of tasks.
     """
     tasks = task_count(rows.sparkSession)
-    keys = rows.select(F.col(key).cast("string").alias("key"))
-    frequent, total = keys.agg(F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {_KEYS_TRACKED})"), F.count("*")).first()
-    return [value for value, count in frequent if count > max(total / (2 * tasks), tasks)]
+    keys = rows.select(F.lit(key).alias("column"), F.col(key).cast("string").alias("key"))
+    return {
+        value: min(count, math.ceil(count / total * tasks * _SALTS_PER_TASK))
+        for _, value, count, total in frequent_values(keys, ["column"], "key", _MAX_HOT_KEYS).collect()
+        if count > max(total / (2 * tasks), tasks)
+    }
 
 
 def lookup_join(
@@ -43,7 +54,7 @@ def lookup_join(
     """Join ``rows`` to a ``lookup`` that has one row, or only a few, per ``key``.
 
     A lookup that passes the size check is broadcast by Spark, so ``rows`` is not shuffled at all.
-    A larger one is shuffled: the rows of each hot key are dealt over all tasks, and only the
+    A larger one is shuffled: the rows of each hot key are dealt over many tasks, and only the
     lookup rows of those keys are copied to meet them.
 
     Args:
@@ -52,11 +63,11 @@ def lookup_join(
             retried task sends every row where it went the first time.
         keys_like: A cheaper frame with about the same keys as ``rows``, to find hot keys in.
     """
-    lookup = lookup.where(F.col(key).isNotNull())
-    hot = [] if is_small(lookup) else hot_keys(rows if keys_like is None else keys_like, key)
+    lookup = lookup.where(F.isnotnull(key))
+    hot = {} if is_small(lookup) else salt_counts(rows if keys_like is None else keys_like, key)
     if not hot:
         return rows.join(lookup, key, how)
-    rows, lookup = _salt(rows, lookup, _is_among(key, hot), spread_by, "_salt")
+    rows, lookup = _salt(rows, lookup, _salts_of(key, hot), spread_by, "_salt")
     return rows.join(lookup, [key, "_salt"], how).drop("_salt")
 
 
@@ -70,33 +81,38 @@ def lookup_joins(
     return joined
 
 
-def left_join_all(rows: DataFrame, matches: DataFrame, key: str, *, spread_by: Sequence[str]) -> DataFrame:
+def left_join_all(
+    rows: DataFrame, matches: DataFrame, key: str, *, spread_by: Sequence[str], keys_like: DataFrame | None = None
+) -> DataFrame:
     """Left join that gives a row once per match, where a key may be hot on either side.
 
-    On top of what ``lookup_join`` does, the matches of a crowded key are dealt over all tasks and
+    On top of what ``lookup_join`` does, the matches of a crowded key are dealt over many tasks and
     the rows of that key are copied to meet them.
     """
-    matches = matches.where(F.col(key).isNotNull())
-    crowded = [] if is_small(matches) else hot_keys(matches, key)
+    matches = matches.where(F.isnotnull(key))
+    crowded = {} if is_small(matches) else salt_counts(matches, key)
     if not crowded:
-        return lookup_join(rows, matches, key, "left", spread_by=spread_by)
-    is_crowded, is_hot = _is_among(key, crowded), _is_among(key, hot_keys(rows, key))
-    matches, rows = _salt(matches, rows, is_crowded, matches.columns, "_match_salt")
-    rows, matches = _salt(rows, matches, is_hot, spread_by, "_salt")
+        return lookup_join(rows, matches, key, "left", spread_by=spread_by, keys_like=keys_like)
+    hot = salt_counts(rows if keys_like is None else keys_like, key)
+    matches, rows = _salt(matches, rows, _salts_of(key, crowded), matches.columns, "_match_salt")
+    rows, matches = _salt(rows, matches, _salts_of(key, hot), spread_by, "_salt")
     joined = rows.join(matches.withColumn("_found", F.lit(True)), [key, "_salt", "_match_salt"], "left")
     # A crowded key has matches under some salt, so its copies that found none are surplus.
-    return joined.where(F.col("_found") | ~is_crowded).drop("_salt", "_match_salt", "_found")
+    return joined.where(F.col("_found") | (_salts_of(key, crowded) == 1)).drop("_salt", "_match_salt", "_found")
 
 
-def _is_among(key: str, values: Sequence[str | None]) -> Column:
-    listed = F.col(key).cast("string").isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+def _salts_of(key: str, counts: Mapping[str | None, int]) -> Column:
+    salts = F.when(F.isnull(key), counts.get(None, 1))
+    if named := [value for value in counts if value is not None]:
+        text = F.col(key).cast("string")
+        by_key = F.map_from_arrays(F.lit(named), F.lit([counts[value] for value in named]))
+        salts = salts.when(text.isin(named), by_key[text])
+    return salts.otherwise(1)
 
 
 def _salt(
-    dealt: DataFrame, copied: DataFrame, applies: Column, spread_by: Sequence[str], name: str
+    dealt: DataFrame, copied: DataFrame, salts: Column, spread_by: Sequence[str], name: str
 ) -> tuple[DataFrame, DataFrame]:
-    salts = F.when(applies, task_count(dealt.sparkSession)).otherwise(1)
     return (
         dealt.withColumn(name, F.pmod(F.xxhash64(*spread_by), salts).cast("int")),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -21,12 +21,13 @@ def _deletions(texts: DataFrame, text_id: str, text: str, scope: Sequence[str] =
     """A row per deleted position (``gap``) of each text, and one for the text itself."""
     whole, gap = F.col(text), F.col("gap")
     rest = F.concat(F.left(whole, gap - 1), F.substr(whole, gap + 1))
+    # Spark cannot foresee that the rows multiply, so it is told to spread them and not to broadcast.
     return (
-        # The rows are about to multiply, which Spark cannot foresee when it sizes its tasks.
         texts.select(*scope, text_id, text)
         .repartition(task_count(texts.sparkSession), text_id)
         .withColumn("gap", F.explode(F.sequence(F.lit(_NOTHING_DELETED), F.length(whole))))
         .select(*scope, text_id, "gap", F.unhex(F.sha2(rest, 256)).alias("rest"))
+        .hint("merge")
     )
 
 

@@ -13,7 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.runtime import materialize, union_all
+from tablewright.operators.frames import union_all
+from tablewright.runtime import materialize
 
 BLOCK = "_block"
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,19 +11,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.convert import CONVERTERS
 from tablewright.functions.text import trim_text
+from tablewright.operators.frames import computed_once
 
 MALFORMED = "malformed_value"
 
 
-def computed_once(rows: DataFrame, new_columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns that will be filtered on.
-
-    After ``withColumns`` Spark would copy each expression into the filter and parse every cell
-    twice. It cannot move a filter below a generator, so the values come from a one-row generator.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in new_columns.items())))))
-
-
 @dataclass(frozen=True)
 class Conversion:
     """Text in ``source`` becomes a value of ``kind`` (a key of ``CONVERTERS``) in ``target``."""

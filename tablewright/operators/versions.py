@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.frames import union_all
 from tablewright.operators.ordering import BLOCK, running_within, sorted_blocks
-from tablewright.runtime import materialize, union_all
+from tablewright.runtime import materialize
 
 
 def _one_per_key(rows: DataFrame, key: str, pick, order_by: Sequence[str], totals: Sequence[Column]) -> DataFrame:

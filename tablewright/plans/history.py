@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.convert import MICROS_PER_SECOND, floor_div
+from tablewright.operators.frames import union_all
 from tablewright.operators.ordering import max_before
 from tablewright.operators.versions import change_history, first_per_key, join_as_of
 from tablewright.plans import loads
 from tablewright.plans.model import FEED_VERSION, ORDER_RULES
-from tablewright.runtime import union_all
 
 _PRICE_COLUMNS = ("price", "current_discount")
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.convert import to_bigint, to_quantity
 from tablewright.functions.text import match_key, trim_text
+from tablewright.operators.frames import computed_once
 from tablewright.operators.joins import left_join_all, lookup_join
 from tablewright.operators.ordering import number_rows
-from tablewright.operators.packed import unpack_pairs
-from tablewright.operators.validation import computed_once
+from tablewright.operators.packed import odd_tokens, unpack_pairs
 from tablewright.operators.versions import last_per_key
-from tablewright.plans.model import CLIENT_ROLE, ORDER_RULES, POINT_SHEET, PRODUCT_RULES, ROLE_NAMES
+from tablewright.plans.model import CLIENT_ROLE, POINT_SHEET, PRODUCT_RULES, ROLE_NAMES
 
 
 def pickup_points(points: DataFrame) -> DataFrame:
@@ -48,37 +48,41 @@ def clients(users: DataFrame) -> DataFrame:
     return users.where(F.col("role_id") == CLIENT_ROLE).withColumn("client_key", match_key("full_name"))
 
 
-def with_every_client(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Each order once per client of its name, or once with a null ``user_id``."""
-    named = orders.withColumn("client_key", match_key("client_name"))
+def _with_client_key(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("client_key", match_key("client_name")).drop("client_name")
+
+
+def with_every_client(orders: DataFrame, users: DataFrame, source: DataFrame) -> DataFrame:
+    """Each order once per client of its name, or once with a null ``user_id``.
+
+    ``source`` is the flat table that ``orders`` came from; hot names are cheapest to find there.
+    """
     namesakes = clients(users).select("client_key", "user_id")
-    return left_join_all(named, namesakes, "client_key", spread_by=["src_row"]).drop("client_key", "client_name")
+    matched = left_join_all(
+        _with_client_key(orders), namesakes, "client_key", spread_by=["src_row"], keys_like=_with_client_key(source)
+    )
+    return matched.drop("client_key")
 
 
-def with_first_client(orders: DataFrame, users: DataFrame, names_like: DataFrame) -> DataFrame:
-    """Each order once, with the lowest ``user_id`` among its ``client_matches``.
+def with_first_client(orders: DataFrame, users: DataFrame, source: DataFrame) -> DataFrame:
+    """Like ``with_every_client``, but each order once, with the lowest of its ``client_matches``.
 
     A name that matches nobody is kept in ``unmatched_client``, for when the account arrives.
-    ``names_like`` is the table that ``orders`` came from; hot names are looked for there.
     """
-    first_clients = clients(users).groupBy("client_key").agg(
-        F.min("user_id").alias("user_id"), F.count("*").alias("client_matches")
-    )
-    name = {"client_key": match_key("client_name")}
+    first = clients(users).groupBy("client_key").agg(F.min("user_id").alias("user_id"), F.count("*").alias("namesakes"))
     matched = lookup_join(
-        orders.withColumns(name),
-        first_clients,
+        _with_client_key(orders),
+        first,
         "client_key",
         "left",
         spread_by=["order_id"],
-        keys_like=names_like.withColumns(name),
+        keys_like=_with_client_key(source),
+    )
+    return (
+        matched.withColumn("client_matches", F.zeroifnull("namesakes"))
+        .withColumn("unmatched_client", F.when(F.isnull("user_id"), F.col("client_key")))
+        .drop("client_key", "namesakes")
     )
-    return matched.withColumns(
-        {
-            "client_matches": F.coalesce("client_matches", F.lit(0)),
-            "unmatched_client": F.when(F.col("user_id").isNull(), F.col("client_key")),
-        }
-    ).drop("client_key", "client_name")
 
 
 def keyed_products(products: DataFrame) -> DataFrame:
@@ -86,14 +90,9 @@ def keyed_products(products: DataFrame) -> DataFrame:
     return PRODUCT_RULES.accepted(products.dropna(subset=["article"])).withColumn("article_key", F.lower("article"))
 
 
-def last_products(products: DataFrame) -> DataFrame:
-    """The last accepted record of each article, with the number of its ``copies``."""
-    return last_per_key(keyed_products(products), "article_key", ["src_row"], F.count("*").alias("copies"))
-
-
-def last_orders(orders: DataFrame) -> DataFrame:
-    """The last accepted record of each order number, with the number of its ``copies``."""
-    return last_per_key(ORDER_RULES.accepted(orders), "order_id", ["src_row"], F.count("*").alias("copies"))
+def last_records(records: DataFrame, key: str) -> DataFrame:
+    """The last record of each ``key`` in the export, with the number of its ``copies``."""
+    return last_per_key(records, key, ["src_row"], F.count("*").alias("copies"))
 
 
 def list_entries(orders: DataFrame) -> DataFrame:
@@ -112,7 +111,18 @@ def known_articles(products: DataFrame) -> DataFrame:
     return products.select(match_key("article").alias("article_key")).distinct()
 
 
+def listed_articles(orders: DataFrame) -> DataFrame:
+    """An ``article_key`` for every token of ``items`` that stands where an article should."""
+    return odd_tokens(orders, "items").select(F.lower("items").alias("article_key"))
+
+
 def order_lines(orders: DataFrame, articles: DataFrame, record_id: str = "src_row") -> DataFrame:
     """The pairs of ``items`` that have a valid quantity and one of the ``known_articles``."""
-    entries = list_entries(orders).dropna(subset=["quantity"]).drop("quantity_text")
-    return lookup_join(entries, articles, "article_key", "left_semi", spread_by=[record_id, "pair_no"])
+    return lookup_join(
+        list_entries(orders).dropna(subset=["quantity"]).drop("quantity_text"),
+        articles,
+        "article_key",
+        "left_semi",
+        spread_by=[record_id, "pair_no"],
+        keys_like=listed_articles(orders),
+    )

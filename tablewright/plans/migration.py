@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.frames import count_rows, literal_rows
 from tablewright.operators.lookups import Lookup, resolve
 from tablewright.operators.validation import MALFORMED
 from tablewright.plans import loads, model
 from tablewright.plans.model import ORDER_SHEET, POINT_SHEET, PRODUCT_SHEET, SHEETS, USER_SHEET
 from tablewright.quality import rejects
-from tablewright.runtime import concurrently, count_rows, literal_rows, scratch_scope
+from tablewright.runtime import concurrently, scratch_scope
 from tablewright.sources.csv_import import import_sheet, report_stray_files
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
@@ -129,8 +130,8 @@ class Migration:
             case "sales_orders":
                 return self._sales_orders()
             case "order_lines":
-                articles = loads.known_articles(self.warehouse.read("products"))
-                return model.ORDER_LINES, loads.order_lines(loads.with_order_id(self.staging.rows(ORDER_SHEET)), articles)
+                orders, products = loads.with_order_id(self.staging.rows(ORDER_SHEET)), self.warehouse.read("products")
+                return model.ORDER_LINES, loads.order_lines(orders, loads.known_articles(products))
             case _ if sheet := REJECTED_RECORDS.get(name):
                 rejected = rejects.rejected_records(self.staging.rows(sheet), sheet)
                 return Table.like(name, rejected), rejected
@@ -142,18 +143,19 @@ class Migration:
     def _products(self) -> tuple[Table, DataFrame]:
         staged = self.staging.rows(PRODUCT_SHEET)
         if self.unique_keys:
-            table, records = model.UNIQUE_PRODUCTS, loads.last_products(staged)
+            table, records = model.UNIQUE_PRODUCTS, loads.last_records(loads.keyed_products(staged), "article_key")
         else:
             table, records = model.PRODUCTS, model.PRODUCT_RULES.accepted(staged)
         return table, resolve(records, stored_members(self.warehouse, *model.PRODUCT_LOOKUPS), spread_by=["src_row"])
 
     def _sales_orders(self) -> tuple[Table, DataFrame]:
         staged, users = self.staging.rows(ORDER_SHEET).drop("items"), self.warehouse.read("users")
+        orders = resolve(
+            model.ORDER_RULES.accepted(staged), stored_members(self.warehouse, model.STATUS), spread_by=["src_row"]
+        )
         if self.unique_keys:
-            table, records = model.UNIQUE_ORDERS, loads.with_first_client(loads.last_orders(staged), users, staged)
-        else:
-            table, records = model.SALES_ORDERS, loads.with_every_client(model.ORDER_RULES.accepted(staged), users)
-        return table, resolve(records, stored_members(self.warehouse, model.STATUS), spread_by=["src_row"])
+            return model.UNIQUE_ORDERS, loads.with_first_client(loads.last_records(orders, "order_id"), users, staged)
+        return model.SALES_ORDERS, loads.with_every_client(orders, users, staged)
 
     def _begin_run(self, resuming: bool) -> int:
         last = self._runs.latest()

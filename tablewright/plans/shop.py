@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import lookup_join, lookup_joins
+from tablewright.operators.joins import lookup_join, lookup_joins, sized
 from tablewright.operators.lookups import Lookup, resolve
 from tablewright.operators.versions import last_per_key
 from tablewright.plans import loads
@@ -21,7 +21,6 @@ from tablewright.plans.model import (
     PRODUCT_SHEET,
     USER_SHEET,
 )
-from tablewright.runtime import materialize
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Warehouse
 
@@ -59,10 +58,7 @@ class Shop(ABC):
         """The lines of ``orders``, each beside columns of its order and of its product."""
 
     def _with_products(self, lines: DataFrame, columns: Sequence[str], keys_like: DataFrame) -> DataFrame:
-        catalogue = self.catalogue(*columns)
-        if _lookups_named_in(columns):
-            # Spark cannot size the result of a join, so it would never find this one small.
-            catalogue = materialize(catalogue)
+        catalogue = sized(self.catalogue(*columns)) if _lookups_named_in(columns) else self.catalogue(*columns)
         return lookup_join(lines, catalogue, "article_key", spread_by=["order_id", "pair_no"], keys_like=keys_like)
 
 
@@ -85,21 +81,22 @@ class StagedShop(Shop):
             case "products":
                 return PRODUCT_RULES.accepted(rows(PRODUCT_SHEET))
             case "sales_orders":
-                return loads.with_every_client(ORDER_RULES.accepted(rows(ORDER_SHEET)), self.read("users"))
+                staged = rows(ORDER_SHEET)
+                return loads.with_every_client(ORDER_RULES.accepted(staged), self.read("users"), staged)
             case "order_lines":
                 orders = loads.with_order_id(rows(ORDER_SHEET)).select("src_row", "order_id", "items")
                 return loads.order_lines(orders, loads.known_articles(self.read("products")))
         raise KeyError(f"a dry run has no table {name}")
 
     def with_names(self, rows: DataFrame, lookups: Sequence[Lookup], row_id: str) -> DataFrame:
-        names = {lookup: lookup.names(self._staging.rows(LOOKUP_SHEETS[lookup])) for lookup in lookups}
+        names = {lookup: sized(lookup.names(self._staging.rows(LOOKUP_SHEETS[lookup]))) for lookup in lookups}
         return resolve(rows, names, spread_by=[row_id])
 
     def orders(self, *columns: str) -> DataFrame:
         staged = self._staging.rows(ORDER_SHEET)
         orders = self._last_records(ORDER_RULES.accepted(staged), "order_id", columns)
         if "user_id" in columns:
-            orders = loads.with_first_client(orders, self.read("users"), names_like=staged)
+            orders = loads.with_first_client(orders, self.read("users"), staged)
         return orders.select("order_id", *columns)
 
     def catalogue(self, *columns: str) -> DataFrame:
@@ -109,8 +106,8 @@ class StagedShop(Shop):
     def lines(self, order_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         # Lists are unpacked after repeated orders are dropped, so lines are never joined to orders.
         entries = loads.list_entries(self.orders("items", *order_columns)).dropna(subset=["quantity"])
-        staged_entries = loads.list_entries(self._staging.rows(ORDER_SHEET))
-        return self._with_products(entries.select(*_LINE_COLUMNS, *order_columns), product_columns, staged_entries)
+        listed = loads.listed_articles(self._staging.rows(ORDER_SHEET))
+        return self._with_products(entries.select(*_LINE_COLUMNS, *order_columns), product_columns, listed)
 
     def _last_records(self, records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
         lookups = _lookups_named_in(columns)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.runtime import union_all
+from tablewright.operators.frames import union_all
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
 
@@ -19,25 +19,21 @@ class Cells:
         self.tables = tables
         self.row_id = row_id
         self.spark = next(iter(tables.values())).sparkSession
-        self.columns = [(table, column) for table, rows in tables.items() for column in rows.columns if column != row_id]
+        self.columns = [(table, column) for table, rows in tables.items() for column in rows.drop(row_id).columns]
 
     @classmethod
     def of_sheets(cls, staging: Staging, sheets: Sequence[Sheet]) -> Cells:
         """The staged cells of ``sheets``, without their secret columns."""
         return cls({sheet.table: staging.rows(sheet).drop(*sheet.secret) for sheet in sheets})
 
-    def values(self, skip: Sequence[tuple[str, str]] = ()) -> DataFrame:
-        """A row per cell: ``column_no``, ``value`` and the row's id."""
+    def values(self, skip: Collection[tuple[str, str]] = ()) -> DataFrame:
+        """A row per cell: the row's id, ``column_no`` and ``value``. Columns in ``skip`` read as null."""
 
         def cells_of(table: str) -> DataFrame:
-            stacked = [
-                part
-                for number, (owner, column) in enumerate(self.columns)
-                if owner == table and (owner, column) not in skip
-                for part in (F.lit(number), F.col(column))
-            ]
-            cells = F.explode(F.create_map(*stacked)).alias("column_no", "value")
-            return self.tables[table].select(self.row_id, cells)
+            own = [name for name in self.columns if name[0] == table]
+            texts = F.array(*(F.lit(None).cast("string") if name in skip else name[1] for name in own))
+            cells = self.tables[table].select(self.row_id, F.posexplode(texts).alias("column_no", "value"))
+            return cells.withColumn("column_no", F.col("column_no") + self.columns.index(own[0]))
 
         return union_all(map(cells_of, self.tables))
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import compact_key, match_key, trim_text
+from tablewright.operators.frames import literal_rows, union_all
 from tablewright.operators.packed import odd_tokens
 from tablewright.profiling.cells import Cells
-from tablewright.runtime import literal_rows, materialize, task_count, union_all
+from tablewright.runtime import materialize, task_count
 
 ColumnSet = frozenset[str]
 

@@ -8,23 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import match_key, trim_text
+from tablewright.operators.frames import union_all
+from tablewright.operators.sketches import distinct_counts, frequent_values
 from tablewright.profiling.cells import Cells
-from tablewright.runtime import union_all
-
-# A theta sketch of 2 ** 14 hashes is exact up to that many values and within about 0.8% beyond.
-_SKETCH_BITS = 14
-# A frequent-items sketch of n entries miscounts by at most 3.5 / n of all values.
-_ENTRIES_PER_HOT_VALUE = 40
 
 
 def distinct_estimates(cells: Cells) -> DataFrame:
-    """Per column, its non-null values and about how many are distinct, however the rows are stored."""
-    sketch = F.theta_sketch_agg(F.xxhash64(match_key("value")), _SKETCH_BITS)
-    per_column = cells.values().dropna(subset=["value"]).groupBy("column_no").agg(
-        F.count("*").alias("value_count"),
-        F.least(F.theta_sketch_estimate(sketch), F.count("*")).alias("distinct_estimate"),
-    )
-    return cells.report(per_column, ["value_count", "distinct_estimate"])
+    """Per column, its non-null values and about how many of them are distinct."""
+    values = cells.values().dropna(subset=["value"]).withColumn("key", match_key("value"))
+    return cells.report(distinct_counts(values, ["column_no"], "key"), ["value_count", "distinct_estimate"])
 
 
 def length_quantiles(cells: Cells, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
@@ -55,15 +47,7 @@ def hot_values(keys: Mapping[str, DataFrame], min_share: float = 0.01) -> DataFr
 
     Every such value is reported, and none with less than half that share.
     """
-    values = union_all(
-        rows.select(F.lit(name).alias("key_name"), match_key(rows.columns[0]).alias("key_value")) for name, rows in keys.items()
-    )
-    most_hot = int(2 / min_share)
-    sketch = F.expr(f"approx_top_k(key_value, {most_hot}, {int(_ENTRIES_PER_HOT_VALUE / min_share)})")
-    return (
-        values.where(F.col("key_value") != "")
-        .groupBy("key_name")
-        .agg(sketch.alias("top"), F.count("*").alias("total_count"))
-        .select("key_name", F.inline("top").alias("key_value", "count_estimate"), "total_count")
-        .where(F.col("count_estimate") >= F.col("total_count") * (0.75 * min_share))
-    )
+    values = union_all(rows.toDF("value").withColumn("key_name", F.lit(name)) for name, rows in keys.items())
+    values = values.where(trim_text("value") != "").withColumn("key_value", match_key("value"))
+    frequent = frequent_values(values, ["key_name"], "key_value", top=int(2 / min_share))
+    return frequent.where(F.col("count_estimate") >= F.col("total_count") * (0.75 * min_share))

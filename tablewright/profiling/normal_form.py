@@ -20,15 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import trim_text
+from tablewright.operators.frames import literal_rows, union_all
 from tablewright.operators.lookups import Lookup
 from tablewright.operators.packed import unpack_pairs
 from tablewright.operators.validation import Conversion, RecordRules
 from tablewright.plans.flat_tables import normalize_table
 from tablewright.profiling.cells import Cells
 from tablewright.profiling.dependencies import foreign_key_candidates
-from tablewright.profiling.sketches import distinct_estimates
+from tablewright.profiling.estimates import distinct_estimates
 from tablewright.profiling.statistics import column_types
-from tablewright.runtime import concurrently, literal_rows, union_all
+from tablewright.runtime import concurrently
 from tablewright.sources.warehouse import Warehouse
 
 KEY, FOREIGN_KEY, LOOKUP, PACKED, ATTRIBUTE = "candidate_key", "foreign_key", "lookup", "packed", "attribute"

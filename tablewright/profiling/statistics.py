@@ -11,6 +11,8 @@ from tablewright.profiling.cells import Cells
 
 # The types that a column is tried for, narrowest first.
 _TYPE_TRIALS = {"integer": to_bigint, "decimal": to_decimal, "date": to_date}
+# Most cells hold only these characters, and plain ranges are tested much faster than categories.
+_PLAINLY_VISIBLE = r"\A[ -~А-я]*+\z"
 
 
 def column_profile(cells: Cells) -> DataFrame:
@@ -52,6 +54,7 @@ def hidden_characters(cells: Cells) -> DataFrame:
     found = F.array_distinct(F.regexp_extract_all("value", F.lit(HIDDEN_CHARACTER), 0))
     per_character = (
         cells.values()
+        .where(~F.col("value").rlike(_PLAINLY_VISIBLE))
         .withColumn("character", F.explode(found))
         .groupBy("column_no", F.ascii(character).alias("code_point"))
         .agg(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.frames import union_all
 from tablewright.plans.shop import Shop
-from tablewright.runtime import union_all
 
 
 def duplicate_keys(shop: Shop) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import match_key, trim_text
+from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.lookups import Lookup
 from tablewright.plans import loads
 from tablewright.plans.model import CLIENT_ROLE, LOOKUP_SHEETS
-from tablewright.runtime import union_all
 from tablewright.sources.staging import Staging
 
 

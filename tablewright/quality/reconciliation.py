@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.convert import month_label, to_date
+from tablewright.operators.frames import union_all
 from tablewright.plans import loads
 from tablewright.plans.model import ORDER_RULES, ORDER_SHEET, POINT_SHEET, PRODUCT_SHEET, USER_SHEET
 from tablewright.plans.shop import Shop
 from tablewright.quality.rejects import rejected_lines, rejected_records
-from tablewright.runtime import union_all
 from tablewright.sources.staging import Staging
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.convert import to_bigint
 from tablewright.functions.text import match_key, trim_text
+from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join
 from tablewright.plans import loads
 from tablewright.plans.model import ORDER_RULES, ORDER_SHEET, PRODUCT_RULES, PRODUCT_SHEET, USER_SHEET
-from tablewright.runtime import union_all
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
 
@@ -56,8 +56,9 @@ def rejected_lines(staging: Staging) -> DataFrame:
         .when(F.col("is_loaded").isNull(), "unknown_article")
         .when(~F.col("is_loaded"), "dropped_product")
     )
+    entries, listed = loads.list_entries(orders), loads.listed_articles(orders)
     return (
-        lookup_join(loads.list_entries(orders), articles, "article_key", "left", spread_by=["src_row", "pair_no"])
+        lookup_join(entries, articles, "article_key", "left", spread_by=["src_row", "pair_no"], keys_like=listed)
         .select("src_row", "pair_no", "article", "quantity_text", reason.alias("reason"))
         .dropna(subset=["reason"])
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import match_key, squeeze_spaces
 from tablewright.operators.components import links_by_shared_value, with_components
+from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.near_match import one_edit_links, one_edit_pairs
 from tablewright.operators.ordering import number_rows
@@ -17,7 +18,7 @@ from tablewright.operators.versions import first_per_key
 from tablewright.plans import loads
 from tablewright.plans.model import CLIENT_ROLE, POINT_SHEET
 from tablewright.quality.names import ordering_names
-from tablewright.runtime import materialize, union_all
+from tablewright.runtime import materialize
 
 # Shorter names are one edit apart too often to call it a typo.
 MIN_TYPO_LENGTH = 5
@@ -33,8 +34,8 @@ def linked_users(users: DataFrame) -> DataFrame:
     groups = grouped.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_if(F.col("role_id") == CLIENT_ROLE).alias("client_count")
     )
-    sized = lookup_join(grouped, groups, "group_id", spread_by=["user_id"])
-    return sized.select("user_id", "group_id", "group_size", "client_count")
+    counted = lookup_join(grouped, groups, "group_id", spread_by=["user_id"])
+    return counted.select("user_id", "group_id", "group_size", "client_count")
 
 
 def typo_groups(spellings: DataFrame) -> DataFrame:

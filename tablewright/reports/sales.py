@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.convert import month_label
 from tablewright.operators.cooccurrence import frequent_pairs
+from tablewright.operators.frames import literal_rows, union_all
 from tablewright.operators.joins import lookup_join, lookup_joins
 from tablewright.plans.model import POINT_SHEET
 from tablewright.plans.shop import Shop
-from tablewright.runtime import literal_rows, union_all
 
 AMOUNT = "decimal(38,2)"
 
@@ -41,6 +41,7 @@ def line_facts(shop: Shop) -> DataFrame:
         "pickup_point_id",
         "left",
         spread_by=["order_id", "pair_no"],
+        keys_like=shop.orders("pickup_point_id"),
     )
     priced = lines.withColumn("net_amount", net_amount())
     return priced.select("order_id", "pair_no", *order_columns, "city", "article_key", *names, "quantity", "price", "net_amount")

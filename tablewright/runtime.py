@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import json
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.files import TemporaryFolder
 
@@ -82,22 +79,3 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(max(len(inheriting), 1)) as pool:
         futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
-
-
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``parts``, matched by column name; a column that a part lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]) -> DataFrame:
-    """A few constant rows of text and numbers, as a DataFrame that needs no Python worker."""
-    records = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
-    fields = ", ".join(f"`{name}`: {kind}" for name, kind in columns.items())
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{fields}>>")))
-
-
-def count_rows(tables: Mapping[str, DataFrame], *totals: Column) -> DataFrame:
-    """The ``row_count`` of each ``table_name``, empty ones included, and any further aggregates."""
-    named = [rows.withColumns({"table_name": F.lit(name), "_row": F.lit(True)}) for name, rows in tables.items()]
-    every_name = literal_rows(named[0].sparkSession, [(name,) for name in tables], {"table_name": "string"})
-    return union_all([*named, every_name]).groupBy("table_name").agg(F.count("_row").alias("row_count"), *totals)

@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one layout to all files and forgets where a row stood. So files are
 read as lines, split by split, and each line is parsed by the header of its own file. Rows are
-numbered from per-split counts, which takes no shuffle of the rows and no single-task sort.
+numbered from per-split counts, so they are never sorted as a whole, and not even shuffled as long
+as those counts are small enough to broadcast.
 
 An export is one UTF-8 file, or a folder of parts that each start with the header, as Spark writes
 them. A record does not span lines.
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tablewright import files
 from tablewright.functions.delimited import column_name, separator_of, split_fields, unquote, without_line_end
+from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.ordering import sum_before
-from tablewright.runtime import concurrently, materialize, union_all
+from tablewright.runtime import concurrently, materialize
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.warehouse import Table, Warehouse
 
@@ -171,8 +173,10 @@ class ParsedExport:
 def import_sheet(folder: str, sheet: Sheet, warehouse: Warehouse) -> None:
     """Replace the staging table of ``sheet``, and its report of problems, from the files in ``folder``."""
     spark = warehouse.spark
-    names = files.list_names(spark, folder, must_exist=True)
-    paths = [f"{folder}/{sheet.name}_*"] if any(name.startswith(f"{sheet.name}_") for name in names) else []
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    pattern = f"{folder}/{sheet.name}_*"
+    paths = [pattern] if files.any_match(spark, pattern) else []
     export = ParsedExport(with_line_ids(read_lines(spark.read, paths)), sheet, folder)
     concurrently(
         spark,

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime import concurrently
 
+URL_SETTING = "spark.tablewright.database.url"
+
 _FILL_ATTEMPTS = 3
 # Text keys need a type that the database can compare; Spark's default may be a large object.
 KEY_TEXT_TYPE = "VARCHAR(2000)"
@@ -50,6 +52,12 @@ class Database:
     connections: int = 8
     identity_tables: Sequence[str] = ()
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Database | None:
+        """The database that the session's settings name, if they name one."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(spark, url) if url else None
+
     def execute(self, *statements: str) -> None:
         """Run the statements in one transaction."""
         java = self.spark._jvm.java

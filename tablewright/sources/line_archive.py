@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import files
+from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join
-from tablewright.runtime import materialize, scratch_dir, union_all
+from tablewright.runtime import materialize, scratch_dir, task_count
 from tablewright.sources.csv_import import BLANK, RAGGED, describe_headers, header_fault, required_names, split_lines
 from tablewright.sources.sheets import Sheet
 
-LINES_PER_PART = 250_000
-
+_MIN_PART_LINES, _MAX_PART_LINES = 2_000, 1_000_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -80,13 +80,15 @@ def audit_files(archive: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
     return counts.withColumn("staged_rows", staged)
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write the archived files into ``folder``.
 
     A file of more than ``lines_per_part`` lines becomes a folder of parts that each start with the
-    header, so that no task has to write all of a huge file.
+    header, so that no task has to write all of a huge file. By default a task gets about four parts.
     """
     spark = archive.sparkSession
+    if lines_per_part is None:
+        lines_per_part = min(max(archive.count() // (4 * task_count(spark)), _MIN_PART_LINES), _MAX_PART_LINES)
     summaries = materialize(_file_summaries(archive).withColumn("parts", F.ceil(F.col("line_count") / lines_per_part)))
     headers = summaries.select(
         "file_name",
@@ -101,12 +103,13 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
         .select("file_name", part.alias("part"), "line_id", "line")
     )
     written = f"{scratch_dir(spark, 'restore')}/parts"
-    ordered = union_all([headers, bodies]).repartition("file_name", "part").sortWithinPartitions("file_name", "part", "line_id")
-    ordered.drop("line_id").write.option("maxRecordsPerFile", 0).partitionBy("file_name", "part").text(written)
+    parts = union_all([headers, bodies]).repartition("file_name", "part")
+    ordered = parts.sortWithinPartitions("file_name", "part", "line_id").drop("line_id")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name", "part").text(written)
     _give_parts_their_names(spark, written, folder)
 
 
-def _give_parts_their_names(spark, written: str, folder: str) -> None:
+def _give_parts_their_names(spark: SparkSession, written: str, folder: str) -> None:
     files.make_folder(spark, folder)
     for partition in files.list_names(spark, written):
         if not partition.startswith("file_name="):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -16,9 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import files
-from tablewright.runtime import count_rows
+from tablewright.operators.frames import count_rows
 
 _SHARD_FOLDER = "shard="
+# A shard is written by up to this many tasks, or by more if adaptive execution finds them too big.
+_WRITERS_PER_SHARD = 32
 
 
 @dataclass(frozen=True)
@@ -72,8 +75,15 @@ class Journal:
         self._folder = folder
 
     def _last_number(self) -> int:
-        names = files.list_names(self._spark, self._folder)
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Notes are numbered without gaps, so the last is found without listing a long history."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self._spark, self._path(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"
@@ -170,7 +180,9 @@ class Warehouse:
         if table.shards is None:
             rows.write.parquet(path)
             return [folder]
-        rows.withColumn("shard", table.shards.number()).hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+        writer = F.pmod(F.xxhash64(*table.columns), F.lit(_WRITERS_PER_SHARD))
+        dealt = rows.withColumns({"shard": table.shards.number(), "_writer": writer})
+        dealt.hint("rebalance", "shard", "_writer").drop("_writer").write.parquet(path, partitionBy="shard")
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path) if name.startswith(_SHARD_FOLDER)]
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.operators.lookups import next_id
 from tablewright.runtime import concurrently
 from tablewright.sources.csv_import import ParsedExport, problems_table, read_lines, staging_table, with_line_ids
 from tablewright.sources.sheets import Sheet
@@ -24,7 +23,7 @@ def stage_arriving_files(folder: str, sheet: Sheet, warehouse: Warehouse, every:
         concurrently(
             spark,
             [
-                lambda: batch.append(staged, export.rows(start=next_id(warehouse.read(staged.name), "src_row"))),
+                lambda: batch.append(staged, export.rows(start=warehouse.read(staged.name).count() + 1)),
                 lambda: batch.append(problems, export.problems()),
             ],
         )
