@@ -33,23 +33,24 @@ def append_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _extend_product_lookups(job: Workspace) -> None:
     feed = job.staging.feed(PRODUCT_SHEET)
-    concurrently(job.spark, [partial(catch_up.extend_lookup, job.warehouse, lookup, feed) for lookup in PRODUCT_LOOKUPS])
+    extensions = [partial(catch_up.extend_lookup, job.warehouse, lookup, feed) for lookup in PRODUCT_LOOKUPS]
+    concurrently(job.spark, extensions)
 
 
 def append_lookup_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the categories, manufacturers and suppliers of later exports without changing any key."""
     job = Workspace(spark, data_dir)
     shop = job.load(*(lookup.table for lookup in PRODUCT_LOOKUPS))
-    earlier = {lookup: shop.read(lookup.table).select(lookup.id, F.lit(False).alias("is_new")) for lookup in PRODUCT_LOOKUPS}
+    earlier = {lookup: shop.read(lookup.table) for lookup in PRODUCT_LOOKUPS}
     _extend_product_lookups(job)
     return union_all(
         shop.read(lookup.table)
-        .join(earlier[lookup], lookup.id, "left")
+        .join(earlier[lookup].toDF(lookup.id, "earlier_name"), lookup.id, "left")
         .select(
             F.lit(lookup.table).alias("lookup_name"),
             F.col(lookup.name).alias("member_name"),
             F.col(lookup.id).alias("member_id"),
-            F.col("is_new").isNull().alias("is_new"),
+            F.isnull("earlier_name").alias("is_new"),
         )
         for lookup in PRODUCT_LOOKUPS
     )

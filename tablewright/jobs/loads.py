@@ -115,4 +115,6 @@ def trial_migration_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut a repeatable 5% sample of the orders, with every record that they refer to."""
     job = Workspace(spark, data_dir)
     subset = cut_trial_subset(job.staging, job.warehouse)
-    return union_all(subset.rows(sheet).select(F.lit(sheet.table).alias("table_name"), "src_row") for sheet in model.SHEETS)
+    return union_all(
+        subset.rows(sheet).select(F.lit(sheet.table).alias("table_name"), "src_row") for sheet in model.SHEETS
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.jobs.workspace import Workspace
 from tablewright.operators.packed import odd_tokens
 from tablewright.plans.model import ORDER_SHEET, PRODUCT_SHEET, SHEETS
-from tablewright.profiling import dependencies, estimates, normal_form, statistics
+from tablewright.profiling import dependencies, estimates, keys, normal_form, statistics
 from tablewright.profiling.cells import Cells
 from tablewright.sources.staging import Staging
 
@@ -55,7 +55,7 @@ def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the smallest column combinations that nearly identify an order record."""
-    return dependencies.minimal_keys(Staging.in_folder(spark, data_dir).rows(ORDER_SHEET).drop("src_row"))
+    return keys.minimal_keys(Staging.in_folder(spark, data_dir).rows(ORDER_SHEET).drop("src_row"))
 
 
 def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +67,6 @@ def propose_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive entity, lookup and bridge tables from the values alone, fill them, and describe them."""
     job = Workspace(spark, data_dir)
     plans = normal_form.plan_columns(Cells.of_sheets(job.staging, SHEETS))
-    normal_form.split_tables({sheet.table: job.staging.rows(sheet) for sheet in SHEETS}, "src_row", plans, job.warehouse)
+    tables = {sheet.table: job.staging.rows(sheet) for sheet in SHEETS}
+    normal_form.split_tables(tables, "src_row", plans, job.warehouse)
     return normal_form.describe_schema("src_row", plans, job.warehouse)

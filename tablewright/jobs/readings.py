@@ -100,7 +100,8 @@ def uneven_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncated_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tokens that are too long for the list format, and what is kept of each."""
-    tokens = _staged(spark, data_dir, ORDER_SHEET).select("src_row", F.posexplode(raw_tokens("items")).alias("index", "raw"))
+    orders = _staged(spark, data_dir, ORDER_SHEET)
+    tokens = orders.select("src_row", F.posexplode(raw_tokens("items")).alias("index", "raw"))
     return tokens.where(F.length("raw") > TOKEN_WIDTH).select(
         "src_row",
         (F.col("index") + 1).alias("token_no"),

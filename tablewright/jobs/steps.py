@@ -190,7 +190,8 @@ def reload_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty and refill the order lines once later exports have added articles that they lacked."""
     job = Workspace(spark, data_dir)
     job.warehouse.replace(model.ORDER_LINES, job.dry_run.read("order_lines"))
-    products = model.PRODUCT_RULES.accepted(union_all([job.staging.rows(PRODUCT_SHEET), job.staging.feed(PRODUCT_SHEET)]))
+    records = union_all([job.staging.rows(PRODUCT_SHEET), job.staging.feed(PRODUCT_SHEET)])
+    products = model.PRODUCT_RULES.accepted(records)
     orders = loads.with_order_id(job.staging.rows(ORDER_SHEET))
     job.warehouse.replace(model.ORDER_LINES, loads.order_lines(orders, loads.known_articles(products)))
     return job.warehouse.read("order_lines").drop("feed_id")

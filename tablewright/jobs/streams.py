@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def stream_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the manufacturer of each arriving product to a key that never changes afterwards."""
     job = Workspace(spark, data_dir)
     first_new_id = next_id(job.load(MANUFACTURER.table).read(MANUFACTURER.table), MANUFACTURER.id)
-    _replay_feeds(job, lambda records, warehouse: feeds.assign_lookup_keys(records, MANUFACTURER, warehouse), PRODUCT_SHEET)
+    _replay_feeds(job, partial(feeds.assign_lookup_keys, MANUFACTURER), PRODUCT_SHEET)
     resolved = job.warehouse.read(feeds.resolved_table(MANUFACTURER).name)
     return resolved.withColumn("is_new", F.col(MANUFACTURER.id) >= first_new_id)
 

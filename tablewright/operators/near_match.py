@@ -53,4 +53,5 @@ def one_edit_links(texts: DataFrame, text_id: str, text: str, scope: Sequence[st
         .agg(F.min(text_id).alias("hub"))
     )
     aligned = (F.col("gap") == F.col("hub_gap")) | (F.col("gap") == _NOTHING_DELETED)
-    return deletions.join(hubs, [*scope, "rest"]).where(aligned & (F.col(text_id) != F.col("hub"))).select(text_id, "hub")
+    links = deletions.join(hubs, [*scope, "rest"]).where(aligned).select(text_id, "hub")
+    return links.where(F.col(text_id) != F.col("hub"))

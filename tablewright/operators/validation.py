@@ -27,53 +27,63 @@ class Conversion:
     def value(self) -> Column:
         return CONVERTERS[self.kind](self.source)
 
-    def fails(self) -> Column:
-        return F.col(self.source).isNotNull() & self.value().isNull()
-
 
 @dataclass(frozen=True)
 class RecordRules:
     """A record is accepted when no ``required`` cell is null and all its conversions succeed."""
 
+    conversions: tuple[Conversion, ...]
     required: tuple[str, ...] = ()
-    conversions: tuple[Conversion, ...] = ()
     trimmed: tuple[str, ...] = ()
 
-    def reason(self) -> Column:
-        """Why a record is rejected: the first ``missing_<column>``, then ``malformed_value``; else null."""
-        missing = (F.when(F.col(column).isNull(), f"missing_{column}") for column in self.required)
-        is_malformed = reduce(operator.or_, (conversion.fails() for conversion in self.conversions), F.lit(False))
-        return F.coalesce(*missing, F.when(is_malformed, MALFORMED))
+    def judged(self, records: DataFrame) -> DataFrame:
+        """Add the ``reason`` to reject: the first ``missing_<column>``, then ``malformed_value``, else null."""
+        return self._converted(records).select(*records.columns, self._reason().alias("reason"))
 
     def accepted(self, records: DataFrame) -> DataFrame:
         """The accepted records, trimmed and converted; other columns pass through."""
-        typed = {f"_{conversion.source}": conversion for conversion in self.conversions}
-        if typed:
-            records = computed_once(records, {name: conversion.value() for name, conversion in typed.items()})
-        present = [F.isnotnull(column) for column in self.required]
-        converted = [F.isnull(conversion.source) | F.isnotnull(name) for name, conversion in typed.items()]
+        for column in self.required:
+            records = records.where(F.isnotnull(column))
         return (
-            records.where(reduce(operator.and_, present + converted, F.lit(True)))
+            self._converted(records)
+            .where(~self._is_malformed())
             .drop(*(conversion.source for conversion in self.conversions))
-            .withColumnsRenamed({name: conversion.target for name, conversion in typed.items()})
+            .withColumnsRenamed({_result_of(conversion): conversion.target for conversion in self.conversions})
             .withColumns({column: trim_text(column) for column in self.trimmed})
         )
 
     def rejected(self, records: DataFrame) -> DataFrame:
         """The other records, unchanged, with their ``reason``."""
-        return records.withColumn("reason", self.reason()).dropna(subset=["reason"])
+        return self.judged(records).dropna(subset=["reason"])
 
     def malformed_cells(self, records: DataFrame, row_id: str) -> DataFrame:
         """A row per cell that fails its conversion, whether or not its record is otherwise fine."""
-        cells = [
-            F.when(
-                conversion.fails(),
-                F.struct(
-                    F.lit(conversion.source).alias("column_name"),
-                    F.col(conversion.source).alias("raw_value"),
-                    F.lit(conversion.kind).alias("expected_type"),
-                ),
+
+        def cell_if_failed(conversion: Conversion) -> Column:
+            cell = F.struct(
+                F.lit(conversion.source).alias("column_name"),
+                F.col(conversion.source).alias("raw_value"),
+                F.lit(conversion.kind).alias("expected_type"),
             )
-            for conversion in self.conversions
-        ]
-        return records.select(row_id, F.inline(F.array(*cells))).dropna(subset=["column_name"])
+            return F.when(_has_failed(conversion), cell)
+
+        cells = F.inline(F.array(*map(cell_if_failed, self.conversions)))
+        return self._converted(records).select(row_id, cells).dropna(subset=["column_name"])
+
+    def _converted(self, records: DataFrame) -> DataFrame:
+        return computed_once(records, {_result_of(conversion): conversion.value() for conversion in self.conversions})
+
+    def _is_malformed(self) -> Column:
+        return reduce(operator.or_, map(_has_failed, self.conversions))
+
+    def _reason(self) -> Column:
+        missing = (F.when(F.isnull(column), f"missing_{column}") for column in self.required)
+        return F.coalesce(*missing, F.when(self._is_malformed(), MALFORMED))
+
+
+def _result_of(conversion: Conversion) -> str:
+    return f"_converted_{conversion.source}"
+
+
+def _has_failed(conversion: Conversion) -> Column:
+    return F.isnotnull(conversion.source) & F.isnull(_result_of(conversion))

@@ -42,7 +42,7 @@ def change_history(records: DataFrame, key: str, time: str, tracked: Sequence[st
     changes = materialize(compared.where(~values.eqNullSafe(F.col("_previous.values"))).drop("_previous"))
     counted = running_within(changes, key, [time], F.sum, F.lit(1).cast("bigint"), "_earlier")
     closed = running_within(counted, key, [time], F.min, F.col(time), "valid_to", backwards=True)
-    version_no = F.coalesce("_earlier", F.lit(0)) + 1
+    version_no = F.zeroifnull("_earlier") + 1
     return closed.select(key, version_no.alias("version_no"), *tracked, F.col(time).alias("valid_from"), "valid_to")
 
 

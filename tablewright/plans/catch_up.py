@@ -65,7 +65,7 @@ def quarantine(warehouse: Warehouse, sheet: Sheet, feed: DataFrame) -> None:
     """Add the feed's invalid records, each once and with its reason, to ``rejected_<feed>``."""
     rejected = rejected_records(feed, sheet)
     if sheet is PRODUCT_SHEET:
-        keyless = feed.where(F.col("article").isNull() & model.PRODUCT_RULES.reason().isNull())
+        keyless = model.PRODUCT_RULES.judged(feed).where(F.isnull("article") & F.isnull("reason"))
         rejected = rejected.unionByName(keyless.withColumn("reason", F.lit("missing_article")))
     table = Table.like(f"rejected_{sheet.feed}", rejected)
     if warehouse.exists(table.name):

@@ -190,7 +190,7 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
     """The ``row_count`` of each of the ten stored tables, beside its number of distinct keys."""
 
     def keys(name: str) -> DataFrame:
-        key = F.lower("article") if name == "products" else F.col(TABLE_KEYS[name]).cast("string")
-        return warehouse.read(name).select(key.alias("key"))
+        number, text = (F.lit(0), F.lower("article")) if name == "products" else (TABLE_KEYS[name], F.lit(""))
+        return warehouse.read(name).select(number, text).toDF("number", "text")
 
-    return count_rows({name: keys(name) for name in TABLES}, F.count_distinct("key").alias("key_count"))
+    return count_rows({name: keys(name) for name in TABLES}, F.count_distinct("number", "text").alias("key_count"))

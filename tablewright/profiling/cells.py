@@ -7,11 +7,18 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import compact_key, match_key
 from tablewright.operators.frames import union_all
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
 
 
+def comparable(rows: DataFrame) -> DataFrame:
+    """Every cell as a short key that is equal where the trimmed, lower-cased texts are."""
+    keys = rows.select(*(match_key(column).alias(column) for column in rows.columns))
+    return keys.select(*(compact_key(F.col(column)).alias(column) for column in rows.columns))
+
+
 class Cells:
     """The text columns of ``tables``, numbered from 0 as ``column_no``; ``row_id`` is not profiled."""
 

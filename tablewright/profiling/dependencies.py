@@ -1,11 +1,11 @@
-"""Structure that an export does not declare: dependencies, keys and foreign keys.
+"""Structure that an export does not declare: functional dependencies and foreign keys.
 
 Values are compared trimmed and lower-cased throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
@@ -14,35 +14,29 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import compact_key, match_key, trim_text
 from tablewright.operators.frames import literal_rows, union_all
 from tablewright.operators.packed import odd_tokens
-from tablewright.profiling.cells import Cells
+from tablewright.profiling.cells import Cells, comparable
 from tablewright.runtime import materialize, task_count
 
-ColumnSet = frozenset[str]
-
-
-def _comparable(rows: DataFrame) -> DataFrame:
-    keys = rows.select(*(match_key(column).alias(column) for column in rows.columns))
-    return keys.select(*(compact_key(F.col(column)).alias(column) for column in rows.columns))
-
 
 def functional_dependencies(rows: DataFrame) -> DataFrame:
     """For each ordered pair of columns, how far the first determines the second. Null equals null."""
     columns = rows.columns
+
+    def pair_of(a: int, b: int) -> Column:
+        values = F.col(columns[a]).alias("a_value"), F.col(columns[b]).alias("b_value")
+        return F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), *values)
+
+    def direction(left: str, right: str) -> Column:
+        return F.struct(F.col(left).alias("left"), F.col(right).alias("right"), F.col(f"{left}_value").alias("value"))
+
     # Value combinations are counted once per unordered pair of columns, then read in both directions.
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(columns[a]).alias("a_value"), F.col(columns[b]).alias("b_value"))
-        for a, b in combinations(range(len(columns)), 2)
-    ]
-    directions = [
-        F.struct(F.col(one).alias("left"), F.col(other).alias("right"), F.col(f"{one}_value").alias("value"))
-        for one, other in permutations("ab")
-    ]
-    spread = _comparable(rows).repartition(task_count(rows.sparkSession))
     per_value = (
-        spread.select(F.inline(F.array(*pairs)))
+        comparable(rows)
+        .repartition(task_count(rows.sparkSession))
+        .select(F.inline(F.array(*(pair_of(a, b) for a, b in combinations(range(len(columns)), 2)))))
         .groupBy("a", "b", "a_value", "b_value")
         .count()
-        .select(F.inline(F.array(*directions)), "count")
+        .select(F.inline(F.array(direction("a", "b"), direction("b", "a"))), "count")
         .groupBy("left", "right", "value")
         .agg((F.sum("count") - F.max("count")).alias("surplus"))
     )
@@ -59,45 +53,34 @@ def functional_dependencies(rows: DataFrame) -> DataFrame:
     return names.join(per_pair, ["left", "right"], "left").drop("left", "right").fillna(0)
 
 
-def _distinct_counts(records: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """The exact number of value combinations of each set of columns, from one job."""
-    used = [column for column in records.columns if any(column in chosen for chosen in column_sets)]
-    sets = [[column for column in used if column in chosen] for chosen in column_sets]
-    combinations_found = records.groupingSets(sets, *used).agg(F.grouping_id().alias("left_out"))
-    return {
-        frozenset(column for bit, column in enumerate(reversed(used)) if not left_out >> bit & 1): count
-        for left_out, count in combinations_found.groupBy("left_out").count().collect()
-    }
-
-
-def minimal_keys(rows: DataFrame, min_percent: int = 98) -> DataFrame:
-    """The smallest sets of columns that tell apart ``min_percent`` of the distinct records.
+def foreign_key_candidates(cells: Cells, packed: Collection[tuple[str, str]] = (), min_percent: int = 50) -> DataFrame:
+    """Pairs of columns of different tables where the parent holds much of the child's values.
 
-    Sets are tried by size. One is not counted if it contains a key, or if the counts of its parts
-    multiply to too little; that product then stands in for its count.
+    The ``packed`` (table, column) pairs contribute the first token of each of their pairs. Values
+    are grouped once, to the set of columns that hold them; no two columns are ever joined.
     """
-    columns = rows.columns
-    records = materialize(_comparable(rows).distinct())
-    record_count = records.count()
-    needed = -(-record_count * min_percent // 100)
-    at_most: dict[ColumnSet, int] = {}
-    keys: list[ColumnSet] = []
-
-    def bound(chosen: ColumnSet) -> int:
-        if len(chosen) == 1:
-            return record_count
-        return min(at_most[chosen - {column}] * at_most[frozenset([column])] for column in chosen)
-
-    for size in range(1, len(columns) + 1 if record_count else 0):
-        level = [chosen for chosen in map(frozenset, combinations(columns, size)) if not any(key < chosen for key in keys)]
-        at_most |= {chosen: bound(chosen) for chosen in level}
-        if candidates := [chosen for chosen in level if at_most[chosen] >= needed]:
-            at_most |= _distinct_counts(records, candidates)
-            keys += [chosen for chosen in candidates if at_most[chosen] >= needed]
-    return literal_rows(
-        rows.sparkSession,
-        [(",".join(column for column in columns if column in key), len(key), at_most[key], record_count) for key in keys],
-        {"key_columns": "string", "key_size": "int", "distinct_count": "bigint", "record_count": "bigint"},
+    tokens = (
+        odd_tokens(cells.tables[table], column, width=None)
+        .toDF("value")
+        .withColumn("column_no", F.lit(cells.columns.index((table, column))))
+        for table, column in packed
+    )
+    values = union_all([cells.values(skip=packed), *tokens]).where(trim_text("value") != "")
+    overlaps = materialize(
+        _values_per_holders(values, len(cells.columns))
+        .withColumn("child", F.explode("holders"))
+        .withColumn("parent", F.explode("holders"))
+        .groupBy("child", "parent")
+        .agg(F.sum("count").alias("shared_values"))
+    )
+    sizes = cells.named(overlaps.where(F.col("child") == F.col("parent")).withColumnRenamed("parent", "column_no"))
+    for role in ("child", "parent"):
+        overlaps = overlaps.join(sizes.toDF(f"{role}_table", f"{role}_column", role, f"{role}_values"), role)
+    names = ["child_table", "child_column", "parent_table", "parent_column"]
+    return (
+        overlaps.where(F.col("child_table") != F.col("parent_table"))
+        .where(F.col("shared_values") * 100 >= F.col("child_values") * min_percent)
+        .select(*names, "child_values", "parent_values", "shared_values")
     )
 
 
@@ -126,33 +109,3 @@ def _values_per_holders(values: DataFrame, column_count: int) -> DataFrame:
         .count()
         .select(holders.alias("holders"), "count")
     )
-
-
-def foreign_key_candidates(cells: Cells, packed: Collection[tuple[str, str]] = (), min_percent: int = 50) -> DataFrame:
-    """Pairs of columns of different tables where the parent holds much of the child's values.
-
-    The ``packed`` (table, column) pairs contribute the first token of each of their pairs. Values
-    are grouped once, to the set of columns that hold them; no two columns are ever joined.
-    """
-    tokens = (
-        odd_tokens(cells.tables[table], column, width=None).select(
-            F.lit(cells.columns.index((table, column))).alias("column_no"), F.col(column).alias("value")
-        )
-        for table, column in packed
-    )
-    values = union_all([cells.values(skip=packed), *tokens]).where(trim_text("value") != "")
-    overlaps = materialize(
-        _values_per_holders(values, len(cells.columns))
-        .withColumn("child", F.explode("holders"))
-        .withColumn("parent", F.explode("holders"))
-        .groupBy("child", "parent")
-        .agg(F.sum("count").alias("shared_values"))
-    )
-    sizes = cells.named(overlaps.where(F.col("child") == F.col("parent")).withColumnRenamed("parent", "column_no"))
-    for role in ("child", "parent"):
-        overlaps = overlaps.join(sizes.toDF(f"{role}_table", f"{role}_column", role, f"{role}_values"), role)
-    return (
-        overlaps.where(F.col("child_table") != F.col("parent_table"))
-        .where(F.col("shared_values") * 100 >= F.col("child_values") * min_percent)
-        .select("child_table", "child_column", "parent_table", "parent_column", "child_values", "parent_values", "shared_values")
-    )

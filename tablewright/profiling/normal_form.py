@@ -101,7 +101,9 @@ def plan_columns(cells: Cells) -> list[ColumnPlan]:
     return list(map(plan, cells.columns))
 
 
-def split_tables(tables: Mapping[str, DataFrame], row_id: str, plans: Sequence[ColumnPlan], warehouse: Warehouse) -> None:
+def split_tables(
+    tables: Mapping[str, DataFrame], row_id: str, plans: Sequence[ColumnPlan], warehouse: Warehouse
+) -> None:
     """Store the entity, lookup and bridge tables of ``plans``. Columns without a plan stay as they are."""
     writes, unconverted = [], []
 
@@ -115,7 +117,8 @@ def split_tables(tables: Mapping[str, DataFrame], row_id: str, plans: Sequence[C
         own = [plan for plan in plans if plan.table == table]
         for plan in (plan for plan in own if plan.role == PACKED):
             pairs = unpack_pairs(flat.select(row_id, plan.column), plan.column, "item", "quantity", width=None)
-            writes.append(partial(warehouse.save, plan.side_table, converted(plan.side_table, pairs, {"quantity": "bigint"})))
+            bridge = converted(plan.side_table, pairs, {"quantity": "bigint"})
+            writes.append(partial(warehouse.save, plan.side_table, bridge))
             flat = flat.drop(plan.column)
         typed = converted(table, flat, {plan.column: plan.kind for plan in own if plan.kind})
         lookups = [Lookup(plan.side_table, plan.column, plan.column) for plan in own if plan.role == LOOKUP]

@@ -43,8 +43,8 @@ def column_types(cells: Cells, min_percent: int = 95) -> DataFrame:
     counts |= {f"{name}_count": F.count(convert("value")) for name, convert in _TYPE_TRIALS.items()}
     filled = cells.values().where(trim_text("value") != "")
     per_column = filled.groupBy("column_no").agg(*(count.alias(name) for name, count in counts.items()))
-    total = F.col("value_count")
-    fitting = (F.when((total > 0) & (F.col(f"{name}_count") * 100 >= total * min_percent), name) for name in _TYPE_TRIALS)
+    enough = F.greatest(F.col("value_count") * min_percent, F.lit(1))
+    fitting = (F.when(F.col(f"{name}_count") * 100 >= enough, name) for name in _TYPE_TRIALS)
     return cells.report(per_column, counts).withColumn("suggested_type", F.coalesce(*fitting, F.lit("string")))
 
 

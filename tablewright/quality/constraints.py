@@ -46,9 +46,8 @@ def orphans(shop: Shop) -> DataFrame:
             .select(F.lit(child).alias("table_name"), F.col(key).alias("missing_id"), "row_count", "first_src_row")
         )
 
-    return union_all(
-        [missing("sales_orders", "pickup_point_id", "pickup_points"), missing("order_lines", "order_id", "sales_orders")]
-    )
+    unknown_points = missing("sales_orders", "pickup_point_id", "pickup_points")
+    return unknown_points.unionByName(missing("order_lines", "order_id", "sales_orders"))
 
 
 def _breaches(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import match_key, trim_text
 from tablewright.operators.frames import union_all
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.joins import lookup_join, sized
 from tablewright.operators.lookups import Lookup
 from tablewright.plans import loads
 from tablewright.plans.model import CLIENT_ROLE, LOOKUP_SHEETS
@@ -39,7 +39,7 @@ def client_match_problems(orders: DataFrame, users: DataFrame) -> DataFrame:
     return (
         ordering_names(orders)
         .join(accounts, "name_key", "left")
-        .select("name_key", problem.alias("problem"), F.coalesce("clients", F.lit(0)).alias("client_count"), "order_rows")
+        .select("name_key", problem.alias("problem"), F.zeroifnull("clients").alias("client_count"), "order_rows")
         .where(F.col("client_count") != 1)
     )
 
@@ -57,11 +57,10 @@ def spellings(staging: Staging, lookups: Iterable[Lookup]) -> DataFrame:
 
 def spelling_variants(staging: Staging) -> DataFrame:
     """The spellings of each lookup member that a case-sensitive database would split up."""
-    counted = spellings(staging, LOOKUP_SHEETS).withColumn("member", F.concat_ws("/", "lookup_name", F.lower("spelling")))
-    split_members = (
-        counted.groupBy("member")
-        .agg(F.min("spelling").alias("member_name"), F.sum("row_count").alias("member_rows"), F.count("*").alias("variants"))
-        .where(F.col("variants") > 1)
+    member = F.concat_ws("/", "lookup_name", F.lower("spelling"))
+    counted = sized(spellings(staging, LOOKUP_SHEETS)).withColumn("member", member)
+    members = counted.groupBy("member").agg(
+        F.min("spelling").alias("member_name"), F.sum("row_count").alias("member_rows"), F.count("*").alias("variants")
     )
-    variants = lookup_join(counted, split_members, "member", spread_by=["spelling"])
+    variants = lookup_join(counted, members.where(F.col("variants") > 1), "member", spread_by=["spelling"])
     return variants.select("lookup_name", "spelling", "member_name", "row_count", "member_rows")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.convert import month_label, to_date
@@ -28,23 +28,25 @@ def load_balance(staging: Staging, shop: Shop) -> DataFrame:
 
     A sound load has ``loaded_count = input_count - rejected_count + extra_count``.
     """
-    filtered = {"users": USER_SHEET, "products": PRODUCT_SHEET, "sales_orders": ORDER_SHEET}
-    inputs = {name: staging.rows(sheet) for name, sheet in ({"pickup_points": POINT_SHEET} | filtered).items()}
-    inputs["order_lines"] = loads.list_entries(staging.rows(ORDER_SHEET))
-    rejected = {name: rejected_records(inputs[name], sheet) for name, sheet in filtered.items()}
-    rejected["order_lines"] = rejected_lines(staging)
-    loaded = {name: shop.read(name) for name in inputs}
+
+    def counted(rows: DataFrame, table: str, measure: str, *more: Column) -> DataFrame:
+        return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias(measure), *more)
+
+    sheets = {"users": USER_SHEET, "products": PRODUCT_SHEET, "sales_orders": ORDER_SHEET}
     beyond_first = F.count("src_row") - F.count_distinct("src_row")
-    measures = [
-        (inputs, F.count("*").alias("input_count")),
-        (rejected, F.count("*").alias("rejected_count")),
-        ({"sales_orders": loaded["sales_orders"]}, beyond_first.alias("extra_count")),
-        (loaded, F.count("*").alias("loaded_count")),
+    totals = [
+        counted(staging.rows(POINT_SHEET), "pickup_points", "input_count"),
+        counted(loads.list_entries(staging.rows(ORDER_SHEET)), "order_lines", "input_count"),
+        counted(rejected_lines(staging), "order_lines", "rejected_count"),
+        counted(shop.read("sales_orders"), "sales_orders", "loaded_count", beyond_first.alias("extra_count")),
     ]
-    return _side_by_side(
-        (rows.agg(F.lit(name).alias("table_name"), measure) for tables, measure in measures for name, rows in tables.items()),
-        "table_name",
-    )
+    for table, sheet in sheets.items():
+        totals.append(counted(staging.rows(sheet), table, "input_count"))
+        totals.append(counted(rejected_records(staging.rows(sheet), sheet), table, "rejected_count"))
+    for table in ("pickup_points", "users", "products", "order_lines"):
+        totals.append(counted(shop.read(table), table, "loaded_count"))
+    balance = _side_by_side(totals, "table_name")
+    return balance.select("table_name", "input_count", "rejected_count", "extra_count", "loaded_count")
 
 
 def monthly_totals(staging: Staging, shop: Shop) -> DataFrame:

@@ -44,9 +44,9 @@ def overview(rejected: Mapping[Sheet, DataFrame]) -> DataFrame:
 def rejected_lines(staging: Staging) -> DataFrame:
     """A row per entry of an item list that gives no order line."""
     articles = (
-        staging.rows(PRODUCT_SHEET)
+        PRODUCT_RULES.judged(staging.rows(PRODUCT_SHEET))
         .groupBy(match_key("article").alias("article_key"))
-        .agg(F.bool_or(PRODUCT_RULES.reason().isNull()).alias("is_loaded"))
+        .agg(F.bool_or(F.isnull("reason")).alias("is_loaded"))
     )
     orders = staging.rows(ORDER_SHEET).select("src_row", "items", to_bigint("order_no").alias("order_id"))
     reason = (

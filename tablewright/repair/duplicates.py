@@ -43,9 +43,10 @@ def typo_groups(spellings: DataFrame) -> DataFrame:
 
     ``spellings`` comes from ``quality.names.spellings``.
     """
-    names = spellings.groupBy("lookup_name", F.lower("spelling").alias("name_key")).agg(F.sum("row_count").alias("row_count"))
+    by_name = spellings.groupBy("lookup_name", F.lower("spelling").alias("name_key"))
+    counted = by_name.agg(F.sum("row_count").alias("row_count")).withColumn("rarity", -F.col("row_count"))
     # Commoner names get lower ids, so the lowest id of a group is the name that it goes by.
-    names = number_rows(names.withColumn("rarity", -F.col("row_count")), ["lookup_name", "rarity", "name_key"], "name_id")
+    names = number_rows(counted, ["lookup_name", "rarity", "name_key"], "name_id")
     links = one_edit_links(names.where(F.length("name_key") >= MIN_TYPO_LENGTH), "name_id", "name_key", ["lookup_name"])
     grouped = materialize(with_components(names, "name_id", links, "group_id"))
     groups = grouped.groupBy("group_id").agg(
@@ -57,10 +58,13 @@ def typo_groups(spellings: DataFrame) -> DataFrame:
 
 def suggested_clients(orders: DataFrame, users: DataFrame) -> DataFrame:
     """For each name in the staged orders that matches no client, the clients one typo away."""
-    named = loads.clients(users).select(F.col("client_key").alias("name_key"), "user_id", "full_name")
-    clients = first_per_key(named.where(F.col("name_key") != ""), "name_key", ["user_id"], F.count("*").alias("namesakes"))
-    strangers = materialize(ordering_names(orders).where(F.col("name_key") != "").join(clients, "name_key", "left_anti"))
-    candidates = one_edit_pairs(strangers, "first_src_row", clients, "user_id", "name_key").join(clients.drop("name_key"), "user_id")
+    named = loads.clients(users).where(F.col("client_key") != "").withColumnRenamed("client_key", "name_key")
+    named = named.select("name_key", "user_id", "full_name")
+    clients = first_per_key(named, "name_key", ["user_id"], F.count("*").alias("namesakes"))
+    ordering = ordering_names(orders).where(F.col("name_key") != "")
+    strangers = materialize(ordering.join(clients, "name_key", "left_anti"))
+    pairs = one_edit_pairs(strangers, "first_src_row", clients, "user_id", "name_key")
+    candidates = pairs.join(clients.drop("name_key"), "user_id")
     best = first_per_key(candidates, "first_src_row", ["user_id"], F.sum("namesakes").alias("candidates"))
     return strangers.join(best, "first_src_row").select("name_key", "user_id", "full_name", "candidates", "order_rows")
 

@@ -86,10 +86,11 @@ class DeliveryTimes:
         counts = materialize(orders.groupBy("city", "weekday", days).count())
         by_city = medians_of_counts(counts, ["city"], days, "count").where(F.col("value_count") >= _MIN_CITY_ORDERS)
         cities = by_city.select("city", F.col("median").alias("city_days"))
-        delays = lookup_join(counts, cities, "city", spread_by=[days]).withColumn("delay", F.col(days) - F.col("city_days"))
-        weekdays = medians_of_counts(delays, ["weekday"], "delay", "count").select("weekday", F.col("median").alias("delay"))
-        overall_days = counts.agg(F.percentile(days, 0.5, F.col("count"))).first()[0]
-        return cls(cities, materialize(weekdays), overall_days)
+        located = lookup_join(counts, cities, "city", spread_by=[days])
+        delays = located.withColumn("delay", F.col(days) - F.col("city_days"))
+        by_weekday = medians_of_counts(delays, ["weekday"], "delay", "count")
+        weekdays = materialize(by_weekday.select("weekday", F.col("median").alias("delay")))
+        return cls(cities, weekdays, counts.agg(F.percentile(days, 0.5, F.col("count"))).first()[0])
 
     def predict(self, orders: DataFrame, name: str) -> DataFrame:
         """Add the expected days as ``name``; an unknown city gets the median of all orders."""

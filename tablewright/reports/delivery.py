@@ -30,8 +30,8 @@ def lead_times(shop: Shop) -> DataFrame:
         .select(
             "pickup_point_id",
             "city",
-            F.coalesce("order_count", F.lit(0)).alias("order_count"),
-            F.coalesce("value_count", F.lit(0)).alias("timed_orders"),
+            F.zeroifnull("order_count").alias("order_count"),
+            F.zeroifnull("value_count").alias("timed_orders"),
             (F.col("total_days") / F.col("value_count")).alias("mean_days"),
             F.col("median").alias("median_days"),
             "max_days",

@@ -22,43 +22,38 @@ _PRICE_COLUMNS = ("price", "current_discount")
 
 def net_amount() -> Column:
     """A line's value after discount, computed exactly and then brought to two places."""
-    percent_due = (100 - F.coalesce("current_discount", F.lit(0)).cast("bigint")).cast("decimal(10,0)")
+    percent_due = (100 - F.zeroifnull("current_discount").cast("bigint")).cast("decimal(10,0)")
     # Dividing by 100 would make Spark give up whole digits that the largest values need.
     return F.round(F.col("quantity") * F.col("price") * percent_due * F.expr("0.01BD"), 2).cast(AMOUNT)
 
 
-def _total(value: Column | str, data_type: str) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0)).cast(data_type)
-
-
 def line_facts(shop: Shop) -> DataFrame:
     """One priced row per order line, with the names behind all its keys."""
-    order_columns = ["order_date", "status_name", "user_id"]
+    of_order = ["order_date", "status_name", "user_id"]
     names = ["category_name", "manufacturer_name", "supplier_name"]
     lines = lookup_join(
-        shop.lines([*order_columns, "pickup_point_id"], [*names, *_PRICE_COLUMNS]),
+        shop.lines([*of_order, "pickup_point_id"], [*names, *_PRICE_COLUMNS]),
         shop.read("pickup_points").select("pickup_point_id", "city"),
         "pickup_point_id",
         "left",
         spread_by=["order_id", "pair_no"],
         keys_like=shop.orders("pickup_point_id"),
     )
-    priced = lines.withColumn("net_amount", net_amount())
-    return priced.select("order_id", "pair_no", *order_columns, "city", "article_key", *names, "quantity", "price", "net_amount")
+    amounts = ["quantity", "price", net_amount().alias("net_amount")]
+    return lines.select("order_id", "pair_no", *of_order, "city", "article_key", *names, *amounts)
 
 
 def order_totals(shop: Shop) -> DataFrame:
     """Every order with its client, its pickup address and its value before and after discount."""
     measures = {
         "line_count": F.count("*"),
-        "unpriced_lines": F.count_if(F.col("price").isNull()),
+        "unpriced_lines": F.count_if(F.isnull("price")),
         "total_quantity": F.sum("quantity"),
         "gross_amount": F.sum(F.col("quantity") * F.col("price")).cast(AMOUNT),
         "net_amount": F.sum(net_amount()),
     }
-    totals = shop.lines(product_columns=_PRICE_COLUMNS).groupBy("order_id").agg(
-        *(measure.alias(name) for name, measure in measures.items())
-    )
+    lines = shop.lines(product_columns=_PRICE_COLUMNS)
+    totals = lines.groupBy("order_id").agg(*(measure.alias(name) for name, measure in measures.items()))
     address = F.when(F.coalesce(*POINT_SHEET.columns).isNotNull(), F.concat_ws(", ", *POINT_SHEET.columns))
     details = {
         "user_id": shop.read("users").select("user_id", F.col("full_name").alias("client_name")),
@@ -67,35 +62,43 @@ def order_totals(shop: Shop) -> DataFrame:
     return (
         lookup_joins(shop.orders(*details), details, "left", spread_by=["order_id"])
         .join(totals, "order_id", "left")
-        .select("order_id", "client_name", "pickup_address", *(F.coalesce(name, F.lit(0)).alias(name) for name in measures))
+        .select("order_id", "client_name", "pickup_address", *(F.zeroifnull(name).alias(name) for name in measures))
     )
 
 
 def category_month_rollup(shop: Shop) -> DataFrame:
     """Orders, quantity and value by category and month, by either alone, and in total."""
-    lines = shop.lines(["order_date"], ["category_name", *_PRICE_COLUMNS]).select(
-        "category_name", month_label("order_date").alias("order_month"), "order_id", "quantity", net_amount().alias("net")
-    )
+    groups = ["category_name", "order_month"]
+    measures = {
+        "order_count": F.count_distinct("order_id"),
+        "total_quantity": F.sum("quantity"),
+        "net_amount": F.sum("net_amount"),
+    }
     # An order lies in one month, so distinct counts add up over months, though not over categories.
-    by_month = lines.groupingSets([["category_name", "order_month"], ["order_month"]], "category_name", "order_month").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("net").alias("net")
+    subtotals = (
+        shop.lines(["order_date"], ["category_name", *_PRICE_COLUMNS])
+        .withColumns({"order_month": month_label("order_date"), "net_amount": net_amount()})
+        .groupingSets([groups, ["order_month"]], *groups)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .withColumn("order_month", F.explode(F.array("order_month", F.lit(None))))
+    )
+    level = (
+        F.when(F.isnotnull("category_name") & F.isnotnull("order_month"), "category_month")
+        .when(F.isnotnull("category_name"), "category")
+        .when(F.isnotnull("order_month"), "month")
+        .otherwise("total")
     )
-    both_periods = by_month.withColumn("order_month", F.explode(F.array("order_month", F.lit(None))))
-    empty_total = literal_rows(lines.sparkSession, [(0,)], {"orders": "bigint"})
-    level = F.concat_ws("_", F.when(F.col("category_name").isNotNull(), "category"), F.when(F.col("order_month").isNotNull(), "month"))
+    total_of_nothing = literal_rows(subtotals.sparkSession, [(0,)], {"order_count": "bigint"})
     return (
-        union_all([both_periods, empty_total])
-        .groupBy(F.when(level == "", "total").otherwise(level).alias("level"), "category_name", "order_month")
-        .agg(
-            _total("orders", "bigint").alias("order_count"),
-            _total("quantity", "bigint").alias("total_quantity"),
-            _total("net", AMOUNT).alias("net_amount"),
-        )
+        union_all([subtotals, total_of_nothing])
+        .groupBy(level.alias("level"), *groups)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
     )
 
 
 def _demand(lines: DataFrame, quantity: str, orders: str) -> DataFrame:
-    return lines.groupBy("article_key").agg(F.sum("quantity").alias(quantity), F.count_distinct("order_id").alias(orders))
+    by_article = lines.groupBy("article_key")
+    return by_article.agg(F.sum("quantity").alias(quantity), F.count_distinct("order_id").alias(orders))
 
 
 def top_products(shop: Shop, per_category: int = 3) -> DataFrame:
@@ -112,12 +115,11 @@ def top_products(shop: Shop, per_category: int = 3) -> DataFrame:
 
 def stock_shortfall(shop: Shop) -> DataFrame:
     """The products whose stock doesn't cover the open orders, with the supplier to reorder from."""
-    open_lines = shop.lines(["status_name"]).where(F.lower("status_name").isin(*OPEN_STATUSES) & (F.col("quantity") > 0))
-    shortfall = F.col("open_quantity") - F.greatest("quantity_in_stock", F.lit(0))
+    is_open = F.lower("status_name").isin(*OPEN_STATUSES) & (F.col("quantity") > 0)
     return (
         shop.catalogue("supplier_name", "quantity_in_stock")
-        .join(_demand(open_lines, "open_quantity", "open_orders"), "article_key")
-        .withColumn("shortfall", shortfall)
+        .join(_demand(shop.lines(["status_name"]).where(is_open), "open_quantity", "open_orders"), "article_key")
+        .withColumn("shortfall", F.col("open_quantity") - F.greatest("quantity_in_stock", F.lit(0)))
         .where(F.col("shortfall") > 0)
     )
 

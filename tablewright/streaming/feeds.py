@@ -71,7 +71,9 @@ def read_feed(spark: SparkSession, sheet: Sheet, folder: str) -> DataFrame:
 
 
 def resolved_table(lookup: Lookup) -> Table:
-    return Table(f"{lookup.stem}_assignments", {"feed_id": "bigint", f"{lookup.stem}_key": "string", lookup.id: "bigint"})
+    """Where ``assign_lookup_keys`` notes the id that each record was given."""
+    columns = {"feed_id": "bigint", f"{lookup.stem}_key": "string", lookup.id: "bigint"}
+    return Table(f"{lookup.stem}_assignments", columns)
 
 
 def log_order_lines(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -110,7 +112,9 @@ def track_current_orders(orders: DataFrame, warehouse: Warehouse, every: str | N
     return start_stream(unseen, warehouse, CURRENT_ORDERS.name, apply, every)
 
 
-def assign_lookup_keys(records: DataFrame, lookup: Lookup, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def assign_lookup_keys(
+    lookup: Lookup, records: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Resolve each record's name to its id in a stored lookup, adding the names never seen before."""
     table = resolved_table(lookup)
 
@@ -127,7 +131,7 @@ def assign_lookup_keys(records: DataFrame, lookup: Lookup, warehouse: Warehouse,
 def monitor_order_feed(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count, per UTC day of export, the deliveries and the records that would load or be rejected."""
     reason, is_record = F.col("reason"), F.col("is_record")
-    checked = orders.select("feed_id", utc_day("exported_at").alias("export_day"), ORDER_RULES.reason().alias("reason"))
+    checked = ORDER_RULES.judged(orders).select("feed_id", utc_day("exported_at").alias("export_day"), "reason")
     # Every row is counted as a delivery, and its first copy once more as a record.
     counts = (
         checked.withColumn("is_record", F.lit(False))
@@ -150,7 +154,7 @@ def monitor_order_feed(orders: DataFrame, warehouse: Warehouse, every: str | Non
 
 
 def match_new_clients(
-    orders: DataFrame, users: DataFrame, warehouse: Warehouse, every: str | None = None, salts: int = 16
+    orders: DataFrame, users: DataFrame, warehouse: Warehouse, every: str | None = None, salts: int = 8
 ) -> StreamingQuery:
     """Pair order records with client accounts of that name that were exported within a day of them.
 

@@ -94,14 +94,14 @@ SMALL_SHOP = {
     ],
 }
 
-_ODD_TEXT = [None, None, "", "  ", "\t", "\xa0 x", "a;b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "end\r"]
-_ODD_TEXT += ["#hash", "nul\0", "🧸 bear", "e\u0301", "zero\u200bwidth", "\U000e0001", "null", "long " * 40]
-_ODD_NUMBERS = [None, "", " ", " 7 ", "007", "+7", "-7", "-0", "7.5", "1e2", "\t7", "7\n", "٧", "1 200", "15%", "0" * 30 + "5"]
-_ODD_NUMBERS += ["2147483647", "2147483648", "-2147483648", str(2**63 - 1), str(2**63), str(-(2**63))]
+_ODD_TEXT = [None, None, "", "  ", "\t", "\xa0 x", "a;b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf"]
+_ODD_TEXT += ["end\r", "#hash", "nul\0", "🧸 bear", "e\u0301", "zero\u200bwidth", "\U000e0001", "null", "long " * 40]
+_ODD_NUMBERS = [None, "", " ", " 7 ", "007", "+7", "-7", "-0", "7.5", "1e2", "\t7", "7\n", "٧", "1 200", "15%"]
+_ODD_NUMBERS += ["0" * 30 + "5", "2147483647", "2147483648", "-2147483648", str(2**63 - 1), str(2**63), str(-(2**63))]
 _ODD_PRICES = _ODD_NUMBERS + ["2\xa0350", "2\u202f350.5", "7.125", "-7.125", "1,5", ".5", "5.", "- 5", "9" * 16 + ".99"]
 _ODD_PRICES += ["9" * 16 + ".995", "0.004", "0.01"]
-_ODD_DATES = [None, None, "", " 4.1.2023 ", "29.02.2024", "29.02.2023", "1.13.2023", "2023-01-04", "04.01.23", "1.1.0000"]
-_ODD_DATES += ["1.1.0001", "10.10.1582", "31.12.9999", "004.01.2023", "4.1.2023\n"]
+_ODD_DATES = [None, None, "", " 4.1.2023 ", "29.02.2024", "29.02.2023", "1.13.2023", "2023-01-04", "04.01.23"]
+_ODD_DATES += ["1.1.0000", "1.1.0001", "10.10.1582", "31.12.9999", "004.01.2023", "4.1.2023\n"]
 _NAMES = ["Ада Волк"] * 8 + ["Ада Волкк", "Ада Вол", "Ада Толк", "Аад Волк", "Ян Рысь", "Ия Лось", "Ия Лос", "Лев Кит"]
 _ARTICLES = ["AAA111"] * 8 + [f"ART{number:03d}" for number in range(14)] + ["123456", "X" * 100]
 _FIRMS = ["Ромашка", "Ромашк", "Ромашки", "Ромашкин", "Рoмашка", "Лютик", "Лютк", "Acme", "Acmes", "Acmex"]
@@ -181,9 +181,10 @@ class _Untidy(random.Random):
         files = {"notes_1.csv": ["a;b", "1;2", "3"], "orders_blank.csv": [""]}
         for sheet in SHEETS:
             headers = list(sheet.headers.values())
+            rearranged = ["Note", *(f" {name}" for name in reversed(headers))]
             files |= {
                 f"{sheet.name}_2.csv": self.file(sheet, ";", headers),
-                f"{sheet.name}_10 (100%+).csv": self.file(sheet, ",", ["Note", *(f" {name}" for name in headers[::-1])]),
+                f"{sheet.name}_10 (100%+).csv": self.file(sheet, ",", rearranged),
                 f"{sheet.name}_lacking.csv": self.file(sheet, ";", headers[1:]),
                 f"{sheet.name}_twice.csv": self.file(sheet, ";", headers + headers[:1]),
                 f"{sheet.name}_bare.csv": self.file(sheet, ";", headers)[:1],

@@ -85,7 +85,7 @@ def test_a_large_archived_file_is_restored_in_parts(spark, exports, warehouse):
 
 
 def test_exported_text_comes_back_unchanged(spark, exports):
-    texts = [" padded ", "a;b", '"', 'x""y', "back\\", '\\"', "\xa0", "#", "\t", "a\nb", "a\r\nb", "end\r", "null", "\0"]
+    texts = [" pad ", "a;b", '"', 'x""y', "back\\", '\\"', "\xa0", "#", "\t", "a\nb", "a\r\nb", "end\r", "null", "\0"]
     rows = frame(spark, [(text, text) for text in texts] + [("", "empty"), (None, "null")], "name string, code string")
     write_sheet(rows, GUESTS, str(exports / "guests_1.csv"))
     expected = Counter([(text, text) for text in texts] + [(None, "empty"), (None, "null")])

@@ -14,6 +14,7 @@ from tablewright.operators.sketches import distinct_counts
 from tablewright.profiling import normal_form
 from tablewright.profiling.cells import Cells
 from tablewright.profiling.dependencies import foreign_key_candidates
+from tablewright.profiling.keys import prove_keys
 from tests import shops
 from tests.support import bag, duckdb_over, frame, mapping
 
@@ -68,6 +69,13 @@ def test_foreign_keys_are_found_among_more_than_64_columns(spark):
     assert found == Counter([("narrow", "c63", "c63"), ("narrow", "c69", "c69")])
 
 
+@pytest.mark.parametrize("estimate", [0, 10**6])
+def test_keys_are_exact_however_wrong_the_estimates(spark, estimate):
+    records = spark.range(60).selectExpr("id % 6 AS a", "id % 20 AS b", "id div 3 AS c", "0 AS d", "id AS e")
+    proven = prove_keys(records, dict.fromkeys(range(32), estimate), needed=60)
+    assert proven == {0b00011: 60, 0b00101: 60, 0b00110: 60, 0b10000: 60}
+
+
 def test_held_out_categories_are_mostly_right(spark, sample_data):
     predicted = repair.predict_missing_categories(spark, str(sample_data / "sf0.01")).collect()
     assert mean(row.actual_category == row.predicted_category for row in predicted if row.actual_category) >= 0.7
@@ -115,8 +123,8 @@ def test_the_shop_schema_is_discovered_from_values_alone(spark, sample_data):
     proposed = profiling.propose_normal_form(spark, str(sample_data / "sf0.01")).collect()
     kinds = {row.table_name: row.table_kind for row in proposed}
     columns = {f"{row.table_name}.{row.column_name}": row for row in proposed}
-    for lookup in ("users_role_name", "orders_status", "products_category", "products_manufacturer", "products_supplier"):
-        assert kinds[f"stg_{lookup}"] == "lookup"
+    lookups = ["users_role_name", "orders_status", "products_category", "products_manufacturer", "products_supplier"]
+    assert all(kinds[f"stg_{lookup}"] == "lookup" for lookup in lookups)
     assert [name for name, kind in kinds.items() if kind == "bridge"] == ["stg_orders_items"]
     assert columns["stg_orders_items.item"].refers_to == "stg_products.article"
     assert columns["stg_orders.client_name"].refers_to == "stg_users.full_name"

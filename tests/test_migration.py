@@ -76,7 +76,7 @@ def test_resuming_gives_the_same_tables_wherever_the_stop_fell(small, migrated,
     assert set(Path(warehouse.root).rglob("*")) == written
 
 
-def test_a_rerun_that_stopped_is_not_completed_with_tables_of_the_run_before(spark, small, migrated, untidy_dir, warehouse):
+def test_a_resumed_rerun_keeps_no_table_of_the_run_before(spark, small, migrated, untidy_dir, warehouse):
     Migration(Staging.in_folder(spark, untidy_dir), warehouse).run()
     with pytest.raises(Outage):
         Migration(small, FailingWarehouse(warehouse, "users")).run()

@@ -90,7 +90,8 @@ def test_change_history(rows, readings):
 def test_join_as_of_when_most_events_share_one_key_and_instant(as_if_large, rows, readings):
     chance = random.Random(6)
     instant = next(time for key, time, _ in readings if key == "hot")
-    events = [("hot", instant)] * 300 + [(chance.choice([*KEYS, "new"]), chance.randint(-200, 2000)) for _ in range(200)]
+    events = [("hot", instant)] * 300
+    events += [(chance.choice([*KEYS, "new"]), chance.randint(-200, 2000)) for _ in range(200)]
     numbered = frame(as_if_large, [(n, *event) for n, event in enumerate(events)], "id int, key string, time bigint")
     history = rows.select("key", F.col("time").alias("valid_from"), F.col("time").alias("since"))
     expected = {

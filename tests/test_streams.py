@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -38,7 +39,7 @@ def arriving(spark, small, sheet):
 @before_and_after_commit
 def test_versions_of_an_order_are_counted_once(spark, small, warehouse, after):
     orders, deliveries = arriving(spark, small, ORDER_SHEET)
-    run_with_outage(lambda into: feeds.track_current_orders(orders, into), warehouse, "current_orders", after, deliveries)
+    run_with_outage(partial(feeds.track_current_orders, orders), warehouse, "current_orders", after, deliveries)
     current = mapping(warehouse.read("current_orders"), "order_id", "feed_id", "status_key", "versions")
     assert current == {1: (10, "done", 2), 5: (30, "new", 1)}
 
@@ -47,7 +48,7 @@ def test_versions_of_an_order_are_counted_once(spark, small, warehouse, after):
 def test_lines_are_logged_once(spark, small, keyed, warehouse, after):
     shutil.copytree(keyed.root, warehouse.root)
     orders, deliveries = arriving(spark, small, ORDER_SHEET)
-    run_with_outage(lambda into: feeds.log_order_lines(orders, into), warehouse, "order_line_log", after, deliveries)
+    run_with_outage(partial(feeds.log_order_lines, orders), warehouse, "order_line_log", after, deliveries)
     assert bag(warehouse.read("order_line_log"), "feed_id", "quantity") == Counter([(20, 9), (30, 2), (40, 1)])
 
 
@@ -55,7 +56,7 @@ def test_lines_are_logged_once(spark, small, keyed, warehouse, after):
 def test_no_id_is_skipped_or_repeated(spark, small, keyed, warehouse, table):
     shutil.copytree(keyed.root, warehouse.root)
     products, deliveries = arriving(spark, small, PRODUCT_SHEET)
-    run_with_outage(lambda into: feeds.assign_lookup_keys(products, MANUFACTURER, into), warehouse, table, True, deliveries)
+    run_with_outage(partial(feeds.assign_lookup_keys, MANUFACTURER, products), warehouse, table, True, deliveries)
     assert bag(warehouse.read("manufacturers")) == Counter([(1, "Acme"), (2, "Zenith"), (3, "Borealis")])
     assigned = mapping(warehouse.read("manufacturer_assignments"), "feed_id", "manufacturer_id")
     assert assigned == {10: 2, 20: 3, 30: 1, 40: 1, 50: 1}
@@ -69,7 +70,7 @@ def test_each_file_is_staged_once(tmp_path, warehouse, after):
         lambda: (drop / "notes_2.csv").write_text("Text\nsame\nsame"),
         lambda: (drop / "notes_1.csv").write_text("Extra;Text\nx;late"),
     )
-    run_with_outage(lambda into: stage_arriving_files(str(drop), sheet, into), warehouse, "stg_notes", after, deliveries)
+    run_with_outage(partial(stage_arriving_files, str(drop), sheet), warehouse, "stg_notes", after, deliveries)
     assert mapping(warehouse.read("stg_notes"), "src_row", "text") == {1: "same", 2: "same", 3: "late"}
 
 
