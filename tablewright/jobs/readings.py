@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.convert import to_date, to_decimal, to_int, to_quantity
+from tablewright.functions.convert import to_bigint, to_date, to_decimal, to_int, to_quantity
 from tablewright.functions.text import trim_text
 from tablewright.jobs.workspace import Workspace
+from tablewright.operators.joins import lookup_join
 from tablewright.operators.packed import TOKEN_WIDTH, clean_token, raw_tokens, unpack_pairs
 from tablewright.plans.model import LOOKUP_SHEETS, ORDER_SHEET, PRODUCT_SHEET, SHEETS
 from tablewright.profiling.cells import Cells
@@ -40,10 +41,12 @@ def mixed_script_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pickup point's address as one line, or null where a part of it is missing."""
-    comma = F.lit(", ")
+    """Spell out the address that each order's point number stands for; null if a part is missing."""
+    job, comma = Workspace(spark, data_dir), F.lit(", ")
     label = F.concat("postal_code", comma, "city", comma, "street", comma, "house")
-    return Workspace(spark, data_dir).dry_run.read("pickup_points").select("pickup_point_id", label.alias("label"))
+    labels = job.dry_run.read("pickup_points").select("pickup_point_id", label.alias("label"))
+    orders = job.staging.rows(ORDER_SHEET).select("src_row", to_bigint("pickup_point").alias("pickup_point_id"))
+    return lookup_join(orders, labels, "pickup_point_id", "left", spread_by=["src_row"]).select("src_row", "label")
 
 
 def price_readings(spark: SparkSession, data_dir: str) -> DataFrame:

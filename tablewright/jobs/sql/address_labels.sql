@@ -1 +1,2 @@
-SELECT pickup_point_id, postal_code || ', ' || city || ', ' || street || ', ' || house AS label FROM pickup_points
+SELECT src_row, postal_code || ', ' || city || ', ' || street || ', ' || house AS label
+FROM order_records LEFT JOIN pickup_points USING (pickup_point_id) WHERE feed_id IS NULL

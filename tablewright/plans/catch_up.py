@@ -44,7 +44,7 @@ def catch_up(feeds: Staging, warehouse: Warehouse) -> None:
     with scratch_scope():
         concurrently(warehouse.spark, referred_to)
         concurrently(warehouse.spark, merges)
-        standing = feed[ORDER_SHEET].join(warehouse.read("sales_orders"), "feed_id", "left_semi")
+        standing = feed[ORDER_SHEET].distinct().join(warehouse.read("sales_orders"), "feed_id", "left_semi")
         refresh_order_lines(warehouse, standing)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,8 +43,8 @@ REJECT_REPORTS = (*REJECTED_RECORDS, "rejected_order_lines")
 
 # A table refers only to tables of earlier waves, so the tables of one wave load side by side.
 _WAVES = (
-    ("roles", "order_statuses", "categories", "manufacturers", "suppliers", "pickup_points", *REJECTED_RECORDS),
-    ("users", "products", "rejected_order_lines"),
+    ("roles", "order_statuses", "categories", "manufacturers", "suppliers", "pickup_points"),
+    ("users", "products"),
     ("sales_orders", "order_lines"),
 )
 
@@ -109,8 +109,15 @@ class Migration:
 
     def load(self, names: Collection[str], **labels) -> None:
         """Replace some tables, in dependency order. Others that they refer to must be stored."""
-        for wave in _WAVES:
-            concurrently(self.warehouse.spark, [partial(self._load, name, labels) for name in wave if name in names])
+
+        def steps(group: Collection[str]) -> list[Callable[[], None]]:
+            return [partial(self._load, name, labels) for name in group if name in names]
+
+        def load_tables() -> None:
+            for wave in _WAVES:
+                concurrently(self.warehouse.spark, steps(wave))
+
+        concurrently(self.warehouse.spark, [load_tables, *steps(REJECT_REPORTS)])
 
     def _load(self, name: str, labels: dict) -> None:
         with scratch_scope():

@@ -12,6 +12,9 @@ from tablewright.operators.frames import union_all
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
 
+# A table's name and the name of one of its columns.
+ColumnName = tuple[str, str]
+
 
 def comparable(rows: DataFrame) -> DataFrame:
     """Every cell as a short key that is equal where the trimmed, lower-cased texts are."""
@@ -33,7 +36,7 @@ class Cells:
         """The staged cells of ``sheets``, without their secret columns."""
         return cls({sheet.table: staging.rows(sheet).drop(*sheet.secret) for sheet in sheets})
 
-    def values(self, skip: Collection[tuple[str, str]] = ()) -> DataFrame:
+    def values(self, skip: Collection[ColumnName] = ()) -> DataFrame:
         """A row per cell: the row's id, ``column_no`` and ``value``. Columns in ``skip`` read as null."""
 
         def cells_of(table: str) -> DataFrame:

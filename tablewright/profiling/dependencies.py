@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import compact_key, match_key, trim_text
 from tablewright.operators.frames import literal_rows, union_all
 from tablewright.operators.packed import odd_tokens
-from tablewright.profiling.cells import Cells, comparable
+from tablewright.profiling.cells import Cells, ColumnName, comparable
 from tablewright.runtime import materialize, task_count
 
 
@@ -53,10 +53,10 @@ def functional_dependencies(rows: DataFrame) -> DataFrame:
     return names.join(per_pair, ["left", "right"], "left").drop("left", "right").fillna(0)
 
 
-def foreign_key_candidates(cells: Cells, packed: Collection[tuple[str, str]] = (), min_percent: int = 50) -> DataFrame:
+def foreign_key_candidates(cells: Cells, packed: Collection[ColumnName] = (), min_percent: int = 50) -> DataFrame:
     """Pairs of columns of different tables where the parent holds much of the child's values.
 
-    The ``packed`` (table, column) pairs contribute the first token of each of their pairs. Values
+    The ``packed`` columns contribute the first token of each of their pairs. Values
     are grouped once, to the set of columns that hold them; no two columns are ever joined.
     """
     tokens = (

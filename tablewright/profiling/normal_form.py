@@ -5,6 +5,7 @@ Only the values decide, never the column names:
 * a column of packed (item, number) pairs becomes a bridge table;
 * a column whose values are nearly all different is a candidate key;
 * a column whose values are mostly found in another table's textual key refers to that table;
+* a column of numbers that run from 1 to the size of a keyless table refers to its rows by position;
 * any other text column whose values repeat often becomes a lookup table.
 
 The split loses no row. A cell that doesn't fit its column's type is kept in ``unconverted_cells``.
@@ -12,20 +13,22 @@ The split loses no row. A cell that doesn't fit its column's type is kept in ``u
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tablewright.functions.convert import to_bigint
 from tablewright.functions.text import trim_text
 from tablewright.operators.frames import literal_rows, union_all
 from tablewright.operators.lookups import Lookup
+from tablewright.operators.ordering import number_rows
 from tablewright.operators.packed import unpack_pairs
 from tablewright.operators.validation import Conversion, RecordRules
 from tablewright.plans.flat_tables import normalize_table
-from tablewright.profiling.cells import Cells
+from tablewright.profiling.cells import Cells, ColumnName
 from tablewright.profiling.dependencies import foreign_key_candidates
 from tablewright.profiling.estimates import distinct_estimates
 from tablewright.profiling.statistics import column_types
@@ -33,10 +36,15 @@ from tablewright.runtime import concurrently
 from tablewright.sources.warehouse import Warehouse
 
 KEY, FOREIGN_KEY, LOOKUP, PACKED, ATTRIBUTE = "candidate_key", "foreign_key", "lookup", "packed", "attribute"
+POSITION = "position"
 
 _MIN_KEY_DISTINCT_SHARE = 0.9
-_MAX_LOOKUP_DISTINCT_SHARE = 0.2
+_MAX_LOOKUP_DISTINCT_SHARE = 0.1
 _MIN_PACKED_SHARE = 0.8
+# Codes such as postal codes look like numbers but would lose their leading zeros.
+_MAX_ZERO_LED_SHARE = 0.01
+# Positions must nearly all exist, and reach into the first and the last twentieth of the table.
+_MIN_EXISTING_SHARE, _END_SHARE = 0.95, 0.05
 _STARTS_WITH_PAIR = r"\A[^,]+, *[0-9]+ *(,|\z)"
 _CONVERSION_KINDS = {"integer": "bigint", "decimal": "decimal", "date": "date"}
 
@@ -49,56 +57,83 @@ class ColumnPlan:
     column: str
     role: str
     kind: str | None = None
-    parent: str | None = None
+    parent: ColumnName | None = None
 
     @property
     def side_table(self) -> str:
         return f"{self.table}_{self.column}"
 
 
-def _text_shapes(cells: Cells) -> DataFrame:
-    """Per column, the share of packed lists and of digit strings with a leading zero."""
-    value = trim_text("value")
-    shapes = cells.values().where(value != "").groupBy("column_no").agg(
-        F.avg(value.rlike(_STARTS_WITH_PAIR).cast("int")).alias("packed_share"),
-        F.avg(value.rlike(r"\A0[0-9]+\z").cast("int")).alias("zero_led_share"),
-    )
-    return cells.report(shapes, ["packed_share", "zero_led_share"])
-
-
 def plan_columns(cells: Cells) -> list[ColumnPlan]:
     """Decide the role of every column. Only a few numbers per column leave the cluster."""
-
-    def by_column(measure) -> dict:
-        return {(row.table_name, row.column_name): row for row in measure(cells).collect()}
-
-    measures = (column_types, distinct_estimates, _text_shapes)
-    types, sizes, shapes = concurrently(cells.spark, [partial(by_column, measure) for measure in measures])
-    distinct_share = {name: size.distinct_estimate / max(size.value_count, 1) for name, size in sizes.items()}
-    texts = {name for name, found in types.items() if found.suggested_type == "string"}
-    packed = [name for name in cells.columns if shapes[name].packed_share >= _MIN_PACKED_SHARE]
+    profiles = _profiles(cells)
+    distinct_share = {name: found.distinct_estimate / max(found.value_count, 1) for name, found in profiles.items()}
+    kinds = {
+        name: None if found.zero_led_share > _MAX_ZERO_LED_SHARE else _CONVERSION_KINDS.get(found.suggested_type)
+        for name, found in profiles.items()
+    }
+    packed = [name for name in cells.columns if profiles[name].packed_share >= _MIN_PACKED_SHARE]
     keys = {name for name, share in distinct_share.items() if share >= _MIN_KEY_DISTINCT_SHARE and name not in packed}
+    numbers = [name for name in cells.columns if kinds[name] == "bigint" and name not in keys]
+    keyless = [table for table in cells.tables if all(owner != table for owner, _ in keys)]
+    # Small numbers are contained in any counter, so only textual keys are matched by value.
+    parents = _parents_by_value(cells, packed, {key for key in keys if kinds[key] is None})
+    parents |= _parents_by_position(cells, numbers, keyless)
 
-    parents = {}
-    for found in sorted(foreign_key_candidates(cells, packed).collect(), key=lambda row: (row.shared_values, row)):
-        # Small numbers are contained in any counter, so only text is taken as evidence.
-        if (found.parent_table, found.parent_column) in keys & texts:
-            parents[found.child_table, found.child_column] = f"{found.parent_table}.{found.parent_column}"
-
-    def plan(name: tuple[str, str]) -> ColumnPlan:
-        # Codes such as postal codes look like numbers but would lose their leading zeros.
-        kind = None if shapes[name].zero_led_share > 0.01 else _CONVERSION_KINDS.get(types[name].suggested_type)
+    def role(name: ColumnName) -> str:
         if name in packed:
-            return ColumnPlan(*name, PACKED, parent=parents.get(name))
+            return PACKED
         if name in keys:
-            return ColumnPlan(*name, KEY, kind)
+            return KEY
         if name in parents:
-            return ColumnPlan(*name, FOREIGN_KEY, parent=parents[name])
-        if name in texts and 0 < distinct_share[name] <= _MAX_LOOKUP_DISTINCT_SHARE:
-            return ColumnPlan(*name, LOOKUP)
-        return ColumnPlan(*name, ATTRIBUTE, kind)
+            return FOREIGN_KEY
+        return LOOKUP if kinds[name] is None and 0 < distinct_share[name] <= _MAX_LOOKUP_DISTINCT_SHARE else ATTRIBUTE
+
+    return [
+        ColumnPlan(*name, role(name), kinds[name], None if name in keys else parents.get(name))
+        for name in cells.columns
+    ]
 
-    return list(map(plan, cells.columns))
+
+def _profiles(cells: Cells) -> dict[ColumnName, Row]:
+    value = trim_text("value")
+    shares = {
+        "packed_share": F.avg(value.rlike(_STARTS_WITH_PAIR).cast("int")),
+        "zero_led_share": F.avg(value.rlike(r"\A0[0-9]+\z").cast("int")),
+    }
+    filled = cells.values().where(value != "")
+    shapes = filled.groupBy("column_no").agg(*(share.alias(name) for name, share in shares.items()))
+    name = ["table_name", "column_name"]
+    profiles = cells.report(shapes, shares).join(column_types(cells).drop("value_count"), name)
+    return {(row.table_name, row.column_name): row for row in profiles.join(distinct_estimates(cells), name).collect()}
+
+
+def _parents_by_value(
+    cells: Cells, packed: Collection[ColumnName], keys: Collection[ColumnName]
+) -> dict[ColumnName, ColumnName]:
+    """Per column, the one of ``keys`` that holds most of its values, if any holds half."""
+    found = sorted(foreign_key_candidates(cells, packed).collect(), key=lambda row: (row.shared_values, row))
+    pairs = (((row.child_table, row.child_column), (row.parent_table, row.parent_column)) for row in found)
+    return {child: parent for child, parent in pairs if parent in keys}
+
+
+def _parents_by_position(
+    cells: Cells, numbers: Sequence[ColumnName], keyless: Sequence[str]
+) -> dict[ColumnName, ColumnName]:
+    def spans(name: ColumnName, size: int) -> bool:
+        number = to_bigint(name[1])
+        existing = F.when(number.between(1, size), number)
+        measures = F.count(existing) / F.count(number), F.min(existing), F.max(existing)
+        share, lowest, highest = cells.tables[name[0]].agg(*measures).first()
+        return share >= _MIN_EXISTING_SHARE and max(lowest - 1, size - highest) <= size * _END_SHARE
+
+    sizes = {table: cells.tables[table].count() for table in keyless}
+    return {
+        name: (table, POSITION)
+        for table, size in sizes.items()
+        for name in numbers
+        if name[0] != table and spans(name, size)
+    }
 
 
 def split_tables(
@@ -107,20 +142,23 @@ def split_tables(
     """Store the entity, lookup and bridge tables of ``plans``. Columns without a plan stay as they are."""
     writes, unconverted = [], []
 
-    def converted(name: str, rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    def converted(name: str, rows: DataFrame, kinds: Mapping[str, str], *location: str) -> DataFrame:
         rules = RecordRules(conversions=tuple(Conversion(column, column, kind) for column, kind in kinds.items()))
         if kinds:
-            unconverted.append(rules.malformed_cells(rows, row_id).withColumn("table_name", F.lit(name)))
+            unconverted.append(rules.malformed_cells(rows, *location).withColumn("table_name", F.lit(name)))
         return rows.withColumns({conversion.target: conversion.value() for conversion in rules.conversions})
 
     for table, flat in tables.items():
         own = [plan for plan in plans if plan.table == table]
         for plan in (plan for plan in own if plan.role == PACKED):
             pairs = unpack_pairs(flat.select(row_id, plan.column), plan.column, "item", "quantity", width=None)
-            bridge = converted(plan.side_table, pairs, {"quantity": "bigint"})
+            bridge = converted(plan.side_table, pairs, {"quantity": "bigint"}, row_id, "pair_no")
             writes.append(partial(warehouse.save, plan.side_table, bridge))
             flat = flat.drop(plan.column)
-        typed = converted(table, flat, {plan.column: plan.kind for plan in own if plan.kind})
+        if any(plan.parent == (table, POSITION) for plan in plans):
+            flat = number_rows(flat, [row_id], POSITION)
+        kinds = {plan.column: plan.kind for plan in own if plan.kind and plan.role != PACKED}
+        typed = converted(table, flat, kinds, row_id)
         lookups = [Lookup(plan.side_table, plan.column, plan.column) for plan in own if plan.role == LOOKUP]
         writes.append(partial(normalize_table, typed, table, row_id, lookups, warehouse, keep_nulls=True))
     if unconverted:
@@ -129,22 +167,22 @@ def split_tables(
 
 
 def _proposed_columns(row_id: str, plans: Sequence[ColumnPlan]) -> Iterator[tuple]:
-    """(table, table kind, column, role, parent) for each planned column of each proposed table."""
+    """(table, table kind, column, role, parent) for the columns that the proposed tables may have."""
     for table in dict.fromkeys(plan.table for plan in plans):
         yield table, "entity", row_id, "primary_key", None
+        yield table, "entity", POSITION, KEY, None
     for plan in plans:
-        side = plan.side_table
+        side, parent = plan.side_table, plan.parent and ".".join(plan.parent)
         if plan.role == PACKED:
             yield side, "bridge", row_id, "primary_key", f"{plan.table}.{row_id}"
             yield side, "bridge", "pair_no", "primary_key", None
-            yield side, "bridge", "item", FOREIGN_KEY if plan.parent else ATTRIBUTE, plan.parent
-            yield side, "bridge", "quantity", ATTRIBUTE, None
+            yield side, "bridge", "item", FOREIGN_KEY if parent else ATTRIBUTE, parent
         elif plan.role == LOOKUP:
             yield plan.table, "entity", f"{plan.column}_id", FOREIGN_KEY, f"{side}.{plan.column}_id"
             yield side, "lookup", f"{plan.column}_id", "primary_key", None
             yield side, "lookup", f"{plan.column}_name", KEY, None
         else:
-            yield plan.table, "entity", plan.column, plan.role, plan.parent
+            yield plan.table, "entity", plan.column, plan.role, parent
 
 
 def describe_schema(row_id: str, plans: Sequence[ColumnPlan], warehouse: Warehouse) -> DataFrame:

@@ -20,7 +20,7 @@ def _side_by_side(totals: Iterable[DataFrame], key: str) -> DataFrame:
     """One row per ``key`` with the columns of all ``totals``, 0 where one has nothing to say."""
     stacked = union_all(totals)
     measures = [column for column in stacked.columns if column != key]
-    return stacked.groupBy(key).agg(*(F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in measures))
+    return stacked.groupBy(key).agg(*(F.zeroifnull(F.sum(column)).alias(column) for column in measures))
 
 
 def load_balance(staging: Staging, shop: Shop) -> DataFrame:
@@ -54,21 +54,17 @@ def monthly_totals(staging: Staging, shop: Shop) -> DataFrame:
 
     A quantity is stranded when its line was loaded although its order was dropped.
     """
-    staged = staging.rows(ORDER_SHEET).select(
-        "src_row",
-        "items",
-        month_label(to_date("order_date")).alias("order_month"),
-        ORDER_RULES.reason().isNotNull().alias("is_dropped"),
-    )
+    staged = staging.rows(ORDER_SHEET).withColumn("order_month", month_label(to_date("order_date")))
     orders = shop.read("sales_orders").withColumn("order_month", month_label("order_date"))
-    lines = shop.read("order_lines").groupBy("src_row").agg(F.sum("quantity").alias("quantity")).join(staged, "src_row")
+    per_record = shop.read("order_lines").groupBy("src_row").agg(F.sum("quantity").alias("quantity"))
+    lines = per_record.join(ORDER_RULES.judged(staged), "src_row")
     totals = [
         staged.groupBy("order_month").agg(F.count("*").alias("staged_orders")),
         orders.groupBy("order_month").agg(F.count("*").alias("loaded_orders")),
         loads.list_entries(staged).groupBy("order_month").agg(F.sum("quantity").alias("staged_quantity")),
         lines.groupBy("order_month").agg(
             F.sum("quantity").alias("loaded_quantity"),
-            F.sum(F.when(F.col("is_dropped"), F.col("quantity"))).alias("stranded_quantity"),
+            F.sum(F.when(F.isnotnull("reason"), F.col("quantity"))).alias("stranded_quantity"),
         ),
     ]
     return _side_by_side(totals, "order_month")

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tablewright import files
 from tablewright.functions.delimited import column_name, separator_of, split_fields, unquote, without_line_end
 from tablewright.operators.frames import union_all
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.joins import lookup_join, sized
 from tablewright.operators.ordering import sum_before
 from tablewright.runtime import concurrently, materialize
 from tablewright.sources.sheets import Sheet
@@ -39,10 +40,10 @@ def problems_table(sheet: Sheet) -> Table:
     return Table(f"{sheet.table}_problems", _PROBLEM_COLUMNS, optional=("line",))
 
 
-def read_lines(reader, paths: str | list[str]) -> DataFrame:
+def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """The lines of text files, with the ``path`` and byte offset (``split``) of each one's split.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``. It drops the byte-order mark itself.
+    Spark's text source drops the byte-order mark itself.
     """
     lines = reader.schema("value string").text(paths, lineSep="\n", recursiveFileLookup=True)
     return lines.select(
@@ -100,7 +101,7 @@ class ParsedExport:
     def __init__(self, lines: DataFrame, sheet: Sheet, folder: str):
         self._sheet = sheet
         first_lines = lines.where(F.col("split") == 0).groupBy("path").agg(F.min_by("line", "line_id").alias("header"))
-        layouts = materialize(self._layouts(first_lines, _export_name(lines.sparkSession, folder)))
+        layouts = sized(self._layouts(first_lines, _export_name(lines.sparkSession, folder)))
         self._lines = materialize(self._parse(lookup_join(lines, layouts, "path", spread_by=["split"])))
 
     def _layouts(self, first_lines: DataFrame, file_name: Column) -> DataFrame:
@@ -153,7 +154,11 @@ class ParsedExport:
 
     def problems(self) -> DataFrame:
         """Refused files and ragged lines. The text of a line is left out if it may hold a secret."""
-        refused = self._lines.dropna(subset=["fault"]).select("file_name", "path", F.col("fault").alias("reason"))
+        refused = (
+            self._lines.dropna(subset=["fault"])
+            .groupBy("file_name", F.col("fault").alias("reason"))
+            .agg(F.min("path").alias("path"), F.lit(1).alias("line_no"))
+        )
         lines_so_far = F.sum("line_count").over(Window.partitionBy("path").orderBy("split"))
         splits = (
             self._lines.groupBy("path", "split")
@@ -167,7 +172,7 @@ class ParsedExport:
             F.lit("ragged_line").alias("reason"),
             *([] if self._sheet.secret else [F.col("ragged_line").alias("line")]),
         )
-        return union_all([ragged, refused.distinct().withColumn("line_no", F.lit(1))])
+        return union_all([ragged, refused])
 
 
 def import_sheet(folder: str, sheet: Sheet, warehouse: Warehouse) -> None:

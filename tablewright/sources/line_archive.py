@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tablewright import files
 from tablewright.operators.frames import union_all
-from tablewright.operators.joins import lookup_join
-from tablewright.runtime import materialize, scratch_dir, task_count
+from tablewright.operators.joins import lookup_join, sized
+from tablewright.runtime import scratch_dir, task_count
 from tablewright.sources.csv_import import BLANK, RAGGED, describe_headers, header_fault, required_names, split_lines
 from tablewright.sources.sheets import Sheet
 
@@ -68,7 +68,7 @@ def audit_files(archive: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
         "header_id",
         F.array_size("names").alias("width"),
     )
-    lines = split_lines(lookup_join(archive, materialize(layouts), "file_name", spread_by=["line_id"]))
+    lines = split_lines(lookup_join(archive, sized(layouts), "file_name", spread_by=["line_id"]))
     is_data = F.col("line_id") != F.col("header_id")
     counts = lines.groupBy("file_name", "sheet", "separator", "has_bom", "accepted").agg(
         F.count_if(is_data).alias("data_lines"),
@@ -89,7 +89,7 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None =
     spark = archive.sparkSession
     if lines_per_part is None:
         lines_per_part = min(max(archive.count() // (4 * task_count(spark)), _MIN_PART_LINES), _MAX_PART_LINES)
-    summaries = materialize(_file_summaries(archive).withColumn("parts", F.ceil(F.col("line_count") / lines_per_part)))
+    summaries = sized(_file_summaries(archive).withColumn("parts", F.ceil(F.col("line_count") / lines_per_part)))
     headers = summaries.select(
         "file_name",
         F.explode(F.sequence(F.lit(1), "parts")).alias("part"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +20,8 @@ class Staging:
     """
 
     def __init__(self, read: Callable[[str], DataFrame]):
-        self._read = cache(read)
+        self._read = read
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Staging:
@@ -30,7 +30,7 @@ class Staging:
 
     def rows(self, sheet: Sheet) -> DataFrame:
         """The main export of a sheet."""
-        return self._checked(sheet.table, sheet.staged_types)
+        return self._open(sheet.table, sheet.staged_types)
 
     def check(self, sheets: Iterable[Sheet]) -> None:
         """Fail now, before anything is written, if a main export lacks a declared column."""
@@ -39,7 +39,13 @@ class Staging:
 
     def feed(self, sheet: Sheet) -> DataFrame:
         """The later records of a sheet; rows with equal ``feed_id`` are redelivered copies."""
-        return self._checked(sheet.feed, sheet.feed_types)
+        return self._open(sheet.feed, sheet.feed_types)
+
+    def _open(self, table: str, declared: Mapping[str, str]) -> DataFrame:
+        """Each table is opened once, so all loads of a run see the same files."""
+        if table not in self._opened:
+            self._opened.setdefault(table, self._checked(table, declared))
+        return self._opened[table]
 
     def _checked(self, table: str, declared: Mapping[str, str]) -> DataFrame:
         rows = self._read(table)

@@ -145,6 +145,10 @@ class Warehouse:
         kept = [folder for folder in self._folders_to_extend(table) if not _belongs_to(folder, shards)]
         self.commit(table, kept + self._write(table, rows), labels)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have spread over many small folders."""
+        self.replace_shards(table, None, self.read(table.name))
+
     def commit(self, table: Table, folders: list[str], labels: dict) -> None:
         """The last step of every write: make fully written ``folders`` the content of the table."""
         entry = {"schema": table.schema, "folders": folders, "labels": self.labels(table.name) | labels}

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tablewright.runtime import materialize, scratch_scope, task_count
+from tablewright.runtime import materialize, runs_in_one_process, scratch_scope, task_count
 from tablewright.sources.warehouse import Table, Warehouse
 
 _STARTING = Lock()
@@ -41,26 +41,41 @@ class Batch:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream that starts inside the block, where the session has none of its own.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream that starts inside the block; it takes a copy of the session's.
 
     No bound on lateness is known, so state is never evicted and has to be able to outgrow the heap.
+    Every state partition commits in every batch, so one machine gets no more of them than cores.
     """
     store = "spark.sql.streaming.stateStore"
     defaults = {
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
     }
     with _STARTING:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+        if runs_in_one_process(spark):
+            cores = spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(min(task_count(spark), cores))
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        _apply(spark, settings)
         try:
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            _apply(spark, previous)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for a drop folder. By default Spark would skip files a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def start_stream(
@@ -90,5 +105,5 @@ def start_stream(
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_defaults(rows.sparkSession):
+    with _state_settings(rows.sparkSession):
         return writer.start()

@@ -8,7 +8,7 @@ from tablewright.runtime import concurrently
 from tablewright.sources.csv_import import ParsedExport, problems_table, read_lines, staging_table, with_line_ids
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.warehouse import Warehouse
-from tablewright.streaming.sink import Batch, start_stream
+from tablewright.streaming.batches import Batch, file_stream, start_stream
 
 
 def stage_arriving_files(folder: str, sheet: Sheet, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -30,5 +30,5 @@ def stage_arriving_files(folder: str, sheet: Sheet, warehouse: Warehouse, every:
 
     warehouse.create_if_absent(staged)
     warehouse.create_if_absent(problems)
-    lines = read_lines(spark.readStream, f"{folder}/{sheet.name}_*")
+    lines = read_lines(file_stream(spark), f"{folder}/{sheet.name}_*")
     return start_stream(lines, warehouse, staged.name, apply, every, prepare=with_line_ids)

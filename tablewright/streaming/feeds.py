@@ -21,7 +21,7 @@ from tablewright.plans.migration import stored_members
 from tablewright.plans.model import FEED_VERSION, ORDER_RULES
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.warehouse import Shards, Table, Warehouse, shards_holding
-from tablewright.streaming.sink import Batch, start_stream
+from tablewright.streaming.batches import Batch, file_stream, start_stream
 
 LINE_LOG = Table(
     "order_line_log",
@@ -67,7 +67,7 @@ CLIENT_MATCHES = Table(
 def read_feed(spark: SparkSession, sheet: Sheet, folder: str) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream of the sheet's feed records."""
     schema = Table(sheet.feed, sheet.feed_types).schema
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    return file_stream(spark).schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def resolved_table(lookup: Lookup) -> Table:

@@ -128,6 +128,9 @@ def test_the_shop_schema_is_discovered_from_values_alone(spark, sample_data):
     assert [name for name, kind in kinds.items() if kind == "bridge"] == ["stg_orders_items"]
     assert columns["stg_orders_items.item"].refers_to == "stg_products.article"
     assert columns["stg_orders.client_name"].refers_to == "stg_users.full_name"
+    assert columns["stg_orders.pickup_point"].refers_to == "stg_points.position"
+    assert columns["stg_points.position"].column_role == "candidate_key"
+    assert columns["stg_orders.receive_code"].refers_to is None
     assert columns["stg_orders.order_date"].data_type == "date"
     assert columns["stg_points.postal_code"].data_type == "string"
 

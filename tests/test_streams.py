@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from collections import Counter
 from functools import partial
@@ -63,13 +64,15 @@ def test_no_id_is_skipped_or_repeated(spark, small, keyed, warehouse, table):
 
 
 @before_and_after_commit
-def test_each_file_is_staged_once(tmp_path, warehouse, after):
+def test_each_file_is_staged_once_however_old_it_is(tmp_path, warehouse, after):
     sheet, drop = Sheet("notes", {"text": "Text"}), tmp_path / "drop"
     drop.mkdir()
-    deliveries = (
-        lambda: (drop / "notes_2.csv").write_text("Text\nsame\nsame"),
-        lambda: (drop / "notes_1.csv").write_text("Extra;Text\nx;late"),
-    )
+
+    def deliver_an_old_file() -> None:
+        (drop / "notes_1.csv").write_text("Extra;Text\nx;late")
+        os.utime(drop / "notes_1.csv", (1e9, 1e9))
+
+    deliveries = (lambda: (drop / "notes_2.csv").write_text("Text\nsame\nsame"), deliver_an_old_file)
     run_with_outage(partial(stage_arriving_files, str(drop), sheet), warehouse, "stg_notes", after, deliveries)
     assert mapping(warehouse.read("stg_notes"), "src_row", "text") == {1: "same", 2: "same", 3: "late"}
 

@@ -42,6 +42,15 @@ def test_replacing_shards_leaves_the_files_of_others_and_can_empty_one(spark, wa
     assert untouched < set(warehouse.read("numbers").inputFiles())
 
 
+def test_compacting_keeps_rows_and_labels(spark, warehouse):
+    for batch in range(3):
+        warehouse.append(NUMBERS, spark.range(batch, batch + 1), batch=batch)
+    warehouse.compact(NUMBERS)
+    assert stored(warehouse) == [0, 1, 2]
+    assert warehouse.labels("numbers") == {"batch": 2}
+    assert len(warehouse.unused_folders("numbers")) == 3
+
+
 def test_appending_other_columns_is_refused(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(2))
     with pytest.raises(ValueError, match="stored as"):
