@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tablewright.runtime import task_count
 
 _NOTHING_DELETED = 0
+# The work on a text grows with its length squared, so a long one is shared out in stretches.
+_STRETCH = 256
 
 
 def _deletions(texts: DataFrame, text_id: str, text: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -24,8 +26,9 @@ def _deletions(texts: DataFrame, text_id: str, text: str, scope: Sequence[str] =
     # Spark cannot foresee that the rows multiply, so it is told to spread them and not to broadcast.
     return (
         texts.select(*scope, text_id, text)
-        .repartition(task_count(texts.sparkSession), text_id)
-        .withColumn("gap", F.explode(F.sequence(F.lit(_NOTHING_DELETED), F.length(whole))))
+        .withColumn("start", F.explode(F.sequence(F.lit(_NOTHING_DELETED), F.length(whole), F.lit(_STRETCH))))
+        .repartition(task_count(texts.sparkSession), text_id, "start")
+        .withColumn("gap", F.explode(F.sequence("start", F.least(F.col("start") + _STRETCH - 1, F.length(whole)))))
         .select(*scope, text_id, "gap", F.unhex(F.sha2(rest, 256)).alias("rest"))
         .hint("merge")
     )

@@ -17,7 +17,6 @@ from tablewright.plans.model import ORDER_SHEET, POINT_SHEET, PRODUCT_SHEET, SHE
 from tablewright.quality import rejects
 from tablewright.runtime import concurrently, scratch_scope
 from tablewright.sources.csv_import import import_sheet, report_stray_files
-from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Journal, Table, Warehouse
 
@@ -41,7 +40,7 @@ TABLES = tuple(TABLE_KEYS)
 REJECTED_RECORDS = {"rejected_users": USER_SHEET, "rejected_products": PRODUCT_SHEET, "rejected_orders": ORDER_SHEET}
 REJECT_REPORTS = (*REJECTED_RECORDS, "rejected_order_lines")
 
-# A table refers only to tables of earlier waves, so the tables of one wave load side by side.
+# A load reads only tables of earlier waves, so the loads of one wave run side by side.
 _WAVES = (
     ("roles", "order_statuses", "categories", "manufacturers", "suppliers", "pickup_points"),
     ("users", "products"),
@@ -89,12 +88,15 @@ class Migration:
         That table and all later ones are left absent, also where an earlier run wrote them.
         """
         self.staging.check(SHEETS)
-        bad_rows = self._count_bad_rows()
-        stop = next((step for step, name in enumerate(TABLES) if bad_rows.get(name)), len(TABLES))
         run = self._begin_run(resuming=False)
-        for name in TABLES[stop:] + REJECT_REPORTS:
+        self.load(REJECTED_RECORDS, run=run)
+        bad_rows = {"products": self._bad_rows("rejected_products"), "sales_orders": self._bad_rows("rejected_orders")}
+        stop = next((step for step, name in enumerate(TABLES) if bad_rows.get(name)), len(TABLES))
+        remaining = (*TABLES, "rejected_order_lines")
+        reached = remaining if stop == len(TABLES) else TABLES[:stop]
+        for name in remaining[len(reached) :]:
             self.warehouse.withdraw(name)
-        self.load(TABLES[:stop], run=run)
+        self.load(reached, run=run)
         outcomes = ["loaded"] * stop + ["failed"] + ["skipped"] * len(TABLES)
         steps = literal_rows(
             self.warehouse.spark,
@@ -171,13 +173,9 @@ class Migration:
         self._runs.add({"run": run, "begun_by": begun_by, "unique_keys": self.unique_keys})
         return run
 
-    def _count_bad_rows(self) -> dict[str, int]:
-        def count(sheet: Sheet) -> int:
-            rejected = rejects.rejected_records(self.staging.rows(sheet), sheet)
-            return rejected.where(F.col("reason").isin(MALFORMED, "missing_order_no")).count()
-
-        counts = concurrently(self.warehouse.spark, [partial(count, PRODUCT_SHEET), partial(count, ORDER_SHEET)])
-        return dict(zip(("products", "sales_orders"), counts))
+    def _bad_rows(self, report: str) -> int:
+        """A missing lookup name only drops its record, but a bad value or key fails a strict load."""
+        return self.warehouse.read(report).where(F.col("reason").isin(MALFORMED, "missing_order_no")).count()
 
 
 def import_files(folder: str, warehouse: Warehouse) -> Staging:

@@ -53,11 +53,6 @@ def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     )
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Add to ``read_lines`` a ``line_id`` that ascends without gaps within each split."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
-
-
 def describe_headers(headers: DataFrame) -> DataFrame:
     """Add the ``separator``, ``raw_names`` and column ``names`` of each ``header`` line."""
     header = without_line_end(F.col("header"))
@@ -96,10 +91,12 @@ def _export_name(spark: SparkSession, folder: str) -> Column:
 
 
 class ParsedExport:
-    """The ``lines`` of one sheet's files in ``folder``, with ids, parsed once into rows and problems."""
+    """One sheet's files in ``folder``, as ``read_lines`` gives them, parsed once into rows and problems."""
 
     def __init__(self, lines: DataFrame, sheet: Sheet, folder: str):
         self._sheet = sheet
+        # These ids ascend without gaps within a split; nothing else is assumed about them.
+        lines = lines.withColumn("line_id", F.monotonically_increasing_id())
         first_lines = lines.where(F.col("split") == 0).groupBy("path").agg(F.min_by("line", "line_id").alias("header"))
         layouts = sized(self._layouts(first_lines, _export_name(lines.sparkSession, folder)))
         self._lines = materialize(self._parse(lookup_join(lines, layouts, "path", spread_by=["split"])))
@@ -132,10 +129,9 @@ class ParsedExport:
             F.when(F.col("fault").isNull() & (F.col("shape") == RAGGED), F.col("line")).alias("ragged_line"),
             *(F.nullif(unquote(F.col(column)), F.lit("")).alias(column) for column in picked),
         )
-        # A sort inside each task gives the kept lines of a split consecutive slots.
-        return parsed.sortWithinPartitions(F.when(F.col("kept"), F.col("line_id"))).withColumn(
-            "slot", F.monotonically_increasing_id()
-        )
+        # A split stays whole in one task, so a sort inside the task gives its kept lines consecutive slots.
+        ordered = parsed.sortWithinPartitions(F.when(F.col("kept"), F.col("line_id")))
+        return ordered.withColumn("slot", F.monotonically_increasing_id())
 
     def rows(self, start: int = 1) -> DataFrame:
         """The staged rows, with ``src_row`` counting from ``start`` by file name and line order."""
@@ -182,7 +178,7 @@ def import_sheet(folder: str, sheet: Sheet, warehouse: Warehouse) -> None:
         raise FileNotFoundError(folder)
     pattern = f"{folder}/{sheet.name}_*"
     paths = [pattern] if files.any_match(spark, pattern) else []
-    export = ParsedExport(with_line_ids(read_lines(spark.read, paths)), sheet, folder)
+    export = ParsedExport(read_lines(spark.read, paths), sheet, folder)
     concurrently(
         spark,
         [

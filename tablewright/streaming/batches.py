@@ -85,19 +85,18 @@ def start_stream(
     apply: Callable[[Batch], None],
     every: str | None = None,
     output_mode: str = "append",
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    has_state: bool = True,
 ) -> StreamingQuery:
     """Start, or restart, the stream ``name`` and hand each of its batches to ``apply``.
 
     With ``every``, such as ``"1 minute"``, it keeps running; otherwise it stops once it has read
     all that has arrived. Its progress is kept in the warehouse, beside the tables that it fills.
-    A batch is materialized, after ``prepare`` if given, so ``apply`` may read it many times.
+    State must be updated once per batch, so a stream that has any is materialized before ``apply``.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            stored = materialize(prepare(batch) if prepare else batch, warehouse.spark)
-            apply(Batch(stored, warehouse, name, number))
+            apply(Batch(materialize(batch, warehouse.spark) if has_state else batch, warehouse, name, number))
 
     writer = (
         rows.writeStream.foreachBatch(apply_batch)

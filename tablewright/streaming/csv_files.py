@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.runtime import concurrently
-from tablewright.sources.csv_import import ParsedExport, problems_table, read_lines, staging_table, with_line_ids
+from tablewright.sources.csv_import import ParsedExport, problems_table, read_lines, staging_table
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming.batches import Batch, file_stream, start_stream
@@ -31,4 +31,4 @@ def stage_arriving_files(folder: str, sheet: Sheet, warehouse: Warehouse, every:
     warehouse.create_if_absent(staged)
     warehouse.create_if_absent(problems)
     lines = read_lines(file_stream(spark), f"{folder}/{sheet.name}_*")
-    return start_stream(lines, warehouse, staged.name, apply, every, prepare=with_line_ids)
+    return start_stream(lines, warehouse, staged.name, apply, every, has_state=False)

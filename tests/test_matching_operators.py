@@ -53,6 +53,14 @@ def test_one_edit_pairs_misses_and_invents_nothing(spark):
     assert bag(found) == Counter((a, b) for a, one in left for b, other in right if within_one_edit(one, other))
 
 
+def test_an_edit_is_found_anywhere_in_a_long_text(spark):
+    whole = "".join(random.Random(4).choices("абвгд", k=700))
+    places = [0, 254, 255, 256, 511, 512, 699]
+    edited = [(place, f"{whole[:place]}?{whole[place + 1 :]}") for place in places] + [(-1, f"?{whole[1:-1]}?")]
+    left, right = frame(spark, edited, "place int, t string"), frame(spark, [(1, whole)], "id int, t string")
+    assert bag(one_edit_pairs(left, "place", right, "id", "t")) == Counter((place, 1) for place in places)
+
+
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     texts = made_up_texts(3)
     every_pair = [(a, b) for (a, one), (b, other) in combinations(texts, 2) if within_one_edit(one, other)]
