@@ -14,6 +14,8 @@ from tablewright.plans.extracts import flat_orders
 from tablewright.plans.migration import Migration, import_files, table_summary
 from tablewright.plans.model import ORDER_SHEET, USER_SHEET
 from tablewright.plans.shop import StoredShop
+from tablewright.quality.constraints import key_integrity
+from tablewright.repair.corrections import with_corrections
 from tablewright.sources.csv_export import write_sheet
 from tablewright.sources.database import URL_SETTING, Database
 from tablewright.sources.staging import Staging
@@ -30,6 +32,8 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn the four flat exports into ten normalized tables."""
     warehouse = Warehouse(spark, options.warehouse)
     staging = import_files(options.source, warehouse) if options.csv else Staging.in_folder(spark, options.source)
+    if options.corrections:
+        staging = with_corrections(staging, spark.read.parquet(options.corrections))
     migration = Migration(staging, warehouse, options.unique_keys)
     if options.strict:
         report = migration.run_strict().orderBy("step_no")
@@ -53,6 +57,11 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(table_summary(warehouse).orderBy("table_name"))
 
 
+def _check_keys(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Verify every foreign key of the migrated tables."""
+    _show(key_integrity(Warehouse(spark, options.warehouse)))
+
+
 def _export_orders(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the migrated orders to a new folder, in the order sheet's CSV form."""
     write_sheet(flat_orders(StoredShop(Warehouse(spark, options.warehouse))), ORDER_SHEET, options.folder)
@@ -91,12 +100,14 @@ def _parser() -> argparse.ArgumentParser:
     migrate = command("migrate", _migrate, "source", "warehouse")
     migrate.add_argument("--csv", action="store_true", help="the source holds CSV files, not staging tables")
     migrate.add_argument("--unique-keys", action="store_true", help="keep one row per article and order number")
+    migrate.add_argument("--corrections", help="a Parquet table of cell changes to apply to the source first")
     mode = migrate.add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="stop at the first load with a malformed value")
     mode.add_argument("--resume", action="store_true", help="finish a migration that stopped midway")
 
     merge = command("catch-up", _catch_up, "feeds", "warehouse")
     merge.add_argument("--relink", action="store_true", help="also give earlier orders their newly arrived clients")
+    command("check-keys", _check_keys, "warehouse")
     command("export-orders", _export_orders, "warehouse", "folder")
     command("publish", _publish, "warehouse")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.workspace import ORDER_TABLES, PRODUCT_TABLES, USER_TABLES, Workspace
 from tablewright.operators.frames import union_all
+from tablewright.operators.versions import differences
 from tablewright.plans import catch_up, history
 from tablewright.plans.model import ORDER_SHEET, PRODUCT_LOOKUPS, PRODUCT_SHEET, STATUS, USER_SHEET
 from tablewright.runtime import concurrently, materialize
@@ -71,6 +72,16 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("article_key", *values, F.lower("category_name").alias("category_key"), "feed_id", "action")
 
 
+def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what merging the product feed really changes; many records are exported again unchanged."""
+    job = Workspace(spark, data_dir)
+    shop = job.load(*PRODUCT_TABLES, unique_keys=True)
+    compared = ["title", "price", "current_discount", "quantity_in_stock", *(lookup.id for lookup in PRODUCT_LOOKUPS)]
+    before = shop.catalogue(*compared)
+    _merge_product_feed(job)
+    return differences(before, shop.catalogue(*compared), "article_key")
+
+
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later order exports, so that the newest valid record of each order stands."""
     job = Workspace(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.workspace import Workspace
 from tablewright.plans.migration import REJECTED_RECORDS
-from tablewright.plans.model import ORDER_RULES, ORDER_SHEET, USER_SHEET
+from tablewright.plans.model import ORDER_RULES, ORDER_SHEET, TABLES, USER_SHEET
 from tablewright.quality import constraints, names, reconciliation, rejects
 
 
@@ -48,6 +48,13 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.orphans(Workspace(spark, data_dir).dry_run)
 
 
+def stored_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate, then verify every foreign key against the tables as they were written."""
+    job = Workspace(spark, data_dir)
+    job.load(*TABLES)
+    return constraints.key_integrity(job.warehouse)
+
+
 def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find values that load, but that a database's check constraints would refuse."""
     job = Workspace(spark, data_dir)

@@ -13,6 +13,7 @@ from tablewright.operators.packed import TOKEN_WIDTH, clean_token, raw_tokens, u
 from tablewright.plans.model import LOOKUP_SHEETS, ORDER_SHEET, PRODUCT_SHEET, SHEETS
 from tablewright.profiling.cells import Cells
 from tablewright.quality.names import spellings
+from tablewright.repair.corrections import decimal_commas
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
 
@@ -62,9 +63,8 @@ def grouped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decimal_comma_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the malformed prices that would load if their comma were a decimal point."""
-    with_comma = _staged(spark, data_dir, PRODUCT_SHEET).where(F.col("price").contains(","))
-    amount = to_decimal(F.replace("price", F.lit(","), F.lit(".")))
-    return with_comma.select("src_row", "price", amount.alias("suggested_amount")).dropna()
+    found = decimal_commas(Staging.in_folder(spark, data_dir))
+    return found.select("src_row", "old_value", to_decimal("new_value")).toDF("src_row", "price", "suggested_amount")
 
 
 def whole_number_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lists = _staged(spark, data_dir, ORDER_SHEET).dropna(subset=["items"])
+    lists = _staged(spark, data_dir, ORDER_SHEET).where(F.isnotnull("items"))
     return lists.select("src_row", F.array_size(raw_tokens("items")).alias("token_count"))
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import match_key
 from tablewright.jobs.workspace import Workspace
 from tablewright.plans import loads
+from tablewright.plans.migration import Migration, table_summary
 from tablewright.plans.model import CATEGORY, ORDER_SHEET, PICKUP_POINTS, PRODUCT_LOOKUPS, PRODUCT_SHEET, USER_SHEET
 from tablewright.quality.names import spellings
-from tablewright.repair import duplicates, values
+from tablewright.repair import corrections, duplicates, values
 from tablewright.repair.imputation import DeliveryTimes, WordVotes, with_delivery_features
 from tablewright.runtime import concurrently, materialize
 
@@ -53,9 +54,22 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.price_outliers(shop.with_names(shop.read("products"), [CATEGORY], "src_row"))
 
 
+def propose_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List cell changes that would mend decimal commas and typos in lookup and client names."""
+    return corrections.propose_corrections(Workspace(spark, data_dir).staging)
+
+
+def migrate_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate with every proposed correction applied, and count each table's rows and keys."""
+    job = Workspace(spark, data_dir)
+    proposed = job.warehouse.save("corrections", corrections.propose_corrections(job.staging))
+    Migration(corrections.with_corrections(job.staging, proposed), job.warehouse).run()
+    return table_summary(job.warehouse)
+
+
 def _is_for_training(row_id: str, truth: str) -> Column:
     """Every fifth row with a known answer is held out, so the result shows how good the model is."""
-    return F.col(truth).isNotNull() & (F.col(row_id) % 5 != 0)
+    return F.isnotnull(truth) & (F.col(row_id) % 5 != 0)
 
 
 def predict_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +90,7 @@ def estimate_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = (
         shop.orders("order_date", "delivery_date", "pickup_point_id")
         .withColumn("actual_days", F.datediff("delivery_date", "order_date"))
-        .where(F.col("order_date").isNotNull() & (F.zeroifnull("actual_days") >= 0))
+        .where(F.isnotnull("order_date") & (F.zeroifnull("actual_days") >= 0))
     )
     featured = with_delivery_features(orders, shop.read("pickup_points"))
     featured = materialize(featured.select("order_id", "actual_days", "city", "weekday"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.workspace import Workspace
-from tablewright.plans.migration import TABLES
+from tablewright.plans.model import TABLES
 from tablewright.reports import delivery, sales
 
 

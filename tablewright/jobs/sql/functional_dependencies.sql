@@ -1,4 +1,6 @@
-WITH compared AS (SELECT src_row, column_name, lower(trim(value, ' ')) AS value FROM cells WHERE table_name = 'stg_products'),
+WITH compared AS (
+    SELECT src_row, column_name, lower(trim(value, ' ')) AS value FROM cells WHERE table_name = 'stg_products'
+),
 combinations AS (
     SELECT a.column_name AS determinant, b.column_name AS dependent, a.value, count(a.src_row) AS size
     FROM compared a JOIN compared b ON a.src_row IS NOT DISTINCT FROM b.src_row AND a.column_name <> b.column_name

@@ -156,7 +156,7 @@ def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _well_formed(orders: DataFrame) -> DataFrame:
-    return loads.list_entries(loads.with_order_id(orders)).dropna(subset=["quantity"])
+    return loads.list_entries(loads.with_order_id(orders)).where(F.isnotnull("quantity"))
 
 
 def well_formed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def unpacking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Workspace(spark, data_dir)
     orders = job.staging.rows(ORDER_SHEET)
     stages = {
-        "lists": orders.dropna(subset=["items"]),
+        "lists": orders.where(F.isnotnull("items")),
         "tokens": explode_tokens(orders, "items"),
         "well_formed_pairs": _well_formed(orders),
         "order_lines": job.dry_run.read("order_lines"),

@@ -47,7 +47,7 @@ def frequent_pairs(
     both = F.col("counted") + F.zeroifnull("confirmed")
     lift = both.cast("double") * sizes.count() / (F.col("a_baskets").cast("double") * F.col("b_baskets"))
     return (
-        candidates.join(_confirm(candidates, members.dropna(subset=["size"])), _PAIR, "left")
+        candidates.join(_confirm(candidates, members.where(F.isnotnull("size"))), _PAIR, "left")
         .where(both >= min_baskets)
         .select(*_PAIR, both.alias("both_baskets"), "a_baskets", "b_baskets", lift.alias("lift"))
     )

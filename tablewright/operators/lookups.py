@@ -36,7 +36,7 @@ class Lookup:
 
     def names(self, flat: DataFrame) -> DataFrame:
         """The distinct non-null values, each under its smallest trimmed spelling."""
-        spellings = flat.dropna(subset=[self.column]).select(trim_text(self.column).alias(self.name)).distinct()
+        spellings = flat.where(F.isnotnull(self.column)).select(trim_text(self.column).alias(self.name)).distinct()
         return spellings.groupBy(self.key_of(self.name)).agg(F.min(self.name).alias(self.name)).select(self.name)
 
     def extract(self, flat: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def keys_by_first_appearance(flat: DataFrame, column: str, position: str, name:
     Rows that are added later, with higher positions, change no earlier number.
     """
     firsts = (
-        flat.dropna(subset=[column])
+        flat.where(F.isnotnull(column))
         .groupBy(match_key(column).alias("name_key"))
         .agg(F.min(position).alias("_first"))
     )

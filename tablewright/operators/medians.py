@@ -27,7 +27,7 @@ def _holding_middle(counts: DataFrame, keys: Sequence[str], value: str, weight:
 
 def medians_of_counts(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Medians of a histogram over a small domain, such as numbers of days; a task reads a group's bins."""
-    bins = counts.dropna(subset=[value]).groupBy(*keys, value).agg(F.sum(weight).alias(weight))
+    bins = counts.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.sum(weight).alias(weight))
     return _holding_middle(bins, keys, value, weight).select(*keys, "value_count", F.col(value).alias("median"))
 
 

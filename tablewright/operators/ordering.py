@@ -97,7 +97,7 @@ def running_within(
         valued.groupBy(key, BLOCK)
         .agg(aggregate(name).alias(name))
         .withColumn(name, aggregate(name).over(_earlier_rows([key], [direction(BLOCK)])))
-        .where(F.col(name).isNotNull())
+        .where(F.isnotnull(name))
         .withColumn("_is_row", F.lit(False))
     )
     in_block = _earlier_rows([key, BLOCK], ["_is_row", *map(direction, order_by)])

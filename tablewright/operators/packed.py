@@ -56,7 +56,7 @@ def unpack_pairs(rows: DataFrame, column: str, first: str, second: str, width: i
     """
     return (
         explode_tokens(rows, column, width)
-        .where((F.col("token_no") % 2 != 0) & (F.col("next_token").isNotNull() | (F.col("token") != "")))
+        .where((F.col("token_no") % 2 != 0) & (F.isnotnull("next_token") | (F.col("token") != "")))
         .withColumn("token_no", F.shiftright(F.col("token_no") + 1, 1))
         .withColumnsRenamed({"token_no": "pair_no", "token": first, "next_token": second})
     )

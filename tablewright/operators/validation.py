@@ -54,7 +54,7 @@ class RecordRules:
 
     def rejected(self, records: DataFrame) -> DataFrame:
         """The other records, unchanged, with their ``reason``."""
-        return self.judged(records).dropna(subset=["reason"])
+        return self.judged(records).where(F.isnotnull("reason"))
 
     def malformed_cells(self, records: DataFrame, *row_id: str) -> DataFrame:
         """A row per cell that fails its conversion, whether or not its record is otherwise fine."""
@@ -68,7 +68,7 @@ class RecordRules:
             return F.when(_has_failed(conversion), cell)
 
         cells = F.inline(F.array(*map(cell_if_failed, self.conversions)))
-        return self._converted(records).select(*row_id, cells).dropna(subset=["column_name"])
+        return self._converted(records).select(*row_id, cells).where(F.isnotnull("column_name"))
 
     def _converted(self, records: DataFrame) -> DataFrame:
         return computed_once(records, {_result_of(conversion): conversion.value() for conversion in self.conversions})

@@ -31,6 +31,20 @@ def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str], *totals: C
     return _one_per_key(rows, key, F.min_by, order_by, totals)
 
 
+def differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys that were ``added``, ``removed`` or ``changed``, the last with their ``changed_columns``."""
+    columns = before.drop(key).columns
+    old, new = F.col("old"), F.col("new")
+    changed = F.concat_ws(",", *(F.when(~old[column].eqNullSafe(new[column]), column) for column in columns))
+    return (
+        before.select(key, F.struct(*columns).alias("old"))
+        .join(after.select(key, F.struct(*columns).alias("new")), key, "full")
+        .where(~old.eqNullSafe(new))
+        .withColumn("change", F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed"))
+        .select(key, "change", F.when(F.col("change") == "changed", changed).alias("changed_columns"))
+    )
+
+
 def change_history(records: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """A row per change of the ``tracked`` values: ``version_no``, ``valid_from`` and ``valid_to``.
 

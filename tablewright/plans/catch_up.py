@@ -123,7 +123,7 @@ def refresh_order_lines(warehouse: Warehouse, feed: DataFrame) -> None:
 def relink_clients(warehouse: Warehouse) -> DataFrame:
     """Give orders that have no client the one whose account has arrived since, and list them."""
     arrivals = (
-        loads.clients(warehouse.read("users").dropna(subset=["feed_id"]))
+        loads.clients(warehouse.read("users").where(F.isnotnull("feed_id")))
         .groupBy(F.col("client_key").alias("unmatched_client"))
         .agg(
             F.min("user_id").alias("user_id"),
@@ -141,7 +141,7 @@ def relink_clients(warehouse: Warehouse) -> DataFrame:
             {
                 "user_id": F.coalesce("link.user_id", "user_id"),
                 "client_matches": F.coalesce("link.client_matches", "client_matches"),
-                "unmatched_client": F.when(F.col("link").isNull(), F.col("unmatched_client")),
+                "unmatched_client": F.when(F.isnull("link"), F.col("unmatched_client")),
             }
         )
         warehouse.replace_shards(model.UNIQUE_ORDERS, shards, relinked)
@@ -150,7 +150,7 @@ def relink_clients(warehouse: Warehouse) -> DataFrame:
 
 def with_merge_action(merged: DataFrame) -> DataFrame:
     """Add ``action``: whether the feeds ``kept``, ``updated`` or ``inserted`` a product or order."""
-    action = F.when(F.col("feed_id").isNull(), "kept").when(F.col("src_row").isNull(), "inserted")
+    action = F.when(F.isnull("feed_id"), "kept").when(F.isnull("src_row"), "inserted")
     return merged.withColumn("action", action.otherwise("updated"))
 
 

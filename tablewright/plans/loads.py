@@ -34,7 +34,7 @@ def role_id(role_name: Column | str) -> Column:
 def user_records(users: DataFrame) -> DataFrame:
     """The users with a known role, trimmed, with ``role_id`` in place of its name."""
     trimmed = {column: trim_text(column) for column in ("full_name", "login", "password")}
-    known = computed_once(users, {"role_id": role_id("role_name")}).dropna(subset=["role_id"])
+    known = computed_once(users, {"role_id": role_id("role_name")}).where(F.isnotnull("role_id"))
     return known.withColumns(trimmed).drop("role_name")
 
 
@@ -87,7 +87,7 @@ def with_first_client(orders: DataFrame, users: DataFrame, source: DataFrame) ->
 
 def keyed_products(products: DataFrame) -> DataFrame:
     """The accepted product records that have an article, with its compared form as ``article_key``."""
-    return PRODUCT_RULES.accepted(products.dropna(subset=["article"])).withColumn("article_key", F.lower("article"))
+    return PRODUCT_RULES.accepted(products.where(F.isnotnull("article"))).withColumn("article_key", F.lower("article"))
 
 
 def last_records(records: DataFrame, key: str) -> DataFrame:
@@ -103,7 +103,7 @@ def list_entries(orders: DataFrame) -> DataFrame:
 
 def with_order_id(orders: DataFrame) -> DataFrame:
     """The records with a valid order number, whatever else is wrong with them."""
-    return computed_once(orders, {"order_id": to_bigint("order_no")}).dropna(subset=["order_id"])
+    return computed_once(orders, {"order_id": to_bigint("order_no")}).where(F.isnotnull("order_id"))
 
 
 def known_articles(products: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def listed_articles(orders: DataFrame) -> DataFrame:
 def order_lines(orders: DataFrame, articles: DataFrame, record_id: str = "src_row") -> DataFrame:
     """The pairs of ``items`` that have a valid quantity and one of the ``known_articles``."""
     return lookup_join(
-        list_entries(orders).dropna(subset=["quantity"]).drop("quantity_text"),
+        list_entries(orders).where(F.isnotnull("quantity")).drop("quantity_text"),
         articles,
         "article_key",
         "left_semi",

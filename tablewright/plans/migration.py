@@ -13,7 +13,7 @@ from tablewright.operators.frames import count_rows, literal_rows
 from tablewright.operators.lookups import Lookup, resolve
 from tablewright.operators.validation import MALFORMED
 from tablewright.plans import loads, model
-from tablewright.plans.model import ORDER_SHEET, POINT_SHEET, PRODUCT_SHEET, SHEETS, USER_SHEET
+from tablewright.plans.model import ORDER_SHEET, POINT_SHEET, PRODUCT_SHEET, SHEETS, TABLE_KEYS, TABLES, USER_SHEET
 from tablewright.quality import rejects
 from tablewright.runtime import concurrently, scratch_scope
 from tablewright.sources.csv_import import import_sheet, report_stray_files
@@ -22,21 +22,6 @@ from tablewright.sources.warehouse import Journal, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The ten tables in load order, each with the column that identifies a row.
-TABLE_KEYS = {
-    "roles": "role_id",
-    "order_statuses": "status_id",
-    "categories": "category_id",
-    "manufacturers": "manufacturer_id",
-    "suppliers": "supplier_id",
-    "pickup_points": "pickup_point_id",
-    "users": "user_id",
-    "products": "article",
-    "sales_orders": "order_id",
-    "order_lines": "order_id",
-}
-TABLES = tuple(TABLE_KEYS)
-
 REJECTED_RECORDS = {"rejected_users": USER_SHEET, "rejected_products": PRODUCT_SHEET, "rejected_orders": ORDER_SHEET}
 REJECT_REPORTS = (*REJECTED_RECORDS, "rejected_order_lines")
 

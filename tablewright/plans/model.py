@@ -95,6 +95,29 @@ def lookup_table(lookup: Lookup) -> Table:
     return Table(lookup.table, {lookup.id: "bigint", lookup.name: "string"})
 
 
+# The ten tables in load order, each with the column that identifies a row.
+TABLE_KEYS = {
+    "roles": "role_id",
+    "order_statuses": "status_id",
+    "categories": "category_id",
+    "manufacturers": "manufacturer_id",
+    "suppliers": "supplier_id",
+    "pickup_points": "pickup_point_id",
+    "users": "user_id",
+    "products": "article",
+    "sales_orders": "order_id",
+    "order_lines": "order_id",
+}
+TABLES = tuple(TABLE_KEYS)
+
+# The tables that each table refers to, through a column that is named like their key.
+PARENTS = {
+    "users": ("roles",),
+    "products": ("categories", "manufacturers", "suppliers"),
+    "sales_orders": ("order_statuses", "users", "pickup_points"),
+    "order_lines": ("sales_orders", "products"),
+}
+
 # src_row leads a stored row back to the main export, and feed_id to a later one.
 ROLES = Table("roles", {"role_id": "bigint", "role_name": "string"})
 PICKUP_POINTS = Table("pickup_points", {"pickup_point_id": "bigint"} | dict.fromkeys(POINT_SHEET.columns, "string"))

@@ -59,7 +59,8 @@ class Shop(ABC):
 
     def _with_products(self, lines: DataFrame, columns: Sequence[str], keys_like: DataFrame) -> DataFrame:
         catalogue = sized(self.catalogue(*columns)) if _lookups_named_in(columns) else self.catalogue(*columns)
-        return lookup_join(lines, catalogue, "article_key", spread_by=["order_id", "pair_no"], keys_like=keys_like)
+        joined = lookup_join(lines, catalogue, "article_key", spread_by=["order_id", "pair_no"], keys_like=keys_like)
+        return joined.select(*lines.columns, *columns)
 
 
 class StagedShop(Shop):
@@ -105,7 +106,7 @@ class StagedShop(Shop):
 
     def lines(self, order_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         # Lists are unpacked after repeated orders are dropped, so lines are never joined to orders.
-        entries = loads.list_entries(self.orders("items", *order_columns)).dropna(subset=["quantity"])
+        entries = loads.list_entries(self.orders("items", *order_columns)).where(F.isnotnull("quantity"))
         listed = loads.listed_articles(self._staging.rows(ORDER_SHEET))
         return self._with_products(entries.select(*_LINE_COLUMNS, *order_columns), product_columns, listed)
 

@@ -15,7 +15,7 @@ from tablewright.profiling.cells import Cells
 
 def distinct_estimates(cells: Cells) -> DataFrame:
     """Per column, its non-null values and about how many of them are distinct."""
-    values = cells.values().dropna(subset=["value"]).withColumn("key", match_key("value"))
+    values = cells.values().where(F.isnotnull("value")).withColumn("key", match_key("value"))
     return cells.report(distinct_counts(values, ["column_no"], "key"), ["value_count", "distinct_estimate"])
 
 
@@ -27,7 +27,7 @@ def length_quantiles(cells: Cells, percents: tuple[int, ...] = (50, 90, 99)) ->
     column = Window.partitionBy("column_no")
     histogram = (
         cells.values()
-        .dropna(subset=["value"])
+        .where(F.isnotnull("value"))
         .groupBy("column_no", F.length(trim_text("value")).alias("length"))
         .count()
         .withColumns({"reached": F.sum("count").over(column.orderBy("length")), "total": F.sum("count").over(column)})

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.frames import union_all
+from tablewright.plans.model import PARENTS, TABLE_KEYS
 from tablewright.plans.shop import Shop
+from tablewright.sources.warehouse import Warehouse
 
 
 def duplicate_keys(shop: Shop) -> DataFrame:
@@ -39,7 +41,7 @@ def orphans(shop: Shop) -> DataFrame:
     def missing(child: str, key: str, parent: str) -> DataFrame:
         return (
             shop.read(child)
-            .dropna(subset=[key])
+            .where(F.isnotnull(key))
             .groupBy(key)
             .agg(F.count("*").alias("row_count"), F.min("src_row").alias("first_src_row"))
             .join(shop.read(parent).select(key).distinct(), key, "left_anti")
@@ -50,9 +52,28 @@ def orphans(shop: Shop) -> DataFrame:
     return unknown_points.unionByName(missing("order_lines", "order_id", "sales_orders"))
 
 
+def key_integrity(warehouse: Warehouse) -> DataFrame:
+    """For every foreign key of the stored tables, the rows that use it and those that lead nowhere."""
+
+    def check(child: str, parent: str) -> DataFrame:
+        column = TABLE_KEYS[parent]
+        key = (F.lower(column) if column == "article" else F.col(column)).alias("key")
+        used = warehouse.read(child).where(F.isnotnull(column)).groupBy(key).count()
+        known = warehouse.read(parent).select(key, F.lit(True).alias("is_known")).distinct()
+        return used.join(known, "key", "left").agg(
+            F.lit(child).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.lit(parent).alias("parent_table"),
+            F.zeroifnull(F.sum("count")).alias("referring_rows"),
+            F.zeroifnull(F.sum(F.when(F.isnull("is_known"), F.col("count")))).alias("broken_rows"),
+        )
+
+    return union_all(check(child, parent) for child, parents in PARENTS.items() for parent in parents)
+
+
 def _breaches(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
     broken = F.array(*(F.when(condition, rule) for rule, condition in rules.items()))
-    return rows.select(F.explode(broken).alias("rule"), "src_row").dropna(subset=["rule"])
+    return rows.select(F.explode(broken).alias("rule"), "src_row").where(F.isnotnull("rule"))
 
 
 def implausible_values(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tablewright.sources.staging import Staging
 
 def ordering_names(orders: DataFrame) -> DataFrame:
     """Each distinct client name of the staged orders, with its ``order_rows`` and ``first_src_row``."""
-    named = orders.dropna(subset=["client_name"]).groupBy(match_key("client_name").alias("name_key"))
+    named = orders.where(F.isnotnull("client_name")).groupBy(match_key("client_name").alias("name_key"))
     return named.agg(F.count("*").alias("order_rows"), F.min("src_row").alias("first_src_row"))
 
 
@@ -31,7 +31,7 @@ def client_match_problems(orders: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.count_if(role == CLIENT_ROLE).alias("clients"), F.count_if(role != CLIENT_ROLE).alias("staff"))
     )
     problem = (
-        F.when(F.col("clients").isNull(), "unknown")
+        F.when(F.isnull("clients"), "unknown")
         .when(F.col("clients") > 1, "ambiguous")
         .when(F.col("staff") > 0, "staff_only")
         .otherwise("dropped_user")
@@ -48,7 +48,7 @@ def spellings(staging: Staging, lookups: Iterable[Lookup]) -> DataFrame:
     """Each trimmed ``spelling`` in the columns behind ``lookups``, with its ``row_count``."""
     values = union_all(
         staging.rows(LOOKUP_SHEETS[lookup])
-        .dropna(subset=[lookup.column])
+        .where(F.isnotnull(lookup.column))
         .select(F.lit(lookup.table).alias("lookup_name"), trim_text(lookup.column).alias("spelling"))
         for lookup in lookups
     )

@@ -24,7 +24,7 @@ def rejected_records(records: DataFrame, sheet: Sheet) -> DataFrame:
     records = records.drop(*sheet.secret)
     if sheet is not USER_SHEET:
         return _RULES[sheet].rejected(records)
-    reason = F.when(F.col("role_name").isNull(), "missing_role").otherwise("unknown_role")
+    reason = F.when(F.isnull("role_name"), "missing_role").otherwise("unknown_role")
     return records.where(loads.role_id("role_name").isNull()).withColumn("reason", reason)
 
 
@@ -50,17 +50,17 @@ def rejected_lines(staging: Staging) -> DataFrame:
     )
     orders = staging.rows(ORDER_SHEET).select("src_row", "items", to_bigint("order_no").alias("order_id"))
     reason = (
-        F.when(F.col("order_id").isNull(), "bad_order_no")
-        .when(F.col("quantity_text").isNull(), "no_quantity")
-        .when(F.col("quantity").isNull(), "bad_quantity")
-        .when(F.col("is_loaded").isNull(), "unknown_article")
+        F.when(F.isnull("order_id"), "bad_order_no")
+        .when(F.isnull("quantity_text"), "no_quantity")
+        .when(F.isnull("quantity"), "bad_quantity")
+        .when(F.isnull("is_loaded"), "unknown_article")
         .when(~F.col("is_loaded"), "dropped_product")
     )
     entries, listed = loads.list_entries(orders), loads.listed_articles(orders)
     return (
         lookup_join(entries, articles, "article_key", "left", spread_by=["src_row", "pair_no"], keys_like=listed)
         .select("src_row", "pair_no", "article", "quantity_text", reason.alias("reason"))
-        .dropna(subset=["reason"])
+        .where(F.isnotnull("reason"))
     )
 
 

@@ -19,7 +19,7 @@ def shifted_lines(orders: DataFrame, articles: DataFrame) -> DataFrame:
     candidates = (
         tokens.where((F.col("token_no") % 2 == 0) & to_quantity("token").isNull())
         .withColumns({"article_key": F.lower("token"), "quantity": to_int("next_token")})
-        .dropna(subset=["quantity"])
+        .where(F.isnotnull("quantity"))
     )
     known = lookup_join(candidates, articles, "article_key", "left_semi", spread_by=["src_row", "token_no"])
     return known.select("src_row", "token_no", "order_id", F.col("token").alias("article"), "quantity")
@@ -34,5 +34,5 @@ def price_outliers(products: DataFrame, factor: int = 10, min_products: int = 5)
     return (
         lookup_join(priced, typical, "category_name", spread_by=["src_row"])
         .select(*priced.columns, median.alias("median_price"), direction.alias("direction"))
-        .dropna(subset=["direction"])
+        .where(F.isnotnull("direction"))
     )

@@ -114,7 +114,7 @@ class ParsedExport:
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         kept_shapes = [COMPLETE, RAGGED] if self._sheet.positional else [COMPLETE]
-        usable = F.col("fault").isNull() & (F.col("shape") == COMPLETE)
+        usable = F.isnull("fault") & (F.col("shape") == COMPLETE)
         picked = {
             column: F.when(usable, F.get("fields", F.col("indexes")[number]))
             for number, column in enumerate(self._sheet.columns)
@@ -125,8 +125,8 @@ class ParsedExport:
             "split",
             "line_id",
             "fault",
-            (F.col("fault").isNull() & F.col("shape").isin(kept_shapes)).alias("kept"),
-            F.when(F.col("fault").isNull() & (F.col("shape") == RAGGED), F.col("line")).alias("ragged_line"),
+            (F.isnull("fault") & F.col("shape").isin(kept_shapes)).alias("kept"),
+            F.when(F.isnull("fault") & (F.col("shape") == RAGGED), F.col("line")).alias("ragged_line"),
             *(F.nullif(unquote(F.col(column)), F.lit("")).alias(column) for column in picked),
         )
         # A split stays whole in one task, so a sort inside the task gives its kept lines consecutive slots.
@@ -151,7 +151,7 @@ class ParsedExport:
     def problems(self) -> DataFrame:
         """Refused files and ragged lines. The text of a line is left out if it may hold a secret."""
         refused = (
-            self._lines.dropna(subset=["fault"])
+            self._lines.where(F.isnotnull("fault"))
             .groupBy("file_name", F.col("fault").alias("reason"))
             .agg(F.min("path").alias("path"), F.lit(1).alias("line_no"))
         )
@@ -161,7 +161,7 @@ class ParsedExport:
             .agg(F.max("line_id").alias("last_id"), F.count("*").alias("line_count"))
             .withColumn("last_line_no", lines_so_far)
         )
-        ragged = self._lines.dropna(subset=["ragged_line"]).join(splits, ["path", "split"]).select(
+        ragged = self._lines.where(F.isnotnull("ragged_line")).join(splits, ["path", "split"]).select(
             "file_name",
             "path",
             (F.col("last_line_no") - F.col("last_id") + F.col("line_id")).alias("line_no"),

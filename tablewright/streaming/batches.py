@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from tablewright.runtime import materialize, runs_in_one_process, scratch_scope, task_count
 from tablewright.sources.warehouse import Table, Warehouse
 
+BATCH_SIZE_SETTING = "spark.tablewright.stream.maxBytesPerBatch"
+
+_DEFAULT_BATCH_BYTES = 8 << 30
 _STARTING = Lock()
 
 
@@ -74,8 +77,13 @@ def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for a drop folder. By default Spark would skip files a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A reader for a drop folder that takes files of any age; Spark's default skips week-old ones.
+
+    A backlog is worked off in batches of bounded size, which also bounds what one task receives
+    when a single record is redelivered en masse.
+    """
+    batch_bytes = spark.conf.get(BATCH_SIZE_SETTING, str(_DEFAULT_BATCH_BYTES))
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def start_stream(

@@ -164,7 +164,7 @@ def match_new_clients(
     """
     period_length = 2 * MICROS_PER_DAY
     exported = F.unix_micros("exported_at")
-    placed = orders.dropna(subset=["client_name"]).select(
+    placed = orders.where(F.isnotnull("client_name")).select(
         F.col("feed_id").alias("order_feed_id"),
         trim_text("order_no").alias("order_no"),
         exported.alias("ordered_at"),
@@ -174,7 +174,7 @@ def match_new_clients(
     )
     first_period = floor_div(F.col("joined_at") - MICROS_PER_DAY, period_length)
     accounts = (
-        loads.clients(loads.user_records(users.dropna(subset=["full_name"])))
+        loads.clients(loads.user_records(users.where(F.isnotnull("full_name"))))
         .select(F.col("feed_id").alias("user_feed_id"), "login", "client_key", exported.alias("joined_at"))
         .dropDuplicates(["user_feed_id"])
         .withColumn("period", F.explode(F.array(first_period, first_period + 1)))

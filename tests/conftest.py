@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tablewright.jobs.registry import all_jobs
 from tablewright.plans.migration import Migration
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Warehouse
@@ -18,6 +20,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -70,3 +73,35 @@ def keyed(spark, small, tmp_path_factory) -> Warehouse:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def job_inputs(spark, sample_data, untidy_dir, empty_dir) -> dict[str, tuple[SparkSession, str]]:
+    """The arguments of a job, for each of the shops that jobs are tried on."""
+    far_from_utc = {"spark.sql.session.timeZone": "Pacific/Auckland"}
+    return {
+        "sample": (spark.newSession(), str(sample_data / "sf0.001")),
+        "untidy": (session_with(spark, LARGE_DATA_SETTINGS | far_from_utc), untidy_dir),
+        "empty": (spark.newSession(), empty_dir),
+    }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_results(request, job_inputs):
+    """Starts the jobs of the selected tests in the background, while the other tests run.
+
+    On small inputs a job mostly waits for Spark to plan, so one at a time would leave the cores idle.
+    """
+    cases = [item.callspec.params for item in request.session.items if {"job", "shop"} <= set(item.fixturenames)]
+    pool = ThreadPoolExecutor(4)
+
+    def run(job: str, shop: str):
+        return all_jobs()[job](*job_inputs[shop]).toArrow()
+
+    yield {(case["job"], case["shop"]): pool.submit(run, case["job"], case["shop"]) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items) -> None:
+    """The tests that wait for background jobs go last."""
+    items.sort(key=lambda item: "job" in item.fixturenames)

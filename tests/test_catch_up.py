@@ -8,6 +8,7 @@ import pytest
 from tablewright.plans import catch_up
 from tablewright.plans.migration import Migration
 from tablewright.plans.shop import StoredShop
+from tablewright.quality.constraints import key_integrity
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Warehouse
 from tests import shops
@@ -46,6 +47,12 @@ def test_lines_follow_their_orders_and_other_shards_are_not_rewritten(keyed, cau
     assert before.partition("order_lines")[2] == after.partition("order_lines")[2]
 
 
+def test_merged_rows_refer_only_to_rows_that_exist(caught_up):
+    broken = key_integrity(caught_up).where("broken_rows > 0")
+    # The migration itself keeps the line of order 4, which has no status.
+    assert bag(broken, "table_name", "column_name", "broken_rows") == {("order_lines", "order_id", 1): 1}
+
+
 def test_invalid_records_are_quarantined_without_passwords(caught_up):
     assert [mapping(caught_up.read(name), "feed_id", "reason") for name in QUARANTINES] == [
         {20: "missing_role"},

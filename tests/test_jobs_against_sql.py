@@ -2,52 +2,29 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tablewright.jobs.expected import expected_sql, jobs_with_sql
 from tablewright.jobs.registry import all_jobs
-from tests.support import LARGE_DATA_SETTINGS, duckdb_over, session_with
+from tests.support import duckdb_over
 
 CHECKED_BY_PROPERTIES = {
     "approx_distinct_values",
     "approx_hot_join_keys",
     "estimate_delivery_days",
+    "migrate_corrected",
     "predict_missing_categories",
+    "propose_corrections",
     "propose_normal_form",
     "stream_lookup_keys",
 }
 
 
-@pytest.fixture(scope="module")
-def inputs(spark, sample_data, untidy_dir, empty_dir) -> dict:
-    unusual = {"spark.sql.session.timeZone": "Pacific/Auckland"}
-    return {
-        "sample": (spark, str(sample_data / "sf0.001")),
-        "untidy": (session_with(spark, LARGE_DATA_SETTINGS | unusual), untidy_dir),
-        "empty": (spark, empty_dir),
-    }
-
-
-@pytest.fixture(scope="module")
-def results(request, inputs):
-    """Runs the selected jobs side by side; on small inputs each one mostly waits for Spark to plan."""
-    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_its_sql"]
-    pool = ThreadPoolExecutor(6)
-
-    def run(job: str, shop: str):
-        return all_jobs()[job](*inputs[shop]).toArrow()
-
-    yield {(case["job"], case["shop"]): pool.submit(run, case["job"], case["shop"]) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("job", jobs_with_sql())
 @pytest.mark.parametrize("shop", ["sample", "untidy", "empty"])
-def test_job_matches_its_sql(results, inputs, shop, job):
-    with duckdb_over(inputs[shop][1]) as database:
-        actual = database.from_arrow(results[job, shop].result())
+def test_job_matches_its_sql(job_results, job_inputs, shop, job):
+    with duckdb_over(job_inputs[shop][1]) as database:
+        actual = database.from_arrow(job_results[job, shop].result())
         expected = database.from_arrow(database.sql(expected_sql(job)).to_arrow_table())
         assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
         assert sorted(actual.fetchall(), key=repr) == sorted(expected.fetchall(), key=repr)

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tablewright.plans.migration import REJECT_REPORTS, TABLES, Migration
+from tablewright.plans.migration import REJECT_REPORTS, Migration
+from tablewright.plans.model import TABLES
 from tablewright.plans.shop import StagedShop, StoredShop
 from tablewright.quality import constraints, reconciliation
 from tablewright.sources.staging import SchemaMismatch, Staging

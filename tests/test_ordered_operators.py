@@ -77,6 +77,13 @@ def test_the_last_row_is_kept_whole_even_where_it_holds_nulls(spark):
     assert bag(kept) == Counter([("a", 2, None, 2), ("b", 1, 6, 1)])
 
 
+def test_differences_treat_null_as_a_value(spark):
+    before = frame(spark, [(1, None, None), (2, 1, None), (3, None, None)], "key int, a int, b int")
+    after = frame(spark, [(1, None, None), (2, 1, 0), (4, None, None)], "key int, a int, b int")
+    found = mapping(versions.differences(before, after, "key"), "key", "change", "changed_columns")
+    assert found == {2: ("changed", "b"), 3: ("removed", None), 4: ("added", None)}
+
+
 def test_change_history(rows, readings):
     expected = []
     for key in set(KEYS):

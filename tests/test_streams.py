@@ -15,10 +15,11 @@ from tablewright.jobs.expected import expected_sql
 from tablewright.plans.model import MANUFACTURER, ORDER_SHEET, PRODUCT_SHEET
 from tablewright.sources.sheets import Sheet
 from tablewright.streaming import feeds
+from tablewright.streaming.batches import BATCH_SIZE_SETTING
 from tablewright.streaming.csv_files import stage_arriving_files
 from tablewright.streaming.replay import DropFolder
 from tests import shops
-from tests.support import FailingWarehouse, bag, duckdb_over, mapping
+from tests.support import FailingWarehouse, bag, duckdb_over, mapping, session_with
 
 before_and_after_commit = pytest.mark.parametrize("after", [False, True], ids=["before_commit", "after_commit"])
 
@@ -77,6 +78,15 @@ def test_each_file_is_staged_once_however_old_it_is(tmp_path, warehouse, after):
     assert mapping(warehouse.read("stg_notes"), "src_row", "text") == {1: "same", 2: "same", 3: "late"}
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, small, warehouse):
+    orders, deliveries = arriving(session_with(spark, {BATCH_SIZE_SETTING: "1"}), small, ORDER_SHEET)
+    for deliver in deliveries:
+        deliver()
+    feeds.track_current_orders(orders, warehouse).awaitTermination()
+    assert warehouse.labels("current_orders") == {"current_orders_batch": 1}
+    assert mapping(warehouse.read("current_orders"), "order_id", "versions") == {1: 2, 5: 1}
+
+
 def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, small, warehouse):
     settings = spark.conf.getAll
     orders, deliveries = arriving(spark, small, ORDER_SHEET)
