@@ -1,5 +1,6 @@
 -- Shared definitions: the typed records and the migrated tables. Unused ones cost nothing.
 WITH RECURSIVE
+-- The fixed roles: administrator, manager and authorized client.
 roles (role_id, role_name) AS (
     VALUES (1::BIGINT, 'Администратор'), (2, 'Менеджер'), (3, 'Авторизированный клиент')
 ),
@@ -158,6 +159,7 @@ cells AS (
     FROM (FROM stg_orders UNION ALL BY NAME SELECT NULL::BIGINT AS src_row)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (src_row))))
 ),
+-- Each sheet's staging columns, beside the column names that its Russian headers give.
 sheet_columns (sheet, staging_name, column_name) AS (
     SELECT 'points', unnest(['postal_code', 'city', 'street', 'house']),
            unnest(['Почтовый_индекс', 'Город', 'Улица', 'Дом'])

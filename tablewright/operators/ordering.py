@@ -37,8 +37,9 @@ def sorted_blocks(rows: DataFrame, order_by: Sequence[str], index: str | None =
 
 def _carried_in(blocks: DataFrame, total: Column, combine: Callable[[int, int], int], initial: int) -> Column:
     """``initial`` combined with the totals of all earlier blocks; collects one number per block."""
-    is_one_block = len(blocks.inputFiles()) == 1
-    totals = {} if is_one_block else dict(blocks.groupBy(BLOCK).agg(total).collect())
+    if len(blocks.inputFiles()) == 1:
+        return F.lit(initial).cast("bigint")
+    totals = dict(blocks.groupBy(BLOCK).agg(total).collect())
     numbers = range(max(totals, default=0))
     carried = accumulate(
         (totals.get(number) for number in numbers),

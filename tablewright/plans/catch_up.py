@@ -12,6 +12,7 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.lookups import Lookup, next_id, resolve
 from tablewright.operators.ordering import number_rows
@@ -107,17 +108,25 @@ def upsert_orders(warehouse: Warehouse, feed: DataFrame) -> None:
 def refresh_order_lines(warehouse: Warehouse, feed: DataFrame) -> None:
     """Replace the lines of the feed's orders by those of their newest valid records.
 
-    Only the shards that hold those orders are read and rewritten.
+    Only shards whose lines would change are rewritten. The feed must hold each order's standing
+    record; ``catch_up`` sees to that by leaving out records that lost to a stored one.
     """
+    table = model.ORDER_LINES
     valid = model.ORDER_RULES.accepted(feed).select("order_id", "items", *FEED_VERSION)
     newest = materialize(last_per_key(valid, "order_id", FEED_VERSION))
-    shards = shards_holding(model.ORDER_LINES, newest)
-    if not shards:
-        return
-    stored = warehouse.read("order_lines", shards)
-    staying = lookup_join(stored, newest.select("order_id"), "order_id", "left_anti", spread_by=["src_row", "pair_no"])
-    fresh = loads.order_lines(newest, loads.known_articles(warehouse.read("products")), "feed_id")
-    warehouse.replace_shards(model.ORDER_LINES, shards, staying.unionByName(model.ORDER_LINES.conform(fresh)))
+    fresh = materialize(loads.order_lines(newest, loads.known_articles(warehouse.read("products")), "feed_id"))
+
+    def stored_lines(shards: set[int], how: str) -> DataFrame:
+        stored = warehouse.read(table.name, shards)
+        return lookup_join(stored, newest.select("order_id"), "order_id", how, spread_by=["src_row", "pair_no"])
+
+    # The catalogue only grows, so lines are up to date if as many of them came from the same record.
+    outgoing = stored_lines(shards_holding(table, newest), "left_semi")
+    signed = union_all([outgoing.withColumn("sign", F.lit(-1)), fresh.withColumn("sign", F.lit(1))])
+    balances = signed.groupBy("order_id", "feed_id").agg(F.sum("sign").alias("balance"))
+    if outdated := shards_holding(table, balances.where(F.col("balance") != 0)):
+        incoming = fresh.where(table.shards.number().isin(outdated))
+        warehouse.replace_shards(table, outdated, union_all([stored_lines(outdated, "left_anti"), incoming]))
 
 
 def relink_clients(warehouse: Warehouse) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -71,6 +72,12 @@ def test_a_run_can_be_repeated_wherever_it_stopped(small, copy_of_keyed, caught_
     assert contents(warehouse) == contents(caught_up)
 
 
+def test_a_second_run_writes_nothing(small, caught_up):
+    written = set(Path(caught_up.root).rglob("*"))
+    catch_up.catch_up(small, caught_up)
+    assert set(Path(caught_up.root).rglob("*")) == written
+
+
 def test_feeds_can_be_applied_in_portions(spark, small_dir, copy_of_keyed, caught_up):
     def portion(condition: str) -> Staging:
         return Staging(lambda name: spark.read.parquet(f"{small_dir}/{name}.parquet").where(condition))
