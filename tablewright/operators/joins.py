@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.sketches import frequent_values
-from tablewright.runtime import materialize, task_count
+from tablewright.runtime import estimated_bytes, materialize, task_count
 
 # At most this many keys are salted; any further key holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
@@ -20,7 +20,7 @@ _SALTS_PER_TASK = 16
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def sized(lookup: DataFrame) -> DataFrame:

@@ -67,6 +67,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects ``rows`` to have. Nothing is computed."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should feed: the configured number, or else one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
