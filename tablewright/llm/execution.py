@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from contextvars import Context
 from pathlib import Path
 from weakref import WeakSet
@@ -45,16 +47,22 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage, free the shuffle files that it took, and read them back.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as soon as the query ends.
 
-    Shuffles of a corpus are as large as the corpus, and Spark would otherwise keep them on the
-    executors' disks until its next garbage collection.
+    Shuffles of a corpus are as large as the corpus, and would otherwise stay on the executors' disks
+    until the next garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared storage, free the shuffle files that it took, and read them back."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)

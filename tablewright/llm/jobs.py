@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import language_id, warc
+from tablewright.llm import language_id, personal_data, warc
 from tablewright.llm.columns import or_empty
+from tablewright.llm.embedding_dedup import find_embedding_duplicates
 from tablewright.llm.exact_dedup import find_exact_duplicates
 from tablewright.llm.mixing import Mixture
+from tablewright.llm.near_dedup import find_near_duplicates
+from tablewright.llm.repeated_passages import remove_repeated_passages
 from tablewright.llm.sentence_pieces import with_decoded_text, with_token_ids
 from tablewright.llm.sharding import stored_size, with_shards
+from tablewright.llm.span_labelers import BASE_KINDS
 from tablewright.runtime import scratch_dir, scratch_scope
 
 SHARDS = 40
@@ -69,11 +73,51 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of the well-formed kinds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_spans(docs, personal_data.train(docs))
+    found = found.withColumn("base", F.filter("spans", lambda span: span["base"]))
+    kinds = F.col("base.kind")
+    return found.select(
+        "doc_id",
+        *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 100 bytes that occurs earlier, and sum up what each document loses."""
+    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return remove_repeated_passages(_table(spark, data_dir, "documents"), least_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        removed_bytes.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for white space, and say which one of each group stays."""
     return find_exact_duplicates(_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the vectors of one label whose cosine is 0.93 or more, and keep one of each connected group."""
+    return find_embedding_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the documents whose five-word shingles have a similarity of 0.8 or more."""
+    return find_near_duplicates(_table(spark, data_dir, "documents"))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the training mixture takes of each document."""
     return TRAINING_MIXTURE.plan(_table(spark, data_dir, "documents"))

@@ -52,7 +52,7 @@ class Training:
     dimensions: int = 16
     epochs: int = 4
     least_updates: int = 4_000
-    learning_rate: float = 1.0
+    learning_rate: float = 0.25
     precision: float = 0.97
     seed: int = 0
 
@@ -236,8 +236,9 @@ def _descend(
         error = _softmax(average @ output)
         error[language] -= 1
         error *= settings.learning_rate * (1 - step / updates)
-        embeddings[rows] -= np.outer(shares, output @ error)
-        output -= np.outer(average, error)
+        # Each step is scaled by the size of its layer's input, so that long and short texts weigh alike.
+        embeddings[rows] -= np.outer(shares / (shares @ shares), output @ error)
+        output -= np.outer(average / (1 + average @ average), error)
     return embeddings, output
 
 

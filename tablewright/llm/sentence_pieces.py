@@ -12,7 +12,6 @@ when all other transitions are barred, so both kinds of model give the ids that
 
 from __future__ import annotations
 
-import math
 import os
 from array import array
 from collections.abc import Iterable
