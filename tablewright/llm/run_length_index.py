@@ -32,11 +32,9 @@ class RunLengthIndex:
         # Stepping back from a run's first row leads to this row, and the run's other rows follow it.
         self._targets = np.empty_like(by_letter)
         self._targets[by_letter] = offsets_of(run_lengths[by_letter])[:-1]
-        # The suffix just above that row comes from the last row of the previous run of the same letter.
-        first_samples, last_samples = suffixes[self._run_starts], suffixes[self._run_starts + run_lengths - 1]
-        self._above = np.empty_like(by_letter)
-        self._above[by_letter] = (np.roll(last_samples[by_letter], 1) - 1) % len(symbols)
-        self._overlaps = _common_lengths(symbols, ends, (first_samples - 1) % len(symbols), self._above)
+        # The only samples kept: one step back from the last row of the previous run of the same letter.
+        self._above = suffixes[self._targets - 1]
+        self._overlaps = _common_lengths(symbols, ends, suffixes[self._targets], self._above)
 
         self._sorted_ends = suffixes[: len(ends)].copy()
         self._sorted_lengths = self._lengths[np.searchsorted(ends, self._sorted_ends)]
