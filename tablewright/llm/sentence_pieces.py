@@ -125,7 +125,7 @@ class Tokenizer:
         for byte, number in self._byte_ids.items():
             surfaces[number] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._opens_word = np.array([text.startswith(" ") for text in self._texts])
+        self._controls = {number for number, kind in enumerate(kinds) if kind == _Kind.CONTROL}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         content, text_borders = bytes_of(self._normalize(pc.fill_null(texts, "")))
@@ -144,14 +144,22 @@ class Tokenizer:
         ids = pc.fill_null(lists.flatten(), self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._texts)), ids, self._unknown)
         content, piece_borders = bytes_of(self._surfaces.take(ids))
-        borders = piece_borders[offsets_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())]
-        starts, ends = borders[:-1].copy(), borders[1:]
-        if self._normalizer.add_dummy_prefix or self._normalizer.remove_extra_whitespaces:
-            filled = starts < ends
-            starts[filled] += self._opens_word[ids[np.searchsorted(piece_borders, starts[filled], "right") - 1]]
-        texts = [str(content[start:end].data, "utf-8", "replace") for start, end in zip(starts, ends, strict=True)]
+        texts = []
+        for first, end in pairwise(offsets_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())):
+            start = piece_borders[first] + self._leading_marks(ids[first:end])
+            texts.append(str(content[start : piece_borders[end]].data, "utf-8", "replace"))
         return pa.array(texts, pa.string())
 
+    def _leading_marks(self, ids: np.ndarray) -> int:
+        """How many word marks at the start of a text stand for no space."""
+        squeezes, marks = self._normalizer.remove_extra_whitespaces, 0
+        if squeezes or self._normalizer.add_dummy_prefix:
+            for text in (self._texts[piece] for piece in ids if piece not in self._controls):
+                marks += text.startswith(" ")
+                if text != " " or not squeezes:
+                    break
+        return marks
+
     def _normalize(self, texts: pa.Array) -> pa.Array:
         """The texts as the model sees them, with plain spaces for word marks."""
         if self._rules:
