@@ -5,16 +5,21 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.registry import all_jobs
-from tablewright.plans import catch_up, publishing
+from tablewright.plans import catalog, catch_up, publishing
+from tablewright.plans.delivery import receive
 from tablewright.plans.extracts import flat_orders
-from tablewright.plans.migration import Migration, import_files, table_summary
-from tablewright.plans.model import ORDER_SHEET, USER_SHEET
+from tablewright.plans.migration import Migration, table_summary
+from tablewright.plans.model import ORDER_SHEET, SHEETS, USER_SHEET
+from tablewright.plans.second_shop import merge_shop
 from tablewright.plans.shop import StoredShop
+from tablewright.quality import reconciliation
 from tablewright.quality.constraints import key_integrity
+from tablewright.quality.stored_rows import write_differences
 from tablewright.repair.corrections import with_corrections
 from tablewright.sources.csv_export import write_sheet
 from tablewright.sources.database import URL_SETTING, Database
@@ -28,26 +33,63 @@ def _show(result: DataFrame) -> None:
     result.drop(*USER_SHEET.secret).show(_PREVIEW_ROWS, truncate=60)
 
 
+def _patterns(options: argparse.Namespace) -> dict[str, str]:
+    return {sheet.name: pattern for sheet in SHEETS if (pattern := getattr(options, sheet.name))}
+
+
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn the four flat exports into ten normalized tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    staging = import_files(options.source, warehouse) if options.csv else Staging.in_folder(spark, options.source)
+    migrate = partial(_migrate_staged, warehouse, options)
+    if options.csv or _patterns(options):
+        receipt = receive(options.source, warehouse, _patterns(options), migrate)
+        _show(receipt.refused_files.orderBy("file_name"))
+        _show(receipt.lines.groupBy("sheet", "outcome").count().orderBy("sheet", "outcome"))
+        if receipt.missing_sheets:
+            raise SystemExit(f"nothing was migrated: there is no file for {', '.join(receipt.missing_sheets)}")
+    else:
+        migrate(Staging.in_folder(spark, options.source))
+    _show(table_summary(warehouse).orderBy("table_name"))
+
+
+def _migrate_staged(warehouse: Warehouse, options: argparse.Namespace, staging: Staging) -> None:
     if options.corrections:
-        staging = with_corrections(staging, spark.read.parquet(options.corrections))
+        staging = with_corrections(staging, warehouse.spark.read.parquet(options.corrections))
     migration = Migration(staging, warehouse, options.unique_keys)
     if options.strict:
         report = migration.run_strict().orderBy("step_no")
         _show(report)
         if failed := report.where("outcome = 'failed'").first():
             raise SystemExit(f"{failed.table_name} was not loaded: {failed.bad_rows} rows are malformed")
-        return
-    if options.resume:
+    elif options.resume:
         migration.resume()
     else:
         migration.run()
+
+
+def _merge_shop(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the CSV exports of another shop to the migrated tables."""
+    warehouse = Warehouse(spark, options.warehouse)
+    print(f"key maps and reject reports: {merge_shop(options.source, warehouse, _patterns(options))}_*")
     _show(table_summary(warehouse).orderBy("table_name"))
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare the stored tables with the export, by control totals and row by row."""
+    warehouse = Warehouse(spark, options.warehouse)
+    staging = Staging.in_folder(spark, options.staged) if options.staged else Staging(warehouse.read)
+    _show(reconciliation.load_balance(staging, warehouse).orderBy("table_name"))
+    _show(reconciliation.monthly_totals(staging, warehouse).orderBy("order_month"))
+    if count := write_differences(staging, warehouse, options.differences).count():
+        raise SystemExit(f"{count} keys differ; they are listed in {options.differences}")
+
+
+def _publish_tables(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the migrated tables in Spark's catalog, as plain Parquet folders."""
+    catalog.publish_tables(Warehouse(spark, options.warehouse), options.namespace, options.location)
+    _show(catalog.published_columns(spark, options.namespace).orderBy("table_name", "column_no"))
+
+
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the feeds of later exports into the migrated tables."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -68,13 +110,11 @@ def _export_orders(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Insert the migrated tables into the database at spark.tablewright.database.url."""
+    """Bring the database that spark.tablewright.database.* describes up to date with the migrated tables."""
     database = Database.configured(spark)
     if database is None:
         raise SystemExit(f"set {URL_SETTING} to the JDBC address of the database")
-    warehouse = Warehouse(spark, options.warehouse)
-    database.publish(publishing.publications(warehouse))
-    _show(publishing.publication_report(warehouse, database).orderBy("step_no"))
+    _show(publishing.publish(Warehouse(spark, options.warehouse), database).orderBy("step_no"))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,11 +145,19 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--strict", action="store_true", help="stop at the first load with a malformed value")
     mode.add_argument("--resume", action="store_true", help="finish a migration that stopped midway")
 
+    for importing in (migrate, command("merge-shop", _merge_shop, "source", "warehouse")):
+        for sheet in SHEETS:
+            about = f"the name or pattern of the CSV files of {sheet.name}; by default their header tells them"
+            importing.add_argument(f"--{sheet.name}", metavar="FILES", help=about)
+
     merge = command("catch-up", _catch_up, "feeds", "warehouse")
     merge.add_argument("--relink", action="store_true", help="also give earlier orders their newly arrived clients")
     command("check-keys", _check_keys, "warehouse")
     command("export-orders", _export_orders, "warehouse", "folder")
     command("publish", _publish, "warehouse")
+    command("publish-tables", _publish_tables, "warehouse", "namespace", "location")
+    reconcile = command("reconcile", _reconcile, "warehouse", "differences")
+    reconcile.add_argument("--staged", help="the folder of staging tables, unless they were imported into the warehouse")
 
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")

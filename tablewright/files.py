@@ -35,6 +35,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, folder: str) -> int:
     """How many levels ``folder`` lies below the root of its file system."""
     system, location = _locate(spark, folder)

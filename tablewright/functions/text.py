@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Control, format and separator characters other than the plain space. The two explicit ranges
 # are format characters that are newer than the Unicode tables of Java 17.
 HIDDEN_CHARACTER = r"[\p{Cc}\p{Cf}\p{Z}\x{890}-\x{891}\x{13439}-\x{1343F}&&[^ ]]"
+# The letters that look the same in the Latin and the Cyrillic alphabet.
+_LATIN_LOOK_ALIKES, _CYRILLIC_LOOK_ALIKES = "ABCEHKMOPTXaceopxy", "АВСЕНКМОРТХасеорху"
 
 
 def trim_text(text: Column | str, also: str = "") -> Column:
@@ -31,6 +33,19 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def has_look_alike(text: Column | str) -> Column:
+    """Whether a word mixes Latin and Cyrillic letters, and all those of its rarer script are look-alikes."""
+
+    def intrude(letters: Column, look_alikes: str, others: Column) -> Column:
+        return F.length(letters).between(1, F.length(others)) & (F.translate(letters, look_alikes, "") == "")
+
+    def is_disguised(word: Column) -> Column:
+        latin, cyrillic = (F.regexp_replace(word, rf"\P{{Is{script}}}", "") for script in ("Latin", "Cyrillic"))
+        return intrude(latin, _LATIN_LOOK_ALIKES, cyrillic) | intrude(cyrillic, _CYRILLIC_LOOK_ALIKES, latin)
+
+    return F.exists(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0), is_disguised)
+
+
 def compact_key(text: Column) -> Column:
     """A short stand-in for long text in equality tests, so that shuffles stay narrow.
 

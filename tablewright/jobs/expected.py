@@ -8,22 +8,38 @@ from __future__ import annotations
 from importlib.resources import files
 
 from tablewright.plans.model import SHEETS
+from tablewright.sources.sheets import Sheet
 
 _FOLDER = files(__package__) / "sql"
 _SHARED = "migrated_tables"
+_HELPERS = {_SHARED, "delivered_lines", "imported_shop_lines"}
 
 
 def jobs_with_sql() -> list[str]:
     """The names of the jobs whose result SQL can state exactly."""
-    return sorted({entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir()} - {_SHARED})
+    return sorted({entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir()} - _HELPERS)
 
 
 def expected_sql(job: str) -> str:
     """One self-contained statement: the shared definitions, then the job's own query."""
     shared, query = ((_FOLDER / f"{name}.sql").read_text(encoding="utf-8") for name in (_SHARED, job))
     statement = f"{shared}\nSELECT * FROM (\n{query})"
-    if job != "migrate_from_files":
-        return statement
-    # This job stages its own input, so the results of the imports take the staging tables' names.
-    imports = (f"{sheet.table} AS ({expected_sql(f'import_{sheet.name}_csv')})" for sheet in SHEETS)
-    return f"WITH {', '.join(imports)}\nSELECT * FROM ({statement})"
+    inputs = ", ".join(f"{name} AS ({definition})" for name, definition in _derived_inputs(job).items())
+    return f"WITH {inputs}\nSELECT * FROM ({statement})" if inputs else statement
+
+
+def _derived_inputs(job: str) -> dict[str, str]:
+    """A job that stages its own input sees the results of its imports under the staging tables' names."""
+    match job:
+        case "migrate_from_files" | "imported_shop_lines":
+            return {sheet.table: expected_sql(f"import_{sheet.name}_csv") for sheet in SHEETS}
+        case "merge_second_shop":
+            return {"imported_shop_lines": expected_sql("imported_shop_lines")}
+        case "migrate_delivery":
+            return {"delivered_lines": expected_sql("delivered_lines")} | {sheet.table: _staged(sheet) for sheet in SHEETS}
+    return {}
+
+
+def _staged(sheet: Sheet) -> str:
+    cells = ", ".join(f"cell['{column}'] AS {column}" for column in sheet.columns)
+    return f"SELECT src_row, {cells} FROM delivered_lines WHERE is_staged AND sheet = '{sheet.name}'"

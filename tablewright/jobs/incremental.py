@@ -11,7 +11,7 @@ from tablewright.jobs.workspace import ORDER_TABLES, PRODUCT_TABLES, USER_TABLES
 from tablewright.operators.frames import union_all
 from tablewright.operators.versions import differences
 from tablewright.plans import catch_up, history
-from tablewright.plans.model import ORDER_SHEET, PRODUCT_LOOKUPS, PRODUCT_SHEET, STATUS, USER_SHEET
+from tablewright.plans.model import ORDER_SHEET, PRODUCT_LOOKUPS, PRODUCT_SHEET, PUBLIC_COLUMNS, STATUS, USER_SHEET
 from tablewright.runtime import concurrently, materialize
 
 
@@ -76,7 +76,7 @@ def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what merging the product feed really changes; many records are exported again unchanged."""
     job = Workspace(spark, data_dir)
     shop = job.load(*PRODUCT_TABLES, unique_keys=True)
-    compared = ["title", "price", "current_discount", "quantity_in_stock", *(lookup.id for lookup in PRODUCT_LOOKUPS)]
+    compared = PUBLIC_COLUMNS["products"]
     before = shop.catalogue(*compared)
     _merge_product_feed(job)
     return differences(before, shop.catalogue(*compared), "article_key")

@@ -1,13 +1,15 @@
-"""Checks to run before signing off a migration; they need the staging tables only."""
+"""Checks to run before signing off a migration."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.jobs.workspace import Workspace
+from tablewright.plans.catch_up import catch_up
 from tablewright.plans.migration import REJECTED_RECORDS
 from tablewright.plans.model import ORDER_RULES, ORDER_SHEET, TABLES, USER_SHEET
-from tablewright.quality import constraints, names, reconciliation, rejects
+from tablewright.quality import constraints, names, reconciliation, rejects, stored_rows
+from tablewright.runtime import scratch_dir
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +30,12 @@ def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that each load gives its input, less rejects, plus the rows that namesakes add."""
-    job = Workspace(spark, data_dir)
-    return reconciliation.load_balance(job.staging, job.dry_run)
+    return reconciliation.load_balance(Workspace(spark, data_dir).staging)
 
 
 def monthly_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile order counts and quantities between export and migration, month by month."""
-    job = Workspace(spark, data_dir)
-    return reconciliation.monthly_totals(job.staging, job.dry_run)
+    return reconciliation.monthly_totals(Workspace(spark, data_dir).staging)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,14 @@ def stored_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.key_integrity(job.warehouse)
 
 
+def reconcile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored tables with the export row by row; here, after the feeds have changed them."""
+    job = Workspace(spark, data_dir)
+    job.load(*TABLES, unique_keys=True)
+    catch_up(job.staging, job.warehouse)
+    return stored_rows.write_differences(job.staging, job.warehouse, f"{scratch_dir(spark, 'differences')}/rows")
+
+
 def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find values that load, but that a database's check constraints would refuse."""
     job = Workspace(spark, data_dir)

@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.convert import to_bigint, to_date, to_decimal, to_int, to_quantity
-from tablewright.functions.text import trim_text
+from tablewright.functions.text import has_look_alike, trim_text
 from tablewright.jobs.workspace import Workspace
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.packed import TOKEN_WIDTH, clean_token, raw_tokens, unpack_pairs
 from tablewright.plans.model import LOOKUP_SHEETS, ORDER_SHEET, PRODUCT_SHEET, SHEETS
 from tablewright.profiling.cells import Cells
 from tablewright.quality.names import spellings
-from tablewright.repair.corrections import decimal_commas
+from tablewright.repair.corrections import comma_prices
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
 
-_MIXED_SCRIPTS = r"\p{IsCyrillic}[A-Za-z]|[A-Za-z]\p{IsCyrillic}"
-
 
 def _staged(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
     return Staging.in_folder(spark, data_dir).rows(sheet)
@@ -38,7 +36,7 @@ def padded_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_script_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lookup names in which a Latin look-alike stands among Cyrillic letters, or the reverse."""
-    return spellings(Staging.in_folder(spark, data_dir), LOOKUP_SHEETS).where(F.col("spelling").rlike(_MIXED_SCRIPTS))
+    return spellings(Staging.in_folder(spark, data_dir), LOOKUP_SHEETS).where(has_look_alike("spelling"))
 
 
 def address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +61,7 @@ def grouped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decimal_comma_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the malformed prices that would load if their comma were a decimal point."""
-    found = decimal_commas(Staging.in_folder(spark, data_dir))
+    found = comma_prices(Staging.in_folder(spark, data_dir))
     return found.select("src_row", "old_value", to_decimal("new_value")).toDF("src_row", "price", "suggested_amount")
 
 

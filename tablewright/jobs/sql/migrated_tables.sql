@@ -111,6 +111,21 @@ newest_orders AS (
     FROM order_records WHERE feed_id IS NOT NULL AND reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, feed_id DESC) = 1
 ),
+merged_orders AS (
+    SELECT order_id, order_date, delivery_date, pickup_point_id, user_id, receive_code, status_key
+    FROM unique_orders ANTI JOIN newest_orders USING (order_id)
+    UNION ALL
+    SELECT order_id, order_date, delivery_date, pickup_point_id,
+           (SELECT min(user_id) FROM all_users u WHERE role_id = 3 AND u.name_key = o.name_key), receive_code, status_key
+    FROM newest_orders o
+),
+merged_members AS (
+    FROM (SELECT unnest(['categories', 'manufacturers', 'suppliers']) AS lookup_name,
+                 unnest([category_key, manufacturer_key, supplier_key]) AS name_key
+          FROM product_records
+          UNION SELECT 'order_statuses', status_key FROM order_records)
+    WHERE name_key IS NOT NULL
+),
 tokens AS (
     SELECT * EXCLUDE (place), place::INTEGER AS token_no, trim(left(raw_token, 100), ' ') AS token,
            lead(token) OVER (PARTITION BY src_row, feed_id ORDER BY place) AS next_token

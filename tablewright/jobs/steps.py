@@ -12,7 +12,7 @@ from tablewright.operators.frames import count_rows, union_all
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.lookups import Lookup, resolve
 from tablewright.operators.ordering import number_rows
-from tablewright.operators.packed import explode_tokens, unpack_pairs
+from tablewright.operators.packed import explode_tokens, raw_tokens, unpack_pairs
 from tablewright.plans import loads, model
 from tablewright.plans.migration import import_files, stored_members
 from tablewright.plans.model import LOOKUP_SHEETS, ORDER_SHEET, PRODUCT_SHEET, SHEETS, USER_SHEET
@@ -177,13 +177,13 @@ def unpacking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows after each stage on the way from item lists to order lines."""
     job = Workspace(spark, data_dir)
     orders = job.staging.rows(ORDER_SHEET)
-    stages = {
-        "lists": orders.where(F.isnotnull("items")),
-        "tokens": explode_tokens(orders, "items"),
-        "well_formed_pairs": _well_formed(orders),
-        "order_lines": job.dry_run.read("order_lines"),
-    }
-    return count_rows(stages).withColumnRenamed("table_name", "stage")
+    lists = orders.agg(F.count("items").alias("lists"), F.sum(F.array_size(raw_tokens("items"))).alias("tokens"))
+    known = loads.known_articles(job.dry_run.read("products")).withColumn("known", F.lit(True))
+    per_article = _well_formed(orders).groupBy("article_key").count().join(known, "article_key", "left")
+    pairs = per_article.agg(
+        F.sum("count").alias("well_formed_pairs"), F.sum(F.when(F.col("known"), F.col("count"))).alias("order_lines")
+    )
+    return union_all(counts.unpivot([], counts.columns, "stage", "row_count") for counts in (lists, pairs)).fillna(0)
 
 
 def reload_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ def _replay_feeds(job: Workspace, start: Callable[..., StreamingQuery], *sheets:
 
 def stream_import_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a drop folder and stage each order file exactly once as it arrives."""
-    job, folder = Workspace(spark, data_dir), DropFolder(spark)
-    job.restored_files(ORDER_SHEET, folder.outbox)
+    job = Workspace(spark, data_dir)
+    folder = DropFolder.of_archive(job.archive(ORDER_SHEET))
     replay(lambda: stage_arriving_files(folder.path, ORDER_SHEET, job.warehouse), folder)
     return job.warehouse.read(ORDER_SHEET.table).select("file_name", *ORDER_SHEET.columns)
 
@@ -67,5 +67,6 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_new_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link arriving orders to accounts that arrive in another stream, whichever comes first."""
     job = Workspace(spark, data_dir)
-    _replay_feeds(job, feeds.match_new_clients, ORDER_SHEET, USER_SHEET)
+    match = partial(feeds.match_new_clients, orders_like=job.staging.feed(ORDER_SHEET))
+    _replay_feeds(job, match, ORDER_SHEET, USER_SHEET)
     return job.warehouse.read(feeds.CLIENT_MATCHES.name)

@@ -38,16 +38,14 @@ class Workspace:
         Migration(self.staging, self.warehouse, unique_keys).load(names)
         return StoredShop(self.warehouse)
 
-    def archive(self) -> DataFrame:
-        """The delivered CSV files, line by line."""
+    def archive(self, sheet: Sheet | None = None) -> DataFrame:
+        """The delivered CSV files of one sheet, or all of them, line by line."""
         reader = self.spark.read.schema("line_id bigint, file_name string, line string")
-        return reader.parquet(f"{self.data_dir}/export_lines.parquet")
-
-    def restored_files(self, sheet: Sheet | None = None, folder: str | None = None) -> str:
-        """A folder with the archived files of one sheet, or with all of them."""
-        lines = self.archive()
-        if sheet:
-            lines = lines.where(lines["file_name"].startswith(f"{sheet.name}_"))
-        folder = folder or scratch_dir(self.spark, "exports")
-        restore_files(lines, folder)
+        lines = reader.parquet(f"{self.data_dir}/export_lines.parquet")
+        return lines.where(lines["file_name"].startswith(f"{sheet.name}_")) if sheet else lines
+
+    def restored_files(self, sheet: Sheet | None = None) -> str:
+        """A folder with the files of ``archive``."""
+        folder = f"{scratch_dir(self.spark, 'exports')}/files"
+        restore_files(self.archive(sheet), folder)
         return folder

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
+ROW_KEY = "struct<id: long, tie: long>"
 
 _WORD = f"[^{WHITE_SPACE}]+"
 _LAST_ID = (1 << 63) - 1
@@ -25,7 +26,8 @@ def row_key(row_id: Column | str, *content: Column | str) -> Column:
 
     Keys are never null and sort by id, a null id last. Different rows that share an id stay apart.
     """
-    return F.struct(F.coalesce(row_id, F.lit(_LAST_ID)).alias("id"), F.xxhash64(*content).alias("tie"))
+    # This is the type that a key has once it is read back. Joining two types would cost an extra shuffle.
+    return F.struct(F.coalesce(row_id, F.lit(_LAST_ID)), F.xxhash64(*content)).cast(ROW_KEY)
 
 
 def id_of(key: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import merge_sets
-from tablewright.llm.columns import id_of, row_key
+from tablewright.llm.columns import ROW_KEY, id_of, row_key
 from tablewright.llm.execution import checkpointed, ship_package
 from tablewright.llm.tiles import in_tiles
 from tablewright.operators.components import with_components
@@ -33,7 +33,6 @@ from tablewright.runtime import task_count
 # Half a window, in standard deviations of the projected distance of a pair at the threshold.
 _WINDOW_DEVIATIONS = 1.5
 _VERIFIED_AT_ONCE = 4_096
-_NODE = "struct<id: long, tie: long>"
 
 
 @dataclass(frozen=True)
@@ -195,7 +194,7 @@ def _search_tiles(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     tiles = in_tiles(members, F.col("cell"), F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks"), F.col("blocks"))
     tiles = tiles.select("tile", "side", "way", "cells", "node", "copies", "vector")
     by_tile = tiles.repartition(task_count(distinct.sparkSession), "tile").groupBy("tile")
-    return by_tile.applyInArrow(lambda tile: search.links_in_tile(tile), f"node {_NODE}, hub {_NODE}, links long")
+    return by_tile.applyInArrow(lambda tile: search.links_in_tile(tile), f"node {ROW_KEY}, hub {ROW_KEY}, links long")
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:

@@ -12,7 +12,7 @@ from tablewright.llm.exact_dedup import find_exact_duplicates
 from tablewright.llm.mixing import Mixture
 from tablewright.llm.near_dedup import find_near_duplicates
 from tablewright.llm.repeated_passages import remove_repeated_passages
-from tablewright.llm.sentence_pieces import with_decoded_text, with_token_ids
+from tablewright.llm.sentence_pieces import with_round_trip
 from tablewright.llm.sharding import stored_size, with_shards
 from tablewright.llm.span_labelers import BASE_KINDS
 from tablewright.runtime import scratch_dir, scratch_scope
@@ -27,9 +27,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with SentencePiece, and check that decoding gives its text back."""
-    encoded = with_token_ids(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    encoded = with_round_trip(_table(spark, data_dir, "documents").select("doc_id", "text"))
     round_trip = (F.col("decoded") == or_empty("text")).alias("round_trip")
-    return with_decoded_text(encoded).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), round_trip)
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), round_trip)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

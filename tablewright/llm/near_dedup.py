@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import binary_array, bytes_of, chunk_borders, merge_sets, text_chunks
-from tablewright.llm.columns import id_of, one_row_per_key, row_key
+from tablewright.llm.columns import ROW_KEY, id_of, one_row_per_key, row_key
 from tablewright.llm.execution import checkpointed, on_all_cores, ship_package
 from tablewright.llm.prob_minhash import ShingleBags
 from tablewright.llm.tiles import in_tiles
@@ -31,8 +31,7 @@ from tablewright.operators.components import with_components
 from tablewright.operators.joins import lookup_join
 from tablewright.runtime import task_count
 
-_NODE = "struct<id: long, tie: long>"
-_LINKS = f"left {_NODE}, right {_NODE}"
+_LINKS = f"left {ROW_KEY}, right {ROW_KEY}"
 _REGISTER_BYTES = 4
 _CHUNK_BYTES = 1 << 18
 _ROUNDING = 1e-9
@@ -166,7 +165,7 @@ def _classes(docs: DataFrame, banding: Banding, id_column: str, text_column: str
     ship_package(docs.sparkSession)
     texts = docs.select(row_key(id_column, text_column), F.make_valid_utf8(text_column)).toDF("node", "text")
     weighed = on_all_cores(texts).withColumn("weight", F.ceil(F.octet_length("text") / _MEMBER_BYTES))
-    sketches = checkpointed(weighed.mapInArrow(banding.sign, f"node {_NODE}, weight long, signature binary"))
+    sketches = checkpointed(weighed.mapInArrow(banding.sign, f"node {ROW_KEY}, weight long, signature binary"))
 
     banded = _with_stretches(sketches.dropna(), banding.bands, banding.band_registers).select("bucket", "band", "node")
     members = checkpointed(_in_mixed_buckets(banded, F.xxhash64("node")))

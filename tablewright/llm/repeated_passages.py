@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.llm.anchors import MAX_STRIDE, PIECE, find_pieces
 from tablewright.llm.arrays import binary_array, bytes_of, chunk_borders, offsets_of, opens_run, ranges, roots_of
-from tablewright.llm.columns import id_of, or_empty, row_key
+from tablewright.llm.columns import ROW_KEY, id_of, or_empty, row_key
 from tablewright.llm.execution import checkpointed, on_all_cores, ship_package
 from tablewright.llm.run_length_index import RunLengthIndex
 from tablewright.operators.frames import union_all
@@ -82,7 +82,7 @@ def remove_repeated_passages(
 
     spans = union_all(repeats).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     cut = texts.join(spans, "key", "left").mapInArrow(
-        _cut_out, f"key struct<id: long, tie: long>, n_bytes long, removed {_SPANS}, kept binary"
+        _cut_out, f"key {ROW_KEY}, n_bytes long, removed {_SPANS}, kept binary"
     )
     return cut.select(id_of(F.col("key")).alias(id_column), "n_bytes", "removed", "kept")
 

@@ -1,20 +1,12 @@
-"""SentencePiece encoding and decoding, by a Viterbi search that words with a common prefix share.
+"""SentencePiece encoding and decoding of whole texts.
 
-The texts of a batch are cut into marked words: a run of spaces and what follows it. Sorting the
-distinct ones lays them out as the depth-first walk of their trie. The forward pass keeps its scores on
-a stack by depth, so it visits each node of the trie once, however many words lie below it.
-
-A unigram model wants the path with the highest sum of scores. A BPE model wants the outcome of its
-merges, which is the only path on which every two neighbours would come out of the merges by themselves
-(Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). The same search finds that path
-when all other transitions are barred, so both kinds of model give the ids that SentencePiece gives.
+The texts of a batch are cut into marked words: a run of spaces and what follows it. Only the distinct
+words are segmented, by the search in ``trie_viterbi``, and their ids are then laid out in text order.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -28,18 +20,18 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tablewright import files
 from tablewright.llm.arrays import binary_array, bytes_of, offsets_of, text_chunks
+from tablewright.llm.columns import unused_name
 from tablewright.llm.execution import on_all_cores, ship_package
+from tablewright.llm.trie_viterbi import Segmenter, WordTrie
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _Kind = ModelProto.SentencePiece
 _MARK = "▁"
-_UNKNOWN_PENALTY = 10.0
-# Stands in a path for a character that is not in the vocabulary, and for the start of a word.
-_NO_PIECE = -1
-_TRIE_BYTES = 12 << 20
+_TEXT_BYTES_AT_ONCE = 16 << 20
+_TRIE_BYTES = 4 << 20
 _DECODED_ROWS = 512
-_MAX_REMEMBERED = 500_000
+_NO_LISTS = pa.array([], pa.list_(pa.int32()))
 
 
 def with_token_ids(
@@ -59,7 +51,7 @@ def with_token_ids(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_tokenizer(model.value).encode(chunk) for chunk in text_chunks(texts, _TRIE_BYTES)])
+        return _tokenizer(model.value).encode(texts)
 
     return on_all_cores(docs).withColumn(name, encode(F.make_valid_utf8(text_column)))
 
@@ -77,12 +69,27 @@ def with_decoded_text(
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        chunks = (ids[start : start + _DECODED_ROWS] for start in range(0, len(ids), _DECODED_ROWS))
-        return pa.concat_arrays([_tokenizer(model.value).decode(chunk) for chunk in chunks])
+        return _tokenizer(model.value).decode(ids)
 
     return rows.withColumn(name, decode(ids_column))
 
 
+def with_round_trip(docs: DataFrame, model_path: str | None = None, text_column: str = "text") -> DataFrame:
+    """Add both ``token_ids`` and the text ``decoded`` from them, by the rules of the two functions above.
+
+    Calling those one after the other would make Spark encode every text twice.
+    """
+    model, name = _shared_model(docs, model_path), unused_name(docs, "_round_trip")
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _tokenizer(model.value).encode(texts)
+        return pa.StructArray.from_arrays([ids, _tokenizer(model.value).decode(ids)], ["token_ids", "decoded"])
+
+    both = on_all_cores(docs).withColumn(name, there_and_back(F.make_valid_utf8(text_column)))
+    return both.withColumns({field: F.col(name)[field] for field in ("token_ids", "decoded")}).drop(name)
+
+
 def _shared_model(rows: DataFrame, path: str | None):
     spark = rows.sparkSession
     ship_package(spark)
@@ -103,20 +110,16 @@ class Tokenizer:
         trainer, self._normalizer = model.trainer_spec, model.normalizer_spec
         self._texts = [piece.piece.replace(_MARK, " ") for piece in model.pieces]
         kinds = [piece.type for piece in model.pieces]
-        self._ids = {text: number for number, text in enumerate(self._texts) if kinds[number] == _Kind.NORMAL}
+        ids = {text: number for number, text in enumerate(self._texts) if kinds[number] == _Kind.NORMAL}
         if trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
             raise ValueError("only unigram and BPE models are supported")
-        if {_Kind.USER_DEFINED, _Kind.UNUSED} & set(kinds) or any(" " in text.lstrip(" ") for text in self._ids):
+        if {_Kind.USER_DEFINED, _Kind.UNUSED} & set(kinds) or any(" " in text.lstrip(" ") for text in ids):
             raise ValueError("models with user-defined or unused pieces, or pieces across words, are not supported")
 
-        self._follows_merges = trainer.model_type == TrainerSpec.BPE
-        self._scores = [piece.score for piece in model.pieces]
-        self._unknown_score = min(self._scores[number] for number in self._ids.values()) - _UNKNOWN_PENALTY
+        scores = [piece.score for piece in model.pieces]
+        self._segmenter = Segmenter(ids, scores, follows_merges=trainer.model_type == TrainerSpec.BPE)
         self._unknown = kinds.index(_Kind.UNKNOWN)
         self._byte_ids = {int(self._texts[n][1:-1], 16): n for n, kind in enumerate(kinds) if kind == _Kind.BYTE}
-        self._prefixes = {text[:end] for text in self._ids for end in range(len(text) + 1)}
-        self._steps: dict[str, tuple[str, tuple]] = {}
-        self._neighbours: dict[int, bool] = {}
         has_rules = self._normalizer.precompiled_charsmap or self._normalizer.remove_extra_whitespaces
         self._rules = SentencePieceProcessor(model_proto=serialized) if has_rules else None
 
@@ -128,6 +131,13 @@ class Tokenizer:
         self._controls = {number for number, kind in enumerate(kinds) if kind == _Kind.CONTROL}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays([_NO_LISTS, *map(self._encode_texts, text_chunks(texts, _TEXT_BYTES_AT_ONCE))])
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        chunks = (lists[start : start + _DECODED_ROWS] for start in range(0, len(lists), _DECODED_ROWS))
+        return pa.concat_arrays([pa.array([], pa.string()), *map(self._decode_lists, chunks)])
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         content, text_borders = bytes_of(self._normalize(pc.fill_null(texts, "")))
         is_space = np.append(content == ord(" "), False)
         is_border = is_space & ~np.roll(is_space, 1)
@@ -136,11 +146,12 @@ class Tokenizer:
         words = binary_array(content, word_borders).dictionary_encode()
 
         order = pc.sort_indices(words.dictionary).to_numpy()
-        encoded = self._walk(words.dictionary.take(order).cast(pa.string()).to_pylist())
+        subtrees = text_chunks(words.dictionary.take(order), _TRIE_BYTES)
+        encoded = pa.concat_arrays([_NO_LISTS, *map(self._encode_words, subtrees)])
         per_word = encoded.take(np.argsort(order)[words.indices.to_numpy()])
         return pa.ListArray.from_arrays(per_word.offsets.take(np.searchsorted(word_borders, text_borders)), per_word.values)
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
+    def _decode_lists(self, lists: pa.ListArray) -> pa.Array:
         ids = pc.fill_null(lists.flatten(), self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._texts)), ids, self._unknown)
         content, piece_borders = bytes_of(self._surfaces.take(ids))
@@ -150,6 +161,20 @@ class Tokenizer:
             texts.append(str(content[start : piece_borders[end]].data, "utf-8", "replace"))
         return pa.array(texts, pa.string())
 
+    def _encode_words(self, sorted_words: pa.Array) -> pa.ListArray:
+        """The ids of each word. A character without a piece gives its bytes, or a run of them one unknown."""
+        pieces, borders = self._segmenter.segment(WordTrie(sorted_words))
+        lacking = np.flatnonzero(pieces < 0)
+        if self._byte_ids:
+            spelt = [[self._byte_ids[byte] for byte in chr(~code).encode()] for code in pieces[lacking].tolist()]
+        else:
+            spelt = [[self._unknown] * opens for opens in ((pieces[lacking - 1] >= 0) | np.isin(lacking, borders)).tolist()]
+        widths = np.ones(len(pieces), np.int64)
+        widths[lacking] = list(map(len, spelt))
+        ids = np.repeat(pieces, widths).astype(np.int32)
+        ids[ids < 0] = list(chain.from_iterable(spelt))
+        return pa.ListArray.from_arrays(offsets_of(widths)[borders].astype(np.int32), ids)
+
     def _leading_marks(self, ids: np.ndarray) -> int:
         """How many word marks at the start of a text stand for no space."""
         squeezes, marks = self._normalizer.remove_extra_whitespaces, 0
@@ -167,74 +192,3 @@ class Tokenizer:
         elif self._normalizer.add_dummy_prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, _MARK, " ")
-
-    def _walk(self, sorted_words: Iterable[str]) -> pa.ListArray:
-        """The ids of each word. ``stack[depth]`` describes the best path through that many characters."""
-        if len(self._steps) + len(self._neighbours) > _MAX_REMEMBERED:
-            self._steps, self._neighbours = {}, {}
-        steps, neighbours, follows_merges, size = self._steps, self._neighbours, self._follows_merges, len(self._texts)
-        stack, previous = [("", 0.0, _NO_PIECE, 0)], ""
-        ids, borders = array("i"), array("i", [0])
-        for word in sorted_words:
-            depth = 0
-            for mine, theirs in zip(word, previous):
-                if mine != theirs:
-                    break
-                depth += 1
-            del stack[depth + 1 :]
-            tail, previous = stack[depth][0], word
-
-            for character in word[depth:]:
-                depth += 1
-                tail, endings = steps.get(tail + character) or self._step(tail + character)
-                best = None
-                for piece, length, score in endings:
-                    _, reached, last, _ = stack[depth - length]
-                    if follows_merges:
-                        allowed = last < 0 or piece < 0 or neighbours.get(last * size + piece)
-                        if allowed or allowed is None and self._may_follow(last, piece):
-                            best = (tail, reached + score, piece, depth - length)
-                            break
-                    elif best is None or reached + score > best[1]:
-                        best = (tail, reached + score, piece, depth - length)
-                stack.append(best)
-
-            path = []
-            while depth:
-                _, _, piece, depth = stack[depth]
-                if piece >= 0:
-                    path.append(piece)
-                elif self._byte_ids:
-                    path.extend(self._byte_ids[byte] for byte in reversed(word[depth].encode()))
-                elif path[-1:] != [self._unknown]:
-                    path.append(self._unknown)
-            ids.extend(reversed(path))
-            borders.append(len(ids))
-        return pa.ListArray.from_arrays(np.frombuffer(borders, np.int32), np.frombuffer(ids, np.int32))
-
-    def _step(self, text: str) -> tuple[str, tuple]:
-        """The end of ``text`` that a longer piece could go on from, and the pieces that it ends with."""
-        suffixes = [text[start:] for start in range(len(text) + 1)]
-        known = (suffix for suffix in suffixes if suffix in self._ids)
-        pieces = (self._ids[text] for text in known if not self._follows_merges or self._merged(text) == [text])
-        endings = ((piece, len(self._texts[piece]), self._scores[piece]) for piece in pieces)
-        unknown = () if text[-1] in self._ids else ((_NO_PIECE, 1, self._unknown_score),)
-        self._steps[text] = next(filter(self._prefixes.__contains__, suffixes)), tuple(chain(endings, unknown))
-        return self._steps[text]
-
-    def _may_follow(self, left: int, right: int) -> bool:
-        """Whether the merges turn the text of two pieces into just those two."""
-        pair = [self._texts[left], self._texts[right]]
-        allowed = self._neighbours[left * len(self._texts) + right] = self._merged("".join(pair)) == pair
-        return allowed
-
-    def _merged(self, text: str) -> list[str]:
-        """Join neighbours, the best-scored and then the leftmost first, until no two make a piece."""
-        symbols = list(text)
-        while True:
-            joined = enumerate(self._ids.get(first + second) for first, second in pairwise(symbols))
-            merges = [(-self._scores[piece], place) for place, piece in joined if piece is not None]
-            if not merges:
-                return symbols
-            _, place = min(merges)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]

@@ -33,13 +33,18 @@ def salt_counts(rows: DataFrame, key: str) -> dict[str | None, int]:
 
     Salts are given in proportion to rows, so their total is bounded by the number of tasks.
     """
-    tasks = task_count(rows.sparkSession)
-    keys = rows.select(F.lit(key).alias("column"), F.col(key).cast("string").alias("key"))
-    return {
-        value: min(count, math.ceil(count / total * tasks * _SALTS_PER_TASK))
-        for _, value, count, total in frequent_values(keys, ["column"], "key", _MAX_HOT_KEYS).collect()
-        if count > max(total / (2 * tasks), tasks)
-    }
+    return _salt_counts_by_column(rows, [key])[key]
+
+
+def _salt_counts_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
+    """``salt_counts`` of several key columns, from one pass over the rows."""
+    found, tasks = {column: {} for column in columns}, task_count(rows.sparkSession)
+    if columns:
+        keys = rows.select(F.posexplode(F.array(*(F.col(key).cast("string") for key in columns))).alias("column", "key"))
+        for column, value, count, total in frequent_values(keys, ["column"], "key", _MAX_HOT_KEYS).collect():
+            if count > max(total / (2 * tasks), tasks):
+                found[columns[column]][value] = min(count, math.ceil(count / total * tasks * _SALTS_PER_TASK))
+    return found
 
 
 def lookup_join(
@@ -65,20 +70,26 @@ def lookup_join(
     """
     lookup = lookup.where(F.isnotnull(key))
     hot = {} if is_small(lookup) else salt_counts(rows if keys_like is None else keys_like, key)
+    return _salted_join(rows, lookup, key, how, hot, spread_by)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Mapping[str | None, int], spread_by: Sequence[str]
+) -> DataFrame:
     if not hot:
         return rows.join(lookup, key, how)
-    rows, lookup = _salt(rows, lookup, _salts_of(key, hot), spread_by, "_salt")
+    rows, lookup = _salt(rows, lookup, salts_of(key, hot), spread_by, "_salt")
     return rows.join(lookup, [key, "_salt"], how).drop("_salt")
 
 
 def lookup_joins(
     rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join several lookups, given by key column, without rerunning one join to plan the next."""
-    joined = rows
+    """Join several lookups, given by key column. The hot keys of all large ones are found in one pass."""
+    hot = _salt_counts_by_column(rows, [key for key, lookup in lookups.items() if not is_small(lookup)])
     for key, lookup in lookups.items():
-        joined = lookup_join(joined, lookup, key, how, spread_by=spread_by, keys_like=rows)
-    return joined
+        rows = _salted_join(rows, lookup.where(F.isnotnull(key)), key, how, hot.get(key, {}), spread_by)
+    return rows
 
 
 def left_join_all(
@@ -94,14 +105,15 @@ def left_join_all(
     if not crowded:
         return lookup_join(rows, matches, key, "left", spread_by=spread_by, keys_like=keys_like)
     hot = salt_counts(rows if keys_like is None else keys_like, key)
-    matches, rows = _salt(matches, rows, _salts_of(key, crowded), matches.columns, "_match_salt")
-    rows, matches = _salt(rows, matches, _salts_of(key, hot), spread_by, "_salt")
+    matches, rows = _salt(matches, rows, salts_of(key, crowded), matches.columns, "_match_salt")
+    rows, matches = _salt(rows, matches, salts_of(key, hot), spread_by, "_salt")
     joined = rows.join(matches.withColumn("_found", F.lit(True)), [key, "_salt", "_match_salt"], "left")
     # A crowded key has matches under some salt, so its copies that found none are surplus.
-    return joined.where(F.col("_found") | (_salts_of(key, crowded) == 1)).drop("_salt", "_match_salt", "_found")
+    return joined.where(F.col("_found") | (salts_of(key, crowded) == 1)).drop("_salt", "_match_salt", "_found")
 
 
-def _salts_of(key: str, counts: Mapping[str | None, int]) -> Column:
+def salts_of(key: str, counts: Mapping[str | None, int]) -> Column:
+    """How many salts the key of each row has, given ``salt_counts``."""
     salts = F.when(F.isnull(key), counts.get(None, 1))
     if named := [value for value in counts if value is not None]:
         text = F.col(key).cast("string")

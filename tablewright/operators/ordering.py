@@ -23,6 +23,11 @@ _INDEX_MASK = (1 << 33) - 1
 _LOWEST_BIGINT = -(1 << 63)
 
 
+def place_in_task() -> Column:
+    """The 0-based place of each row in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
+
+
 def sorted_blocks(rows: DataFrame, order_by: Sequence[str], index: str | None = None) -> DataFrame:
     """Add the number of each row's block and, under the name ``index``, its 0-based place in it.
 
@@ -31,7 +36,7 @@ def sorted_blocks(rows: DataFrame, order_by: Sequence[str], index: str | None =
     """
     blocks = rows.orderBy(*order_by).withColumn(BLOCK, F.spark_partition_id())
     if index:
-        blocks = blocks.withColumn(index, F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK))
+        blocks = blocks.withColumn(index, place_in_task())
     return materialize(blocks)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.convert import CONVERTERS
 from tablewright.functions.text import trim_text
 from tablewright.operators.frames import computed_once
+from tablewright.runtime import materialize
 
 MALFORMED = "malformed_value"
 
@@ -56,6 +57,19 @@ class RecordRules:
         """The other records, unchanged, with their ``reason``."""
         return self.judged(records).where(F.isnotnull("reason"))
 
+    def split(self, records: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
+        """``accepted``, with only the ``carried`` other columns, and ``rejected``, from one stored pass."""
+        converted = self._converted(records).withColumn("reason", self._reason())
+        judged = materialize(
+            converted.select(
+                *(trim_text(column).alias(column) if column in self.trimmed else column for column in carried),
+                *(F.col(_result_of(conversion)).alias(conversion.target) for conversion in self.conversions),
+                F.when(F.isnotnull("reason"), F.struct(*records.columns, "reason")).alias("_rejected"),
+                F.isnull("reason").alias("_accepted"),
+            )
+        )
+        return judged.where("_accepted").drop("_rejected", "_accepted"), judged.where("NOT _accepted").select("_rejected.*")
+
     def malformed_cells(self, records: DataFrame, *row_id: str) -> DataFrame:
         """A row per cell that fails its conversion, whether or not its record is otherwise fine."""
 

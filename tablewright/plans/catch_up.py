@@ -12,6 +12,7 @@ from functools import partial, wraps
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import match_key
 from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.lookups import Lookup, next_id, resolve
@@ -25,7 +26,7 @@ from tablewright.quality.rejects import rejected_records
 from tablewright.runtime import concurrently, materialize, scratch_scope
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
-from tablewright.sources.warehouse import Table, Warehouse, shards_holding
+from tablewright.sources.warehouse import FILE, Table, Warehouse, files_of
 
 MERGED_TABLES = (*(lookup.table for lookup in model.LOOKUP_SHEETS), "users", "products", "sales_orders", "order_lines")
 
@@ -93,7 +94,7 @@ def upsert_products(warehouse: Warehouse, feed: DataFrame) -> None:
     """Let the newest valid record of each article stand. Extend the three lookups first."""
     newest = last_per_key(loads.keyed_products(feed), "article_key", FEED_VERSION)
     resolved = resolve(newest, stored_members(warehouse, *model.PRODUCT_LOOKUPS), spread_by=["feed_id"])
-    _upsert(warehouse, model.UNIQUE_PRODUCTS, "article_key", resolved, shards=None)
+    _upsert(warehouse, model.UNIQUE_PRODUCTS, resolved, feed.select(match_key("article").alias("article_key")))
 
 
 @_with_quarantine(ORDER_SHEET)
@@ -102,31 +103,32 @@ def upsert_orders(warehouse: Warehouse, feed: DataFrame) -> None:
     valid = model.ORDER_RULES.accepted(feed.drop("items"))
     newest = loads.with_first_client(last_per_key(valid, "order_id", FEED_VERSION), warehouse.read("users"), feed)
     resolved = resolve(newest, stored_members(warehouse, model.STATUS), spread_by=["feed_id"])
-    _upsert(warehouse, model.UNIQUE_ORDERS, "order_id", resolved, shards_holding(model.UNIQUE_ORDERS, valid))
+    _upsert(warehouse, model.UNIQUE_ORDERS, resolved, loads.with_order_id(feed))
 
 
 def refresh_order_lines(warehouse: Warehouse, feed: DataFrame) -> None:
     """Replace the lines of the feed's orders by those of their newest valid records.
 
-    Only shards whose lines would change are rewritten. The feed must hold each order's standing
+    Only files whose lines would change are rewritten. The feed must hold each order's standing
     record; ``catch_up`` sees to that by leaving out records that lost to a stored one.
     """
-    table = model.ORDER_LINES
+    table = model.LINES_BY_ORDER
     valid = model.ORDER_RULES.accepted(feed).select("order_id", "items", *FEED_VERSION)
     newest = materialize(last_per_key(valid, "order_id", FEED_VERSION))
     fresh = materialize(loads.order_lines(newest, loads.known_articles(warehouse.read("products")), "feed_id"))
 
-    def stored_lines(shards: set[int], how: str) -> DataFrame:
-        stored = warehouse.read(table.name, shards)
-        return lookup_join(stored, newest.select("order_id"), "order_id", how, spread_by=["src_row", "pair_no"])
+    def of_orders(lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+        return lookup_join(lines, orders.select("order_id"), "order_id", how, spread_by=["src_row", "pair_no"])
 
     # The catalogue only grows, so lines are up to date if as many of them came from the same record.
-    outgoing = stored_lines(shards_holding(table, newest), "left_semi")
+    outgoing = of_orders(warehouse.read_near(table, newest), newest, "left_semi")
     signed = union_all([outgoing.withColumn("sign", F.lit(-1)), fresh.withColumn("sign", F.lit(1))])
-    balances = signed.groupBy("order_id", "feed_id").agg(F.sum("sign").alias("balance"))
-    if outdated := shards_holding(table, balances.where(F.col("balance") != 0)):
-        incoming = fresh.where(table.shards.number().isin(outdated))
-        warehouse.replace_shards(table, outdated, union_all([stored_lines(outdated, "left_anti"), incoming]))
+    balances = signed.groupBy("order_id", "feed_id").agg(F.sum("sign").alias("balance"), F.collect_set(FILE).alias(FILE))
+    outdated = materialize(balances.where(F.col("balance") != 0))
+    if not outdated.isEmpty():
+        touched = files_of(outdated.select(F.explode(FILE).alias(FILE)))
+        staying = of_orders(warehouse.read(table.name, touched), outdated, "left_anti")
+        warehouse.replace_files(table, touched, union_all([staying, fresh.join(outdated, "order_id", "left_semi")]))
 
 
 def relink_clients(warehouse: Warehouse) -> DataFrame:
@@ -143,17 +145,16 @@ def relink_clients(warehouse: Warehouse) -> DataFrame:
     waiting = warehouse.read("sales_orders").select("order_id", "unmatched_client").dropna()
     links = lookup_join(waiting, arrivals, "unmatched_client", spread_by=["order_id"])
     links = materialize(links.select("order_id", "user_id", "feed_id", "client_matches"))
-    shards = shards_holding(model.UNIQUE_ORDERS, links)
-    if shards:
+    if touched := warehouse.files_holding(model.UNIQUE_ORDERS, links):
         found = links.select("order_id", F.struct("user_id", "client_matches").alias("link"))
-        relinked = warehouse.read("sales_orders", shards).join(found, "order_id", "left").withColumns(
+        relinked = warehouse.read("sales_orders", touched).join(found, "order_id", "left").withColumns(
             {
                 "user_id": F.coalesce("link.user_id", "user_id"),
                 "client_matches": F.coalesce("link.client_matches", "client_matches"),
                 "unmatched_client": F.when(F.isnull("link"), F.col("unmatched_client")),
             }
         )
-        warehouse.replace_shards(model.UNIQUE_ORDERS, shards, relinked)
+        warehouse.replace_files(model.UNIQUE_ORDERS, touched, relinked)
     return links
 
 
@@ -172,12 +173,12 @@ def _append_if_any(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
         warehouse.append(table, rows)
 
 
-def _upsert(warehouse: Warehouse, table: Table, key: str, newest: DataFrame, shards: set[int] | None) -> None:
-    """Both sides have one row per key, so no join here can be skewed."""
-    stored = warehouse.read(table.name, shards)
+def _upsert(warehouse: Warehouse, table: Table, newest: DataFrame, keys: DataFrame) -> None:
+    """Both sides have one row per key, so no join here can be skewed. ``keys`` covers those of ``newest``."""
     version = F.struct(*FEED_VERSION)
-    standing = stored.select(key, "src_row", "copies", version.alias("stored"))
+    standing = warehouse.read_near(table, keys).select(table.key, "src_row", "copies", FILE, version.alias("stored"))
     is_newer = F.col("stored.feed_id").isNull() | (version > F.col("stored"))
-    changes = materialize(table.conform(newest.join(standing, key, "left").where(is_newer)))
-    if not changes.isEmpty():
-        warehouse.replace_shards(table, shards, stored.join(changes, key, "left_anti").unionByName(changes))
+    changes = materialize(newest.join(standing, table.key, "left").where(is_newer).drop("stored"))
+    if (touched := files_of(changes)) or not changes.isEmpty():
+        staying = warehouse.read(table.name, touched).join(changes, table.key, "left_anti")
+        warehouse.replace_files(table, touched, staying.unionByName(table.conform(changes)))

@@ -19,7 +19,9 @@ from tablewright.sources.warehouse import Warehouse
 
 def flat_orders(shop: Shop) -> DataFrame:
     """Each order as a row of the order sheet, with its lines packed into one cell again."""
-    orders = shop.orders("order_date", "delivery_date", "pickup_point_id", "user_id", "receive_code", "status_name")
+    columns = ["order_date", "delivery_date", "pickup_point_id", "user_id", "receive_code", "status_name"]
+    shop = shop.settled(*columns)
+    orders = shop.orders(*columns)
     names = shop.read("users").select("user_id", "full_name")
     items = pack_pairs(shop.lines(), ["order_id"], "article", "quantity", "items")
     return (

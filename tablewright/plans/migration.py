@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.frames import count_rows, literal_rows
+from tablewright.operators.frames import count_rows, literal_rows, union_all
 from tablewright.operators.lookups import Lookup, resolve
 from tablewright.operators.validation import MALFORMED
 from tablewright.plans import loads, model
 from tablewright.plans.model import ORDER_SHEET, POINT_SHEET, PRODUCT_SHEET, SHEETS, TABLE_KEYS, TABLES, USER_SHEET
 from tablewright.quality import rejects
-from tablewright.runtime import concurrently, scratch_scope
-from tablewright.sources.csv_import import import_sheet, report_stray_files
+from tablewright.runtime import concurrently, materialize, once, scratch_scope
+from tablewright.sources.csv_import import STRAY_FILES, Delivery, default_patterns
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Journal, Table, Warehouse
 
@@ -27,8 +27,8 @@ REJECT_REPORTS = (*REJECTED_RECORDS, "rejected_order_lines")
 
 # A load reads only tables of earlier waves, so the loads of one wave run side by side.
 _WAVES = (
-    ("roles", "order_statuses", "categories", "manufacturers", "suppliers", "pickup_points"),
-    ("users", "products"),
+    ("roles", "categories", "manufacturers", "suppliers", "pickup_points"),
+    ("order_statuses", "users", "products"),
     ("sales_orders", "order_lines"),
 )
 
@@ -96,78 +96,110 @@ class Migration:
 
     def load(self, names: Collection[str], **labels) -> None:
         """Replace some tables, in dependency order. Others that they refer to must be stored."""
+        contents = _Contents(self.staging, self.warehouse, self.unique_keys, names)
+
+        def load_table(name: str) -> None:
+            self.warehouse.replace(*contents.of(name), **labels)
+            log.info("loaded %s", name)
 
         def steps(group: Collection[str]) -> list[Callable[[], None]]:
-            return [partial(self._load, name, labels) for name in group if name in names]
+            return [partial(load_table, name) for name in group if name in names]
 
-        def load_tables() -> None:
+        def load_waves() -> None:
             for wave in _WAVES:
                 concurrently(self.warehouse.spark, steps(wave))
 
-        concurrently(self.warehouse.spark, [load_tables, *steps(REJECT_REPORTS)])
-
-    def _load(self, name: str, labels: dict) -> None:
         with scratch_scope():
-            self.warehouse.replace(*self._content(name), **labels)
-        log.info("loaded %s", name)
+            concurrently(self.warehouse.spark, [load_waves, *steps(REJECT_REPORTS)])
+
+    def _begin_run(self, resuming: bool) -> int:
+        last = self._runs.latest()
+        run = last.get("run", 0) + 1
+        begun_by = last.get("begun_by", run) if resuming else run
+        self._runs.add({"run": run, "begun_by": begun_by, "unique_keys": self.unique_keys})
+        return run
+
+    def _bad_rows(self, report: str) -> int:
+        """A missing lookup name only drops its record, but a bad value or key fails a strict load."""
+        return self.warehouse.read(report).where(F.col("reason").isin(MALFORMED, "missing_order_no")).count()
+
 
-    def _content(self, name: str) -> tuple[Table, DataFrame]:
+class _Contents:
+    """The rows of the tables that are loaded together.
+
+    The orders are by far the largest sheet. So their records and list entries are judged once, and the
+    tables and reject reports that need them share the verdicts.
+    """
+
+    def __init__(self, staging: Staging, warehouse: Warehouse, unique_keys: bool, names: Collection[str]):
+        self._staging, self._warehouse, self._unique_keys, self._names = staging, warehouse, unique_keys, set(names)
+        self._orders = once(lambda: model.ORDER_RULES.split(staging.rows(ORDER_SHEET), "src_row", "client_name", "status"))
+        self._entries = once(self._judge_entries)
+
+    def of(self, name: str) -> tuple[Table, DataFrame]:
         match name:
             case "roles":
-                return model.ROLES, literal_rows(self.warehouse.spark, model.ROLE_NAMES.items(), model.ROLES.columns)
+                return model.ROLES, literal_rows(self._warehouse.spark, model.ROLE_NAMES.items(), model.ROLES.columns)
+            case "order_statuses" if "sales_orders" in self._names:
+                statuses = union_all(records.select("status") for records in self._orders())
+                return model.lookup_table(model.STATUS), model.STATUS.extract(statuses)
             case "pickup_points":
-                return model.PICKUP_POINTS, loads.pickup_points(self.staging.rows(POINT_SHEET))
+                return model.PICKUP_POINTS, loads.pickup_points(self._staging.rows(POINT_SHEET))
             case "users":
-                return model.USERS, loads.numbered_users(self.staging.rows(USER_SHEET))
+                return model.USERS, loads.numbered_users(self._staging.rows(USER_SHEET))
             case "products":
                 return self._products()
             case "sales_orders":
                 return self._sales_orders()
             case "order_lines":
-                orders, products = loads.with_order_id(self.staging.rows(ORDER_SHEET)), self.warehouse.read("products")
-                return model.ORDER_LINES, loads.order_lines(orders, loads.known_articles(products))
+                return model.LINES_BY_ORDER if self._unique_keys else model.ORDER_LINES, self._order_lines()
+            case "rejected_orders" if "sales_orders" in self._names:
+                _, rejected = self._orders()
+                return Table.like(name, rejected), rejected
             case _ if sheet := REJECTED_RECORDS.get(name):
-                rejected = rejects.rejected_records(self.staging.rows(sheet), sheet)
+                rejected = rejects.rejected_records(self._staging.rows(sheet), sheet)
                 return Table.like(name, rejected), rejected
             case "rejected_order_lines":
-                return model.REJECTED_LINES, rejects.rejected_lines(self.staging)
+                return model.REJECTED_LINES, self._entries().where(F.isnotnull("reason"))
         lookup = next(lookup for lookup in model.LOOKUP_SHEETS if lookup.table == name)
-        return model.lookup_table(lookup), lookup.extract(self.staging.rows(model.LOOKUP_SHEETS[lookup]))
+        return model.lookup_table(lookup), lookup.extract(self._staging.rows(model.LOOKUP_SHEETS[lookup]))
 
     def _products(self) -> tuple[Table, DataFrame]:
-        staged = self.staging.rows(PRODUCT_SHEET)
-        if self.unique_keys:
+        staged = self._staging.rows(PRODUCT_SHEET)
+        if self._unique_keys:
             table, records = model.UNIQUE_PRODUCTS, loads.last_records(loads.keyed_products(staged), "article_key")
         else:
             table, records = model.PRODUCTS, model.PRODUCT_RULES.accepted(staged)
-        return table, resolve(records, stored_members(self.warehouse, *model.PRODUCT_LOOKUPS), spread_by=["src_row"])
+        return table, resolve(records, stored_members(self._warehouse, *model.PRODUCT_LOOKUPS), spread_by=["src_row"])
 
     def _sales_orders(self) -> tuple[Table, DataFrame]:
-        staged, users = self.staging.rows(ORDER_SHEET).drop("items"), self.warehouse.read("users")
-        orders = resolve(
-            model.ORDER_RULES.accepted(staged), stored_members(self.warehouse, model.STATUS), spread_by=["src_row"]
-        )
-        if self.unique_keys:
-            return model.UNIQUE_ORDERS, loads.with_first_client(loads.last_records(orders, "order_id"), users, staged)
-        return model.SALES_ORDERS, loads.with_every_client(orders, users, staged)
+        (accepted, _), users = self._orders(), self._warehouse.read("users")
+        orders = resolve(accepted, stored_members(self._warehouse, model.STATUS), spread_by=["src_row"])
+        if self._unique_keys:
+            return model.UNIQUE_ORDERS, loads.with_first_client(loads.last_records(orders, "order_id"), users, accepted)
+        return model.SALES_ORDERS, loads.with_every_client(orders, users, accepted)
 
-    def _begin_run(self, resuming: bool) -> int:
-        last = self._runs.latest()
-        run = last.get("run", 0) + 1
-        begun_by = last.get("begun_by", run) if resuming else run
-        self._runs.add({"run": run, "begun_by": begun_by, "unique_keys": self.unique_keys})
-        return run
+    def _order_lines(self) -> DataFrame:
+        if "rejected_order_lines" in self._names:
+            return self._entries().where(F.isnull("reason"))
+        orders = loads.with_order_id(self._staging.rows(ORDER_SHEET))
+        return loads.order_lines(orders, loads.known_articles(self._warehouse.read("products")))
 
-    def _bad_rows(self, report: str) -> int:
-        """A missing lookup name only drops its record, but a bad value or key fails a strict load."""
-        return self.warehouse.read(report).where(F.col("reason").isin(MALFORMED, "missing_order_no")).count()
+    def _judge_entries(self) -> DataFrame:
+        entries = rejects.judged_lines(self._staging)
+        return materialize(entries) if "order_lines" in self._names else entries
 
 
 def import_files(folder: str, warehouse: Warehouse) -> Staging:
-    """Stage the CSV files of all four sheets in ``warehouse``, with reports of what was refused."""
-    imports = [partial(import_sheet, folder, sheet, warehouse) for sheet in SHEETS]
+    """Stage the files that are named after the four sheets, with reports of what was refused."""
     with scratch_scope():
-        concurrently(warehouse.spark, [*imports, partial(report_stray_files, folder, SHEETS, warehouse)])
+        return stage(Delivery.in_folder(warehouse.spark, folder, SHEETS, default_patterns(SHEETS)), warehouse)
+
+
+def stage(delivery: Delivery, warehouse: Warehouse) -> Staging:
+    """Replace the staging tables and the reports of problems and stray files by those of a delivery."""
+    steps = [lambda: delivery.stage(warehouse), lambda: warehouse.replace(STRAY_FILES, delivery.stray_files())]
+    concurrently(warehouse.spark, steps)
     return Staging(warehouse.read)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tablewright.functions.convert import MONEY
 from tablewright.operators.lookups import Lookup
 from tablewright.operators.validation import Conversion, RecordRules
 from tablewright.sources.sheets import Sheet
-from tablewright.sources.warehouse import Shards, Table
+from tablewright.sources.warehouse import Table
 
 # The sheets, with the Russian column headings of their CSV files.
 POINT_SHEET = Sheet(
@@ -175,7 +177,6 @@ ORDER_LINES = Table(
         "feed_id": "bigint",
     },
     optional=("src_row", "feed_id"),
-    shards=Shards("order_id"),
 )
 
 # Products and orders with one row per key, the form that later exports can be merged into.
@@ -185,13 +186,22 @@ UNIQUE_PRODUCTS = Table(
     PRODUCTS.name,
     {"article_key": "string", **PRODUCTS.columns, **_MERGE_COLUMNS},
     optional=tuple(_MERGE_COLUMNS),
+    key="article_key",
 )
 UNIQUE_ORDERS = Table(
     SALES_ORDERS.name,
     {**SALES_ORDERS.columns, "client_matches": "bigint", "unmatched_client": "string", **_MERGE_COLUMNS},
     optional=tuple(_MERGE_COLUMNS),
-    shards=Shards("order_id"),
+    key="order_id",
 )
+LINES_BY_ORDER = replace(ORDER_LINES, key="order_id")
+
+# The columns of the ten tables as their users know them, without any bookkeeping.
+_PUBLIC_TABLES = (ROLES, *map(lookup_table, LOOKUP_SHEETS), PICKUP_POINTS, USERS, PRODUCTS, SALES_ORDERS, ORDER_LINES)
+PUBLIC_COLUMNS = {
+    table.name: [column for column in table.columns if column not in ("src_row", "pair_no", "feed_id")]
+    for table in _PUBLIC_TABLES
+}
 
 REJECTED_LINES = Table(
     "rejected_order_lines",

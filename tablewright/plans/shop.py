@@ -5,9 +5,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.convert import to_bigint
 from tablewright.operators.joins import lookup_join, lookup_joins, sized
 from tablewright.operators.lookups import Lookup, resolve
 from tablewright.operators.versions import last_per_key
@@ -21,6 +22,7 @@ from tablewright.plans.model import (
     PRODUCT_SHEET,
     USER_SHEET,
 )
+from tablewright.runtime import materialize
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Warehouse
 
@@ -57,6 +59,18 @@ class Shop(ABC):
     def lines(self, order_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         """The lines of ``orders``, each beside columns of its order and of its product."""
 
+    def settled(self, *order_columns: str) -> Shop:
+        """This shop, for a caller that will ask several times for lines and for these columns of the orders."""
+        return self
+
+    def doubtful(self) -> Shop:
+        """At least that part of the shop's orders and lines which may refer to a missing point or order."""
+        return self
+
+    def order_ids(self) -> DataFrame:
+        """The distinct ``order_id`` values of the loaded orders."""
+        return self.read("sales_orders").select("order_id").distinct()
+
     def _with_products(self, lines: DataFrame, columns: Sequence[str], keys_like: DataFrame) -> DataFrame:
         catalogue = sized(self.catalogue(*columns)) if _lookups_named_in(columns) else self.catalogue(*columns)
         joined = lookup_join(lines, catalogue, "article_key", spread_by=["order_id", "pair_no"], keys_like=keys_like)
@@ -69,8 +83,9 @@ class StagedShop(Shop):
     No ids are generated for lookups, and a user's ``src_row`` stands in for ``user_id``.
     """
 
-    def __init__(self, staging: Staging):
+    def __init__(self, staging: Staging, standing_orders: DataFrame | None = None):
         self._staging = staging
+        self._standing_orders = standing_orders
 
     def read(self, name: str) -> DataFrame:
         rows = self._staging.rows
@@ -94,27 +109,46 @@ class StagedShop(Shop):
         return resolve(rows, names, spread_by=[row_id])
 
     def orders(self, *columns: str) -> DataFrame:
-        staged = self._staging.rows(ORDER_SHEET)
-        orders = self._last_records(ORDER_RULES.accepted(staged), "order_id", columns)
+        orders = self.with_names(self._last_orders(columns), _lookups_named_in(columns), "order_id")
         if "user_id" in columns:
-            orders = loads.with_first_client(orders, self.read("users"), staged)
+            orders = loads.with_first_client(orders, self.read("users"), self._order_records())
         return orders.select("order_id", *columns)
 
     def catalogue(self, *columns: str) -> DataFrame:
-        records = loads.keyed_products(self._staging.rows(PRODUCT_SHEET))
-        return self._last_records(records, "article_key", columns).select("article_key", *columns)
+        products = _last_records(loads.keyed_products(self._staging.rows(PRODUCT_SHEET)), "article_key", columns)
+        return self.with_names(products, _lookups_named_in(columns), "article_key").select("article_key", *columns)
 
     def lines(self, order_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         # Lists are unpacked after repeated orders are dropped, so lines are never joined to orders.
         entries = loads.list_entries(self.orders("items", *order_columns)).where(F.isnotnull("quantity"))
-        listed = loads.listed_articles(self._staging.rows(ORDER_SHEET))
+        listed = loads.listed_articles(self._order_records())
         return self._with_products(entries.select(*_LINE_COLUMNS, *order_columns), product_columns, listed)
 
-    def _last_records(self, records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-        lookups = _lookups_named_in(columns)
-        sources = {lookup.name: lookup.column for lookup in lookups} | {"user_id": "client_name"}
-        narrow = records.select(key, "src_row", *(sources.get(column, column) for column in columns))
-        return self.with_names(last_per_key(narrow, key, ["src_row"]), lookups, key)
+    def settled(self, *order_columns: str) -> Shop:
+        return StagedShop(self._staging, materialize(self._last_orders(["items", *order_columns])))
+
+    def doubtful(self) -> Shop:
+        unknown_point = ~to_bigint("pickup_point").between(1, self._staging.rows(POINT_SHEET).count())
+        records = ORDER_RULES.judged(self._staging.rows(ORDER_SHEET)).where(F.isnotnull("reason") | unknown_point)
+        return StagedShop(self._staging.with_rows(ORDER_SHEET, materialize(records)))
+
+    def order_ids(self) -> DataFrame:
+        return ORDER_RULES.accepted(self._staging.rows(ORDER_SHEET)).select("order_id").distinct()
+
+    def _order_records(self) -> DataFrame:
+        """The table in which hot names and articles are cheapest to find."""
+        return self._standing_orders or self._staging.rows(ORDER_SHEET)
+
+    def _last_orders(self, columns: Sequence[str]) -> DataFrame:
+        accepted = ORDER_RULES.accepted(self._staging.rows(ORDER_SHEET))
+        return self._standing_orders or _last_records(accepted, "order_id", columns)
+
+
+def _last_records(records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The last record of each key, with only the staged columns that ``columns`` come from."""
+    sources = {lookup.name: lookup.column for lookup in LOOKUP_SHEETS} | {"user_id": "client_name"}
+    narrow = records.select(key, "src_row", *(sources.get(column, column) for column in columns))
+    return last_per_key(narrow, key, ["src_row"])
 
 
 class StoredShop(Shop):
@@ -137,7 +171,7 @@ class StoredShop(Shop):
 
     def lines(self, order_columns: Sequence[str] = (), product_columns: Sequence[str] = ()) -> DataFrame:
         # Lines of displaced records stay in the table, so a line must come from its order's record.
-        record = {"_record": F.coalesce("feed_id", "src_row")}
+        record = {"_record": _record()}
         stored = self.read("order_lines").withColumns(record | {"article_key": F.lower("article")})
         orders = self.orders("feed_id", "src_row", *order_columns).withColumns(record)
         lines = stored.join(orders, ["order_id", "_record"]).select(*_LINE_COLUMNS, *order_columns)
@@ -148,8 +182,22 @@ class StoredShop(Shop):
         return self.with_names(self.read(name), _lookups_named_in(columns), key).select(key, *columns)
 
 
+def standing_lines(warehouse: Warehouse) -> DataFrame:
+    """The stored order lines, but for those of records that were dropped or displaced by a repeat."""
+    lines, orders = (warehouse.read(name).withColumn("_record", _record()) for name in ("order_lines", "sales_orders"))
+    return lines.join(orders, ["order_id", "_record"], "left_semi").drop("_record")
+
+
+def _record() -> Column:
+    return F.coalesce("feed_id", "src_row")
+
+
+def has_unique_keys(warehouse: Warehouse, name: str) -> bool:
+    """Whether the products or orders were migrated with one row per key."""
+    return "copies" in warehouse.read(name).columns
+
+
 def require_unique_keys(warehouse: Warehouse, *names: str) -> None:
-    """Fail unless the tables were migrated with one row per key."""
     for name in names:
-        if "copies" not in warehouse.read(name).columns:
+        if not has_unique_keys(warehouse, name):
             raise ValueError(f"{name} may repeat its key; migrate with unique_keys=True first")

@@ -17,17 +17,18 @@ from tablewright.operators.frames import literal_rows
 from tablewright.profiling.cells import comparable
 from tablewright.runtime import materialize
 
-MAX_COLUMNS = 12
-
 # With this many hashes per set, estimates near the border are within about 1%.
 _HASHES_PER_SET = 1 << 14
 
 
-def minimal_keys(rows: DataFrame, min_percent: int = 98) -> DataFrame:
-    """The smallest sets of columns that tell apart ``min_percent`` of the distinct records."""
+def minimal_keys(rows: DataFrame, min_percent: int = 98, max_columns: int = 12) -> DataFrame:
+    """The smallest sets of columns that tell apart ``min_percent`` of the distinct records.
+
+    Every column doubles the search, so a table wider than ``max_columns`` is taken for a mistake.
+    """
     columns = rows.columns
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"every column doubles the search; choose at most {MAX_COLUMNS}")
+    if len(columns) > max_columns:
+        raise ValueError(f"every column doubles the search; choose at most {max_columns}, or raise max_columns")
     records = materialize(comparable(rows).distinct())
     record_count = records.count()
     needed = -(-record_count * min_percent // 100)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.convert import to_bigint, to_date, to_decimal
-from tablewright.functions.text import HIDDEN_CHARACTER, match_key, trim_text
+from tablewright.functions.text import HIDDEN_CHARACTER, compact_key, match_key, trim_text
 from tablewright.profiling.cells import Cells
 
 # The types that a column is tried for, narrowest first.
@@ -18,7 +18,7 @@ _PLAINLY_VISIBLE = r"\A[ -~А-я]*+\z"
 def column_profile(cells: Cells) -> DataFrame:
     """Per column: nulls, blanks, padding, distinct values, the commonest value's rows and length."""
     trimmed, key, rows = trim_text("value"), F.col("key"), F.col("rows")
-    per_value = cells.values().groupBy("column_no", match_key("value").alias("key")).agg(
+    per_value = cells.values().groupBy("column_no", compact_key(match_key("value")).alias("key")).agg(
         F.count("*").alias("rows"),
         F.count_if(trimmed != F.col("value")).alias("padded"),
         F.max(F.length(trimmed)).alias("length"),
@@ -26,8 +26,8 @@ def column_profile(cells: Cells) -> DataFrame:
     counts = {
         "row_count": F.sum(rows),
         "null_count": F.sum(F.when(key.isNull(), rows)),
-        "blank_count": F.sum(F.when(key == "", rows)),
-        "padded_count": F.sum(F.when(key != "", F.col("padded"))),
+        "blank_count": F.sum(F.when(F.length(key) == 0, rows)),
+        "padded_count": F.sum(F.when(F.length(key) > 0, F.col("padded"))),
         "distinct_count": F.count(key),
         "top_count": F.max(F.when(key.isNotNull(), rows)),
     }

@@ -37,19 +37,20 @@ def duplicate_keys(shop: Shop) -> DataFrame:
 
 def orphans(shop: Shop) -> DataFrame:
     """The pickup points that orders name in vain, and the orders that lines name in vain."""
+    doubtful = shop.doubtful()
 
-    def missing(child: str, key: str, parent: str) -> DataFrame:
+    def missing(child: str, key: str, parents: DataFrame) -> DataFrame:
         return (
-            shop.read(child)
+            doubtful.read(child)
             .where(F.isnotnull(key))
             .groupBy(key)
             .agg(F.count("*").alias("row_count"), F.min("src_row").alias("first_src_row"))
-            .join(shop.read(parent).select(key).distinct(), key, "left_anti")
+            .join(parents, key, "left_anti")
             .select(F.lit(child).alias("table_name"), F.col(key).alias("missing_id"), "row_count", "first_src_row")
         )
 
-    unknown_points = missing("sales_orders", "pickup_point_id", "pickup_points")
-    return unknown_points.unionByName(missing("order_lines", "order_id", "sales_orders"))
+    unknown_points = missing("sales_orders", "pickup_point_id", shop.read("pickup_points"))
+    return unknown_points.unionByName(missing("order_lines", "order_id", shop.order_ids()))
 
 
 def key_integrity(warehouse: Warehouse) -> DataFrame:

@@ -7,13 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.convert import month_label, to_date
-from tablewright.operators.frames import union_all
+from tablewright.functions.convert import month_label, to_bigint, to_date
+from tablewright.functions.text import match_key
+from tablewright.operators.frames import literal_rows, union_all
 from tablewright.plans import loads
-from tablewright.plans.model import ORDER_RULES, ORDER_SHEET, POINT_SHEET, PRODUCT_SHEET, USER_SHEET
-from tablewright.plans.shop import Shop
-from tablewright.quality.rejects import rejected_lines, rejected_records
+from tablewright.plans.model import ORDER_RULES, ORDER_SHEET, POINT_SHEET, PRODUCT_RULES, PRODUCT_SHEET, USER_SHEET
 from tablewright.sources.staging import Staging
+from tablewright.sources.warehouse import Warehouse
 
 
 def _side_by_side(totals: Iterable[DataFrame], key: str) -> DataFrame:
@@ -23,48 +23,77 @@ def _side_by_side(totals: Iterable[DataFrame], key: str) -> DataFrame:
     return stacked.groupBy(key).agg(*(F.zeroifnull(F.sum(column)).alias(column) for column in measures))
 
 
-def load_balance(staging: Staging, shop: Shop) -> DataFrame:
-    """Per load: input, rejected, extra and loaded rows, each counted on its own.
+def _record_totals(staging: Staging, records: DataFrame, *by: str) -> DataFrame:
+    """What the judged order ``records`` must load as. They are counted per name before they meet the clients."""
+    namesakes = loads.clients(loads.user_records(staging.rows(USER_SHEET))).groupBy("client_key").count()
+    per_name = records.groupBy(*by, match_key("client_name").alias("client_key")).agg(
+        F.count("*").alias("staged"), F.count_if(F.isnull("reason")).alias("accepted")
+    )
+    loaded = F.col("accepted") * F.coalesce("count", F.lit(1))
+    return per_name.join(namesakes, "client_key", "left").select(*by, "staged", "accepted", loaded.alias("loaded"))
 
-    A sound load has ``loaded_count = input_count - rejected_count + extra_count``.
+
+def _entry_totals(staging: Staging, records: DataFrame, *by: str) -> DataFrame:
+    """The list ``entries`` of the order ``records`` and their ``quantity``, by whether they load."""
+    well_formed = (F.isnotnull("order_id") & F.isnotnull("quantity")).alias("well_formed")
+    entries = loads.list_entries(records.select(*by, "items", to_bigint("order_no").alias("order_id")))
+    per_article = entries.groupBy(*by, "article_key", well_formed).agg(
+        F.count("*").alias("entries"), F.sum("quantity").alias("quantity")
+    )
+    known = loads.known_articles(PRODUCT_RULES.accepted(staging.rows(PRODUCT_SHEET))).withColumn("known", F.lit(True))
+    return per_article.join(known, "article_key", "left").withColumn("loads", F.col("well_formed") & F.isnotnull("known"))
+
+
+def load_balance(staging: Staging, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per load: input, rejected, extra and loaded rows, from one pass over records and one over list entries.
+
+    With a ``warehouse`` the loaded rows are counted in its tables, and a sound load then shows by
+    ``loaded_count = input_count - rejected_count + extra_count``.
     """
 
-    def counted(rows: DataFrame, table: str, measure: str, *more: Column) -> DataFrame:
-        return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias(measure), *more)
+    def totals(table: str, rows: DataFrame, inputs: Column, accepted: Column, loaded: Column | None = None) -> DataFrame:
+        loaded = accepted if loaded is None else loaded
+        figures = rows.select(F.lit(table), inputs, inputs - accepted, loaded - accepted, loaded)
+        return figures.toDF("table_name", "input_count", "rejected_count", "extra_count", "loaded_count")
 
-    sheets = {"users": USER_SHEET, "products": PRODUCT_SHEET, "sales_orders": ORDER_SHEET}
-    beyond_first = F.count("src_row") - F.count_distinct("src_row")
-    totals = [
-        counted(staging.rows(POINT_SHEET), "pickup_points", "input_count"),
-        counted(loads.list_entries(staging.rows(ORDER_SHEET)), "order_lines", "input_count"),
-        counted(rejected_lines(staging), "order_lines", "rejected_count"),
-        counted(shop.read("sales_orders"), "sales_orders", "loaded_count", beyond_first.alias("extra_count")),
-    ]
-    for table, sheet in sheets.items():
-        totals.append(counted(staging.rows(sheet), table, "input_count"))
-        totals.append(counted(rejected_records(staging.rows(sheet), sheet), table, "rejected_count"))
-    for table in ("pickup_points", "users", "products", "order_lines"):
-        totals.append(counted(shop.read(table), table, "loaded_count"))
-    balance = _side_by_side(totals, "table_name")
-    return balance.select("table_name", "input_count", "rejected_count", "extra_count", "loaded_count")
+    one, orders, entries = F.lit(1), staging.rows(ORDER_SHEET), F.col("entries")
+    loading = {
+        "pickup_points": (staging.rows(POINT_SHEET), one, one),
+        "users": (staging.rows(USER_SHEET), one, loads.role_id("role_name").isNotNull().cast("int")),
+        "products": (PRODUCT_RULES.judged(staging.rows(PRODUCT_SHEET)), one, F.isnull("reason").cast("int")),
+        "sales_orders": (_record_totals(staging, ORDER_RULES.judged(orders)), *map(F.col, ["staged", "accepted", "loaded"])),
+        "order_lines": (_entry_totals(staging, orders), entries, entries * F.col("loads").cast("int")),
+    }
+    parts = [totals(table, *counted) for table, counted in loading.items()]
+    parts.append(literal_rows(orders.sparkSession, [(table,) for table in loading], {"table_name": "string"}))
+    if warehouse:
+        parts = [part.drop("loaded_count") for part in parts]
+        parts.append(warehouse.row_counts(loading).toDF("table_name", "loaded_count"))
+    return _side_by_side(parts, "table_name")
 
 
-def monthly_totals(staging: Staging, shop: Shop) -> DataFrame:
-    """Orders and quantities per month, as exported and as loaded.
+def monthly_totals(staging: Staging, warehouse: Warehouse | None = None) -> DataFrame:
+    """Orders and quantities per month, as exported and as they load, or as ``warehouse`` holds them.
 
     A quantity is stranded when its line was loaded although its order was dropped.
     """
-    staged = staging.rows(ORDER_SHEET).withColumn("order_month", month_label(to_date("order_date")))
-    orders = shop.read("sales_orders").withColumn("order_month", month_label("order_date"))
-    per_record = shop.read("order_lines").groupBy("src_row").agg(F.sum("quantity").alias("quantity"))
-    lines = per_record.join(ORDER_RULES.judged(staged), "src_row")
-    totals = [
-        staged.groupBy("order_month").agg(F.count("*").alias("staged_orders")),
-        orders.groupBy("order_month").agg(F.count("*").alias("loaded_orders")),
-        loads.list_entries(staged).groupBy("order_month").agg(F.sum("quantity").alias("staged_quantity")),
-        lines.groupBy("order_month").agg(
-            F.sum("quantity").alias("loaded_quantity"),
-            F.sum(F.when(F.isnotnull("reason"), F.col("quantity"))).alias("stranded_quantity"),
-        ),
+    month, quantity = "order_month", F.col("quantity")
+    judged = ORDER_RULES.judged(staging.rows(ORDER_SHEET))
+    records = judged.withColumns({month: month_label(to_date("order_date")), "dropped": F.isnotnull("reason")})
+    orders = _record_totals(staging, records, month).select(month, "staged", "loaded")
+    orders = orders.toDF(month, "staged_orders", "loaded_orders")
+    loaded = {
+        "loaded_quantity": F.when(F.col("loads"), quantity),
+        "stranded_quantity": F.when(F.col("loads") & F.col("dropped"), quantity),
+    }
+    entries = _entry_totals(staging, records, month, "dropped").withColumns({"staged_quantity": quantity} | loaded)
+    if not warehouse:
+        return _side_by_side([orders, entries.select(month, "staged_quantity", *loaded)], month)
+    per_record = warehouse.read("order_lines").groupBy("src_row").agg(F.sum(quantity).alias("quantity"))
+    parts = [
+        orders.drop("loaded_orders"),
+        warehouse.read("sales_orders").select(month_label("order_date").alias(month), F.lit(1).alias("loaded_orders")),
+        entries.select(month, "staged_quantity"),
+        per_record.join(records, "src_row").withColumn("loads", F.lit(True)).withColumns(loaded).select(month, *loaded),
     ]
-    return _side_by_side(totals, "order_month")
+    return _side_by_side(parts, month)

@@ -41,8 +41,8 @@ def overview(rejected: Mapping[Sheet, DataFrame]) -> DataFrame:
     )
 
 
-def rejected_lines(staging: Staging) -> DataFrame:
-    """A row per entry of an item list that gives no order line."""
+def judged_lines(staging: Staging) -> DataFrame:
+    """A row per entry of an item list, with the ``reason`` why it gives no order line, or null."""
     articles = (
         PRODUCT_RULES.judged(staging.rows(PRODUCT_SHEET))
         .groupBy(match_key("article").alias("article_key"))
@@ -57,11 +57,8 @@ def rejected_lines(staging: Staging) -> DataFrame:
         .when(~F.col("is_loaded"), "dropped_product")
     )
     entries, listed = loads.list_entries(orders), loads.listed_articles(orders)
-    return (
-        lookup_join(entries, articles, "article_key", "left", spread_by=["src_row", "pair_no"], keys_like=listed)
-        .select("src_row", "pair_no", "article", "quantity_text", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
+    judged = lookup_join(entries, articles, "article_key", "left", spread_by=["src_row", "pair_no"], keys_like=listed)
+    return judged.select("src_row", "pair_no", "order_id", "article", "quantity", "quantity_text", reason.alias("reason"))
 
 
 def malformed_cells(staging: Staging) -> DataFrame:

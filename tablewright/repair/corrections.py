@@ -41,22 +41,38 @@ def _renamings(staging: Staging, sheet: Sheet, column: str, new_names: DataFrame
     return _corrections(lookup_join(named, new_names, "name_key", spread_by=["src_row"]), sheet, column, rule)
 
 
-def decimal_commas(staging: Staging) -> DataFrame:
+def comma_prices(staging: Staging) -> DataFrame:
     """Prices that load once their comma is a decimal point."""
     with_comma = staging.rows(PRODUCT_SHEET).where(F.col("price").contains(","))
     with_point = with_comma.withColumn("new_value", F.replace("price", F.lit(","), F.lit(".")))
     return _corrections(with_point.where(to_decimal("new_value").isNotNull()), PRODUCT_SHEET, "price", "decimal_comma")
 
 
+def decimal_commas(staging: Staging) -> DataFrame:
+    """The ``comma_prices`` that can mean nothing else. Before three digits, a comma may mark thousands."""
+    return comma_prices(staging).where(F.length(_digits(F.substring_index("old_value", ",", -1))) != 3)
+
+
+def _digits(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\P{Nd}", "")
+
+
+def _keeps_its_digits() -> Column:
+    """Names that differ in a digit are numbered, not misspelt."""
+    return _digits("name_key") == _digits("new_value")
+
+
 def lookup_typos(staging: Staging) -> DataFrame:
-    """Rare lookup names that typos link to a much commoner one."""
+    """Rare lookup names that are one typo away from a much commoner one, or are that name cut short."""
     spelt = materialize(spellings(staging, PRODUCT_LOOKUPS))
     names = spelt.groupBy(F.concat_ws("/", "lookup_name", F.lower("spelling")).alias("leader")).agg(
         F.min("spelling").alias("new_value"), F.sum("row_count").alias("leader_rows")
     )
     members = typo_groups(spelt).withColumn("leader", F.concat_ws("/", "lookup_name", "group_key"))
     led = lookup_join(members, names, "leader", spread_by=["name_key"])
-    typos = materialize(led.where(F.col("row_count") * TYPO_RARITY <= F.col("leader_rows")))
+    is_rare = F.col("row_count") * TYPO_RARITY <= F.col("leader_rows")
+    is_close = (F.levenshtein("name_key", "group_key", 1) == 1) | F.startswith("group_key", "name_key")
+    typos = materialize(led.where(is_rare & is_close & _keeps_its_digits()))
     return union_all(
         _renamings(staging, PRODUCT_SHEET, lookup.column, typos.where(F.col("lookup_name") == lookup.table), "typo")
         for lookup in PRODUCT_LOOKUPS
@@ -67,7 +83,7 @@ def client_typos(staging: Staging) -> DataFrame:
     """Unmatched client names that are one typo away from exactly one client."""
     suggested = suggested_clients(staging.rows(ORDER_SHEET), StagedShop(staging).read("users"))
     certain = suggested.where(F.col("candidates") == 1).select("name_key", F.col("full_name").alias("new_value"))
-    return _renamings(staging, ORDER_SHEET, "client_name", materialize(certain), "typo")
+    return _renamings(staging, ORDER_SHEET, "client_name", materialize(certain.where(_keeps_its_digits())), "typo")
 
 
 def propose_corrections(staging: Staging) -> DataFrame:

@@ -31,6 +31,7 @@ def line_facts(shop: Shop) -> DataFrame:
     """One priced row per order line, with the names behind all its keys."""
     of_order = ["order_date", "status_name", "user_id"]
     names = ["category_name", "manufacturer_name", "supplier_name"]
+    shop = shop.settled(*of_order, "pickup_point_id")
     lines = lookup_join(
         shop.lines([*of_order, "pickup_point_id"], [*names, *_PRICE_COLUMNS]),
         shop.read("pickup_points").select("pickup_point_id", "city"),
@@ -52,6 +53,7 @@ def order_totals(shop: Shop) -> DataFrame:
         "gross_amount": F.sum(F.col("quantity") * F.col("price")).cast(AMOUNT),
         "net_amount": F.sum(net_amount()),
     }
+    shop = shop.settled("user_id", "pickup_point_id")
     lines = shop.lines(product_columns=_PRICE_COLUMNS)
     totals = lines.groupBy("order_id").agg(*(measure.alias(name) for name, measure in measures.items()))
     address = F.when(F.coalesce(*POINT_SHEET.columns).isNotNull(), F.concat_ws(", ", *POINT_SHEET.columns))

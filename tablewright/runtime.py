@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -78,6 +80,17 @@ def task_count(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Share one result among threads: the first that asks computes it, and the others wait for it."""
+    lock, remembered = Lock(), cache(compute)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side; all of them end before a failure is raised."""
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]

@@ -6,12 +6,13 @@ numbered from per-split counts, so they are never sorted as a whole, and not eve
 as those counts are small enough to broadcast.
 
 An export is one UTF-8 file, or a folder of parts that each start with the header, as Spark writes
-them. A record does not span lines.
+them. A folder labelled ``file_name=<name>`` stands for the file of that name. A record does not span lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,20 +21,24 @@ from pyspark.sql.streaming import DataStreamReader
 from tablewright import files
 from tablewright.functions.delimited import column_name, separator_of, split_fields, unquote, without_line_end
 from tablewright.operators.frames import union_all
-from tablewright.operators.joins import lookup_join, sized
-from tablewright.operators.ordering import sum_before
+from tablewright.operators.joins import lookup_join
 from tablewright.runtime import concurrently, materialize
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.warehouse import Table, Warehouse
 
 BLANK, RAGGED, COMPLETE = "blank", "ragged", "complete"
+UNKNOWN_SHEET = "unknown_sheet"
+NAME_LABEL = "file_name="
+# Under this label a stream notes the highest src_row, so that it need not search the table in each batch.
+LAST_ROW = "last_src_row"
 
+_AS_LIKE = str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": r"\\"})
 _PROBLEM_COLUMNS = {"file_name": "string", "path": "string", "line_no": "bigint", "reason": "string", "line": "string"}
 STRAY_FILES = Table("stray_files", _PROBLEM_COLUMNS, optional=("line_no", "line"))
 
 
 def staging_table(sheet: Sheet) -> Table:
-    return Table(sheet.table, sheet.staged_types | {"file_name": "string"})
+    return Table(sheet.table, sheet.staged_types | {"file_name": "string", "line_no": "bigint"})
 
 
 def problems_table(sheet: Sheet) -> Table:
@@ -84,116 +89,167 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def default_patterns(sheets: Sequence[Sheet]) -> dict[str, str]:
+    """The usual names of each sheet's files."""
+    return {sheet.name: f"{sheet.name}_*" for sheet in sheets}
+
+
 def _export_name(spark: SparkSession, folder: str) -> Column:
-    """The name, directly inside ``folder``, of the file or folder of parts that ``path`` belongs to."""
-    segment = F.split_part(F.parse_url("path", F.lit("PATH")), F.lit("/"), F.lit(files.depth(spark, folder) + 2))
-    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    """The name of the export that ``path`` is a part of: its label, or else its name inside ``folder``."""
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    segments = F.slice(F.split(F.parse_url("path", F.lit("PATH")), "/"), files.depth(spark, folder) + 2, 2)
+    label = F.get(F.filter(segments, lambda segment: segment.startswith(NAME_LABEL)), 0)
+    return F.coalesce(decoded(decoded(F.substr(label, F.lit(len(NAME_LABEL) + 1)))), decoded(segments[0]))
+
+
+def per_sheet(sheets: Sequence[Sheet], value: Callable[[Sheet], Column]) -> Column:
+    """The value for the sheet that the column ``sheet`` names."""
+    return F.coalesce(*(F.when(F.col("sheet") == sheet.name, value(sheet)) for sheet in sheets))
+
 
+class Delivery:
+    """The files in ``folder``, as ``read_lines`` gives them, parsed once into rows and problems.
 
-class ParsedExport:
-    """One sheet's files in ``folder``, as ``read_lines`` gives them, parsed once into rows and problems."""
+    A file belongs to the sheet whose entry in ``patterns`` matches its name, with ``*`` and ``?`` as
+    wildcards. Sheets without an entry take the files whose header they accept, the first sheet first.
+    The parts of an export count as one file, so a ``line_no`` is the line's place in the whole.
+    """
 
-    def __init__(self, lines: DataFrame, sheet: Sheet, folder: str):
-        self._sheet = sheet
+    def __init__(self, lines: DataFrame, folder: str, sheets: Sequence[Sheet], patterns: Mapping[str, str]):
+        self._spark, self._folder, self._sheets = lines.sparkSession, folder, sheets
         # These ids ascend without gaps within a split; nothing else is assumed about them.
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
         first_lines = lines.where(F.col("split") == 0).groupBy("path").agg(F.min_by("line", "line_id").alias("header"))
-        layouts = sized(self._layouts(first_lines, _export_name(lines.sparkSession, folder)))
-        self._lines = materialize(self._parse(lookup_join(lines, layouts, "path", spread_by=["split"])))
-
-    def _layouts(self, first_lines: DataFrame, file_name: Column) -> DataFrame:
-        required = required_names(self._sheet)
-        return describe_headers(first_lines).select(
-            "path",
-            file_name.alias("file_name"),
-            "separator",
-            F.array_size("names").alias("width"),
-            F.transform(required, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("indexes"),
-            header_fault(required).alias("fault"),
+        self._layouts = materialize(self._lay_out(first_lines, patterns))
+        self._lines = materialize(self._parse(lookup_join(lines, self._layouts, "path", spread_by=["split"])))
+        self._splits = materialize(self._count_splits())
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, sheets: Sequence[Sheet], patterns: Mapping[str, str]) -> Delivery:
+        """If every sheet has a pattern, files that match none are not opened."""
+        if not files.exists(spark, folder):
+            raise FileNotFoundError(folder)
+        if unknown := set(patterns) - {sheet.name for sheet in sheets}:
+            raise ValueError(f"there is no sheet named {', '.join(sorted(unknown))}")
+        if len(patterns) < len(sheets):
+            return cls(read_lines(spark.read, folder), folder, sheets, patterns)
+        names = ",".join(prefix + pattern for pattern in patterns.values() for prefix in ("", NAME_LABEL))
+        wanted = f"{folder}/{{{names}}}"
+        return cls(read_lines(spark.read, [wanted] if files.any_match(spark, wanted) else []), folder, sheets, patterns)
+
+    def _lay_out(self, first_lines: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+        by_name = (F.when(F.col("file_name").like(glob.translate(_AS_LIKE)), sheet) for sheet, glob in patterns.items())
+        unnamed = (sheet for sheet in self._sheets if sheet.name not in patterns)
+        by_header = (F.when(header_fault(required_names(sheet)).isNull(), sheet.name) for sheet in unnamed)
+        return (
+            describe_headers(first_lines)
+            .withColumn("file_name", _export_name(self._spark, self._folder))
+            .withColumn("sheet", F.coalesce(*by_name, *by_header))
+            .withColumn("required", per_sheet(self._sheets, required_names))
+            .select(
+                "path",
+                "file_name",
+                "sheet",
+                "separator",
+                F.array_size("names").alias("width"),
+                F.transform("required", lambda name: (F.array_position("names", name) - 1).cast("int")).alias("indexes"),
+                F.when(F.isnull("sheet"), UNKNOWN_SHEET).otherwise(header_fault(F.col("required"))).alias("fault"),
+            )
         )
 
     def _parse(self, lines: DataFrame) -> DataFrame:
-        kept_shapes = [COMPLETE, RAGGED] if self._sheet.positional else [COMPLETE]
-        usable = F.isnull("fault") & (F.col("shape") == COMPLETE)
-        picked = {
-            column: F.when(usable, F.get("fields", F.col("indexes")[number]))
-            for number, column in enumerate(self._sheet.columns)
+        positional = F.col("sheet").isin([sheet.name for sheet in self._sheets if sheet.positional])
+        secret = F.col("sheet").isin([sheet.name for sheet in self._sheets if sheet.secret])
+        complete, ragged = (F.isnull("fault") & (F.col("shape") == shape) for shape in (COMPLETE, RAGGED))
+        cells = {
+            f"cell_{number}": F.when(complete, F.get("fields", F.get("indexes", number)))
+            for number in range(max(len(sheet.columns) for sheet in self._sheets))
         }
-        parsed = split_lines(lines).withColumns(picked).select(
-            "file_name",
-            "path",
-            "split",
-            "line_id",
-            "fault",
-            (F.isnull("fault") & F.col("shape").isin(kept_shapes)).alias("kept"),
-            F.when(F.isnull("fault") & (F.col("shape") == RAGGED), F.col("line")).alias("ragged_line"),
-            *(F.nullif(unquote(F.col(column)), F.lit("")).alias(column) for column in picked),
+        parsed = split_lines(lines).withColumns(cells).select(
+            *("sheet", "file_name", "path", "split", "line_id", "fault", "shape"),
+            (complete | ragged & positional).alias("kept"),
+            F.when(ragged & ~secret, F.col("line")).alias("line"),
+            *(F.nullif(unquote(F.col(cell)), F.lit("")).alias(cell) for cell in cells),
         )
         # A split stays whole in one task, so a sort inside the task gives its kept lines consecutive slots.
         ordered = parsed.sortWithinPartitions(F.when(F.col("kept"), F.col("line_id")))
         return ordered.withColumn("slot", F.monotonically_increasing_id())
 
-    def rows(self, start: int = 1) -> DataFrame:
-        """The staged rows, with ``src_row`` counting from ``start`` by file name and line order."""
-        kept = self._lines.where("kept")
+    def _count_splits(self) -> DataFrame:
+        """What turns the ids and slots of each split into line and row numbers. The windows see one row per split."""
+
+        def total_before(count: str, *whole: str) -> Column:
+            earlier = Window.partitionBy(*whole).orderBy("file_name", "path", "split")
+            return F.sum(count).over(earlier) - F.col(count)
+
         header_lines = (F.col("split") == 0).cast("int")
-        splits = kept.groupBy("file_name", "path", "split").agg(
-            (F.min("slot") + header_lines).alias("first_slot"), (F.count("*") - header_lines).alias("row_count")
+        splits = self._lines.groupBy("sheet", "file_name", "path", "split").agg(
+            (F.min("line_id") + header_lines).alias("first_id"),
+            (F.count("*") - header_lines).alias("line_count"),
+            (F.min(F.when(F.col("kept"), F.col("slot"))) + header_lines).alias("first_slot"),
+            F.greatest(F.count_if("kept") - header_lines, F.lit(0)).alias("row_count"),
         )
-        splits = sum_before(splits, ["file_name", "path", "split"], F.col("row_count"), "rows_before")
-        src_row = F.col("rows_before") + F.col("slot") - F.col("first_slot") + start
-        return (
-            kept.join(splits, ["file_name", "path", "split"])
-            .where(F.col("slot") >= F.col("first_slot"))
-            .select(src_row.alias("src_row"), *self._sheet.columns, "file_name")
+        return splits.select(
+            *("path", "split", "first_id", "row_count"),
+            (total_before("line_count", "file_name") - F.col("first_id") + 2).alias("to_line_no"),
+            (total_before("row_count", "sheet") - F.col("first_slot") + 1).alias("to_src_row"),
         )
 
-    def problems(self) -> DataFrame:
-        """Refused files and ragged lines. The text of a line is left out if it may hold a secret."""
-        refused = (
-            self._lines.where(F.isnotnull("fault"))
-            .groupBy("file_name", F.col("fault").alias("reason"))
-            .agg(F.min("path").alias("path"), F.lit(1).alias("line_no"))
-        )
-        lines_so_far = F.sum("line_count").over(Window.partitionBy("path").orderBy("split"))
-        splits = (
-            self._lines.groupBy("path", "split")
-            .agg(F.max("line_id").alias("last_id"), F.count("*").alias("line_count"))
-            .withColumn("last_line_no", lines_so_far)
-        )
-        ragged = self._lines.where(F.isnotnull("ragged_line")).join(splits, ["path", "split"]).select(
-            "file_name",
-            "path",
-            (F.col("last_line_no") - F.col("last_id") + F.col("line_id")).alias("line_no"),
-            F.lit("ragged_line").alias("reason"),
-            *([] if self._sheet.secret else [F.col("ragged_line").alias("line")]),
-        )
-        return union_all([ragged, refused])
+    def data_lines(self) -> DataFrame:
+        """Every line but the headers: ``file_name``, ``line_no``, ``sheet``, ``shape``, ``fault`` and any ``src_row``."""
+        numbers = {
+            "line_no": F.col("line_id") + F.col("to_line_no"),
+            "src_row": F.when(F.col("kept"), F.col("slot") + F.col("to_src_row")),
+        }
+        return self._lines.join(self._splits, ["path", "split"]).where("line_id >= first_id").withColumns(numbers)
 
+    def rows(self, sheet: Sheet, start: int = 1) -> DataFrame:
+        """The staged rows of a sheet, with ``src_row`` counting from ``start`` by file name and line order."""
+        cells = (F.col(f"cell_{number}").alias(column) for number, column in enumerate(sheet.columns))
+        kept = self.data_lines().where(F.col("kept") & (F.col("sheet") == sheet.name))
+        return kept.select((F.col("src_row") + (start - 1)).alias("src_row"), *cells, "file_name", "line_no")
 
-def import_sheet(folder: str, sheet: Sheet, warehouse: Warehouse) -> None:
-    """Replace the staging table of ``sheet``, and its report of problems, from the files in ``folder``."""
-    spark = warehouse.spark
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(folder)
-    pattern = f"{folder}/{sheet.name}_*"
-    paths = [pattern] if files.any_match(spark, pattern) else []
-    export = ParsedExport(read_lines(spark.read, paths), sheet, folder)
-    concurrently(
-        spark,
-        [
-            lambda: warehouse.replace(staging_table(sheet), export.rows()),
-            lambda: warehouse.replace(problems_table(sheet), export.problems()),
-        ],
-    )
+    def row_count(self) -> int:
+        """How many rows all sheets stage together."""
+        return self._splits.agg(F.sum("row_count")).first()[0] or 0
 
+    def refused_files(self) -> DataFrame:
+        """The opened files whose header was not accepted, with their ``sheet``, if any, and the ``reason``."""
+        refused = self._layouts.where(F.isnotnull("fault")).groupBy("file_name", "sheet", F.col("fault").alias("reason"))
+        return refused.agg(F.min("path").alias("path"), F.lit(1).alias("line_no"))
 
-def report_stray_files(folder: str, sheets: Sequence[Sheet], warehouse: Warehouse) -> None:
-    """List the files in ``folder`` that belong to none of ``sheets``, without opening them."""
-    found = warehouse.spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    named = found.select(F.col("_metadata.file_path").alias("path")).withColumn(
-        "file_name", _export_name(warehouse.spark, folder)
-    )
-    for sheet in sheets:
-        named = named.where(~F.col("file_name").startswith(f"{sheet.name}_"))
-    warehouse.replace(STRAY_FILES, named.withColumn("reason", F.lit("unknown_sheet")))
+    def stray_files(self) -> DataFrame:
+        """The files in the folder that belong to no sheet, opened or not."""
+        found = self._spark.read.load(self._folder, format="binaryFile", recursiveFileLookup=True)
+        paths = found.select(F.col("_metadata.file_path").alias("path"))
+        strays = paths.join(self._layouts.where(F.isnotnull("sheet")), "path", "left_anti")
+        by_name = strays.groupBy(_export_name(self._spark, self._folder).alias("file_name"))
+        return by_name.agg(F.min("path").alias("path"), F.lit(UNKNOWN_SHEET).alias("reason"))
+
+    def problems(self, sheet: Sheet) -> DataFrame:
+        """A sheet's refused files and ragged lines. The text of a line is left out if it may hold a secret."""
+        ragged = self.data_lines().where(F.isnull("fault") & (F.col("shape") == RAGGED))
+        found = union_all([ragged.withColumn("reason", F.lit("ragged_line")), self.refused_files()])
+        return found.where(F.col("sheet") == sheet.name).select(*_PROBLEM_COLUMNS)
+
+    def missing_sheets(self) -> list[str]:
+        """The sheets that have no accepted file, not even a bare header."""
+        present = {row.sheet for row in self._layouts.where(F.isnull("fault")).select("sheet").distinct().collect()}
+        return [sheet.name for sheet in self._sheets if sheet.name not in present]
+
+    def stage(self, warehouse: Warehouse) -> None:
+        """Replace the staging table of every sheet, and its report of problems."""
+
+        def write(table: Callable[[Sheet], Table], rows: Callable[[Sheet], DataFrame], sheet: Sheet) -> None:
+            warehouse.replace(table(sheet), rows(sheet), **{LAST_ROW: None})
+
+        outputs = (staging_table, self.rows), (problems_table, self.problems)
+        concurrently(self._spark, [partial(write, *output, sheet) for output in outputs for sheet in self._sheets])
+
+
+def import_sheet(folder: str, sheet: Sheet, warehouse: Warehouse) -> None:
+    """Replace the staging table of ``sheet``, and its report of problems, from the files named after it."""
+    Delivery.in_folder(warehouse.spark, folder, [sheet], default_patterns([sheet])).stage(warehouse)

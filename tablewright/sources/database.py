@@ -2,48 +2,73 @@
 
 Spark commits each partition on its own and repeats a task whose executor was lost, so writing
 straight into a live table can leave it half filled or with doubled rows. Executors therefore fill
-holding tables, whose counts are verified, and one transaction inside the database moves the rows.
+holding tables with the rows that are new or changed, the counts are verified, and one transaction
+inside the database moves the rows.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.runtime import concurrently
+from tablewright.runtime import concurrently, materialize, scratch_scope
 
-URL_SETTING = "spark.tablewright.database.url"
+_SETTINGS = "spark.tablewright.database"
+URL_SETTING = f"{_SETTINGS}.url"
 
 _FILL_ATTEMPTS = 3
 # Text keys need a type that the database can compare; Spark's default may be a large object.
-KEY_TEXT_TYPE = "VARCHAR(2000)"
+KEY_TEXT_LENGTH = 2_000
+KEY_TEXT_TYPE = f"VARCHAR({KEY_TEXT_LENGTH})"
+
+
+class KeyClash(ValueError):
+    """The database holds other rows under keys that the published rows refer to."""
 
 
 @dataclass(frozen=True)
 class Publication:
-    """The ``rows`` for an existing ``table`` with the same column names.
+    """The ``rows`` for an existing ``table``.
 
-    Rows whose ``key`` the table already holds are skipped, unless the table is emptied first.
+    Attributes:
+        updatable: Whether a stored row may be overwritten by a different one with the same ``key``.
+            Otherwise that is a clash, as it is where keys are generated and mean nothing by themselves.
+        empty_first: Whether the table loses all its rows first.
     """
 
     table: str
     rows: DataFrame
     key: Sequence[str]
+    updatable: bool = False
     empty_first: bool = False
 
 
+@dataclass(frozen=True)
+class _Changes:
+    """The rows of a publication that the database lacks, told apart by ``is_new``."""
+
+    publication: Publication
+    rows: DataFrame
+    inserted: int
+    updated: int
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC target. The address and properties may hold credentials, so they are never printed.
 
     Attributes:
-        connections: How many connections may write to one table at once.
+        connections: How many connections may read or write one table at once.
         identity_tables: Tables that take explicit keys only under ``SET IDENTITY_INSERT``.
+        names: The database's own name for a ``table`` or a ``table.column``, in its exact case, or
+            ``None`` for a column that it lacks. Other names are the same on both sides.
     """
 
     spark: SparkSession
@@ -51,20 +76,27 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     identity_tables: Sequence[str] = ()
+    names: Mapping[str, str | None] = field(default_factory=dict)
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Database | None:
-        """The database that the session's settings name, if they name one."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else None
+        """The database that the settings ``spark.tablewright.database.*`` describe, if they have a ``url``.
+
+        The others are ``connections``, ``identityTables``, separated by commas, and ``names`` as JSON.
+        """
+
+        def setting(name: str, default: str) -> str:
+            return spark.conf.get(f"{_SETTINGS}.{name}", default)
+
+        if not (url := setting("url", "")):
+            return None
+        identity_tables = setting("identityTables", "").replace(",", " ").split()
+        connections, names = int(setting("connections", str(cls.connections))), json.loads(setting("names", "{}"))
+        return cls(spark, url, connections=connections, identity_tables=identity_tables, names=names)
 
     def execute(self, *statements: str) -> None:
         """Run the statements in one transaction."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as runner:
@@ -75,23 +107,78 @@ class Database:
                 connection.rollback()
                 raise
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, **partitioning) -> DataFrame:
         """A table, or a subquery in parentheses with an alias."""
-        return self.spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        return self.spark.read.jdbc(self.url, table, properties={"fetchsize": "10000", **self.properties}, **partitioning)
 
     def count(self, table: str) -> int:
         return int(self.read(f"(SELECT COUNT(*) AS total FROM {table}) counted").first()[0])
 
-    def publish(self, publications: Sequence[Publication]) -> None:
-        """Insert the rows of all publications, in the given order and with their own keys."""
-        run = uuid.uuid4().hex[:8]
-        holding = {f"{publication.table}_{run}": publication for publication in publications}
-        with ExitStack() as cleanup:
-            for name, publication in holding.items():
-                self._write(publication, publication.rows.limit(0), name, "errorifexists")
+    def name_of(self, table: str, column: str | None = None) -> str | None:
+        """What the database calls a table or one of its columns, quoted for use in a statement."""
+        _, fold = self._conventions
+        if column is None:
+            return ".".join(map(self._quoted, self.names.get(table, fold(table)).split(".")))
+        name = self.names.get(f"{table}.{column}", fold(column))
+        return name and self._quoted(name)
+
+    def publish(self, publications: Sequence[Publication]) -> dict[str, tuple[int, int]]:
+        """Bring the tables up to date, in the given order, and count each one's inserted and updated rows.
+
+        Raises:
+            KeyClash: Before anything is written, with the number of clashing rows of each table.
+        """
+        with scratch_scope(), ExitStack() as cleanup:
+            compared = concurrently(self.spark, [partial(self._compare, publication) for publication in publications])
+            clashing = (changes for changes in compared if changes.updated and not changes.publication.updatable)
+            if clashes := [f"{changes.updated} in {changes.publication.table}" for changes in clashing]:
+                raise KeyClash(f"the database holds other rows under the same keys: {', '.join(clashes)}")
+            run = uuid.uuid4().hex[:8]
+            holding = {f"{changes.publication.table}_{run}": changes for changes in compared}
+            for name, changes in holding.items():
+                self._write(changes.publication, changes.rows.limit(0), name, "errorifexists")
                 cleanup.callback(self.execute, f"DROP TABLE {name}")
-            concurrently(self.spark, [partial(self._fill, name, rows) for name, rows in holding.items()])
+            concurrently(self.spark, [partial(self._fill, name, changes) for name, changes in holding.items()])
             self.execute(*self._moves(holding))
+        return {changes.publication.table: (changes.inserted, changes.updated) for changes in compared}
+
+    def _connect(self):
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    @cached_property
+    def _conventions(self) -> tuple[str, Callable[[str], str]]:
+        """The mark that quotes a name, and what becomes of a name that was not quoted when it was made."""
+        with self._connect() as connection:
+            about = connection.getMetaData()
+            fold = str.upper if about.storesUpperCaseIdentifiers() else str
+            return about.getIdentifierQuoteString(), fold
+
+    def _quoted(self, name: str) -> str:
+        quote, _ = self._conventions
+        return quote + name.replace(quote, quote * 2) + quote
+
+    def _compare(self, publication: Publication) -> _Changes:
+        table, key = publication.table, list(publication.key)
+        rows = publication.rows.select([column for column in publication.rows.columns if self.name_of(table, column)])
+        if publication.empty_first or not self.count(self.name_of(table)):
+            return _Changes(publication, rows.withColumn("is_new", F.lit(1)), rows.count(), 0)
+        stored = self._stored(publication, rows).select(*key, F.struct(*rows.columns).alias("stored"))
+        differing = rows.join(stored, key, "left").where(~F.struct(*rows.columns).eqNullSafe(F.col("stored")))
+        changed = materialize(differing.select(*rows.columns, F.isnull("stored").cast("int").alias("is_new")))
+        return _Changes(publication, changed, *changed.selectExpr("count_if(is_new = 1)", "count_if(is_new = 0)").first())
+
+    def _stored(self, publication: Publication, like: DataFrame) -> DataFrame:
+        """The table with the names and types of ``like``. One with a numeric key is read in parallel."""
+        table, key = publication.table, publication.key[0]
+        columns = ", ".join(f"{self.name_of(table, column)} AS {self._quoted(column)}" for column in like.columns)
+        lowest, highest = like.agg(F.min(key), F.max(key)).first()
+        ranges = {"column": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
+        rows = self.read(f"(SELECT {columns} FROM {self.name_of(table)}) stored", **ranges if isinstance(lowest, int) else {})
+        return rows.select([F.col(column).cast(kind) for column, kind in like.dtypes])
 
     def _write(self, publication: Publication, rows: DataFrame, table: str, mode: str) -> None:
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
@@ -100,33 +187,34 @@ class Database:
             options["createTableColumnTypes"] = ", ".join(f"{column} {KEY_TEXT_TYPE}" for column in text_keys)
         rows.write.jdbc(self.url, table, mode, options)
 
-    def _fill(self, holding: str, publication: Publication) -> None:
-        expected = publication.rows.count()
+    def _fill(self, holding: str, changes: _Changes) -> None:
+        expected = changes.inserted + changes.updated
         for _ in range(_FILL_ATTEMPTS):
-            self._write(publication, publication.rows, holding, "append")
+            self._write(changes.publication, changes.rows, holding, "append")
             if self.count(holding) == expected:
                 return
             self.execute(f"DELETE FROM {holding}")
-        raise RuntimeError(f"could not hand the database exactly {expected} rows for {publication.table}")
-
-    def _moves(self, holding: Mapping[str, Publication]) -> Iterator[str]:
-        for publication in reversed(holding.values()):
-            if publication.empty_first:
-                yield f"DELETE FROM {publication.table}"
-        for name, publication in holding.items():
-            switched = publication.table in self.identity_tables
-            if switched:
-                yield f"SET IDENTITY_INSERT {publication.table} ON"
-            yield _insert_statement(name, publication)
-            if switched:
-                yield f"SET IDENTITY_INSERT {publication.table} OFF"
-
-
-def _insert_statement(holding: str, publication: Publication) -> str:
-    columns = publication.rows.columns
-    values = ", ".join(f'held."{column}"' for column in columns)
-    insert = f"INSERT INTO {publication.table} ({', '.join(columns)}) SELECT {values} FROM {holding} held"
-    if publication.empty_first:
-        return insert
-    same_key = " AND ".join(f'stored.{column} = held."{column}"' for column in publication.key)
-    return f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {publication.table} stored WHERE {same_key})"
+        raise RuntimeError(f"could not hand the database exactly {expected} rows for {changes.publication.table}")
+
+    def _moves(self, holding: Mapping[str, _Changes]) -> Iterator[str]:
+        for changes in reversed(holding.values()):
+            if changes.publication.empty_first:
+                yield f"DELETE FROM {self.name_of(changes.publication.table)}"
+        for name, changes in holding.items():
+            yield from self._statements(name, changes)
+
+    def _statements(self, holding: str, changes: _Changes) -> Iterator[str]:
+        table, key = changes.publication.table, changes.publication.key
+        target, columns = self.name_of(table), changes.rows.drop("is_new").columns
+        stored = {column: self.name_of(table, column) for column in columns}
+        held = {column: f"held.{self._quoted(column)}" for column in columns}
+        if changes.updated:
+            same_key = " AND ".join(f"stored.{stored[column]} = {held[column]}" for column in key)
+            values = ", ".join(f"{stored[column]} = {held[column]}" for column in columns if column not in key)
+            ending = ";" if self.url.startswith("jdbc:sqlserver:") else ""
+            yield f"MERGE INTO {target} stored USING {holding} held ON ({same_key}) WHEN MATCHED THEN UPDATE SET {values}{ending}"
+        if changes.inserted:
+            new_rows = f"SELECT {', '.join(held.values())} FROM {holding} held WHERE held.{self._quoted('is_new')} = 1"
+            insert = f"INSERT INTO {target} ({', '.join(stored.values())}) {new_rows}"
+            switch = f"SET IDENTITY_INSERT {target}"
+            yield from (f"{switch} ON", insert, f"{switch} OFF") if table in self.identity_tables else (insert,)

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright import files
-from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join, sized
-from tablewright.runtime import scratch_dir, task_count
-from tablewright.sources.csv_import import BLANK, RAGGED, describe_headers, header_fault, required_names, split_lines
+from tablewright.operators.ordering import place_in_task
+from tablewright.sources.csv_import import (
+    BLANK,
+    RAGGED,
+    describe_headers,
+    header_fault,
+    per_sheet,
+    required_names,
+    split_lines,
+)
 from tablewright.sources.sheets import Sheet
 
-_MIN_PART_LINES, _MAX_PART_LINES = 2_000, 1_000_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def _file_summaries(archive: DataFrame) -> DataFrame:
     return archive.groupBy("file_name").agg(
-        F.min_by("line", "line_id").alias("header"),
-        F.min("line_id").alias("header_id"),
-        F.max("line_id").alias("last_id"),
-        F.count("*").alias("line_count"),
+        F.min_by("line", "line_id").alias("header"), F.min("line_id").alias("header_id")
     )
 
 
@@ -39,13 +40,9 @@ def _headers(archive: DataFrame) -> DataFrame:
     return describe_headers(first_lines)
 
 
-def _per_sheet(sheets: Sequence[Sheet], value: Callable[[Sheet], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("sheet") == sheet.name, value(sheet)) for sheet in sheets))
-
-
 def header_columns(archive: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
     """A row per header field of every file: its text, its column name and its staging column."""
-    staging_names = _per_sheet(sheets, lambda sheet: F.map_from_arrays(required_names(sheet), F.lit(sheet.columns)))
+    staging_names = per_sheet(sheets, lambda sheet: F.map_from_arrays(required_names(sheet), F.lit(sheet.columns)))
     fields = _headers(archive).select("*", F.posexplode("names").alias("index", "column_name"))
     return fields.select(
         "file_name",
@@ -58,7 +55,7 @@ def header_columns(archive: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
 
 def audit_files(archive: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
     """A row per file that accounts for all its lines: blank, ragged or staged."""
-    required = _per_sheet(sheets, required_names)
+    required = per_sheet(sheets, required_names)
     layouts = _headers(archive).select(
         "file_name",
         "sheet",
@@ -75,49 +72,28 @@ def audit_files(archive: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
         F.count_if(is_data & (F.col("shape") == BLANK)).alias("blank_lines"),
         F.count_if(is_data & (F.col("shape") == RAGGED)).alias("ragged_lines"),
     )
-    dropped = _per_sheet(sheets, lambda sheet: F.lit(0) if sheet.positional else F.col("ragged_lines"))
+    dropped = per_sheet(sheets, lambda sheet: F.lit(0) if sheet.positional else F.col("ragged_lines"))
     staged = F.when(F.col("accepted"), F.col("data_lines") - F.col("blank_lines") - dropped).otherwise(0)
     return counts.withColumn("staged_rows", staged)
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
-    """Write the archived files into ``folder``.
+def restore_files(archive: DataFrame, folder: str, parts: int | None = None, subfolders: Sequence[str] = ()) -> None:
+    """Write the archived files into the new ``folder``, in the form that the CSV import reads.
+
+    All lines are sorted into even stretches, so no task has to write all of a huge file. Each file
+    becomes a labelled folder of parts, one for each stretch that it reaches, which all start with its header.
 
-    A file of more than ``lines_per_part`` lines becomes a folder of parts that each start with the
-    header, so that no task has to write all of a huge file. By default a task gets about four parts.
+    Args:
+        parts: How many stretches to make. By default Spark sizes them.
+        subfolders: Further columns, constant within a file, to group the files by.
     """
-    spark = archive.sparkSession
-    if lines_per_part is None:
-        lines_per_part = min(max(archive.count() // (4 * task_count(spark)), _MIN_PART_LINES), _MAX_PART_LINES)
-    summaries = sized(_file_summaries(archive).withColumn("parts", F.ceil(F.col("line_count") / lines_per_part)))
-    headers = summaries.select(
-        "file_name",
-        F.explode(F.sequence(F.lit(1), "parts")).alias("part"),
-        F.col("header_id").alias("line_id"),
-        F.col("header").alias("line"),
-    )
-    part = F.least(F.width_bucket("line_id", "header_id", "last_id", "parts"), F.col("parts"))
-    bodies = (
-        lookup_join(archive, summaries, "file_name", spread_by=["line_id"])
-        .where(F.col("line_id") != F.col("header_id"))
-        .select("file_name", part.alias("part"), "line_id", "line")
-    )
-    written = f"{scratch_dir(spark, 'restore')}/parts"
-    parts = union_all([headers, bodies]).repartition("file_name", "part")
-    ordered = parts.sortWithinPartitions("file_name", "part", "line_id").drop("line_id")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_name", "part").text(written)
-    _give_parts_their_names(spark, written, folder)
-
-
-def _give_parts_their_names(spark: SparkSession, written: str, folder: str) -> None:
-    files.make_folder(spark, folder)
-    for partition in files.list_names(spark, written):
-        if not partition.startswith("file_name="):
-            continue
-        target = f"{folder}/{unquote(partition.removeprefix('file_name='))}"
-        parts = files.list_names(spark, f"{written}/{partition}")
-        for part in parts:
-            source = f"{written}/{partition}/{part}"
-            (text_file,) = files.list_names(spark, source)
-            part_name = f"/part-{int(part.removeprefix('part=')):08d}.csv" if len(parts) > 1 else ""
-            files.move(spark, f"{source}/{text_file}", target + part_name)
+    lines = lookup_join(archive, sized(_file_summaries(archive)), "file_name", spread_by=["line_id"])
+    order = [*subfolders, "file_name", "line_id"]
+    stretches = lines.repartitionByRange(*([parts] if parts else []), *order).sortWithinPartitions(*order)
+    stretches = stretches.withColumns({"part": F.format_string("%08d", F.spark_partition_id()), "place": place_in_task()})
+    line, header = F.struct("line_id", "line"), F.struct(F.col("header_id").alias("line_id"), F.col("header").alias("line"))
+    lacks_header = (F.col("place") == 0) & (F.col("line_id") != F.col("header_id"))
+    labels = [*subfolders, "file_name", "part"]
+    headed = stretches.select(*labels, F.inline(F.when(lacks_header, F.array(header, line)).otherwise(F.array(line))))
+    ordered = headed.sortWithinPartitions(*labels, "line_id").drop("line_id")
+    ordered.write.option("maxRecordsPerFile", 0).partitionBy(*labels).text(folder)

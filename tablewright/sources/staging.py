@@ -32,6 +32,10 @@ class Staging:
         """The main export of a sheet."""
         return self._open(sheet.table, sheet.staged_types)
 
+    def with_rows(self, sheet: Sheet, rows: DataFrame) -> Staging:
+        """The same tables, but for the main export of one sheet."""
+        return Staging(lambda name: rows if name == sheet.table else self._read(name))
+
     def check(self, sheets: Iterable[Sheet]) -> None:
         """Fail now, before anything is written, if a main export lacks a declared column."""
         for sheet in sheets:

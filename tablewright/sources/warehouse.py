@@ -2,7 +2,8 @@
 
 Overwriting a Parquet folder in place destroys the table if the job dies, and cannot be done by a
 job that reads the table. So every write goes to a new folder, and a small numbered JSON note then
-lists the folders that make up the table. A folder that no note lists is never read.
+lists the folders that make up the table, each with any of its files that a merge has superseded.
+A folder that no note lists is never read.
 """
 
 from __future__ import annotations
@@ -13,40 +14,29 @@ from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import files
 from tablewright.operators.frames import count_rows
 
-_SHARD_FOLDER = "shard="
-# A shard is written by up to this many tasks, or by more if adaptive execution finds them too big.
-_WRITERS_PER_SHARD = 32
+FILE = "_file"
 
-
-@dataclass(frozen=True)
-class Shards:
-    """Partitions a table by runs of ``2 ** run_bits`` consecutive keys, in ``count`` folders at most.
-
-    Changes to neighbouring keys, such as recent order numbers, then touch only a few folders.
-    """
-
-    key: str
-    run_bits: int = 16
-    count: int = 4096
-
-    def number(self) -> Column:
-        return F.pmod(F.shiftright(self.key, self.run_bits), F.lit(self.count))
+Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """The name and column types of a stored table; ``optional`` columns default to null."""
+    """The name and column types of a stored table; ``optional`` columns default to null.
+
+    A table with a ``key`` is written in its order, so that each file holds one range of keys. A merge
+    then rewrites only the files with a key that it changes, and none at all for new keys.
+    """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
-    shards: Shards | None = None
+    key: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
@@ -110,13 +100,26 @@ class Warehouse:
         """What the writers of a table noted along with their writes, the latest value per label."""
         return self._state(name).get("labels", {})
 
-    def read(self, name: str, shards: Collection[int] | None = None) -> DataFrame:
-        """A table, or some of its shards. Later writes don't change what the result reads."""
+    def read(self, name: str, only: Collection[str] | None = None) -> DataFrame:
+        """A table, or ``only`` some of its files. Later writes don't change what the result reads."""
         state = self._state(name)
         if not state:
             raise FileNotFoundError(f"{self.root} has no table {name}")
-        folders = [folder for folder in state["folders"] if _belongs_to(folder, shards)]
-        return self.spark.read.schema(state["schema"]).parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
+        paths = (f"{self.root}/{name}/{path}" for path in (state["folders"] if only is None else only))
+        rows = self.spark.read.schema(state["schema"]).parquet(*paths)
+        superseded = ", ".join(f"'{file}'" for names in state["folders"].values() for file in names)
+        return rows.where(f"_metadata.file_name NOT IN ({superseded})") if superseded and only is None else rows
+
+    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows from the lowest to the highest of ``keys``, each with its ``FILE``. Other files are skipped."""
+        lowest, highest = keys.agg(F.min(table.key), F.max(table.key)).first()
+        located = self.read(table.name).withColumn(FILE, F.substring_index("_metadata.file_path", "/", -2))
+        return located.where(F.col(table.key).between(F.lit(lowest), F.lit(highest)))
+
+    def files_holding(self, table: Table, keys: DataFrame) -> set[str]:
+        """The files that have a row with one of ``keys``."""
+        stored = self.read_near(table, keys).select(table.key, FILE).distinct()
+        return files_of(stored.join(keys.select(table.key).distinct(), table.key, "left_semi"))
 
     def row_counts(self, names: Collection[str]) -> DataFrame:
         """The ``row_count`` of each ``table_name``, counted from its files."""
@@ -125,7 +128,7 @@ class Warehouse:
     def create_if_absent(self, table: Table) -> None:
         """Make a table readable, as an empty one, before its first rows arrive."""
         if not self.exists(table.name):
-            self.commit(table, [], {})
+            self.commit(table, {}, {})
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by ``rows``, with the columns that they have, and read it back."""
@@ -138,18 +141,25 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, **labels) -> None:
         """Add rows to a table, creating it if need be."""
-        self.commit(table, self._folders_to_extend(table) + self._write(table, rows), labels)
-
-    def replace_shards(self, table: Table, shards: Collection[int] | None, rows: DataFrame, **labels) -> None:
-        """Make ``rows`` the whole content of ``shards`` (``None`` for all) and leave the others unread."""
-        kept = [folder for folder in self._folders_to_extend(table) if not _belongs_to(folder, shards)]
-        self.commit(table, kept + self._write(table, rows), labels)
+        self.commit(table, self._folders_to_extend(table) | self._write(table, rows), labels)
+
+    def replace_files(self, table: Table, replaced: Collection[str], rows: DataFrame, **labels) -> None:
+        """Put ``rows`` in place of all rows of some files, and leave the other files unread."""
+        folders = self._folders_to_extend(table)
+        for folder, name in (file.split("/") for file in replaced):
+            folders[folder].append(name)
+        for folder in {file.split("/")[0] for file in replaced}:
+            stored = files.list_names(self.spark, f"{self.root}/{table.name}/{folder}")
+            if len(folders[folder]) == sum(name.endswith(".parquet") for name in stored):
+                del folders[folder]
+        self.commit(table, folders | self._write(table, rows), labels)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that many appends have spread over many small folders."""
-        self.replace_shards(table, None, self.read(table.name))
+        """Rewrite a table that many appends and merges have spread over many folders."""
+        self._require_same_columns(table)
+        self.replace(table, self.read(table.name))
 
-    def commit(self, table: Table, folders: list[str], labels: dict) -> None:
+    def commit(self, table: Table, folders: Folders, labels: dict) -> None:
         """The last step of every write: make fully written ``folders`` the content of the table."""
         entry = {"schema": table.schema, "folders": folders, "labels": self.labels(table.name) | labels}
         self._journal(table.name).add(entry)
@@ -161,7 +171,7 @@ class Warehouse:
 
     def unused_folders(self, name: str) -> list[str]:
         """Replaced and abandoned writes, for the owner of the storage to expire while no job runs."""
-        used = {folder.partition("/")[0] for folder in self._state(name).get("folders", [])}
+        used = self._state(name).get("folders", {})
         found = files.list_names(self.spark, f"{self.root}/{name}")
         return [f"{self.root}/{name}/{folder}" for folder in found if folder.startswith("rows-") and folder not in used]
 
@@ -171,31 +181,24 @@ class Warehouse:
     def _state(self, name: str) -> dict:
         return self._journal(name).latest()
 
-    def _folders_to_extend(self, table: Table) -> list[str]:
+    def _require_same_columns(self, table: Table) -> None:
         state = self._state(table.name)
         if state and state["schema"] != table.schema:
             raise ValueError(f"{table.name} is stored as ({state['schema']}), not as ({table.schema})")
-        return state.get("folders", [])
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"rows-{uuid.uuid4().hex}"
-        path = f"{self.root}/{table.name}/{folder}"
-        rows = table.conform(rows)
-        if table.shards is None:
-            rows.write.parquet(path)
-            return [folder]
-        writer = F.pmod(F.xxhash64(*table.columns), F.lit(_WRITERS_PER_SHARD))
-        dealt = rows.withColumns({"shard": table.shards.number(), "_writer": writer})
-        dealt.hint("rebalance", "shard", "_writer").drop("_writer").write.parquet(path, partitionBy="shard")
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, path) if name.startswith(_SHARD_FOLDER)]
-
-
-def shards_holding(table: Table, rows: DataFrame) -> set[int] | None:
-    """The shards that the keys of ``rows`` fall in, ``Shards.count`` at most; ``None`` if unsharded."""
-    if table.shards is None:
-        return None
-    return {row[0] for row in rows.select(table.shards.number()).distinct().collect()}
-
-
-def _belongs_to(folder: str, shards: Collection[int] | None) -> bool:
-    return shards is None or int(folder.rpartition(_SHARD_FOLDER)[2]) in shards
+
+    def _folders_to_extend(self, table: Table) -> Folders:
+        self._require_same_columns(table)
+        return self._state(table.name).get("folders", {})
+
+    def _write(self, table: Table, rows: DataFrame) -> Folders:
+        folder, rows = f"rows-{uuid.uuid4().hex}", table.conform(rows)
+        if table.key:
+            # The hash lets the rows of one hot key spread over several tasks.
+            rows = rows.repartitionByRange(table.key, F.xxhash64(*table.columns))
+        rows.write.parquet(f"{self.root}/{table.name}/{folder}")
+        return {folder: []}
+
+
+def files_of(located: DataFrame) -> set[str]:
+    """The files that rows from ``read_near`` lie in."""
+    return {row[0] for row in located.select(FILE).dropna().distinct().collect()}

@@ -38,9 +38,9 @@ class Batch:
     def is_applied_to(self, table: Table) -> bool:
         return self.label.items() <= self.warehouse.labels(table.name).items()
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, **labels) -> None:
         if not self.is_applied_to(table):
-            self.warehouse.append(table, rows, **self.label)
+            self.warehouse.append(table, rows, **self.label, **labels)
 
 
 @contextmanager

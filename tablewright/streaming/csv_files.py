@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.operators.lookups import next_id
 from tablewright.runtime import concurrently
-from tablewright.sources.csv_import import ParsedExport, problems_table, read_lines, staging_table
+from tablewright.sources.csv_import import (
+    LAST_ROW,
+    NAME_LABEL,
+    Delivery,
+    default_patterns,
+    problems_table,
+    read_lines,
+    staging_table,
+)
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.warehouse import Warehouse
 from tablewright.streaming.batches import Batch, file_stream, start_stream
@@ -17,18 +26,17 @@ def stage_arriving_files(folder: str, sheet: Sheet, warehouse: Warehouse, every:
     Files must appear in ``folder`` whole. ``src_row`` continues in the order of arrival.
     """
     spark, staged, problems = warehouse.spark, staging_table(sheet), problems_table(sheet)
+    patterns = default_patterns([sheet])
 
     def apply(batch: Batch) -> None:
-        export = ParsedExport(batch.rows, sheet, folder)
+        arrived = Delivery(batch.rows, folder, [sheet], patterns)
+        before = warehouse.labels(staged.name).get(LAST_ROW) or next_id(warehouse.read(staged.name), "src_row") - 1
+        rows, last_row = arrived.rows(sheet, start=before + 1), {LAST_ROW: before + arrived.row_count()}
         concurrently(
-            spark,
-            [
-                lambda: batch.append(staged, export.rows(start=warehouse.read(staged.name).count() + 1)),
-                lambda: batch.append(problems, export.problems()),
-            ],
+            spark, [lambda: batch.append(staged, rows, **last_row), lambda: batch.append(problems, arrived.problems(sheet))]
         )
 
     warehouse.create_if_absent(staged)
     warehouse.create_if_absent(problems)
-    lines = read_lines(file_stream(spark), f"{folder}/{sheet.name}_*")
+    lines = read_lines(file_stream(spark), f"{folder}/{{,{NAME_LABEL},*/{NAME_LABEL}}}{patterns[sheet.name]}")
     return start_stream(lines, warehouse, staged.name, apply, every, has_state=False)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.convert import MICROS_PER_DAY, floor_div, utc_day
 from tablewright.functions.text import match_key, trim_text
+from tablewright.operators.joins import salt_counts, salts_of
 from tablewright.operators.lookups import Lookup, resolve
 from tablewright.operators.validation import MALFORMED
 from tablewright.operators.versions import last_per_key
@@ -20,7 +21,7 @@ from tablewright.plans.catch_up import extend_lookup
 from tablewright.plans.migration import stored_members
 from tablewright.plans.model import FEED_VERSION, ORDER_RULES
 from tablewright.sources.sheets import Sheet
-from tablewright.sources.warehouse import Shards, Table, Warehouse, shards_holding
+from tablewright.sources.warehouse import Table, Warehouse
 from tablewright.streaming.batches import Batch, file_stream, start_stream
 
 LINE_LOG = Table(
@@ -46,7 +47,7 @@ CURRENT_ORDERS = Table(
         "versions": "bigint",
         "first_exported_at": "timestamp",
     },
-    shards=Shards("order_id"),
+    key="order_id",
 )
 FEED_QUALITY = Table(
     "order_feed_quality",
@@ -94,15 +95,15 @@ def track_current_orders(orders: DataFrame, warehouse: Warehouse, every: str | N
     def apply(batch: Batch) -> None:
         if batch.is_applied_to(CURRENT_ORDERS):
             return
-        shards = shards_holding(CURRENT_ORDERS, batch.rows)
+        touched = warehouse.files_holding(CURRENT_ORDERS, batch.rows)
         merged = last_per_key(
-            warehouse.read(CURRENT_ORDERS.name, shards).unionByName(batch.rows),
+            warehouse.read(CURRENT_ORDERS.name, touched).unionByName(batch.rows),
             "order_id",
             FEED_VERSION,
             F.sum("versions").alias("all_versions"),
             F.min("first_exported_at").alias("earliest"),
         ).withColumns({"versions": F.col("all_versions"), "first_exported_at": F.col("earliest")})
-        warehouse.replace_shards(CURRENT_ORDERS, shards, merged, **batch.label)
+        warehouse.replace_files(CURRENT_ORDERS, touched, merged, **batch.label)
 
     warehouse.create_if_absent(CURRENT_ORDERS)
     records = ORDER_RULES.accepted(orders).withColumns(
@@ -154,14 +155,23 @@ def monitor_order_feed(orders: DataFrame, warehouse: Warehouse, every: str | Non
 
 
 def match_new_clients(
-    orders: DataFrame, users: DataFrame, warehouse: Warehouse, every: str | None = None, salts: int = 8
+    orders: DataFrame,
+    users: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    orders_like: DataFrame | None = None,
 ) -> StreamingQuery:
     """Pair order records with client accounts of that name that were exported within a day of them.
 
     The join key holds a two-day period, so a record meets only the state of its own time, and a
-    salt, so one busy client's orders spread over ``salts`` keys. An account is copied to every salt
-    of the two periods that it can reach. Keep ``salts`` the same when restarting.
+    salt. Names that are hot in ``orders_like``, a stored table of typical orders, get salts by their
+    share of the rows and the number of tasks, and only their accounts are copied. The salts are chosen
+    at the first start and stored with the table, since the stream's state is keyed by them.
     """
+    if not warehouse.exists(CLIENT_MATCHES.name):
+        names = orders_like and orders_like.select(match_key("client_name").alias("client_key")).dropna()
+        warehouse.commit(CLIENT_MATCHES, {}, {"salts": salt_counts(names, "client_key") if names else {}})
+    salts = salts_of("client_key", warehouse.labels(CLIENT_MATCHES.name)["salts"])
     period_length = 2 * MICROS_PER_DAY
     exported = F.unix_micros("exported_at")
     placed = orders.where(F.isnotnull("client_name")).select(
@@ -170,15 +180,15 @@ def match_new_clients(
         exported.alias("ordered_at"),
         match_key("client_name").alias("client_key"),
         floor_div(exported, period_length).alias("period"),
-        F.pmod(F.xxhash64("feed_id"), F.lit(salts)).cast("int").alias("salt"),
     )
+    placed = placed.withColumn("salt", F.pmod(F.xxhash64("order_feed_id"), salts).cast("int"))
     first_period = floor_div(F.col("joined_at") - MICROS_PER_DAY, period_length)
     accounts = (
         loads.clients(loads.user_records(users.where(F.isnotnull("full_name"))))
         .select(F.col("feed_id").alias("user_feed_id"), "login", "client_key", exported.alias("joined_at"))
         .dropDuplicates(["user_feed_id"])
         .withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
     matches = (
         placed.dropDuplicates(["order_feed_id"])
@@ -189,5 +199,4 @@ def match_new_clients(
     def apply(batch: Batch) -> None:
         batch.append(CLIENT_MATCHES, batch.rows)
 
-    warehouse.create_if_absent(CLIENT_MATCHES)
     return start_stream(CLIENT_MATCHES.conform(matches), warehouse, CLIENT_MATCHES.name, apply, every)

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright import files
 from tablewright.runtime import scratch_dir
+from tablewright.sources.line_archive import restore_files
 
 DELIVERIES = 2
 
 
 class DropFolder:
-    """A folder that receives the files waiting in ``outbox``, a share at a time."""
+    """A folder that receives the deliveries waiting in ``outbox``, each as one folder."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -32,6 +33,14 @@ class DropFolder:
         dealt.write.partitionBy("delivery").parquet(folder.outbox)
         return folder
 
+    @classmethod
+    def of_archive(cls, archive: DataFrame) -> DropFolder:
+        """Deal archived CSV files over the deliveries, each file whole."""
+        folder = cls(archive.sparkSession)
+        dealt = archive.withColumn("delivery", F.pmod(F.xxhash64("file_name"), F.lit(DELIVERIES)))
+        restore_files(dealt, folder.outbox, subfolders=["delivery"])
+        return folder
+
     def deliver(self, deliveries_left: int) -> None:
         waiting = [name for name in files.list_names(self._spark, self.outbox) if not name.startswith("_")]
         for name in waiting[::deliveries_left]:

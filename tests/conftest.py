@@ -39,6 +39,8 @@ def as_if_large(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -76,14 +78,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture(scope="session")
-def job_inputs(spark, sample_data, untidy_dir, empty_dir) -> dict[str, tuple[SparkSession, str]]:
+def job_inputs(spark, untidy_dir, empty_dir) -> dict[str, tuple[SparkSession, str]]:
     """The arguments of a job, for each of the shops that jobs are tried on."""
     far_from_utc = {"spark.sql.session.timeZone": "Pacific/Auckland"}
-    return {
-        "sample": (spark.newSession(), str(sample_data / "sf0.001")),
+    inputs = {
         "untidy": (session_with(spark, LARGE_DATA_SETTINGS | far_from_utc), untidy_dir),
         "empty": (spark.newSession(), empty_dir),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        inputs["sample"] = spark.newSession(), f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return inputs
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -93,6 +97,7 @@ def job_results(request, job_inputs):
     On small inputs a job mostly waits for Spark to plan, so one at a time would leave the cores idle.
     """
     cases = [item.callspec.params for item in request.session.items if {"job", "shop"} <= set(item.fixturenames)]
+    cases = [case for case in cases if case["shop"] in job_inputs]
     pool = ThreadPoolExecutor(4)
 
     def run(job: str, shop: str):

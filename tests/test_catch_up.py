@@ -41,11 +41,23 @@ def test_the_newest_valid_record_stands_however_late_an_older_one_arrives(caught
     assert orders == {1: (10, 2), 2: (None, 3), 3: (None, None), 5: (30, 5), 70000: (None, None)}
 
 
-def test_lines_follow_their_orders_and_other_shards_are_not_rewritten(keyed, caught_up):
+def test_lines_follow_their_orders(caught_up):
     lines = bag(StoredShop(caught_up).lines(), "order_id", "article", "quantity")
     assert lines == Counter([(2, "a", 1), (3, "B", 4), (5, "E", 1), (5, "A", 2), (70000, "A", 7)])
-    (before,), (after,) = (warehouse.read("order_lines", {1}).inputFiles() for warehouse in (keyed, caught_up))
-    assert before.partition("order_lines")[2] == after.partition("order_lines")[2]
+
+
+def test_rows_far_from_any_change_stay_in_their_files(as_if_large, small_dir, tmp_path):
+    staging, warehouse = Staging.in_folder(as_if_large, small_dir), Warehouse(as_if_large, str(tmp_path))
+    unchanged = {"products": "article_key = 'b'", "sales_orders": "order_id = 70000", "order_lines": "order_id = 70000"}
+
+    def files() -> list[Counter]:
+        return [bag(warehouse.read(name).where(rows), "_metadata.file_path") for name, rows in unchanged.items()]
+
+    Migration(staging, warehouse, unique_keys=True).run()
+    before = files()
+    catch_up.catch_up(staging, warehouse)
+    assert all(before)
+    assert files() == before
 
 
 def test_merged_rows_refer_only_to_rows_that_exist(caught_up):

@@ -3,56 +3,38 @@ from __future__ import annotations
 from collections import Counter
 
 from tablewright.jobs import repair
-from tablewright.jobs.expected import expected_sql
-from tablewright.plans.model import PRODUCT_LOOKUPS, PRODUCT_SHEET, SHEETS
-from tablewright.repair.corrections import TYPO_RARITY, with_corrections
+from tablewright.plans.model import PRODUCT_SHEET
+from tablewright.repair.corrections import with_corrections
 from tests import shops
-from tests.support import bag, duckdb_over, frame, mapping
-
-TABLES = shops.untidy_shop()
-TABLES["stg_products"].append((1000, *shops.product("A&<B", price="1,5", category=" Кукллы")))
-
-
-def corrections_by_hand(folder: str) -> list[tuple]:
-    with duckdb_over(folder) as database:
-        groups, suggestions, commas, members = (
-            database.sql(expected_sql(job)).fetchall()
-            for job in ("lookup_typo_groups", "suggest_client_matches", "decimal_comma_prices", "lookup_names")
-        )
-    columns = {lookup.table: lookup.column for lookup in PRODUCT_LOOKUPS}
-    spelling = {(lookup, name.lower()): name for lookup, name in members}
-    rows = {(lookup, name): count for lookup, name, count, _, _ in groups}
-    renamed = {("client_name", name): meant for name, _, meant, candidates, _ in suggestions if candidates == 1}
-    for lookup, name, count, leader, _ in groups:
-        if count * TYPO_RARITY <= rows[lookup, leader]:
-            renamed[columns[lookup], name] = spelling[lookup, leader]
-
-    found = [("stg_products", row, "price", old, old.replace(",", "."), "decimal_comma") for row, old, _ in commas]
-    for sheet in SHEETS:
-        for row, *cells in TABLES[sheet.table]:
-            for column, old in zip(sheet.columns, cells):
-                if new := renamed.get((column, old and old.strip(" ").lower())):
-                    found.append((sheet.table, row, column, old, new, "typo"))
-    return found
-
-
-def test_proposals_and_the_migration_that_applies_them(spark, tmp_path_factory):
-    folder = shops.write_shop(tmp_path_factory.mktemp("typed"), TABLES)
-    expected = corrections_by_hand(folder)
-    assert {"price", "category", "client_name"} <= {column for _, _, column, *_ in expected}
-    assert bag(repair.propose_corrections(spark, folder)) == Counter(expected)
-
-    changes = {(table, row, column): new for table, row, column, _, new, _ in expected}
-    retyped = {
-        sheet.table: [
-            (row, *(changes.get((sheet.table, row, column), old) for column, old in zip(sheet.columns, cells)))
-            for row, *cells in TABLES[sheet.table]
-        ]
-        for sheet in SHEETS
+from tests.support import bag, frame, mapping
+
+# Made-up firms with their numbers of products. The typos among them are deliberate.
+MAKERS = {"Firm-100": 50, "Firm-101": 10, "Firm-111": 10, "Firm-211": 10, "Firm-10": 1}
+MAKERS |= {"Sunflower": 20, "Sunflowr": 2, "Sunflowe": 1, "Sunflow": 1, "Sunflaw": 1, "Acorn": 9, "Adorn": 8}
+PRICES = ["1019,50", "7,5", "1,414", "12,345 ", "1,2,3"]
+
+
+def test_only_unmistakable_typos_and_decimal_commas_are_corrected(spark, tmp_path):
+    products = [shops.product(f"M{n}", maker=maker) for n, maker in enumerate(Counter(MAKERS).elements())]
+    products += [shops.product(f"P{n}", price=price, maker="Acorn") for n, price in enumerate(PRICES)]
+    names = ["Ann Leeds", "Bob Marsh", "Rob Marsh", "Guest 100"]
+    orders = [shops.order(str(n), "P0, 1, P2, 1", client) for n, client in enumerate(["Ann Leds", "Cob Marsh", "Guest 101"])]
+    tables = {
+        "stg_products": [(row, *cells) for row, cells in enumerate(products)],
+        "stg_users": [(row, shops.CLIENT, name, "a@shop.test", shops.PASSWORD) for row, name in enumerate(names)],
+        "stg_orders": [(row, *cells) for row, cells in enumerate(orders)],
+    }
+    folder = shops.write_shop(tmp_path, tables)
+    assert bag(repair.propose_corrections(spark, folder), "column_name", "old_value", "new_value") == {
+        ("price", "1019,50", "1019.50"): 1,
+        ("price", "7,5", "7.5"): 1,
+        ("manufacturer", "Sunflowr", "Sunflower"): 2,
+        ("manufacturer", "Sunflowe", "Sunflower"): 1,
+        ("manufacturer", "Sunflow", "Sunflower"): 1,
+        ("client_name", "Ann Leds", "Ann Leeds"): 1,
     }
-    with duckdb_over(shops.write_shop(tmp_path_factory.mktemp("retyped"), retyped)) as database:
-        summary = database.sql(expected_sql("migrate_all")).fetchall()
-    assert bag(repair.migrate_corrected(spark, folder)) == Counter(summary)
+    counts = mapping(repair.migrate_corrected(spark, folder), "table_name", "row_count")
+    assert (counts["manufacturers"], counts["products"], counts["order_lines"]) == (9, len(products) - 3, 3)
 
 
 def test_a_correction_applies_only_to_the_value_that_it_was_made_for(spark, small):

@@ -65,8 +65,8 @@ def test_rows_keep_their_order_over_many_splits(spark, exports, tmp_path, settin
 def test_files_of_no_sheet_are_reported(exports, warehouse):
     (exports / "notes.txt").write_text("not an export")
     assert imported(exports, warehouse) == {}
-    csv_import.report_stray_files(str(exports), [GUESTS], warehouse)
-    assert mapping(warehouse.read("stray_files"), "file_name", "reason") == {"notes.txt": "unknown_sheet"}
+    delivery = csv_import.Delivery.in_folder(warehouse.spark, str(exports), [GUESTS], {"guests": "guests_*"})
+    assert mapping(delivery.stray_files(), "file_name", "reason") == {"notes.txt": "unknown_sheet"}
 
 
 def test_a_mistyped_folder_does_not_empty_the_staging_table(exports, warehouse):
@@ -75,13 +75,19 @@ def test_a_mistyped_folder_does_not_empty_the_staging_table(exports, warehouse):
     assert not warehouse.exists(GUESTS.table)
 
 
-def test_a_large_archived_file_is_restored_in_parts(spark, exports, warehouse):
-    lines = ["Full name;Door-code", *(f"guest;{number}" for number in range(1, 120))]
-    archived = [(number**2, "guests_1.csv", line) for number, line in enumerate(lines)]
-    archive = frame(spark, archived[::-1], "line_id bigint, file_name string, line string")
-    restore_files(archive, str(exports), lines_per_part=10)
-    assert len(list(exports.glob("guests_1.csv/part-*"))) == 12
-    assert imported(exports, warehouse) == {number: ("guest", str(number)) for number in range(1, 120)}
+@pytest.mark.parametrize("parts", [1, 12])
+def test_a_large_archived_file_is_restored_in_even_parts_and_keeps_its_line_numbers(spark, exports, warehouse, parts):
+    lines = ["ragged" if number % 211 == 0 else f"\ufeffguest;{number}" for number in range(2, 3_001)]
+    archived = [(number**2, "guests_1.csv", line) for number, line in enumerate(["Full name;Door-code", *lines[:-1]])]
+    archived.append((2**62, "guests_1.csv", lines[-1]))
+    restore_files(frame(spark, archived[::-1], "line_id bigint, file_name string, line string"), f"{exports}/new", parts)
+    sizes = [len(part.read_text().splitlines()) for part in exports.rglob("*.txt")]
+    assert len(sizes) == parts
+    assert max(sizes) < 1.5 * 3_000 / parts
+
+    kept = [tuple(line.split(";")) for line in lines if line != "ragged"]
+    assert imported(exports / "new", warehouse) == dict(enumerate(kept, start=1))
+    assert problems(warehouse) == Counter(("guests_1.csv", line, "ragged_line", "ragged") for line in range(211, 3_001, 211))
 
 
 def test_exported_text_comes_back_unchanged(spark, exports):

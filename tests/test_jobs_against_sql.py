@@ -18,11 +18,13 @@ CHECKED_BY_PROPERTIES = {
     "propose_normal_form",
     "stream_lookup_keys",
 }
+CASES = [(shop, job) for shop in ("sample", "untidy", "empty") for job in jobs_with_sql()]
 
 
-@pytest.mark.parametrize("job", jobs_with_sql())
-@pytest.mark.parametrize("shop", ["sample", "untidy", "empty"])
+@pytest.mark.parametrize(("shop", "job"), CASES)
 def test_job_matches_its_sql(job_results, job_inputs, shop, job):
+    if shop not in job_inputs:
+        pytest.skip("TEST_DATA_DIR is not set")
     with duckdb_over(job_inputs[shop][1]) as database:
         actual = database.from_arrow(job_results[job, shop].result())
         expected = database.from_arrow(database.sql(expected_sql(job)).to_arrow_table())

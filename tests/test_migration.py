@@ -51,7 +51,7 @@ def test_checks_say_the_same_before_and_after_migrating(small, migrated):
     for check in (constraints.duplicate_keys, constraints.orphans):
         assert bag(check(before)) == bag(check(after))
     for check in (reconciliation.load_balance, reconciliation.monthly_totals):
-        assert bag(check(small, before)) == bag(check(small, after))
+        assert bag(check(small)) == bag(check(small, migrated))
 
 
 def test_a_missing_column_stops_the_run_before_anything_is_written(spark, small_dir, warehouse):

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from tablewright.plans import loads
+from tablewright.plans.extracts import flat_orders
+from tablewright.plans.migration import Migration
 from tablewright.plans.model import CATEGORY, ORDER_RULES, ORDER_SHEET, PRODUCT_SHEET
 from tablewright.plans.shop import StagedShop, StoredShop
+from tablewright.quality import constraints, reconciliation
 from tablewright.reports import sales
+from tablewright.sources.staging import Staging
+from tablewright.sources.warehouse import Warehouse
 from tests.support import plan_of
 
 
@@ -37,3 +45,31 @@ def test_repeated_keys_are_reduced_before_the_shuffle(small):
 
 def test_top_products_are_chosen_in_each_task_before_the_shuffle(keyed):
     assert "row_number(), 3, Partial" in plan_of(sales.top_products(StoredShop(keyed)))
+
+
+def migrate(staging: Staging, folder: str) -> None:
+    Migration(staging, Warehouse(staging.rows(ORDER_SHEET).sparkSession, folder)).run()
+
+
+PASSES_OVER_ORDERS = {
+    "migration": migrate,
+    "load_balance": lambda staging, _: reconciliation.load_balance(staging).collect(),
+    "monthly_totals": lambda staging, _: reconciliation.monthly_totals(staging).collect(),
+    "orphans": lambda staging, _: constraints.orphans(StagedShop(staging)).collect(),
+    "order_totals": lambda staging, _: sales.order_totals(StagedShop(staging)).collect(),
+    "flat_orders": lambda staging, _: flat_orders(StagedShop(staging)).collect(),
+}
+
+
+@pytest.mark.parametrize("name", PASSES_OVER_ORDERS)
+def test_the_orders_are_scanned_three_times_at_most_without_broadcasts(as_if_large, small_dir, tmp_path, name):
+    scans, staging = as_if_large.sparkContext.accumulator(0), Staging.in_folder(as_if_large, small_dir)
+
+    @F.udf("boolean")
+    def count_first_row(src_row: int) -> bool:
+        scans.add(int(src_row == 1))
+        return True
+
+    watched = staging.with_rows(ORDER_SHEET, staging.rows(ORDER_SHEET).where(count_first_row("src_row")))
+    PASSES_OVER_ORDERS[name](watched, str(tmp_path))
+    assert 1 <= scans.value <= 3

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tablewright.jobs import streams
 from tablewright.jobs.expected import expected_sql
-from tablewright.plans.model import MANUFACTURER, ORDER_SHEET, PRODUCT_SHEET
+from tablewright.plans.model import MANUFACTURER, ORDER_SHEET, PRODUCT_SHEET, USER_SHEET
 from tablewright.sources.sheets import Sheet
 from tablewright.streaming import feeds
 from tablewright.streaming.batches import BATCH_SIZE_SETTING
@@ -112,3 +112,14 @@ def test_streamed_names_keep_known_ids_and_get_the_next_free_ones(spark, sample_
     new = sorted(found for name, found in ids.items() if name not in known)
     assert new and new == [(len(known) + step, True) for step in range(1, len(new) + 1)]
     assert all(found == (known[name], False) for name, found in ids.items() if name in known)
+
+
+def test_only_hot_clients_are_salted_and_a_restart_keeps_the_salts(spark, small, warehouse):
+    (orders, order_deliveries), (users, user_deliveries) = (arriving(spark, small, sheet) for sheet in (ORDER_SHEET, USER_SHEET))
+    typical = spark.range(300).selectExpr("if(id < 150, 'Cy Ito', string(id)) AS client_name")
+    for deliveries, orders_like in ((order_deliveries, typical), (user_deliveries, None)):
+        for deliver in deliveries:
+            deliver()
+        feeds.match_new_clients(orders, users, warehouse, orders_like=orders_like).awaitTermination()
+    assert warehouse.labels("new_client_matches")["salts"] == {"cy ito": 32}
+    assert bag(warehouse.read("new_client_matches")) == {(30, 10, "5", "cy@shop.test"): 1}

@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 
 from tablewright import runtime
-from tablewright.sources.warehouse import Journal, Shards, Table, shards_holding
+from tablewright.sources.warehouse import Journal, Table, Warehouse
 from tests.support import FailingWarehouse, Outage, session_with
 
 NUMBERS = Table("numbers", {"id": "bigint"})
-SHARDED = Table("numbers", {"id": "bigint"}, shards=Shards("id", run_bits=2))
+KEYED = Table("numbers", {"id": "bigint"}, key="id")
 
 
 def stored(warehouse) -> list[int]:
@@ -34,12 +34,21 @@ def test_an_uncommitted_write_is_never_read(spark, warehouse, write):
     assert stored(warehouse) == [0, 1]
 
 
-def test_replacing_shards_leaves_the_files_of_others_and_can_empty_one(spark, warehouse):
-    warehouse.replace(SHARDED, spark.range(-4, 12))
-    untouched = set(warehouse.read("numbers", {0}).inputFiles())
-    warehouse.replace_shards(SHARDED, shards_holding(SHARDED, spark.range(7, 9)), spark.range(5, 6))
-    assert stored(warehouse) == [*range(-4, 4), 5]
-    assert untouched < set(warehouse.read("numbers").inputFiles())
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(as_if_large, tmp_path):
+    warehouse, step = Warehouse(as_if_large, str(tmp_path)), 2**27
+    warehouse.replace(KEYED, as_if_large.range(-4 * step, 12 * step, step))
+    assert warehouse.files_holding(KEYED, as_if_large.range(12 * step, 20 * step, 2**16)) == set()
+    assert warehouse.files_holding(KEYED, as_if_large.range(1, 99)) == set()
+
+    touched = warehouse.files_holding(KEYED, as_if_large.range(7 * step, 9 * step, step))
+    assert sorted(row.id // step for row in warehouse.read("numbers", touched).collect()) == list(range(4, 12))
+    untouched = warehouse.files_holding(KEYED, as_if_large.range(-step, step, step))
+    warehouse.replace_files(KEYED, touched, as_if_large.range(5 * step, 6 * step, step))
+    assert stored(warehouse) == [number * step for number in (*range(-4, 4), 5)]
+    assert untouched < warehouse.files_holding(KEYED, warehouse.read("numbers"))
+
+    warehouse.replace_files(KEYED, untouched, as_if_large.range(0))
+    assert (stored(warehouse), len(warehouse.unused_folders("numbers"))) == ([5 * step], 1)
 
 
 def test_compacting_keeps_rows_and_labels(spark, warehouse):
