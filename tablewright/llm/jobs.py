@@ -34,10 +34,13 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into 40 shards of near equal size, and list each one's place and checksum."""
-    return with_shards(_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).select(
+    # With these taken first, nothing needs the texts once they are measured, so they are never shuffled.
+    digests = {"size": stored_size("text"), "text_crc32": F.crc32(or_empty("text").cast("binary"))}
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumns(digests)
+    return with_shards(docs, SHARDS).select(
         "doc_id",
-        stored_size("text").alias("size"),
-        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
