@@ -39,7 +39,9 @@ _KEY = pa.struct({"id": pa.int64(), "tie": pa.int64()})
 _STRETCH = pa.schema({"key": _KEY, "start": pa.int64(), "stop": pa.int64(), "text": pa.binary(), "anchor": pa.int64()})
 _SPANS = "array<struct<start: long, stop: long>>"
 
-_TEXT_BYTES_PER_BUCKET = 16 << 20
+_PIECES_PER_BUCKET = 1 << 19
+# Buckets land on tasks at random, so a task should get several to even out.
+_BUCKETS_PER_TASK = 8
 _INDEXED_BYTES = 1 << 18
 _CUT_BYTES = 1 << 21
 # An anchor that one batch has more often than this is crowded, and is not sent to one task to be counted.
@@ -75,7 +77,8 @@ def remove_repeated_passages(
         size = doubtful.agg(F.sum(F.length("text"))).first()[0] or 0
         if repeats and not size:
             break
-        buckets = max(task_count(docs.sparkSession), math.ceil(size / _TEXT_BYTES_PER_BUCKET * 64 / stride))
+        pieces = 2 * size / stride
+        buckets = max(_BUCKETS_PER_TASK * task_count(docs.sparkSession), math.ceil(pieces / _PIECES_PER_BUCKET))
         stretches = _Pass(least_bytes, stride, buckets, pieces_per_anchor).run(doubtful)
         repeats.append(stretches.where(F.isnull("text")))
         doubtful = stretches.where(F.isnotnull("text")).select("key", "text", "start")
@@ -110,7 +113,7 @@ class _Pass:
         texts = texts.withColumn("row", F.xxhash64("key", "start", F.length("text")))
         # What a batch decides alone depends on its rows. Sorted, they are the same when a task is retried.
         anchors = texts.select("row", "text").sortWithinPartitions("row").mapInArrow(self._deal, "bucket long, pieces binary")
-        by_bucket = anchors.repartition(self.buckets, "bucket").groupBy("bucket")
+        by_bucket = anchors.repartition(tasks, "bucket").groupBy("bucket")
         shared = by_bucket.applyInArrow(lambda bucket: self._shared(bucket), "row long, pieces binary")
         wanted = checkpointed(shared.groupBy("row").agg(F.collect_list("pieces").alias("pieces")))
 
