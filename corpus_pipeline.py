@@ -33,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, null being empty, keep one row: the longest, then the first by id."""
+    """Of texts equal but for white space, null being empty, keep one row: the longest, then the first by id."""
     return drop_exact_duplicates(docs)
 
 

@@ -77,7 +77,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 100 bytes that occurs earlier, and sum up what each document loses."""
-    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    lengths = F.transform("removed", lambda span: span["stop"] - span["start"])
+    removed_bytes = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
     return remove_repeated_passages(_table(spark, data_dir, "documents"), least_bytes=100).select(
         "doc_id",
         "n_bytes",

@@ -86,10 +86,11 @@ class LanguageModel:
             stop = min(start + _CHUNK, borders[-1])
             buckets = _buckets(letters[start : stop + len(gap) - 1], len(table))
             vectors = sum(table.take(row, axis=0) for row in buckets)
+            subwords = sum((row > 0).view(np.uint8) for row in buckets)
             first, last = np.searchsorted(borders, start, "right") - 1, np.searchsorted(borders, stop)
             cuts = np.maximum(borders[first:last] - start, 0)
             sums[first:last] += np.add.reduceat(vectors, cuts)
-            counts[first:last] += np.add.reduceat(sum((row > 0).view(np.uint8) for row in buckets), cuts, dtype=np.int32)
+            counts[first:last] += np.add.reduceat(subwords, cuts, dtype=np.int32)
         return sums / np.maximum(counts, 1)[:, None] @ output, counts > 0
 
     def predict(self, texts: pa.Array) -> pa.StructArray:

@@ -120,7 +120,8 @@ class Mixture:
         while True:
             is_full = (weight > 0) & (limit <= weight * level)
             unspent = F.sum("source_size") * float(self.budget) - F.sum(F.when(is_full, limit).otherwise(0.0))
-            full, raised = sources.agg(F.count_if(is_full), F.try_divide(unspent, F.sum(F.when(~is_full, weight)))).first()
+            open_weight = F.sum(F.when(~is_full, weight))
+            full, raised = sources.agg(F.count_if(is_full), F.try_divide(unspent, open_weight)).first()
             if raised is None or full == full_before:
                 return sources.select("pool", "source_size", F.least(limit, weight * level).alias("target"))
             level, full_before = max(level, raised), full
@@ -129,7 +130,8 @@ class Mixture:
         """Per source: its complete epochs, and the last key that the unfinished epoch takes."""
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = self._targets(drawn).withColumn("epochs", epochs)
-        left_over = targets.select("pool", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("left_over"))
+        unfilled = F.col("target") - F.col("epochs") * F.col("source_size")
+        left_over = targets.select("pool", unfilled.alias("left_over"))
 
         blocks = sorted_blocks(drawn.groupBy("pool", "draw").agg(F.sum("size").alias("size")), ["pool", "draw"])
         summed = running_within(blocks, "pool", ["draw"], F.sum, F.col("size"), "before")

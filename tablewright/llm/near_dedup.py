@@ -75,7 +75,8 @@ class Banding:
             for texts in text_chunks(batch["text"], _CHUNK_BYTES):
                 bags = ShingleBags(texts, self.shingle_words)
                 borders = np.arange(len(texts) + 1) * self.registers * _REGISTER_BYTES
-                signatures.append(pc.if_else(bags.sizes > 0, binary_array(bags.signatures(self.registers), borders), None))
+                packed = binary_array(bags.signatures(self.registers), borders)
+                signatures.append(pc.if_else(bags.sizes > 0, packed, None))
             yield batch.drop_columns("text").append_column("signature", pa.concat_arrays(signatures))
 
     def verify_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +87,8 @@ class Banding:
                 pairs = batch[start:stop]
                 texts = pa.concat_arrays([pairs["left_text"], pairs["right_text"]]).dictionary_encode()
                 bags = ShingleBags(texts.dictionary, self.shingle_words)
-                yield pairs.select(["left", "right"]).filter(self._similar(bags, *texts.indices.to_numpy().reshape(2, -1)))
+                left, right = texts.indices.to_numpy().reshape(2, -1)
+                yield pairs.select(["left", "right"]).filter(self._similar(bags, left, right))
 
     def screen_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each member that has a plausible partner in its tile."""
@@ -183,9 +185,8 @@ def _classes(docs: DataFrame, banding: Banding, id_column: str, text_column: str
 def _with_stretches(sketches: DataFrame, count: int, registers: int) -> DataFrame:
     """One row for each stretch of a signature, with its number as ``band`` and its hash as ``bucket``."""
     size = registers * _REGISTER_BYTES
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.lit(count - 1)), lambda band: F.xxhash64(band, F.substring("signature", band * size + 1, size))
-    )
+    bands = F.sequence(F.lit(0), F.lit(count - 1))
+    hashes = F.transform(bands, lambda band: F.xxhash64(band, F.substring("signature", band * size + 1, size)))
     return sketches.select("*", F.posexplode(hashes).alias("band", "bucket")).drop("signature")
 
 
@@ -211,7 +212,8 @@ def _links_to_leaders(members: DataFrame, suspects: DataFrame, banding: Banding)
 
 def _with_hope(unsettled: DataFrame, sketches: DataFrame, banding: Banding) -> DataFrame:
     """The members, with their sketches, that share enough registers with other classes to be plausible."""
-    described = checkpointed(sketches.join(unsettled.select("node", "class").distinct(), "node").dropDuplicates(["node"]))
+    classes = unsettled.select("node", "class").distinct()
+    described = checkpointed(sketches.join(classes, "node").dropDuplicates(["node"]))
     registers = _with_stretches(described, banding.registers, 1).select("bucket", "node", "class")
     shared = _in_mixed_buckets(registers, F.col("class")).groupBy("node").count()
     hopeful = described.join(shared.where(F.col("count") >= banding.least_agreement), "node", "left_semi")

@@ -36,7 +36,8 @@ class SpanClassifier:
 
     def accepts(self, kind: str, seen: tuple[int, ...]) -> bool:
         """Whether a candidate is personal data. One that no labeler speaks for never is."""
-        return kind in self.weights and 1 in seen[: len(LABELERS)] and sigmoid(self.weights[kind] @ seen) > self.threshold
+        has_support = kind in self.weights and 1 in seen[: len(LABELERS)]
+        return has_support and sigmoid(self.weights[kind] @ seen) > self.threshold
 
     def spans(self, text: str) -> list[Span]:
         """All base spans, and the accepted candidates that overlap no other span, by start and then kind."""
@@ -82,7 +83,9 @@ def train(docs: DataFrame, text_column: str = "text") -> SpanClassifier:
     return SpanClassifier(reliabilities, weights)
 
 
-def with_spans(docs: DataFrame, classifier: SpanClassifier, text_column: str = "text", name: str = "spans") -> DataFrame:
+def with_spans(
+    docs: DataFrame, classifier: SpanClassifier, text_column: str = "text", name: str = "spans"
+) -> DataFrame:
     """Add the personal data in each whole text: a list of ``kind``, ``start``, ``end`` and ``base``.
 
     Places are code points, the end exclusive. Spans are ordered by start, and by kind on a tie. Null
@@ -111,4 +114,5 @@ def redact(docs: DataFrame, classifier: SpanClassifier, text_column: str = "text
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts = (text.as_py() or "" for batch in batches for text in batch["text"])
     counts = Counter((span.kind, evidence(text, span)) for text in texts for span in candidates(text))
-    yield pa.RecordBatch.from_pylist([dict(zip(_TALLY.names, (*seen, count))) for seen, count in counts.items()], _TALLY)
+    rows = [{"kind": kind, "evidence": seen, "count": count} for (kind, seen), count in counts.items()]
+    yield pa.RecordBatch.from_pylist(rows, _TALLY)

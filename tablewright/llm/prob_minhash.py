@@ -110,7 +110,8 @@ def _shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray
     starts, ends = np.flatnonzero(np.diff(_IN_WORD[content], prepend=False, append=False)).reshape(-1, 2).T
     # A word's polynomial hash is a difference of prefix sums, shifted back by where the word starts.
     sums = np.cumsum((content + np.uint64(1)) * np.cumprod(np.full(len(content), GOLDEN_RATIO)))
-    word_hashes = scramble((sums[ends - 1] - sums[starts - 1]) * np.cumprod(np.full(len(content), _INVERSE_RATIO))[starts])
+    shifts = np.cumprod(np.full(len(content), _INVERSE_RATIO))
+    word_hashes = scramble((sums[ends - 1] - sums[starts - 1]) * shifts[starts])
 
     word_counts = np.diff(np.searchsorted(starts, borders))
     padded_starts = offsets_of(word_counts + words)

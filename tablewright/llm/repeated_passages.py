@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,19 +31,17 @@ from tablewright.llm.arrays import binary_array, bytes_of, chunk_borders, offset
 from tablewright.llm.columns import ROW_KEY, id_of, or_empty, row_key
 from tablewright.llm.execution import checkpointed, on_all_cores, ship_package
 from tablewright.llm.run_length_index import RunLengthIndex
+from tablewright.llm.stretches import STRETCH, cut_out, fold_copies, places_of, repeats, stretches
 from tablewright.operators.frames import union_all
 from tablewright.runtime import task_count
 
-_KEY = pa.struct({"id": pa.int64(), "tie": pa.int64()})
-# Bytes ``start`` to ``stop`` of a document: with their text if still in doubt, without if they are a repeat.
-_STRETCH = pa.schema({"key": _KEY, "start": pa.int64(), "stop": pa.int64(), "text": pa.binary(), "anchor": pa.int64()})
 _SPANS = "array<struct<start: long, stop: long>>"
 
 _PIECES_PER_BUCKET = 1 << 19
 # Buckets land on tasks at random, so a task should get several to even out.
 _BUCKETS_PER_TASK = 8
 _INDEXED_BYTES = 1 << 18
-_CUT_BYTES = 1 << 21
+_FETCHED_BYTES = 1 << 21
 # An anchor that one batch has more often than this is crowded, and is not sent to one task to be counted.
 _CROWDED_IN_BATCH = 32
 
@@ -72,21 +70,20 @@ def remove_repeated_passages(
     ship_package(docs.sparkSession)
     text = or_empty(text_column)
     texts = on_all_cores(docs.select(row_key(id_column, text), text.cast("binary")).toDF("key", "text"))
-    doubtful, repeats = texts.withColumn("start", F.lit(0).cast("long")), []
+    doubtful, found = texts.withColumn("start", F.lit(0).cast("long")), []
     for stride in _strides(least_bytes):
         size = doubtful.agg(F.sum(F.length("text"))).first()[0] or 0
-        if repeats and not size:
+        if found and not size:
             break
         pieces = 2 * size / stride
         buckets = max(_BUCKETS_PER_TASK * task_count(docs.sparkSession), math.ceil(pieces / _PIECES_PER_BUCKET))
-        stretches = _Pass(least_bytes, stride, buckets, pieces_per_anchor).run(doubtful)
-        repeats.append(stretches.where(F.isnull("text")))
-        doubtful = stretches.where(F.isnotnull("text")).select("key", "text", "start")
-
-    spans = union_all(repeats).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    cut = texts.join(spans, "key", "left").mapInArrow(
-        _cut_out, f"key {ROW_KEY}, n_bytes long, removed {_SPANS}, kept binary"
-    )
+        outcome = _Pass(least_bytes, stride, buckets, pieces_per_anchor).run(doubtful)
+        found.append(outcome.where(F.isnull("text")))
+        doubtful = outcome.where(F.isnotnull("text")).select("key", "text", "start")
+
+    spans = union_all(found).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    schema = f"key {ROW_KEY}, n_bytes long, removed {_SPANS}, kept binary"
+    cut = texts.join(spans, "key", "left").mapInArrow(cut_out, schema)
     return cut.select(id_of(F.col("key")).alias(id_column), "n_bytes", "removed", "kept")
 
 
@@ -109,25 +106,29 @@ class _Pass:
 
     def run(self, texts: DataFrame) -> DataFrame:
         """The repeats in ``texts``, and the distinct pieces of crowded anchors, which stay in doubt."""
-        tasks, schema = task_count(texts.sparkSession), from_arrow_schema(_STRETCH)
+        tasks, schema = task_count(texts.sparkSession), from_arrow_schema(STRETCH)
         texts = texts.withColumn("row", F.xxhash64("key", "start", F.length("text")))
         # What a batch decides alone depends on its rows. Sorted, they are the same when a task is retried.
-        anchors = texts.select("row", "text").sortWithinPartitions("row").mapInArrow(self._deal, "bucket long, pieces binary")
-        by_bucket = anchors.repartition(tasks, "bucket").groupBy("bucket")
-        shared = by_bucket.applyInArrow(lambda bucket: self._shared(bucket), "row long, pieces binary")
+        in_order = texts.select("row", "text").sortWithinPartitions("row")
+        anchors = in_order.mapInArrow(self._deal, "bucket long, pieces binary").repartition(tasks, "bucket")
+        shared = anchors.groupBy("bucket").applyInArrow(lambda bucket: self._shared(bucket), "row long, pieces binary")
         wanted = checkpointed(shared.groupBy("row").agg(F.collect_list("pieces").alias("pieces")))
 
         pieces = texts.join(wanted, "row").sortWithinPartitions("row").mapInArrow(self._fetch, schema)
+        grouped = pieces.withColumn("group", self._meeting_place()).repartition(tasks, "group")
+        return checkpointed(grouped.sortWithinPartitions("group").mapInArrow(self._compare, schema))
+
+    def _meeting_place(self) -> Column:
+        """Pieces meet by anchor, and those of crowded anchors by text. Known repeats only pass through."""
         without_anchor = F.when(F.isnull("text"), F.xxhash64("key")).otherwise(F.xxhash64("text"))
-        pieces = pieces.withColumn("group", F.coalesce("anchor", without_anchor))
-        return checkpointed(pieces.repartition(tasks, "group").sortWithinPartitions("group").mapInArrow(self._compare, schema))
+        return F.coalesce("anchor", without_anchor)
 
     def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Where each piece stands, packed into one row for each bucket of anchors."""
         for batch in batches:
             pieces = find_pieces(*bytes_of(batch["text"]), self.window, self.stride)
             pieces["row"] = batch["row"].to_numpy()[pieces["row"]]
-            _, first, of_piece, counts = np.unique(pieces["anchor"], return_index=True, return_inverse=True, return_counts=True)
+            _, first, of_piece, counts = np.unique_all(pieces["anchor"])
             # One piece tells the anchor's bucket that it is crowded. The others may go anywhere.
             pieces["crowded"] = scattered = counts[of_piece] > _CROWDED_IN_BATCH
             scattered[first] = False
@@ -144,30 +145,25 @@ class _Pass:
         return pa.Table.from_batches([_packed_by(pieces["row"], pieces, "row")])
 
     def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut the wanted pieces from their texts. Those of crowded anchors go on without an anchor."""
+        """Cut the wanted pieces from their texts, and fold the identical ones of each chunk."""
         for batch in batches:
-            content, borders = bytes_of(batch["text"])
             packed, pack_borders = bytes_of(batch["pieces"].flatten())
-            pieces = packed.view(PIECE)
-            rows = np.repeat(pc.list_parent_indices(batch["pieces"]).to_numpy(), np.diff(pack_borders) // PIECE.itemsize)
+            pieces, pack_sizes = packed.view(PIECE), np.diff(pack_borders) // PIECE.itemsize
+            rows = np.repeat(pc.list_parent_indices(batch["pieces"]).to_numpy(), pack_sizes)
             lengths = pieces["windows"].astype(np.int64) + self.window - 1
             # Should two texts have one row hash, each is also asked for the other's pieces, which may not fit.
-            fitting = np.flatnonzero(pieces["start"] + lengths <= np.diff(borders)[rows])
-            for start, stop in chunk_borders(lengths[fitting], _CUT_BYTES):
+            fitting = np.flatnonzero(pieces["start"] + lengths <= pc.binary_length(batch["text"]).to_numpy()[rows])
+            for start, stop in chunk_borders(lengths[fitting], _FETCHED_BYTES):
                 part = fitting[start:stop]
-                starts = pieces["start"][part]
-                texts = binary_array(content[ranges(borders[rows[part]] + starts, lengths[part])], offsets_of(lengths[part]))
-                anchors = pa.array(pieces["anchor"][part].view(np.int64), mask=pieces["crowded"][part])
-                starts = batch["start"].to_numpy()[rows[part]] + starts
-                yield from _fold_copies(_stretches(batch["key"].take(rows[part]), starts, starts + lengths[part], texts, anchors))
+                yield from fold_copies(_with_texts(batch, rows[part], pieces[part], lengths[part]))
 
     def _compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Settle batches that are sorted by ``group``, holding back the group that may go on in the next."""
         held = None
         for batch in batches:
-            yield batch.filter(batch["text"].is_null()).select(_STRETCH.names).cast(_STRETCH)
+            yield batch.filter(batch["text"].is_null()).select(STRETCH.names).cast(STRETCH)
             pieces = batch.filter(batch["text"].is_valid())
-            pieces, copies = _fold_copies(pieces if held is None else pa.concat_batches([held, pieces]))
+            pieces, copies = fold_copies(pieces if held is None else pa.concat_batches([held, pieces]))
             yield copies
             if len(pieces):
                 last_group = np.searchsorted(pieces["group"].to_numpy(), pieces["group"][-1].as_py())
@@ -178,11 +174,12 @@ class _Pass:
 
     def _settle(self, pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Index the anchors that have several distinct pieces, a bounded number of bytes at a time."""
-        pieces = pieces.select(_STRETCH.names).cast(_STRETCH)
+        pieces = pieces.select(STRETCH.names).cast(STRETCH)
         yield pieces.filter(pieces["anchor"].is_null())
         pieces = pieces.filter(pieces["anchor"].is_valid())
         opens = opens_run(pieces["anchor"].to_numpy())
-        pieces = pieces.filter(~(opens & np.roll(opens, -1)))
+        is_alone = opens & np.roll(opens, -1)
+        pieces = pieces.filter(~is_alone)
         firsts = np.append(np.flatnonzero(opens_run(pieces["anchor"].to_numpy())), len(pieces))
         sizes = np.diff(offsets_of(pc.binary_length(pieces["text"]).to_numpy())[firsts])
         for start, stop in chunk_borders(sizes, _INDEXED_BYTES):
@@ -192,72 +189,28 @@ class _Pass:
         """The windows of ``pieces`` that match one with an earlier place in the corpus."""
         content, borders = bytes_of(pieces["text"])
         partners, lengths = RunLengthIndex(content, borders).matching_statistics()
+        # Long matches chain all occurrences of a window together, so the end of the chain names its string.
         string = roots_of(np.where(lengths >= self.window, partners, np.arange(len(content))))
-        places = ranges(_places(pieces), np.diff(borders))
+        places = ranges(places_of(pieces), np.diff(borders))
         earliest = places.copy()
         np.minimum.at(earliest, string, places)
         later = np.flatnonzero(places > earliest[string])
         keys = pieces["key"].take(np.searchsorted(borders, later, "right") - 1)
-        return _repeats(keys, places[later], places[later] + self.window)
+        return repeats(keys, places[later], places[later] + self.window)
 
 
 def _packed_by(keys: np.ndarray, pieces: np.ndarray, name: str) -> pa.RecordBatch:
+    """One row for each distinct key, with its pieces as bytes. Spark then moves few rows instead of many."""
     order = np.argsort(keys)
     firsts = np.flatnonzero(opens_run(keys[order]))
     packs = binary_array(pieces.take(order).view(np.uint8), np.append(firsts, len(keys)) * PIECE.itemsize)
     return pa.record_batch({name: keys[order[firsts]], "pieces": packs})
 
 
-def _stretches(keys: pa.Array, starts: np.ndarray, stops: np.ndarray, texts: pa.Array, anchors: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch([keys, starts, stops, texts, anchors], _STRETCH.names).cast(_STRETCH)
-
-
-def _places(pieces: pa.RecordBatch) -> np.ndarray:
-    """Numbers in the order of the corpus: the rank of each piece's document, then its start in 32 bits."""
-    ids, ties = (pieces["key"].field(name).to_numpy() for name in ("id", "tie"))
-    order, ranks = np.lexsort((ties, ids)), np.empty(len(pieces), np.int64)
-    ranks[order] = np.cumsum(opens_run(ids[order]) | opens_run(ties[order]))
-    return ranks << 32 | pieces["start"].to_numpy()
-
-
-def _merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each maximal run of overlapping or touching spans, which span opens it and where it stops."""
-    order = np.argsort(starts, kind="stable")
-    reach = np.maximum.accumulate(stops[order])
-    opens = starts[order] > np.append(-1, reach)[:-1]
-    return order[opens], reach[np.roll(opens, -1)]
-
-
-def _repeats(keys: pa.Array, places: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
-    firsts, stops = _merged(places, stops)
-    nothing = pa.nulls(len(firsts))
-    return _stretches(keys.take(firsts), places[firsts] & 0xFFFFFFFF, stops & 0xFFFFFFFF, nothing, nothing)
-
-
-def _fold_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The earliest of each set of identical pieces, in their given order, and the others as repeats."""
-    forms, places = pieces["text"].dictionary_encode().indices.to_numpy(), _places(pieces)
-    order = np.lexsort((places, forms))
-    earliest = order[opens_run(forms[order])]
-    later = np.flatnonzero(places > places[earliest][forms])
-    lengths = pc.binary_length(pieces["text"]).to_numpy()
-    return pieces.take(np.sort(earliest)), _repeats(pieces["key"].take(later), places[later], (places + lengths)[later])
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start, stop in chunk_borders(pc.binary_length(whole["text"]).to_numpy(), _CUT_BYTES):
-            batch = whole[start:stop]
-            content, borders = bytes_of(batch["text"])
-            rows = np.repeat(np.arange(len(batch)), pc.fill_null(pc.list_value_length(batch["spans"]), 0).to_numpy())
-            starts, stops = (batch["spans"].flatten().field(name).to_numpy() for name in ("start", "stop"))
-            firsts, stops = _merged(rows << 32 | starts, rows << 32 | stops)
-            rows, starts, stops = rows[firsts], starts[firsts], stops & 0xFFFFFFFF
-
-            cuts = np.column_stack([borders[rows] + starts, borders[rows] + stops]).ravel()
-            stays = np.repeat(np.arange(len(cuts) + 1) % 2 == 0, np.diff(cuts, prepend=0, append=len(content)))
-            span_borders = np.searchsorted(rows, np.arange(len(batch) + 1))
-            kept = binary_array(content[stays], borders - offsets_of(stops - starts)[span_borders])
-            spans = pa.StructArray.from_arrays([starts, stops], ["start", "stop"])
-            removed = pa.ListArray.from_arrays(span_borders.astype(np.int32), spans)
-            yield pa.record_batch({"key": batch["key"], "n_bytes": np.diff(borders), "removed": removed, "kept": kept})
+def _with_texts(batch: pa.RecordBatch, rows: np.ndarray, pieces: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+    """The ``pieces`` of the batch's ``rows`` as stretches. Those of crowded anchors go on without an anchor."""
+    content, borders = bytes_of(batch["text"])
+    texts = binary_array(content[ranges(borders[rows] + pieces["start"], lengths)], offsets_of(lengths))
+    anchors = pa.array(pieces["anchor"].astype(np.int64), mask=pieces["crowded"].copy())
+    starts = batch["start"].to_numpy()[rows] + pieces["start"]
+    return stretches(batch["key"].take(rows), starts, starts + lengths, texts, anchors)

@@ -149,7 +149,8 @@ class Tokenizer:
         subtrees = text_chunks(words.dictionary.take(order), _TRIE_BYTES)
         encoded = pa.concat_arrays([_NO_LISTS, *map(self._encode_words, subtrees)])
         per_word = encoded.take(np.argsort(order)[words.indices.to_numpy()])
-        return pa.ListArray.from_arrays(per_word.offsets.take(np.searchsorted(word_borders, text_borders)), per_word.values)
+        first_words = np.searchsorted(word_borders, text_borders)
+        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
 
     def _decode_lists(self, lists: pa.ListArray) -> pa.Array:
         ids = pc.fill_null(lists.flatten(), self._unknown).to_numpy()
@@ -168,7 +169,8 @@ class Tokenizer:
         if self._byte_ids:
             spelt = [[self._byte_ids[byte] for byte in chr(~code).encode()] for code in pieces[lacking].tolist()]
         else:
-            spelt = [[self._unknown] * opens for opens in ((pieces[lacking - 1] >= 0) | np.isin(lacking, borders)).tolist()]
+            opens_a_run = (pieces[lacking - 1] >= 0) | np.isin(lacking, borders)
+            spelt = [[self._unknown] if opens else [] for opens in opens_a_run.tolist()]
         widths = np.ones(len(pieces), np.int64)
         widths[lacking] = list(map(len, spelt))
         ids = np.repeat(pieces, widths).astype(np.int32)

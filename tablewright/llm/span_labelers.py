@@ -27,7 +27,9 @@ _ORDINARY_WORDS = frozenset(
     general group hospital hotel inc institute international license limited museum national new park policy privacy
     public reserved rights road school service software square states street terms the united university""".split()
 )
-_STREET_WORDS = frozenset("ave avenida avenue boulevard calle drive lane place rd road rue street strasse straße".split())
+_STREET_WORDS = frozenset(
+    "ave avenida avenue boulevard calle drive lane place rd road rue street strasse straße".split()
+)
 _MAIL_PROVIDERS = frozenset("aol gmail gmx hotmail icloud orange outlook proton web yahoo yandex".split())
 _ROLE_MAILBOXES = ("admin", "info", "noreply", "no-reply", "sales", "support", "webmaster")
 # Leading digits of American Express, Visa, Mastercard and Discover cards.
@@ -43,7 +45,9 @@ _CUES = {
     "phone": frozenset("call cell fax mobile phone tel telefon telephone teléfono téléphone".split()),
     "national_id": frozenset("security ssn taxpayer".split()),
     "address": frozenset("address adresse dirección home live lives living resides".split()),
-    "name": frozenset("contact dear dr frau herr madame monsieur mr mrs ms name patient prof señor señora signed".split()),
+    "name": frozenset(
+        "contact dear dr frau herr madame monsieur mr mrs ms name patient prof señor señora signed".split()
+    ),
 }
 _OTHER_NUMBERS = frozenset("build invoice isbn item order part release serial sku token tracking version".split())
 _PERSON_VERBS = frozenset("asked lives replied said says told works wrote".split())
@@ -185,7 +189,9 @@ def words_before(mention: Mention) -> int:
 def word_after(mention: Mention) -> int:
     """Context: a person does something, while a quantity has a unit."""
     following = _words(mention.after)[:1]
-    return int(not _PERSON_VERBS.isdisjoint(following)) if mention.kind == "name" else -(not _UNITS.isdisjoint(following))
+    if mention.kind == "name":
+        return int(not _PERSON_VERBS.isdisjoint(following))
+    return -(not _UNITS.isdisjoint(following))
 
 
 # Each labeler with the reliability that it is credited with before any data is seen.

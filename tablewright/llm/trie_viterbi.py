@@ -55,7 +55,8 @@ class WordTrie:
         self.characters = np.append(0, characters[new])
         self.leaves = np.searchsorted(new, borders[1:])
         stretch_starts = np.searchsorted(new, borders[:-1:_WORDS_PER_STRETCH])
-        self.steps = np.append(0, np.arange(len(new)) - np.repeat(stretch_starts, np.diff(stretch_starts, append=len(new))))
+        stretch_sizes = np.diff(stretch_starts, append=len(new))
+        self.steps = np.append(0, np.arange(len(new)) - np.repeat(stretch_starts, stretch_sizes))
         # A node's parent is the last node before it that is one level higher.
         size = len(new) + 1
         by_level = np.sort(np.append(0, new - starts[new] + 1) * size + np.arange(size))
@@ -92,7 +93,9 @@ class Segmenter:
         sources, targets, pieces = self._lattice(trie)
         gains = self._scores[np.maximum(pieces, -1)]
         forward = np.append(0, np.full(len(trie.parents) - 1, -np.inf))
-        last, back, counts = np.full(len(forward), -1), np.zeros(len(forward), np.int64), np.zeros(len(forward), np.int64)
+        # Of the best path to each node: its last piece, the node before that piece, and its number of pieces.
+        last = np.full(len(forward), -1)
+        back, counts = np.zeros((2, len(forward)), np.int64)
         for start, stop in pairwise(offsets_of(np.bincount(trie.steps[targets])).tolist()):
             edges = np.arange(start, stop)
             if self._follows_merges:
@@ -130,7 +133,7 @@ class Segmenter:
         return sources[order], targets[order], pieces[order]
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each pair may be neighbours. A table of fixed size holds judged pairs, the verdict in the last bit."""
+        """Whether each pair may be neighbours. A fixed table remembers judged pairs, the verdict in the last bit."""
         pairs = (left * len(self._scores) + right + 1) * ((left >= 0) & (right >= 0))
         judged = self._judged_pairs[pairs % _REMEMBERED_PAIRS]
         if len(new := np.flatnonzero(judged >> 1 != pairs)):

@@ -46,7 +46,8 @@ def test_pairs_at_the_threshold_pass_as_often_as_asked_and_unrelated_ones_hardly
     left = unit(draw.normal(size=(2_000, 256)))
     right = turned(left, 0.93, draw)
     passed = search.collisions(left, right) >= search.least_collisions
-    cells = [np.array(search.cells(pa.array(side.tolist()), pa.array([10**6] * 2_000)).to_pylist()) for side in (left, right)]
+    peers = pa.array([10**6] * 2_000)
+    cells = [np.array(search.cells(pa.array(side.tolist()), peers).to_pylist()) for side in (left, right)]
     assert (passed.diagonal() & (cells[0] == cells[1]).any(axis=1)).mean() >= 0.975
     assert passed.mean() < 0.001
 

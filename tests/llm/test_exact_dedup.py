@@ -32,7 +32,8 @@ def test_the_longest_and_then_the_first_of_equal_texts_stays(as_if_large):
     assert bag(found, "doc_id", "keep_id", "group_size", "kept") == Counter(
         [(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (4, 4, 1, True), (5, 5, 1, True)]
         + [(6, 8, 3, False), (7, 8, 3, False), (8, 8, 3, True)]
-        + [(9, 9, 3, True), (9, 9, 3, False), (None, 9, 3, False), (9, 9, 1, True), (10, 10, 1, True), (11, 11, 1, True)]
+        + [(9, 9, 3, True), (9, 9, 3, False), (None, 9, 3, False), (9, 9, 1, True)]
+        + [(10, 10, 1, True), (11, 11, 1, True)]
     )
 
 

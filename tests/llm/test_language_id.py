@@ -31,7 +31,8 @@ def test_held_out_documents_are_identified_and_kept(spark, sample_data):
 
 def test_odd_texts(spark, model):
     mostly_late = f"{prose(1, 2_000, 'aa')} {prose(2, 100_000, 'cc')}"
-    rows = [(1, None), (2, ""), (3, "12 + 34 🙂"), (4, prose(99, 8, "bb").upper()), (5, mostly_late), (None, prose(98, 8))]
+    rows = [(1, None), (2, ""), (3, "12 + 34 🙂"), (4, prose(99, 8, "bb").upper()), (5, mostly_late)]
+    rows += [(None, prose(98, 8))]
     docs = frame(spark, rows, DOCUMENT).withColumns(dict.fromkeys(["_language", "score"], F.lit("mine")))
     sure = pytest.approx(1, abs=0.05)
     assert model.languages == ("aa", "bb", "cc")

@@ -23,6 +23,7 @@ DEFINITIONS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a_@.-+ ()/é1", "b.c", "1.2.3", "0000255", "256", "00000", "4111111111111111"]
 MASKED = {
     "🙂 a.b@example.com, 10.0.0.255 and +1 (555) 555-0100": "🙂 <EMAIL>, <IP> and <PHONE>",
     "paid with 4111 1111 1111 1111.": "paid with <CARD>.",
@@ -46,14 +47,16 @@ def base_spans_by_definition(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in DEFINITIONS.items() for match in re.finditer(pattern, text))
     return sorted(((kind, *match.span()) for kind, match in matches if holds(kind, match[0])), key=lambda span: span[1])
 
 
 @settings(max_examples=2_000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_@.-+ ()/é1", "b.c", "1.2.3", "0000255", "256", "00000", "4111111111111111"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_base_spans_follow_their_definitions(parts):
     text = "".join(parts)
     assert sorted(span[:3] for span in candidates(text) if span.base) == sorted(base_spans_by_definition(text))
@@ -73,7 +76,8 @@ def test_looser_spans_are_added_and_clean_texts_are_left_alone(spark):
 
 def test_the_job_digests_the_base_spans(spark, sample_data):
     folder = sample_data / "sf0.001"
-    rows = jobs.personal_data_spans(spark, str(folder)).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rows = jobs.personal_data_spans(spark, str(folder)).join(docs, "doc_id")
     for row in rows.collect():
         expected = base_spans_by_definition(row.text)
         listed = ",".join(":".join(map(str, span)) for span in expected)

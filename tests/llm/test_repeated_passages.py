@@ -46,7 +46,8 @@ def test_copies_passages_crowded_lines_and_odd_rows(as_if_large):
     texts = [base, base, edited(base, range(0, 300, 25), "x"), None, "", passage[:99], passage[:100], passage[:101]]
     texts += [f"{prose(seed, 20)} {passage} {prose(-seed, 20)}" for seed in range(1, 60)]
     texts += [f"{prose(seed, 9)}{base[:size]}{prose(-seed, 9)}" for seed in range(100, 160) for size in (35, 52, 53)]
-    texts += ["a" * 300_000, "abcdefg" * 3_000, "ab" * 51, prose("long", 30_000) + base, passage[200:260], passage[260:320]]
+    texts += ["a" * 300_000, "abcdefg" * 3_000, "ab" * 51, prose("long", 30_000) + base]
+    texts += [passage[200:260], passage[260:320]]
     rows = [(number - 3, text) for number, text in enumerate(texts)]
     rows += [(None, passage), rows[0], *[(999, prose("twice", 40))] * 2]
     assert_like_brute_force(as_if_large, rows[::-1], 100, pieces_per_anchor=20)

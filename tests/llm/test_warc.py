@@ -34,7 +34,8 @@ def record(number: int, block: bytes) -> bytes:
 @pytest.mark.parametrize("pages", [PAGES, []], ids=["odd", "empty"])
 def test_pages_come_back_from_their_archives(as_if_large, tmp_path, pages):
     table = frame(as_if_large, pages, SCHEMA).withColumns(dict.fromkeys(["content", "record_id"], F.lit(0)))
-    table.toPandas().astype({"page_id": "Int64", "url": "string", "html": "string"}).to_parquet(tmp_path / "pages.parquet")
+    types = {"page_id": "Int64", "url": "string", "html": "string"}
+    table.toPandas().astype(types).to_parquet(tmp_path / "pages.parquet")
     listed = bag(jobs.archive_pages(as_if_large, str(tmp_path)))
     with duckdb_over(tmp_path) as database:
         assert listed == Counter(database.sql(sql_by_job()["archive_pages"]).fetchall())
