@@ -44,6 +44,7 @@ _INDEXED_BYTES = 1 << 18
 _FETCHED_BYTES = 1 << 21
 # An anchor that one batch has more often than this is crowded, and is not sent to one task to be counted.
 _CROWDED_IN_BATCH = 32
+_TASKS_PER_SALT = 256
 
 
 def remove_repeated_passages(
@@ -119,8 +120,12 @@ class _Pass:
         return checkpointed(grouped.sortWithinPartitions("group").mapInArrow(self._compare, schema))
 
     def _meeting_place(self) -> Column:
-        """Pieces meet by anchor, and those of crowded anchors by text. Known repeats only pass through."""
-        without_anchor = F.when(F.isnull("text"), F.xxhash64("key")).otherwise(F.xxhash64("text"))
+        """Pieces meet by anchor, and those of crowded anchors by text. Known repeats only pass through.
+
+        A line that is in every task's input is salted. What each salt leaves of it meets in a later pass.
+        """
+        salt = F.floor(F.spark_partition_id() / _TASKS_PER_SALT) if self.stride > 1 else F.lit(0)
+        without_anchor = F.when(F.isnull("text"), F.xxhash64("key")).otherwise(F.xxhash64("text", salt))
         return F.coalesce("anchor", without_anchor)
 
     def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

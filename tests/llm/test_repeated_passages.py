@@ -53,6 +53,12 @@ def test_copies_passages_crowded_lines_and_odd_rows(as_if_large):
     assert_like_brute_force(as_if_large, rows[::-1], 100, pieces_per_anchor=20)
 
 
+def test_a_line_in_every_document_is_found_across_salts(as_if_large, monkeypatch):
+    monkeypatch.setattr("tablewright.llm.repeated_passages._TASKS_PER_SALT", 1)
+    rows = [(number, f"{prose(number, 5)} {prose('line', 30)} {prose(-number, 5)}") for number in range(1, 300)]
+    assert_like_brute_force(as_if_large, rows, 100, pieces_per_anchor=2)
+
+
 @pytest.mark.parametrize("window", [3, 14])
 def test_texts_of_two_letters_with_short_windows(spark, window):
     draw = random.Random(window)
