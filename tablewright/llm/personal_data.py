@@ -1,8 +1,8 @@
 """Finding and masking personal data, with a span classifier that is trained by weak supervision.
 
 Well-formed e-mail addresses, IP addresses, card numbers and international phone numbers are always
-reported. For looser candidates, such as names, street addresses and local phone numbers, regex,
-gazetteer and context labelers vote. Their votes are counted over the whole corpus,
+reported. For looser candidates, such as names, street addresses, local phone numbers and access keys,
+regex, gazetteer and context labelers vote. Their votes are counted over the whole corpus,
 expectation-maximisation estimates how far each labeler can be trusted for each kind, and the resulting
 soft labels train the classifier that has the last word.
 """
@@ -62,8 +62,8 @@ class SpanClassifier:
 def train(docs: DataFrame, text_column: str = "text") -> SpanClassifier:
     """Learn from every candidate of every text; repeated rows count each time.
 
-    Only counts of distinct evidence are collected. With 7 kinds, 6 three-way votes and 4 traits they
-    are fewer than 82,000 rows for any corpus. A table without candidates gives a classifier that
+    Only counts of distinct evidence are collected. With 8 kinds, 6 three-way votes and 4 traits they
+    are fewer than 94,000 rows for any corpus. A table without candidates gives a classifier that
     reports base spans alone.
     """
     ship_package(docs.sparkSession)

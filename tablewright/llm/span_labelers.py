@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 # The kinds with a fixed definition come first.
-KINDS = ("email", "ip", "card", "phone", "national_id", "address", "name")
+KINDS = ("email", "ip", "card", "phone", "national_id", "credential", "address", "name")
 BASE_KINDS = KINDS[:4]
 
 # Common given names in English, French, German and Spanish.
@@ -35,6 +35,8 @@ _ROLE_MAILBOXES = ("admin", "info", "noreply", "no-reply", "sales", "support", "
 # Leading digits of American Express, Visa, Mastercard and Discover cards.
 _CARD_ISSUERS = ("34", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
 _CALLING_CODES = ("+1", "+33", "+34", "+39", "+41", "+43", "+44", "+49", "+52")
+# How the access keys of widely used services begin.
+_KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "sk_live_", "xoxb-")
 _UNASSIGNED_ADDRESSES = ("0.", "127.", "255.")
 
 # Words that announce each kind, words that announce some other number, and words that may follow.
@@ -44,12 +46,15 @@ _CUES = {
     "card": frozenset("amex card carte credit kreditkarte mastercard tarjeta visa".split()),
     "phone": frozenset("call cell fax mobile phone tel telefon telephone teléfono téléphone".split()),
     "national_id": frozenset("security ssn taxpayer".split()),
+    "credential": frozenset("apikey bearer key passwd password secret token".split()),
     "address": frozenset("address adresse dirección home live lives living resides".split()),
     "name": frozenset(
         "contact dear dr frau herr madame monsieur mr mrs ms name patient prof señor señora signed".split()
     ),
 }
-_OTHER_NUMBERS = frozenset("build invoice isbn item order part release serial sku token tracking version".split())
+_OTHER_NUMBERS = frozenset(
+    "build checksum commit hash invoice isbn item order part release serial sha sku token tracking version".split()
+)
 _PERSON_VERBS = frozenset("asked lives replied said says told works wrote".split())
 _UNITS = frozenset("bytes dollars eur euros kg km miles units usd".split())
 _CONTEXT_CHARS = 40
@@ -65,6 +70,11 @@ _LOCAL_PHONE = re.compile(
     r"(?<![0-9])(?:(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}|0[1-9](?:[ .][0-9]{2}){4})(?![0-9])"
 )
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+_KEY_CHARACTERS = string.ascii_letters + string.digits + "_-"
+_KEY = re.compile(r"[A-Za-z0-9_-]*+")
+_LEAST_KEY_LENGTH = 20
+_CHARACTER_RUN = re.compile(r"[0-9]+|[A-Z]?[a-z]+|[A-Z]+")
+_ASSIGNMENT = re.compile(r"""[=:] ?["']?\Z""")
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
 _ADDRESS = re.compile(rf"[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}")
 _NAME = re.compile(rf"({_CAPITALISED})(?:(?<=Mr|Ms|Dr)\.|(?<=Mrs)\.)? ({_CAPITALISED}(?: {_CAPITALISED}){{0,2}})")
@@ -95,7 +105,9 @@ def candidates(text: str) -> Iterator[Span]:
     yield from (Span("email", start, end, True) for start, end in _mail_addresses(text, _DOMAIN))
     if "[at]" in text or "(at)" in text:
         yield from (Span("email", start, end) for start, end in _mail_addresses(text, _MASKED_DOMAIN, gap=" "))
-    for number in _NUMBERS.finditer(text):
+    numbers = list(_NUMBERS.finditer(text))
+    yield from (Span("credential", start, end) for start, end in _long_keys(text, numbers))
+    for number in numbers:
         if address := _ADDRESS.match(text, number.start()):
             yield Span("address", *address.span())
         if number.end() - number.start() >= len("0.0.0.0"):
@@ -117,6 +129,17 @@ def _mail_addresses(text: str, domains: re.Pattern, gap: str = "") -> Iterator[t
             floor = cursor = domain.start() + 1
 
 
+def _long_keys(text: str, numbers: list[re.Match]) -> Iterator[tuple[int, int]]:
+    """The long runs of letters and digits around ``numbers``."""
+    end = 0
+    for number in numbers:
+        if number.start() >= end and number[0][0].isdigit():
+            start = end + len(text[end : number.start()].rstrip(_KEY_CHARACTERS))
+            end = _KEY.match(text, number.start()).end()
+            if end - start >= _LEAST_KEY_LENGTH:
+                yield start, end
+
+
 def _numeric_candidates(text: str, start: int, end: int) -> Iterator[Span]:
     for kind, pattern, least, most in (("ip", _IP, 4, 12), ("card", _CARD, 13, 19), ("phone", _PHONE, 7, 15)):
         for match in pattern.finditer(text, start, end):
@@ -143,6 +166,9 @@ def _passes_luhn(digits: str) -> bool:
 def _is_well_formed(kind: str, value: str) -> bool:
     if kind == "ip":
         return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in value.split("."))
+    if kind == "credential":
+        # Random characters change between digits, capitals and small letters far more often than words do.
+        return len(_CHARACTER_RUN.findall(value)) >= len(value) / 5
     digits = _digits(value)
     if kind == "card":
         return 14 <= len(digits) <= 19 and _passes_luhn(digits)
@@ -152,10 +178,15 @@ def _is_well_formed(kind: str, value: str) -> bool:
 
 
 def strict_format(mention: Mention) -> int:
-    """Regex: the value has its kind's exact form and checksum. Bare digits prove no phone number."""
+    """Regex: the value has its kind's exact form and checksum.
+
+    Bare digits prove no phone number, and random characters no credential unless they are assigned to a name.
+    """
     if mention.kind in ("name", "address") or mention.kind == "phone" and mention.value.isdigit():
         return 0
-    return 1 if mention.kind == "email" or _is_well_formed(mention.kind, mention.value) else -1
+    if mention.kind != "email" and not _is_well_formed(mention.kind, mention.value):
+        return -1
+    return int(mention.kind != "credential" or bool(_ASSIGNMENT.search(mention.before)))
 
 
 def inside_token(mention: Mention) -> int:
@@ -164,9 +195,9 @@ def inside_token(mention: Mention) -> int:
 
 
 def known_personal(mention: Mention) -> int:
-    """Gazetteer: given names, street words, mail providers, card issuers and calling codes."""
-    if mention.kind in ("card", "phone"):
-        return int(mention.value.startswith(_CARD_ISSUERS if mention.kind == "card" else _CALLING_CODES))
+    """Gazetteer: given names, street words, mail providers, card issuers, calling codes and key prefixes."""
+    if prefixes := {"card": _CARD_ISSUERS, "phone": _CALLING_CODES, "credential": _KEY_PREFIXES}.get(mention.kind):
+        return int(mention.value.startswith(prefixes))
     entries = {"name": _GIVEN_NAMES, "address": _STREET_WORDS, "email": _MAIL_PROVIDERS}.get(mention.kind, frozenset())
     return int(not entries.isdisjoint(_words(mention.value)))
 
@@ -182,7 +213,7 @@ def words_before(mention: Mention) -> int:
     """Context: the nearest telling one of the three words before the span."""
     for word in _words(mention.before)[:-4:-1]:
         if word in _CUES[mention.kind] or word in _OTHER_NUMBERS:
-            return -1 if word in _OTHER_NUMBERS else 1
+            return 1 if word in _CUES[mention.kind] else -1
     return 0
 
 

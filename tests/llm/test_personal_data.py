@@ -1,4 +1,4 @@
-"""All names, addresses and numbers here are made up for the tests."""
+"""All names, addresses, numbers and keys here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -32,12 +32,16 @@ MASKED = {
     "she lives at 12 Madeup Lane now": "she lives at <ADDRESS> now",
     "SSN: 123-45-6789": "SSN: <NATIONAL_ID>",
     "write to jo [at] example [dot] org": "write to <EMAIL>",
+    'token = "ab12cd34ef56ab78cd90ef12" here': 'token = "<CREDENTIAL>" here',
+    "use ghp_a1B2c3D4e5F6g7H8i9J0, please": "use <CREDENTIAL>, please",
 }
 CLEAN = [
     "The General Public License applies in New Madeupton.",
     "order 5555550123, version 1.2.3.400, token ab5555550123cd",
     "the number 4111111111111112 fails its checksum",
     "Kakimo Rano tota",
+    "see ab12cd34ef56ab78cd90ef12 and commit 0a1b2c3d4e5f0a1b2c3d4e5f",
+    "file = quarterly_report_for_2024_final_version",
 ]
 
 
