@@ -1,12 +1,14 @@
 """SentencePiece encoding and decoding of whole texts.
 
-The texts of a batch are cut into marked words: a run of spaces and what follows it. Only the distinct
+The texts of a batch are cut into marked words: a run of spaces and what follows it. A word also ends
+where no piece could reach across, as at most punctuation and in scripts without spaces. Only the distinct
 words are segmented, by the search in ``trie_viterbi``, and their ids are then laid out in text order.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -28,6 +30,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _Kind = ModelProto.SentencePiece
 _MARK = "▁"
+# The bytes that a character can begin with in UTF-8.
+_FIRST_BYTES = [*range(0x80), *range(0xC0, 0x100)]
 _TEXT_BYTES_AT_ONCE = 16 << 20
 _TRIE_BYTES = 4 << 20
 _DECODED_ROWS = 512
@@ -102,6 +106,17 @@ def _tokenizer(model: bytes) -> Tokenizer:
     return Tokenizer(model)
 
 
+def _word_borders(pieces: Iterable[str], has_byte_pieces: bool) -> np.ndarray:
+    """For every two bytes in a row, whether a cut between them leaves the ids of any text as they are."""
+    is_border = np.zeros((256, 256), bool)
+    # Without byte pieces, a run of unknown characters is one piece, which only a space is sure to end.
+    is_border[:, _FIRST_BYTES if has_byte_pieces else ord(" ")] = True
+    for piece in pieces:
+        for pair in pairwise(piece.encode()):
+            is_border[pair] = False
+    return is_border
+
+
 class Tokenizer:
     """Encodes and decodes batches of texts with one serialized SentencePiece model."""
 
@@ -120,6 +135,7 @@ class Tokenizer:
         self._segmenter = Segmenter(ids, scores, follows_merges=trainer.model_type == TrainerSpec.BPE)
         self._unknown = kinds.index(_Kind.UNKNOWN)
         self._byte_ids = {int(self._texts[n][1:-1], 16): n for n, kind in enumerate(kinds) if kind == _Kind.BYTE}
+        self._parts_words = _word_borders(ids, has_byte_pieces=bool(self._byte_ids))
         has_rules = self._normalizer.precompiled_charsmap or self._normalizer.remove_extra_whitespaces
         self._rules = SentencePieceProcessor(model_proto=serialized) if has_rules else None
 
@@ -139,8 +155,8 @@ class Tokenizer:
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         content, text_borders = bytes_of(self._normalize(pc.fill_null(texts, "")))
-        is_space = np.append(content == ord(" "), False)
-        is_border = is_space & ~np.roll(is_space, 1)
+        is_border = np.zeros(len(content) + 1, bool)
+        is_border[1:-1] = self._parts_words[content[:-1], content[1:]]
         is_border[text_borders] = True
         word_borders = np.flatnonzero(is_border)
         words = binary_array(content, word_borders).dictionary_encode()

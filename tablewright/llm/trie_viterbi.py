@@ -21,9 +21,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewright.llm.arrays import bytes_of, offsets_of
+from tablewright.llm.arrays import bytes_of, offsets_of, opens_run
 
-_WORDS_PER_STRETCH = 64
+_CHARACTERS_PER_STRETCH = 768
 _CODE_POINTS = 0x110000
 _UNKNOWN_PENALTY = 10.0
 # A prime, so that pairs of ids spread evenly over the table.
@@ -47,14 +47,15 @@ class WordTrie:
 
         # A word leaves the path of the one before it at their first difference. Each stretch starts at the root.
         shareable = np.roll(lengths, 1)
-        shareable[::_WORDS_PER_STRETCH] = 0
+        opens_stretch = opens_run(borders[:-1] // _CHARACTERS_PER_STRETCH)
+        shareable[opens_stretch] = 0
         shareable = np.repeat(shareable, lengths)
         differs = (places - starts >= shareable) | (characters != characters[places - shareable])
         new = np.flatnonzero(np.maximum.accumulate(places * differs) >= starts)
 
         self.characters = np.append(0, characters[new])
         self.leaves = np.searchsorted(new, borders[1:])
-        stretch_starts = np.searchsorted(new, borders[:-1:_WORDS_PER_STRETCH])
+        stretch_starts = np.searchsorted(new, borders[:-1][opens_stretch])
         stretch_sizes = np.diff(stretch_starts, append=len(new))
         self.steps = np.append(0, np.arange(len(new)) - np.repeat(stretch_starts, stretch_sizes))
         # A node's parent is the last node before it that is one level higher.

@@ -70,6 +70,13 @@ def test_odd_rows(spark, bpe):
     assert with_decoded_text(with_token_ids(docs.limit(0))).collect() == []
 
 
+def test_long_texts_without_spaces(both):
+    ours, library = both
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(letters, k=5_000)) for letters in ("的一是不了人我在。", "aeinrst,.\n=019")]
+    assert ours.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_ids_that_no_text_gives(bpe):
     start, end, lone_byte, word = 1, 2, 3 + 0xFF, SentencePieceProcessor(model_proto=bpe).piece_to_id("▁the")
     lists = pa.array([None, [], [start, word, word, end], [lone_byte], [word, None, -1, 10**6]], pa.list_(pa.int32()))
