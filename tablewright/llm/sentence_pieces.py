@@ -8,13 +8,14 @@ words are segmented, by the search in ``trie_viterbi``, and their ids are then l
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,7 +33,7 @@ _Kind = ModelProto.SentencePiece
 _MARK = "▁"
 # The bytes that a character can begin with in UTF-8.
 _FIRST_BYTES = [*range(0x80), *range(0xC0, 0x100)]
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _TRIE_BYTES = 4 << 20
 _DECODED_ROWS = 512
 _NO_LISTS = pa.array([], pa.list_(pa.int32()))
@@ -54,8 +55,8 @@ def with_token_ids(
     model = _shared_model(docs, model_path)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _tokenizer(model.value).encode(texts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_tokenizer(model.value).encode, _in_portions(batches))
 
     return on_all_cores(docs).withColumn(name, encode(F.make_valid_utf8(text_column)))
 
@@ -86,15 +87,21 @@ def with_round_trip(docs: DataFrame, model_path: str | None = None, text_column:
     model, name = _shared_model(docs, model_path), unused_name(docs, "_round_trip")
 
     @F.arrow_udf("token_ids array<int>, decoded string")
-    def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = _tokenizer(model.value).encode(texts)
-        return pa.StructArray.from_arrays([ids, _tokenizer(model.value).decode(ids)], ["token_ids", "decoded"])
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = _tokenizer(model.value)
+        for ids in map(tokenizer.encode, _in_portions(batches)):
+            yield pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["token_ids", "decoded"])
 
     both = on_all_cores(docs).withColumn(name, there_and_back(F.make_valid_utf8(text_column)))
     return both.withColumns({field: F.col(name)[field] for field in ("token_ids", "decoded")}).drop(name)
 
 
-def _shared_model(rows: DataFrame, path: str | None):
+def _in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Ids take more room than their texts, so they go back to Spark in smaller batches than those came in."""
+    return (portion for texts in batches for portion in text_chunks(texts, _TEXT_BYTES_AT_ONCE))
+
+
+def _shared_model(rows: DataFrame, path: str | None) -> Broadcast[bytes]:
     spark = rows.sparkSession
     ship_package(spark)
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
@@ -147,13 +154,7 @@ class Tokenizer:
         self._controls = {number for number, kind in enumerate(kinds) if kind == _Kind.CONTROL}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return pa.concat_arrays([_NO_LISTS, *map(self._encode_texts, text_chunks(texts, _TEXT_BYTES_AT_ONCE))])
-
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        chunks = (lists[start : start + _DECODED_ROWS] for start in range(0, len(lists), _DECODED_ROWS))
-        return pa.concat_arrays([pa.array([], pa.string()), *map(self._decode_lists, chunks)])
-
-    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         content, text_borders = bytes_of(self._normalize(pc.fill_null(texts, "")))
         is_border = np.zeros(len(content) + 1, bool)
         is_border[1:-1] = self._parts_words[content[:-1], content[1:]]
@@ -168,6 +169,11 @@ class Tokenizer:
         first_words = np.searchsorted(word_borders, text_borders)
         return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        chunks = (lists[start : start + _DECODED_ROWS] for start in range(0, len(lists), _DECODED_ROWS))
+        return pa.concat_arrays([pa.array([], pa.string()), *map(self._decode_lists, chunks)])
+
     def _decode_lists(self, lists: pa.ListArray) -> pa.Array:
         ids = pc.fill_null(lists.flatten(), self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._texts)), ids, self._unknown)
