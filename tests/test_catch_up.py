@@ -60,6 +60,28 @@ def test_rows_far_from_any_change_stay_in_their_files(as_if_large, small_dir, tm
     assert files() == before
 
 
+def test_new_numbers_rewrite_no_file_and_one_article_only_its_own(as_if_large, tmp_path):
+    far_apart = range(0, 2**32, 2**28)
+    tables = {
+        "stg_products": [(row, *shops.product(f"A{row:02d}")) for row in range(16)],
+        "stg_orders": [(row, *shops.order(str(number), "A01, 1")) for row, number in enumerate(far_apart)],
+        "product_feed": [(1, shops.hour(1), *shops.product("A07", price="99"))],
+        "order_feed": [(number, shops.hour(1), *shops.order(str(number + 1), "A02, 2")) for number in far_apart],
+    }
+    staging = Staging.in_folder(as_if_large, shops.write_shop(tmp_path, tables))
+    warehouse = Warehouse(as_if_large, str(tmp_path / "tables"))
+
+    def files() -> list[set[str]]:
+        return [set(bag(warehouse.read(name), "_metadata.file_path")) for name in catch_up.MERGED_TABLES[-3:]]
+
+    Migration(staging, warehouse, unique_keys=True).run()
+    before = files()
+    catch_up.catch_up(staging, warehouse)
+    assert [len(old) for old in before] == [4, 4, 4]
+    assert [len(old - new) for old, new in zip(before, files(), strict=True)] == [1, 0, 0]
+    assert [warehouse.read(name).count() for name in ("products", "sales_orders", "order_lines")] == [16, 32, 32]
+
+
 def test_merged_rows_refer_only_to_rows_that_exist(caught_up):
     broken = key_integrity(caught_up).where("broken_rows > 0")
     # The migration itself keeps the line of order 4, which has no status.
