@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "warehouse")
     command("publish-tables", _publish_tables, "warehouse", "namespace", "location")
     reconcile = command("reconcile", _reconcile, "warehouse", "differences")
-    reconcile.add_argument("--staged", help="the folder of staging tables, unless they were imported into the warehouse")
+    reconcile.add_argument("--staged", help="the folder of staging tables, unless the warehouse holds them")
 
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")

@@ -36,7 +36,8 @@ def _derived_inputs(job: str) -> dict[str, str]:
         case "merge_second_shop":
             return {"imported_shop_lines": expected_sql("imported_shop_lines")}
         case "migrate_delivery":
-            return {"delivered_lines": expected_sql("delivered_lines")} | {sheet.table: _staged(sheet) for sheet in SHEETS}
+            staged = {sheet.table: _staged(sheet) for sheet in SHEETS}
+            return {"delivered_lines": expected_sql("delivered_lines")} | staged
     return {}
 
 

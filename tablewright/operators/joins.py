@@ -40,7 +40,8 @@ def _salt_counts_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str,
     """``salt_counts`` of several key columns, from one pass over the rows."""
     found, tasks = {column: {} for column in columns}, task_count(rows.sparkSession)
     if columns:
-        keys = rows.select(F.posexplode(F.array(*(F.col(key).cast("string") for key in columns))).alias("column", "key"))
+        texts = F.array(*(F.col(key).cast("string") for key in columns))
+        keys = rows.select(F.posexplode(texts).alias("column", "key"))
         for column, value, count, total in frequent_values(keys, ["column"], "key", _MAX_HOT_KEYS).collect():
             if count > max(total / (2 * tasks), tasks):
                 found[columns[column]][value] = min(count, math.ceil(count / total * tasks * _SALTS_PER_TASK))

@@ -68,7 +68,8 @@ class RecordRules:
                 F.isnull("reason").alias("_accepted"),
             )
         )
-        return judged.where("_accepted").drop("_rejected", "_accepted"), judged.where("NOT _accepted").select("_rejected.*")
+        accepted = judged.where("_accepted").drop("_rejected", "_accepted")
+        return accepted, judged.where("NOT _accepted").select("_rejected.*")
 
     def malformed_cells(self, records: DataFrame, *row_id: str) -> DataFrame:
         """A row per cell that fails its conversion, whether or not its record is otherwise fine."""

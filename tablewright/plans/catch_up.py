@@ -123,7 +123,8 @@ def refresh_order_lines(warehouse: Warehouse, feed: DataFrame) -> None:
     # The catalogue only grows, so lines are up to date if as many of them came from the same record.
     outgoing = of_orders(warehouse.read_near(table, newest), newest, "left_semi")
     signed = union_all([outgoing.withColumn("sign", F.lit(-1)), fresh.withColumn("sign", F.lit(1))])
-    balances = signed.groupBy("order_id", "feed_id").agg(F.sum("sign").alias("balance"), F.collect_set(FILE).alias(FILE))
+    per_record = signed.groupBy("order_id", "feed_id")
+    balances = per_record.agg(F.sum("sign").alias("balance"), F.collect_set(FILE).alias(FILE))
     outdated = materialize(balances.where(F.col("balance") != 0))
     if not outdated.isEmpty():
         touched = files_of(outdated.select(F.explode(FILE).alias(FILE)))

@@ -60,7 +60,8 @@ def receive(
         else:
             staging = stage(delivery, warehouse)
             (migrate or partial(_migrate, warehouse))(staging)
-            rejected = concurrently(warehouse.spark, [partial(_locate_rejects, warehouse, name) for name in REJECTED_RECORDS])
+            locating = [partial(_locate_rejects, warehouse, name) for name in REJECTED_RECORDS]
+            rejected = concurrently(warehouse.spark, locating)
             lines = lines.join(union_all(rejected), ["file_name", "line_no"], "left")
         outcome = F.when(F.isnotnull("fault"), "refused").when(F.col("shape") == RAGGED, "ragged")
         outcome = outcome.otherwise(F.coalesce("reason", F.lit("loaded"))).alias("outcome")

@@ -133,7 +133,7 @@ class _Contents:
 
     def __init__(self, staging: Staging, warehouse: Warehouse, unique_keys: bool, names: Collection[str]):
         self._staging, self._warehouse, self._unique_keys, self._names = staging, warehouse, unique_keys, set(names)
-        self._orders = once(lambda: model.ORDER_RULES.split(staging.rows(ORDER_SHEET), "src_row", "client_name", "status"))
+        self._orders = once(self._judge_orders)
         self._entries = once(self._judge_entries)
 
     def of(self, name: str) -> tuple[Table, DataFrame]:
@@ -185,6 +185,9 @@ class _Contents:
         orders = loads.with_order_id(self._staging.rows(ORDER_SHEET))
         return loads.order_lines(orders, loads.known_articles(self._warehouse.read("products")))
 
+    def _judge_orders(self) -> tuple[DataFrame, DataFrame]:
+        return model.ORDER_RULES.split(self._staging.rows(ORDER_SHEET), "src_row", "client_name", "status")
+
     def _judge_entries(self) -> DataFrame:
         entries = rejects.judged_lines(self._staging)
         return materialize(entries) if "order_lines" in self._names else entries

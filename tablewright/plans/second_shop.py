@@ -91,7 +91,8 @@ class _Merge:
             self._stored.save(f"{self._shop}_{name}", rows())
 
     def _member_ids(self, lookup: Lookup) -> DataFrame:
-        extend_lookup(self._stored, lookup, self._other.read(lookup.table).withColumnRenamed(lookup.name, lookup.column))
+        names = self._other.read(lookup.table).withColumnRenamed(lookup.name, lookup.column)
+        extend_lookup(self._stored, lookup, names)
         source, merged = (
             warehouse.read(lookup.table).select(lookup.key_of(lookup.name), lookup.id).toDF("name", id_name)
             for warehouse, id_name in ((self._other, "source_id"), (self._stored, "merged_id"))
@@ -116,7 +117,8 @@ class _Merge:
         """Append once, with the merged ids of the ``rekeyed`` tables. An id that leads nowhere becomes null."""
         if self._shop in self._stored.labels(table.name):
             return
-        maps = {TABLE_KEYS[name]: key_map(self._stored, self._shop, name).toDF(TABLE_KEYS[name], name) for name in rekeyed}
+        keys = {TABLE_KEYS[name]: name for name in rekeyed}
+        maps = {key: key_map(self._stored, self._shop, name).toDF(key, name) for key, name in keys.items()}
         joined = lookup_joins(rows, maps, "left", spread_by=rows.columns)
-        merged = joined.withColumns({TABLE_KEYS[name]: F.col(name) for name in rekeyed})
+        merged = joined.withColumns({key: F.col(name) for key, name in keys.items()})
         self._stored.append(table, merged, **{self._shop: True})

@@ -41,7 +41,8 @@ def _entry_totals(staging: Staging, records: DataFrame, *by: str) -> DataFrame:
         F.count("*").alias("entries"), F.sum("quantity").alias("quantity")
     )
     known = loads.known_articles(PRODUCT_RULES.accepted(staging.rows(PRODUCT_SHEET))).withColumn("known", F.lit(True))
-    return per_article.join(known, "article_key", "left").withColumn("loads", F.col("well_formed") & F.isnotnull("known"))
+    loading = F.col("well_formed") & F.isnotnull("known")
+    return per_article.join(known, "article_key", "left").withColumn("loads", loading)
 
 
 def load_balance(staging: Staging, warehouse: Warehouse | None = None) -> DataFrame:
@@ -51,17 +52,20 @@ def load_balance(staging: Staging, warehouse: Warehouse | None = None) -> DataFr
     ``loaded_count = input_count - rejected_count + extra_count``.
     """
 
-    def totals(table: str, rows: DataFrame, inputs: Column, accepted: Column, loaded: Column | None = None) -> DataFrame:
+    def totals(
+        table: str, rows: DataFrame, inputs: Column, accepted: Column, loaded: Column | None = None
+    ) -> DataFrame:
         loaded = accepted if loaded is None else loaded
         figures = rows.select(F.lit(table), inputs, inputs - accepted, loaded - accepted, loaded)
         return figures.toDF("table_name", "input_count", "rejected_count", "extra_count", "loaded_count")
 
     one, orders, entries = F.lit(1), staging.rows(ORDER_SHEET), F.col("entries")
+    per_client = _record_totals(staging, ORDER_RULES.judged(orders))
     loading = {
         "pickup_points": (staging.rows(POINT_SHEET), one, one),
         "users": (staging.rows(USER_SHEET), one, loads.role_id("role_name").isNotNull().cast("int")),
         "products": (PRODUCT_RULES.judged(staging.rows(PRODUCT_SHEET)), one, F.isnull("reason").cast("int")),
-        "sales_orders": (_record_totals(staging, ORDER_RULES.judged(orders)), *map(F.col, ["staged", "accepted", "loaded"])),
+        "sales_orders": (per_client, F.col("staged"), F.col("accepted"), F.col("loaded")),
         "order_lines": (_entry_totals(staging, orders), entries, entries * F.col("loads").cast("int")),
     }
     parts = [totals(table, *counted) for table, counted in loading.items()]

@@ -58,7 +58,8 @@ def judged_lines(staging: Staging) -> DataFrame:
     )
     entries, listed = loads.list_entries(orders), loads.listed_articles(orders)
     judged = lookup_join(entries, articles, "article_key", "left", spread_by=["src_row", "pair_no"], keys_like=listed)
-    return judged.select("src_row", "pair_no", "order_id", "article", "quantity", "quantity_text", reason.alias("reason"))
+    columns = "src_row", "pair_no", "order_id", "article", "quantity", "quantity_text"
+    return judged.select(*columns, reason.alias("reason"))
 
 
 def malformed_cells(staging: Staging) -> DataFrame:

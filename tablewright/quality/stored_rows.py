@@ -37,13 +37,13 @@ def write_differences(staging: Staging, stored: Warehouse, folder: str) -> DataF
 
 def _comparable(warehouse: Warehouse, name: str) -> DataFrame:
     """A table's ``key_value`` and its columns in short forms that are equal exactly when they mean the same."""
+    lookups = {TABLE_KEYS[parent]: parent for parent in PARENTS.get(name, ()) if parent in _MEMBER_NAMES}
     members = {
-        TABLE_KEYS[parent]: warehouse.read(parent).select(TABLE_KEYS[parent], F.lower(_MEMBER_NAMES[parent]).alias(parent))
-        for parent in PARENTS.get(name, ())
-        if parent in _MEMBER_NAMES
+        key: warehouse.read(lookup).select(key, F.lower(_MEMBER_NAMES[lookup]).alias(lookup))
+        for key, lookup in lookups.items()
     }
     rows = lookup_joins(warehouse.read(name), members, "left", spread_by=[TABLE_KEYS[name], "src_row"])
-    meanings = {column: F.col(lookup.columns[1]) for column, lookup in members.items()} | {"article": F.lower("article")}
+    meanings = {key: F.col(lookup) for key, lookup in lookups.items()} | {"article": F.lower("article")}
     if name in _MEMBER_NAMES:
         meanings[TABLE_KEYS[name]] = F.lower(_MEMBER_NAMES[name])
     rows = rows.select([meanings.get(column, F.col(column)).alias(column) for column in PUBLIC_COLUMNS[name]])
@@ -66,4 +66,5 @@ def _differences(name: str, expected: DataFrame, stored: DataFrame) -> DataFrame
         F.nullif(F.concat_ws(",", *map(name_if_it_varies, compared)), F.lit("")).alias("varying"),
     )
     changed_columns = F.when(F.col("difference") == "changed", F.col("varying")).alias("changed_columns")
-    return keys.dropna(subset="difference").select(F.lit(name).alias("table_name"), "key_value", "difference", changed_columns)
+    differing = keys.dropna(subset="difference")
+    return differing.select(F.lit(name).alias("table_name"), "key_value", "difference", changed_columns)

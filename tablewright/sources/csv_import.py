@@ -128,7 +128,9 @@ class Delivery:
         self._splits = materialize(self._count_splits())
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, sheets: Sequence[Sheet], patterns: Mapping[str, str]) -> Delivery:
+    def in_folder(
+        cls, spark: SparkSession, folder: str, sheets: Sequence[Sheet], patterns: Mapping[str, str]
+    ) -> Delivery:
         """If every sheet has a pattern, files that match none are not opened."""
         if not files.exists(spark, folder):
             raise FileNotFoundError(folder)
@@ -144,6 +146,7 @@ class Delivery:
         by_name = (F.when(F.col("file_name").like(glob.translate(_AS_LIKE)), sheet) for sheet, glob in patterns.items())
         unnamed = (sheet for sheet in self._sheets if sheet.name not in patterns)
         by_header = (F.when(header_fault(required_names(sheet)).isNull(), sheet.name) for sheet in unnamed)
+        indexes = F.transform("required", lambda name: (F.array_position("names", name) - 1).cast("int"))
         return (
             describe_headers(first_lines)
             .withColumn("file_name", _export_name(self._spark, self._folder))
@@ -155,7 +158,7 @@ class Delivery:
                 "sheet",
                 "separator",
                 F.array_size("names").alias("width"),
-                F.transform("required", lambda name: (F.array_position("names", name) - 1).cast("int")).alias("indexes"),
+                indexes.alias("indexes"),
                 F.when(F.isnull("sheet"), UNKNOWN_SHEET).otherwise(header_fault(F.col("required"))).alias("fault"),
             )
         )
@@ -199,7 +202,7 @@ class Delivery:
         )
 
     def data_lines(self) -> DataFrame:
-        """Every line but the headers: ``file_name``, ``line_no``, ``sheet``, ``shape``, ``fault`` and any ``src_row``."""
+        """All lines but headers, with ``file_name``, ``line_no``, ``sheet``, ``shape``, ``fault``, ``src_row``."""
         numbers = {
             "line_no": F.col("line_id") + F.col("to_line_no"),
             "src_row": F.when(F.col("kept"), F.col("slot") + F.col("to_src_row")),
@@ -218,8 +221,9 @@ class Delivery:
 
     def refused_files(self) -> DataFrame:
         """The opened files whose header was not accepted, with their ``sheet``, if any, and the ``reason``."""
-        refused = self._layouts.where(F.isnotnull("fault")).groupBy("file_name", "sheet", F.col("fault").alias("reason"))
-        return refused.agg(F.min("path").alias("path"), F.lit(1).alias("line_no"))
+        refused = self._layouts.where(F.isnotnull("fault")).withColumnRenamed("fault", "reason")
+        by_file = refused.groupBy("file_name", "sheet", "reason")
+        return by_file.agg(F.min("path").alias("path"), F.lit(1).alias("line_no"))
 
     def stray_files(self) -> DataFrame:
         """The files in the folder that belong to no sheet, opened or not."""

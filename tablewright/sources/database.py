@@ -109,7 +109,8 @@ class Database:
 
     def read(self, table: str, **partitioning) -> DataFrame:
         """A table, or a subquery in parentheses with an alias."""
-        return self.spark.read.jdbc(self.url, table, properties={"fetchsize": "10000", **self.properties}, **partitioning)
+        properties = {"fetchsize": "10000", **self.properties}
+        return self.spark.read.jdbc(self.url, table, properties=properties, **partitioning)
 
     def count(self, table: str) -> int:
         return int(self.read(f"(SELECT COUNT(*) AS total FROM {table}) counted").first()[0])
@@ -169,7 +170,8 @@ class Database:
         stored = self._stored(publication, rows).select(*key, F.struct(*rows.columns).alias("stored"))
         differing = rows.join(stored, key, "left").where(~F.struct(*rows.columns).eqNullSafe(F.col("stored")))
         changed = materialize(differing.select(*rows.columns, F.isnull("stored").cast("int").alias("is_new")))
-        return _Changes(publication, changed, *changed.selectExpr("count_if(is_new = 1)", "count_if(is_new = 0)").first())
+        inserted, updated = changed.selectExpr("count_if(is_new = 1)", "count_if(is_new = 0)").first()
+        return _Changes(publication, changed, inserted, updated)
 
     def _stored(self, publication: Publication, like: DataFrame) -> DataFrame:
         """The table with the names and types of ``like``. One with a numeric key is read in parallel."""
@@ -177,7 +179,8 @@ class Database:
         columns = ", ".join(f"{self.name_of(table, column)} AS {self._quoted(column)}" for column in like.columns)
         lowest, highest = like.agg(F.min(key), F.max(key)).first()
         ranges = {"column": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
-        rows = self.read(f"(SELECT {columns} FROM {self.name_of(table)}) stored", **ranges if isinstance(lowest, int) else {})
+        query = f"(SELECT {columns} FROM {self.name_of(table)}) stored"
+        rows = self.read(query, **ranges) if isinstance(lowest, int) else self.read(query)
         return rows.select([F.col(column).cast(kind) for column, kind in like.dtypes])
 
     def _write(self, publication: Publication, rows: DataFrame, table: str, mode: str) -> None:
@@ -212,7 +215,8 @@ class Database:
             same_key = " AND ".join(f"stored.{stored[column]} = {held[column]}" for column in key)
             values = ", ".join(f"{stored[column]} = {held[column]}" for column in columns if column not in key)
             ending = ";" if self.url.startswith("jdbc:sqlserver:") else ""
-            yield f"MERGE INTO {target} stored USING {holding} held ON ({same_key}) WHEN MATCHED THEN UPDATE SET {values}{ending}"
+            matching = f"MERGE INTO {target} stored USING {holding} held ON ({same_key})"
+            yield f"{matching} WHEN MATCHED THEN UPDATE SET {values}{ending}"
         if changes.inserted:
             new_rows = f"SELECT {', '.join(held.values())} FROM {holding} held WHERE held.{self._quoted('is_new')} = 1"
             insert = f"INSERT INTO {target} ({', '.join(stored.values())}) {new_rows}"

@@ -90,8 +90,10 @@ def restore_files(archive: DataFrame, folder: str, parts: int | None = None, sub
     lines = lookup_join(archive, sized(_file_summaries(archive)), "file_name", spread_by=["line_id"])
     order = [*subfolders, "file_name", "line_id"]
     stretches = lines.repartitionByRange(*([parts] if parts else []), *order).sortWithinPartitions(*order)
-    stretches = stretches.withColumns({"part": F.format_string("%08d", F.spark_partition_id()), "place": place_in_task()})
-    line, header = F.struct("line_id", "line"), F.struct(F.col("header_id").alias("line_id"), F.col("header").alias("line"))
+    part = F.format_string("%08d", F.spark_partition_id())
+    stretches = stretches.withColumns({"part": part, "place": place_in_task()})
+    line = F.struct("line_id", "line")
+    header = F.struct(F.col("header_id").alias("line_id"), F.col("header").alias("line"))
     lacks_header = (F.col("place") == 0) & (F.col("line_id") != F.col("header_id"))
     labels = [*subfolders, "file_name", "part"]
     headed = stretches.select(*labels, F.inline(F.when(lacks_header, F.array(header, line)).otherwise(F.array(line))))

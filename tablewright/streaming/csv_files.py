@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators.lookups import next_id
@@ -32,9 +34,8 @@ def stage_arriving_files(folder: str, sheet: Sheet, warehouse: Warehouse, every:
         arrived = Delivery(batch.rows, folder, [sheet], patterns)
         before = warehouse.labels(staged.name).get(LAST_ROW) or next_id(warehouse.read(staged.name), "src_row") - 1
         rows, last_row = arrived.rows(sheet, start=before + 1), {LAST_ROW: before + arrived.row_count()}
-        concurrently(
-            spark, [lambda: batch.append(staged, rows, **last_row), lambda: batch.append(problems, arrived.problems(sheet))]
-        )
+        append_rows = partial(batch.append, staged, rows, **last_row)
+        concurrently(spark, [append_rows, partial(batch.append, problems, arrived.problems(sheet))])
 
     warehouse.create_if_absent(staged)
     warehouse.create_if_absent(problems)

@@ -18,7 +18,8 @@ def test_only_unmistakable_typos_and_decimal_commas_are_corrected(spark, tmp_pat
     products = [shops.product(f"M{n}", maker=maker) for n, maker in enumerate(Counter(MAKERS).elements())]
     products += [shops.product(f"P{n}", price=price, maker="Acorn") for n, price in enumerate(PRICES)]
     names = ["Ann Leeds", "Bob Marsh", "Rob Marsh", "Guest 100"]
-    orders = [shops.order(str(n), "P0, 1, P2, 1", client) for n, client in enumerate(["Ann Leds", "Cob Marsh", "Guest 101"])]
+    clients = ["Ann Leds", "Cob Marsh", "Guest 101"]
+    orders = [shops.order(str(n), "P0, 1, P2, 1", client) for n, client in enumerate(clients)]
     tables = {
         "stg_products": [(row, *cells) for row, cells in enumerate(products)],
         "stg_users": [(row, shops.CLIENT, name, "a@shop.test", shops.PASSWORD) for row, name in enumerate(names)],

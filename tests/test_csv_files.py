@@ -80,14 +80,16 @@ def test_a_large_archived_file_is_restored_in_even_parts_and_keeps_its_line_numb
     lines = ["ragged" if number % 211 == 0 else f"\ufeffguest;{number}" for number in range(2, 3_001)]
     archived = [(number**2, "guests_1.csv", line) for number, line in enumerate(["Full name;Door-code", *lines[:-1]])]
     archived.append((2**62, "guests_1.csv", lines[-1]))
-    restore_files(frame(spark, archived[::-1], "line_id bigint, file_name string, line string"), f"{exports}/new", parts)
+    archive = frame(spark, archived[::-1], "line_id bigint, file_name string, line string")
+    restore_files(archive, f"{exports}/new", parts)
     sizes = [len(part.read_text().splitlines()) for part in exports.rglob("*.txt")]
     assert len(sizes) == parts
     assert max(sizes) < 1.5 * 3_000 / parts
 
     kept = [tuple(line.split(";")) for line in lines if line != "ragged"]
     assert imported(exports / "new", warehouse) == dict(enumerate(kept, start=1))
-    assert problems(warehouse) == Counter(("guests_1.csv", line, "ragged_line", "ragged") for line in range(211, 3_001, 211))
+    ragged = range(211, 3_001, 211)
+    assert problems(warehouse) == Counter(("guests_1.csv", line, "ragged_line", "ragged") for line in ragged)
 
 
 def test_exported_text_comes_back_unchanged(spark, exports):

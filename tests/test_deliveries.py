@@ -22,9 +22,18 @@ from tests.support import FailingWarehouse, Outage, bag, mapping
 # The files of a second shop; its accounts and passwords are made up for the tests.
 FILES = {
     "where.csv": (model.POINT_SHEET, ["000009;Easton;Mill St;3"]),
-    "who.txt": (model.USER_SHEET, ["Guest;No One;no@shop.test;x", f"{shops.CLIENT};Eve Ng;eve@shop.test;{shops.PASSWORD}"]),
-    "what.csv": (model.PRODUCT_SHEET, ["a;Other;box;1;Depot;Nadir;Drums;0;1;;", "Z;Zither;box;2;DEPOT;Nadir;KITES;0;1;;"]),
-    "sold 1.csv": (model.ORDER_SHEET, ["2;Z, 1;;;1;Eve Ng;;NEW", "", "ragged", "8;A, 9;;;1;;;", "9;A, 2;;;2;Ann Lee;;Lost"]),
+    "who.txt": (
+        model.USER_SHEET,
+        ["Guest;No One;no@shop.test;x", f"{shops.CLIENT};Eve Ng;eve@shop.test;{shops.PASSWORD}"],
+    ),
+    "what.csv": (
+        model.PRODUCT_SHEET,
+        ["a;Other;box;1;Depot;Nadir;Drums;0;1;;", "Z;Zither;box;2;DEPOT;Nadir;KITES;0;1;;"],
+    ),
+    "sold 1.csv": (
+        model.ORDER_SHEET,
+        ["2;Z, 1;;;1;Eve Ng;;NEW", "", "ragged", "8;A, 9;;;1;;;", "9;A, 2;;;2;Ann Lee;;Lost"],
+    ),
 }
 
 
@@ -111,9 +120,10 @@ def test_reconciling_finds_lost_doubled_and_altered_rows(spark, small, small_dir
 
 
 def test_published_tables_need_no_library_and_hold_only_the_latest_rows(spark, stored, tmp_path):
-    catalog.publish_tables(stored, "for_readers", str(tmp_path / "it's public"))
+    main(["publish-tables", stored.root, "for_readers", str(tmp_path / "it's public")])
     stored.replace(model.ROLES, stored.read("roles").where("role_id = 3"))
     catalog.publish_tables(stored, "for_readers", str(tmp_path / "it's public"))
     location = spark.sql("DESCRIBE EXTENDED for_readers.roles").where("col_name = 'Location'").first().data_type
-    assert bag(spark.sql("SELECT * FROM for_readers.roles")) == bag(spark.read.parquet(location)) == {(3, shops.CLIENT): 1}
+    by_name, as_files = spark.sql("SELECT * FROM for_readers.roles"), spark.read.parquet(location)
+    assert bag(by_name) == bag(as_files) == {(3, shops.CLIENT): 1}
     assert spark.table("for_readers.order_lines").columns == ["order_id", "article", "quantity"]

@@ -115,7 +115,8 @@ def test_streamed_names_keep_known_ids_and_get_the_next_free_ones(spark, sample_
 
 
 def test_only_hot_clients_are_salted_and_a_restart_keeps_the_salts(spark, small, warehouse):
-    (orders, order_deliveries), (users, user_deliveries) = (arriving(spark, small, sheet) for sheet in (ORDER_SHEET, USER_SHEET))
+    orders, order_deliveries = arriving(spark, small, ORDER_SHEET)
+    users, user_deliveries = arriving(spark, small, USER_SHEET)
     typical = spark.range(300).selectExpr("if(id < 150, 'Cy Ito', string(id)) AS client_name")
     for deliveries, orders_like in ((order_deliveries, typical), (user_deliveries, None)):
         for deliver in deliveries:

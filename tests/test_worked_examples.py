@@ -26,7 +26,10 @@ SMALL_SHOP_RESULTS = {
         + [(level, "Kites", 2, 8, 11312) for level in ("category", "category_month")]
         + [(level, None, 4, 18, Decimal("11437.10")) for level in ("month", "total")],
     ),
-    "top_products_per_category": ("category_name rank_no article_key total_quantity", [("Balls", 1, "b", 10), ("Kites", 1, "a", 8)]),
+    "top_products_per_category": (
+        "category_name rank_no article_key total_quantity",
+        [("Balls", 1, "b", 10), ("Kites", 1, "a", 8)],
+    ),
     "pickup_point_lead_times": (
         "city order_count mean_days median_days max_days",
         [("Northam", 3, 11 / 3, 4, 4), ("Southam", 1, 4, 4, 4)],
@@ -43,15 +46,27 @@ SMALL_SHOP_RESULTS = {
     "orphan_references": ("table_name missing_id row_count first_src_row", [("order_lines", 4, 1, 4)]),
     "duplicate_keys": (
         "table_name key_value row_count source_rows",
-        [("products", "b", 2, 2), ("sales_orders", "1", 2, 2), ("sales_orders", "2", 2, 1), ("order_lines", "1/b", 2, 2)],
+        [
+            ("products", "b", 2, 2),
+            ("sales_orders", "1", 2, 2),
+            ("sales_orders", "2", 2, 1),
+            ("order_lines", "1/b", 2, 2),
+        ],
+    ),
+    "unpacking_funnel": (
+        "stage row_count",
+        [("lists", 6), ("tokens", 16), ("well_formed_pairs", 8), ("order_lines", 7)],
     ),
-    "unpacking_funnel": ("stage row_count", [("lists", 6), ("tokens", 16), ("well_formed_pairs", 8), ("order_lines", 7)]),
 }
 
 # Deliberately mistyped names: the first has a Latin o, the second a Cyrillic а. The others are spelt as meant.
 MAKERS = ["Рoмашка", "Nаdir Toys", "LEDлампа", "Фабрика Toy"]
 MISTYPED_SHOP = {
-    "stg_points": [(1, "007", " Town", None, "1"), (2, "007", "town", "\xa0Low St\t", "2a"), (3, "8", "  ", None, None)],
+    "stg_points": [
+        (1, "007", " Town", None, "1"),
+        (2, "007", "town", "\xa0Low St\t", "2a"),
+        (3, "8", "  ", None, None),
+    ],
     "stg_products": [
         (row, *shops.product(article, price, maker=maker, discount=discount))
         for row, (article, price, maker, discount) in enumerate(
@@ -70,15 +85,24 @@ MISTYPED_SHOP_RESULTS = {
     "grouped_prices": ("price amount", [("1 414", 1414)]),
     "whole_number_readings": ("text number", [("10", 10), (" 7", 7), ("50", 50), ("7%", None), ("5", 5)]),
     "quantity_readings": ("text cell_count number", [("4", 3, 4), ("1", 2, 1), ("", 1, 0), ("1.5", 1, None)]),
-    "date_readings": ("text day", [("29.2.2024", date(2024, 2, 29)), ("29.2.2023", None), ("05.02.2024", date(2024, 2, 5))]),
+    "date_readings": (
+        "text day",
+        [("29.2.2024", date(2024, 2, 29)), ("29.2.2023", None), ("05.02.2024", date(2024, 2, 5))],
+    ),
     "list_lengths": ("token_count list_count", [(4, 1), (5, 1), (6, 1)]),
     "uneven_lists": ("src_row pair_count", [(2, 2)]),
     "truncated_tokens": ("src_row token_no full_length token", [(3, 5, 101, "x" * 100)]),
     "padded_cells": ("value trimmed", [(" Town", "Town"), ("  ", ""), (" 7", "7")]),
-    "hidden_characters": ("column_name code_point occurrences edge_count", [("street", 160, 1, 1), ("street", 9, 1, 1)]),
+    "hidden_characters": (
+        "column_name code_point occurrences edge_count",
+        [("street", 160, 1, 1), ("street", 9, 1, 1)],
+    ),
     "stock_shortfall": ("article_key open_quantity open_orders shortfall", [("a", 8, 2, 3)]),
     "articles_bought_together": ("article_a article_b both_orders lift", [("a", "c", 3, 1)]),
-    "order_totals": ("order_id gross_amount net_amount", [(number, Decimal("5658.01"), Decimal("5091.41")) for number in (1, 3)]),
+    "order_totals": (
+        "order_id gross_amount net_amount",
+        [(number, Decimal("5658.01"), Decimal("5091.41")) for number in (1, 3)],
+    ),
 }
 
 
@@ -101,7 +125,8 @@ def test_on_the_mistyped_shop(spark, mistyped_dir, name):
 
 def test_profiles_of_the_pickup_points(spark, mistyped_dir):
     def of_points(name: str, *columns: str) -> list[tuple]:
-        return sorted(bag(all_jobs()[name](spark, mistyped_dir).where("table_name = 'stg_points'"), "column_name", *columns))
+        rows = all_jobs()[name](spark, mistyped_dir).where("table_name = 'stg_points'")
+        return sorted(bag(rows, "column_name", *columns))
 
     counts = ("null_count", "blank_count", "padded_count", "distinct_count", "top_count", "max_length")
     assert of_points("column_profile", *counts) == [
