@@ -98,7 +98,6 @@ MISTYPED_SHOP_RESULTS = {
         [("street", 160, 1, 1), ("street", 9, 1, 1)],
     ),
     "stock_shortfall": ("article_key open_quantity open_orders shortfall", [("a", 8, 2, 3)]),
-    "articles_bought_together": ("article_a article_b both_orders lift", [("a", "c", 3, 1)]),
     "order_totals": (
         "order_id gross_amount net_amount",
         [(number, Decimal("5658.01"), Decimal("5091.41")) for number in (1, 3)],
@@ -123,6 +122,16 @@ def test_on_the_mistyped_shop(spark, mistyped_dir, name):
     assert bag(all_jobs()[name](spark, mistyped_dir), *columns.split()) == Counter(rows)
 
 
+def test_a_pair_needs_three_orders_in_which_both_have_a_quantity(spark, tmp_path):
+    lists = ["A, 1, B, 1, C, 1", "A, 2, b, 1, B, 1, C, 1", "A, 1, B, 1, C,", "A, 1", "C, 1", "C, -1"]
+    tables = {
+        "stg_products": [(row, *shops.product(article)) for row, article in enumerate("ABC")],
+        "stg_orders": [(row, *shops.order(str(row), items)) for row, items in enumerate(lists)],
+    }
+    pairs = all_jobs()["articles_bought_together"](spark, shops.write_shop(tmp_path, tables))
+    assert bag(pairs) == {("a", "b", 3, 4, 3, 3 * 5 / (4 * 3)): 1}
+
+
 def test_profiles_of_the_pickup_points(spark, mistyped_dir):
     def of_points(name: str, *columns: str) -> list[tuple]:
         rows = all_jobs()[name](spark, mistyped_dir).where("table_name = 'stg_points'")
