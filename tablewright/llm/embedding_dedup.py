@@ -85,13 +85,15 @@ class CollisionSearch:
         cells = [None] * len(vectors)
         for dimensions, count in np.unique(shapes, axis=0).tolist():
             rows = np.flatnonzero((shapes == (dimensions, count)).all(axis=1))
-            ways, planes = self.layout(count)
-            normals = np.random.default_rng([self.seed, 1]).normal(size=(dimensions, ways * planes))
-            sides = (_unit_rows(vectors.take(rows)) @ normals > 0).reshape(len(rows), ways, planes)
-            for row, codes in zip(rows, sides @ (1 << np.arange(planes)), strict=True):
+            for row, codes in zip(rows, self._cell_codes(_unit_rows(vectors.take(rows)), count), strict=True):
                 cells[row] = codes
         return pa.array(cells, pa.list_(pa.int64()))
 
+    def _cell_codes(self, vectors: np.ndarray, peers: int) -> np.ndarray:
+        ways, planes = self.layout(peers)
+        normals = np.random.default_rng([self.seed, 1]).normal(size=(vectors.shape[1], ways * planes))
+        return (vectors @ normals > 0).reshape(len(vectors), ways, planes) @ (1 << np.arange(planes))
+
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """On how many projections each of ``others`` lies in the window around each query."""
         directions = np.random.default_rng([self.seed, 2]).normal(size=(self.projections, queries.shape[1]))
@@ -113,9 +115,10 @@ class CollisionSearch:
         left, right = np.nonzero(self.collisions(vectors[queries], vectors[others]) >= self.least_collisions)
         left, right = queries[left], others[right]
 
-        # A pair counts once: in the first way of cutting that leaves both in one cell.
+        # A pair counts once: in the first way of cutting that leaves both in one cell. The cells are worked
+        # out again here, since in a large label they would take more room in the shuffle than the vectors.
         counted = (left < right) | (side[left] != 0)
-        cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+        cells = self._cell_codes(vectors, tile["peers"][0].as_py())
         for earlier in cells.T[: tile["way"][0].as_py()]:
             counted &= earlier[left] != earlier[right]
         left, right = left[counted], right[counted]
@@ -183,16 +186,16 @@ def _search_tiles(distinct: DataFrame, search: CollisionSearch) -> DataFrame:
     def cells(vectors: pa.Array, peers: pa.Array) -> pa.Array:
         return search.cells(vectors, peers)
 
-    label_sizes = checkpointed(distinct.groupBy("scope").count())
+    label_sizes = checkpointed(distinct.groupBy("scope").agg(F.count("*").alias("peers")))
     routed = lookup_join(distinct.drop("content"), label_sizes, "scope", spread_by=["node"])
-    routed = checkpointed(routed.withColumn("cells", cells("vector", "count")).drop("count"))
+    routed = checkpointed(routed.withColumn("cells", cells("vector", "peers")))
     members = routed.select("*", F.posexplode("cells").alias("way", "code"))
     members = members.withColumn("cell", F.xxhash64("scope", "way", "code"))
 
     blocks = F.greatest(F.round(F.count("*") / search.block_size).cast("long"), F.lit(1)).alias("blocks")
     members = lookup_join(members, checkpointed(members.groupBy("cell").agg(blocks)), "cell", spread_by=["node"])
     tiles = in_tiles(members, F.col("cell"), F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks"), F.col("blocks"))
-    tiles = tiles.select("tile", "side", "way", "cells", "node", "copies", "vector")
+    tiles = tiles.select("tile", "side", "way", "peers", "node", "copies", "vector")
     by_tile = tiles.repartition(task_count(distinct.sparkSession), "tile").groupBy("tile")
     return by_tile.applyInArrow(lambda tile: search.links_in_tile(tile), f"node {ROW_KEY}, hub {ROW_KEY}, links long")
 
