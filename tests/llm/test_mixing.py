@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import jobs
 from tablewright.llm.mixing import Mixture
 from tests.support import bag, frame, mapping
 
@@ -47,5 +48,13 @@ def test_better_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert 20 < drawn[1] < 65
 
 
+def test_the_job_brings_every_source_within_half_a_document_of_its_target(spark, sample_data):
+    rows = jobs.mix_sources(spark, str(sample_data / "sf0.01")).toPandas()
+    sources = rows.groupby("source").agg(target=("target", "max"), taken=("taken", "sum"), largest=("size", "max"))
+    assert sources.target.sum() == pytest.approx(rows["size"].sum())
+    assert ((sources.taken - sources.target).abs() <= sources.largest / 2).all()
+    assert (rows.taken <= 3 * rows["size"]).all()
+
+
 def test_an_empty_table(spark):
     assert Mixture((5, 2, 1)).plan(frame(spark, [], SCHEMA)).collect() == []

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm.__main__ import main
 from tablewright.llm.sharding import with_shards, write_shards
 from tests.llm.corpora import DOCUMENT
 from tests.support import bag, frame
@@ -43,5 +45,16 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_slot_order(spark, tmp_path)
     assert all([row.slot for row in shard] == list(range(len(shard))) for shard in written)
 
 
+def test_the_command_lists_every_document_in_forty_even_shards(spark, sample_data, tmp_path):
+    folder, output = str(sample_data / "sf0.01"), str(tmp_path / "listing")
+    main(["shard_documents", folder, output])
+    rows = spark.read.parquet(output).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id").toPandas()
+    encoded = [text.encode() for text in rows.text]
+    assert list(zip(rows["size"], rows.text_crc32)) == [(len(text) + 16, zlib.crc32(text)) for text in encoded]
+    sizes = rows.groupby("shard")["size"].sum()
+    assert list(sizes.index) == list(range(40))
+    assert sizes.max() < 1.02 * sizes.mean()
+
+
 def test_an_empty_table(spark):
     assert with_shards(frame(spark, [], DOCUMENT), 40).collect() == []
