@@ -25,7 +25,7 @@ from tablewright import files
 from tablewright.llm.arrays import binary_array, bytes_of, offsets_of, text_chunks
 from tablewright.llm.columns import unused_name
 from tablewright.llm.execution import on_all_cores, ship_package
-from tablewright.llm.trie_viterbi import Segmenter, WordTrie
+from tablewright.llm.trie_viterbi import Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -186,7 +186,7 @@ class Tokenizer:
 
     def _encode_words(self, sorted_words: pa.Array) -> pa.ListArray:
         """The ids of each word. A character without a piece gives its bytes, or a run of them one unknown."""
-        pieces, borders = self._segmenter.segment(WordTrie(sorted_words))
+        pieces, borders = self._segmenter.segment(sorted_words)
         lacking = np.flatnonzero(pieces < 0)
         if self._byte_ids:
             spelt = [[self._byte_ids[byte] for byte in chr(~code).encode()] for code in pieces[lacking].tolist()]

@@ -8,22 +8,25 @@ A unigram model wants the path with the highest sum of scores. A BPE model wants
 merges, which is the only path on which every two neighbours would come out of the merges by themselves
 (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). The same search finds that path
 when all other transitions are barred, so both kinds of model give the ids that SentencePiece gives.
+As only neighbours matter to it, a very long word is searched in sections, whose seams are then mended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablewright.llm.arrays import bytes_of, offsets_of, opens_run
+from tablewright.llm.arrays import bytes_of, offsets_of, opens_run, text_chunks
 
 _CHARACTERS_PER_STRETCH = 768
+_CHARACTERS_PER_SECTION = 2_048
+_SECTION_BYTES_AT_ONCE = 1 << 19
 _CODE_POINTS = 0x110000
 _UNKNOWN_PENALTY = 10.0
 # A prime, so that pairs of ids spread evenly over the table.
@@ -76,6 +79,7 @@ class Segmenter:
         self._follows_merges = follows_merges
         self._judged_pairs = np.full(_REMEMBERED_PAIRS if follows_merges else 0, -1)
         self._stays_apart = lru_cache(1 << 16)(self._survives_merges)
+        self._seam_path = lru_cache(1 << 9)(lambda text: self._paths([text])[text])
 
         # The pieces, spelt backwards, as a trie of their own. Edge n leads to node n + 1.
         edges: dict[int, int] = {}
@@ -89,8 +93,42 @@ class Segmenter:
         self._endings = pd.Index(list(edges))
         self._piece_at = np.array([pieces.get(node, -1) for node in range(len(edges) + 1)])
 
-    def segment(self, trie: WordTrie) -> tuple[np.ndarray, np.ndarray]:
+    def segment(self, sorted_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all words and the borders between words. A character c without a piece is ``~c``."""
+        words, size = sorted_words.cast(pa.string()), _CHARACTERS_PER_SECTION
+        if not self._follows_merges or pc.max(pc.utf8_length(words)).as_py() <= size:
+            return self._search(WordTrie(words))
+        sections = [[word[start : start + size] for start in range(0, len(word), size)] for word in words.to_pylist()]
+        paths = self._paths(chain.from_iterable(sections))
+        joined = [self._join([paths[section] for section in word]) for word in sections]
+        return np.fromiter(chain.from_iterable(joined), np.int64), offsets_of([len(path) for path in joined])
+
+    def _paths(self, words: Iterable[str]) -> dict[str, list[int]]:
+        paths = {}
+        for subtree in text_chunks(pa.array(sorted(set(words))), _SECTION_BYTES_AT_ONCE):
+            pieces, borders = self._search(WordTrie(subtree))
+            paths.update(zip(subtree.to_pylist(), (pieces[start:stop].tolist() for start, stop in pairwise(borders))))
+        return paths
+
+    def _join(self, paths: Sequence[list[int]]) -> list[int]:
+        """The path of a word, from those of its sections.
+
+        Ever more pieces around a seam are searched again, until the outermost two come out unchanged.
+        Every two neighbours are then neighbours on some path that the merges give, so the whole is one too.
+        """
+        joined = list(paths[0])
+        for path in paths[1:]:
+            reach = 4
+            while True:
+                left, right = joined[-reach:], path[:reach]
+                seam = self._seam_path("".join(self._texts.get(piece) or chr(~piece) for piece in left + right))
+                if (reach >= len(joined) or seam[0] == left[0]) and (reach >= len(path) or seam[-1] == right[-1]):
+                    break
+                reach *= 4
+            joined[-reach:] = seam + path[reach:]
+        return joined
+
+    def _search(self, trie: WordTrie) -> tuple[np.ndarray, np.ndarray]:
         sources, targets, pieces = self._lattice(trie)
         gains = self._scores[np.maximum(pieces, -1)]
         forward = np.append(0, np.full(len(trie.parents) - 1, -np.inf))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tablewright.llm import jobs
+from tablewright.llm import jobs, trie_viterbi
 from tablewright.llm.sentence_pieces import DEFAULT_MODEL, Tokenizer, with_decoded_text, with_token_ids
 from tests.llm.corpora import DOCUMENT
 from tests.support import frame
@@ -77,6 +78,21 @@ def test_long_texts_without_spaces(both):
     assert ours.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@settings(max_examples=150, deadline=None, database=None)
+@given(runs=st.lists(st.tuples(st.text(" -=aenstéʬ梦", min_size=1, max_size=3), st.integers(1, 40)), max_size=5))
+@pytest.mark.parametrize("section", [1, 7, 33])
+def test_the_seams_of_a_long_word_leave_no_trace(both, section, runs):
+    ours, library = both
+    text = "".join(unit * count for unit, count in runs)
+    with patch.object(trie_viterbi, "_CHARACTERS_PER_SECTION", section):
+        assert ours.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+
+
+def test_runs_of_a_million_characters_that_no_border_cuts(bpe):
+    texts = ["a" * 1_000_001, "x" + "-" * 1_000_000, "".join(random.Random(0).choices("aeinrst", k=1_000_000))]
+    assert Tokenizer(bpe).encode(pa.array(texts)).to_pylist() == SentencePieceProcessor(model_proto=bpe).encode(texts)
+
+
 def test_ids_that_no_text_gives(bpe):
     start, end, lone_byte, word = 1, 2, 3 + 0xFF, SentencePieceProcessor(model_proto=bpe).piece_to_id("▁the")
     lists = pa.array([None, [], [start, word, word, end], [lone_byte], [word, None, -1, 10**6]], pa.list_(pa.int32()))
