@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import BinaryIO
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablewright import files
 from tablewright.llm.columns import or_empty
 from tablewright.llm.execution import checkpointed, on_all_cores, ship_package
 from tablewright.operators.joins import lookup_join
@@ -133,22 +134,36 @@ def normalize(spark: SparkSession, source: str, target: str, compression_level:
 
     Returns:
         One row per file: ``source``, ``archive``, and the archive's ``records`` and ``bytes``.
+
+    Raises:
+        ValueError: Before anything is written, if an archive would replace an input or another archive.
     """
     ship_package(spark)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [_normalize_file(path, target, compression_level) for path in batch["path"].to_pylist()]
+            done = [_normalize_file(**paths, level=compression_level) for paths in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(done, _SUMMARY)
 
+    return checkpointed(_archive_paths(spark, source, target).mapInArrow(rewrite, from_arrow_schema(_SUMMARY)))
+
+
+def _archive_paths(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """The address of each ``source`` file and of the ``archive`` that it becomes."""
+    # A task would take a bare path for one on its own disk, where Spark means its default file system.
+    folder = files.qualified(spark, target)
+    if folder == files.qualified(spark, source):
+        raise ValueError(f"the archives would replace their inputs in {source}")
+    path = F.col("_metadata.file_path")
+    name = F.regexp_replace(F.substring_index(path, "/", -1), r"(\.warc)?\.gz$", ARCHIVE_SUFFIX)
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source)
-    paths = listed.select(F.col("_metadata.file_path").alias("path"))
-    return checkpointed(paths.mapInArrow(rewrite, from_arrow_schema(_SUMMARY)))
+    paths = listed.select(path, F.concat_ws("/", F.lit(quote(folder, safe="/:@")), name)).toDF("source", "archive")
+    if clash := paths.groupBy("archive").count().where("count > 1").first():
+        raise ValueError(f"two files would both become {clash.archive}")
+    return paths
 
 
-def _normalize_file(source: str, folder: str, level: int) -> dict:
-    name = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc")
-    archive = f"{folder.rstrip('/')}/{name}{ARCHIVE_SUFFIX}"
+def _normalize_file(source: str, archive: str, level: int) -> dict:
     system, path = _locate(source)
     records = offset = 0
     with (

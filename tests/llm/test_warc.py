@@ -64,6 +64,24 @@ def test_one_stream_becomes_one_member_per_record(spark, tmp_path):
     }
 
 
+def test_archives_land_in_a_folder_whose_name_looks_like_a_web_address(spark, tmp_path):
+    target = tmp_path / "crawl%20#2"
+    (tmp_path / "a.gz").write_bytes(gzip.compress(record(0, b"whole")))
+    warc.normalize(spark, str(tmp_path), str(target))
+    assert sorted(path.name for path in target.iterdir()) == ["a.warc.gz", "a.warc.gz.idx"]
+    assert warc.read_records(warc.read_index(spark, str(target))).first().payload == b"whole"
+
+
+@pytest.mark.parametrize("target, complaint", [(".", "replace their inputs"), ("out", "both become .*/a.warc.gz")])
+def test_no_archive_replaces_an_input_or_another_archive(spark, tmp_path, target, complaint):
+    inputs = {"a.gz": gzip.compress(record(0, b"first")), "a.warc.gz": gzip.compress(record(1, b"second"))}
+    for name, content in inputs.items():
+        (tmp_path / name).write_bytes(content)
+    with pytest.raises(ValueError, match=complaint):
+        warc.normalize(spark, str(tmp_path), f"{tmp_path}/{target}")
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == inputs
+
+
 def test_a_damaged_archive_is_named_and_gets_no_index(spark, tmp_path):
     # The archive is cut short on purpose.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record(0, b"whole") + record(1, b"x" * 100)[:-50]))
