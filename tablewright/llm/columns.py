@@ -41,10 +41,3 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
-
-
-def one_row_per_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One whole row for each of the keys that make up the only column of ``wanted``."""
-    name = unused_name(rows, "_key")
-    distinct = rows.withColumn(name, key).dropDuplicates([name])
-    return distinct.join(wanted.toDF(name), name, "left_semi").drop(name)

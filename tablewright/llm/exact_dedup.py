@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.columns import WHITE_SPACE, id_of, one_row_per_key, or_empty, row_key
-from tablewright.llm.execution import checkpointed, on_all_cores
+from tablewright.llm.columns import WHITE_SPACE, id_of, or_empty, row_key
+from tablewright.llm.execution import on_all_cores
+from tablewright.llm.selection import kept_rows
 
 # A salted group holds the copies of this many input partitions at most, however large the table is.
 _PARTITIONS_PER_SALT = 4
@@ -55,8 +56,8 @@ def drop_exact_duplicates(
     normalize: Callable[[Column], Column] = without_white_space,
 ) -> DataFrame:
     """The rows that ``find_exact_duplicates`` keeps, with all their columns unchanged."""
-    winners = _verdicts(docs, id_column, text_column, normalize, sha256).where("kept").select("key")
-    return one_row_per_key(docs, row_key(id_column, text_column), checkpointed(winners))
+    verdicts = _verdicts(docs, id_column, text_column, normalize, sha256).select("key", "kept")
+    return kept_rows(docs, row_key(id_column, text_column), verdicts)
 
 
 def _verdicts(docs: DataFrame, id_column: str, text_column: str, normalize: Callable, digest: Callable) -> DataFrame:

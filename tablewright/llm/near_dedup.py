@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import binary_array, bytes_of, chunk_borders, merge_sets, text_chunks
-from tablewright.llm.columns import ROW_KEY, id_of, one_row_per_key, row_key
+from tablewright.llm.columns import ROW_KEY, id_of, row_key
 from tablewright.llm.execution import checkpointed, on_all_cores, ship_package
 from tablewright.llm.prob_minhash import ShingleBags
+from tablewright.llm.selection import kept_rows, one_row_per_key
 from tablewright.llm.tiles import in_tiles
 from tablewright.operators.components import with_components
 from tablewright.operators.joins import lookup_join
@@ -158,8 +159,8 @@ def drop_near_duplicates(
     docs: DataFrame, banding: Banding = Banding(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row of each class of ``find_near_duplicates``, with all its columns unchanged."""
-    winners = _classes(docs, banding, id_column, text_column).where(F.col("node") == F.col("lowest"))
-    return one_row_per_key(docs, row_key(id_column, text_column), winners.select("node"))
+    verdicts = _classes(docs, banding, id_column, text_column).select("node", F.col("node") == F.col("lowest"))
+    return kept_rows(docs, row_key(id_column, text_column), verdicts)
 
 
 def _classes(docs: DataFrame, banding: Banding, id_column: str, text_column: str) -> DataFrame:
