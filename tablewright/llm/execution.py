@@ -18,11 +18,24 @@ from tablewright.runtime import estimated_bytes, materialize, scratch_dir
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
 _SMALL_BYTES_PER_CORE = 3 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors' Python this library, and small batches unless the session sets a size itself.
+
+    By default Spark sends up to 64 MB of text at a time. Each task holds several copies of its batch
+    outside the JVM's heap, where an executor has the least room, and that memory is kept for reuse.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    ship_package(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python, once per application."""
     context = spark.sparkContext

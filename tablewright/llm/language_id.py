@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import offsets_of, text_chunks
 from tablewright.llm.columns import unused_name
-from tablewright.llm.execution import on_all_cores, ship_package
+from tablewright.llm.execution import on_all_cores, prepare_workers
 
 UNDETERMINED = "und"
 
@@ -163,7 +163,7 @@ def drop_rejected(docs: DataFrame, model: LanguageModel, text_column: str = "tex
 
 
 def _with_prediction(docs: DataFrame, model: LanguageModel, text_column: str, name: str) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.arrays import binary_array, bytes_of, chunk_borders, merge_sets, text_chunks
 from tablewright.llm.columns import ROW_KEY, id_of, row_key
-from tablewright.llm.execution import checkpointed, on_all_cores, ship_package
+from tablewright.llm.execution import checkpointed, on_all_cores, prepare_workers
 from tablewright.llm.prob_minhash import ShingleBags
 from tablewright.llm.selection import kept_rows, one_row_per_key
 from tablewright.llm.tiles import in_tiles
@@ -165,7 +165,7 @@ def drop_near_duplicates(
 
 def _classes(docs: DataFrame, banding: Banding, id_column: str, text_column: str) -> DataFrame:
     """Each row's ``node`` and the ``lowest`` node of its class."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(row_key(id_column, text_column), F.make_valid_utf8(text_column)).toDF("node", "text")
     weighed = on_all_cores(texts).withColumn("weight", F.ceil(F.octet_length("text") / _MEMBER_BYTES))
     sketches = checkpointed(weighed.mapInArrow(banding.sign, f"node {ROW_KEY}, weight long, signature binary"))

@@ -24,7 +24,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tablewright import files
 from tablewright.llm.arrays import binary_array, bytes_of, offsets_of, text_chunks
 from tablewright.llm.columns import unused_name
-from tablewright.llm.execution import on_all_cores, ship_package
+from tablewright.llm.execution import on_all_cores, prepare_workers
 from tablewright.llm.trie_viterbi import Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -34,7 +34,7 @@ _MARK = "▁"
 # The bytes that a character can begin with in UTF-8.
 _FIRST_BYTES = [*range(0x80), *range(0xC0, 0x100)]
 _TEXT_BYTES_AT_ONCE = 6 << 20
-_TRIE_BYTES = 4 << 20
+_TRIE_BYTES = 2 << 20
 _DECODED_ROWS = 512
 _NO_LISTS = pa.array([], pa.list_(pa.int32()))
 
@@ -97,13 +97,16 @@ def with_round_trip(docs: DataFrame, model_path: str | None = None, text_column:
 
 
 def _in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Ids take more room than their texts, so they go back to Spark in smaller batches than those came in."""
-    return (portion for texts in batches for portion in text_chunks(texts, _TEXT_BYTES_AT_ONCE))
+    """Ids take more room than their texts, so a large batch is encoded and returned in parts."""
+    for texts in batches:
+        yield from text_chunks(texts, _TEXT_BYTES_AT_ONCE)
+        # Workers outlive their tasks, and Arrow would keep for good the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def _shared_model(rows: DataFrame, path: str | None) -> Broadcast[bytes]:
     spark = rows.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
     return spark.sparkContext.broadcast(files.read_bytes(spark, path))
 
