@@ -4,21 +4,38 @@ Counting every set of columns exactly would shuffle the table once per set. But
 is a key and a subset of a non-key is not, so exact counts along the border between the two prove
 the whole answer. Estimates only say where to look for that border; where one proves wrong, the
 border moves and more sets are counted. A set of columns is a bit mask here, the first column lowest.
+
+A set is also refuted once some of its combinations hold more repeats than a key may have in all. So
+sets far from the border are counted on a share of their combinations, which grows until it decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+import operator
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.frames import literal_rows
+from tablewright.operators.sketches import frequent_values
 from tablewright.profiling.cells import comparable
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, tasks_for
 
 # With this many hashes per set, estimates near the border are within about 1%.
 _HASHES_PER_SET = 1 << 14
+# The share of a non-key that is counted first should hold this many times the repeats that refute it.
+_REPEAT_MARGIN = 2
+_SHARE_STEPS = 1 << 16
+# A column with this many values deals the records evenly enough over the tasks.
+_MANY_VALUES = 256
+# The memory that counting one set takes, as a share of what sorting the records would.
+_GROWTH_PER_SET = 0.25
+# Shared values are hot when their records would fill this many tasks.
+_HOT_PART_TASKS = 3
+_MAX_HOT_PARTS = 1_000
 
 
 def minimal_keys(rows: DataFrame, min_percent: int = 98, max_columns: int = 12) -> DataFrame:
@@ -43,6 +60,10 @@ def minimal_keys(rows: DataFrame, min_percent: int = 98, max_columns: int = 12)
 def prove_keys(records: DataFrame, estimates: Mapping[int, float], needed: int) -> dict[int, int]:
     """The minimal sets with ``needed`` distinct values and their exact counts, whatever the estimates."""
     every_set = range(1, 1 << len(records.columns))
+    record_count = records.count()
+    ample = _REPEAT_MARGIN * max(record_count - needed + 1, 1)
+    repeats = {chosen: record_count - estimates.get(chosen, 0) for chosen in every_set}
+    shares = {chosen: ample / expected for chosen, expected in repeats.items() if expected > ample}
     counts: dict[int, int] = {}
     while True:
         refuted = [chosen for chosen, count in counts.items() if count < needed]
@@ -57,7 +78,14 @@ def prove_keys(records: DataFrame, estimates: Mapping[int, float], needed: int)
         uncounted = [chosen for chosen in keys + non_keys if chosen not in counts]
         if not uncounted:
             return {key: counts[key] for key in keys}
-        counts |= _exact_counts(records, uncounted)
+        for family in _families([chosen for chosen in uncounted if chosen not in shares], estimates):
+            counts |= dict.fromkeys(family, 0) | _exact_counts(records, family)
+        tried = {chosen: shares[chosen] for chosen in uncounted if chosen in shares}
+        for chosen, bound in _upper_bounds(records, record_count, tried).items():
+            if bound < needed or shares[chosen] == 1:
+                counts[chosen] = bound
+            else:
+                shares[chosen] = min(1.0, 4 * shares[chosen])
 
 
 def _holds_any(chosen: int, others: Collection[int]) -> bool:
@@ -86,8 +114,51 @@ def _estimates(records: DataFrame, record_count: int) -> dict[int, float]:
     return {chosen: count * slices for chosen, count in in_slice.distinct().groupBy("_set").count().collect()}
 
 
-def _exact_counts(records: DataFrame, column_sets: Sequence[int]) -> dict[int, int]:
-    groupings = [_names(chosen, records.columns) for chosen in column_sets]
-    used = {column: bit for bit, column in enumerate(records.columns) if any(column in names for names in groupings)}
-    chosen = sum((1 - F.grouping(column)) * (1 << bit) for column, bit in used.items())
-    return dict(records.groupingSets(groupings, *used).agg(chosen.alias("_set")).groupBy("_set").count().collect())
+def _combinations(rows: DataFrame, columns: Sequence[str], column_sets: Collection[int]) -> DataFrame:
+    """Each row once per ``_set``, with null in those of its ``columns`` that are not in the set."""
+    kept = {
+        column: F.when(F.getbit("_set", F.lit(bit)) == 1, F.col(column))
+        for bit, column in enumerate(columns)
+        if column in rows.columns
+    }
+    return rows.withColumn("_set", F.explode(F.lit(list(column_sets)))).withColumns(kept)
+
+
+def _upper_bounds(records: DataFrame, record_count: int, shares: Mapping[int, float]) -> dict[int, int]:
+    """The records less the repeats among a share of each set's combinations; exact for a share of 1."""
+    if not shares:
+        return {}
+    share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("_set")]
+    in_share = F.pmod(F.xxhash64(*records.columns), F.lit(_SHARE_STEPS)) < share * _SHARE_STEPS
+    copies = _combinations(records, records.columns, shares).where(in_share).groupBy("_set", *records.columns)
+    repeats = dict(copies.agg((F.count("*") - 1).alias("_repeats")).groupBy("_set").sum("_repeats").collect())
+    return {chosen: record_count - repeats.get(chosen, 0) for chosen in shares}
+
+
+def _families(column_sets: Sequence[int], estimates: Mapping[int, float]) -> Iterator[list[int]]:
+    """The sets in few groups that each have a column in common, if possible one with many values."""
+    while column_sets:
+        columns = [1 << bit for bit in range(max(column_sets).bit_length())]
+        holders = {column: [chosen for chosen in column_sets if chosen & column] for column in columns}
+        varied = [column for column in columns if holders[column] and estimates.get(column, 0) >= _MANY_VALUES]
+        family = max((holders[column] for column in varied or columns), key=len)
+        yield family
+        column_sets = [chosen for chosen in column_sets if chosen not in family]
+
+
+def _exact_counts(records: DataFrame, family: Sequence[int]) -> dict[int, int]:
+    """One shuffle on the columns that a family shares brings together the equal combinations of all its sets.
+
+    Only records whose shared values would overfill a task are shuffled once per set.
+    """
+    shared, used = (_names(reduce(combine, family), records.columns) for combine in (operator.and_, operator.or_))
+    tasks = tasks_for(records, growth=len(family) * _GROWTH_PER_SET)
+    parts = records.select(F.xxhash64(*shared).alias("_part"), *used)
+    commonest = frequent_values(parts, [], "_part", _MAX_HOT_PARTS).collect()
+    hot = [part for part, count, total in commonest if count * tasks > _HOT_PART_TASKS * total]
+
+    def counted(rows: DataFrame) -> Counter[int]:
+        return Counter(dict(_combinations(rows, records.columns, family).distinct().groupBy("_set").count().collect()))
+
+    counts = counted(parts.where(~F.col("_part").isin(hot)).repartition(tasks, "_part"))
+    return counts + counted(parts.where(F.col("_part").isin(hot))) if hot else counts

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -18,6 +18,12 @@ from tablewright.files import TemporaryFolder
 
 Result = TypeVar("Result")
 
+# Stored rows take up to twenty times their compressed size once a task sorts or groups them.
+INPUT_BYTES_PER_TASK = 8 << 20
+_MAX_TASKS = 50_000
+# Spark gives a source that it cannot size the largest possible one.
+_UNKNOWN_BYTES = (1 << 63) - 1
+
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
@@ -80,6 +86,22 @@ def task_count(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def tasks_for(*tables: DataFrame, growth: float = 1) -> int:
+    """``task_count``, or more if ``growth`` times the sources of ``tables`` would overfill that many tasks."""
+    total = 0
+    for rows in tables:
+        sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = (int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+        total += sum(size for size in sizes if size < _UNKNOWN_BYTES)
+    return max(task_count(tables[0].sparkSession), min(int(total * growth / INPUT_BYTES_PER_TASK), _MAX_TASKS))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Ready ``rows`` for a join or grouping on ``keys``, so that more input gives more tasks, not larger ones."""
+    tasks = tasks or tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks > task_count(rows.sparkSession) else rows
+
+
 def once(compute: Callable[[], Result]) -> Callable[[], Result]:
     """Share one result among threads: the first that asks computes it, and the others wait for it."""
     lock, remembered = Lock(), cache(compute)
