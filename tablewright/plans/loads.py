@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.convert import to_bigint, to_quantity
 from tablewright.functions.text import match_key, trim_text
-from tablewright.operators.frames import computed_once
-from tablewright.operators.joins import left_join_all, lookup_join
+from tablewright.operators.frames import computed_once, union_all
+from tablewright.operators.joins import is_small, left_join_all, lookup_join
+from tablewright.operators.key_filter import KeyFilter
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.packed import odd_tokens, unpack_pairs
 from tablewright.operators.versions import last_per_key
 from tablewright.plans.model import CLIENT_ROLE, POINT_SHEET, PRODUCT_RULES, ROLE_NAMES
+from tablewright.runtime import materialize
 
 
 def pickup_points(points: DataFrame) -> DataFrame:
@@ -91,8 +93,16 @@ def keyed_products(products: DataFrame) -> DataFrame:
 
 
 def last_records(records: DataFrame, key: str) -> DataFrame:
-    """The last record of each ``key`` in the export, with the number of its ``copies``."""
-    return last_per_key(records, key, ["src_row"], F.count("*").alias("copies"))
+    """The last record of each ``key`` in the export, with the number of its ``copies``.
+
+    Of a large export only the keys are shuffled, and the records of those that may repeat.
+    """
+    copies = F.count("*").alias("copies")
+    if is_small(records):
+        return last_per_key(records, key, ["src_row"], copies)
+    repeated = KeyFilter(records.groupBy(key).agg(copies).where(F.col("copies") > 1), key)
+    single = repeated.others(records).withColumn("copies", F.lit(1))
+    return last_per_key(repeated.candidates(records), key, ["src_row"], copies).unionByName(single)
 
 
 def list_entries(orders: DataFrame) -> DataFrame:
@@ -117,12 +127,18 @@ def listed_articles(orders: DataFrame) -> DataFrame:
 
 
 def order_lines(orders: DataFrame, articles: DataFrame, record_id: str = "src_row") -> DataFrame:
-    """The pairs of ``items`` that have a valid quantity and one of the ``known_articles``."""
-    return lookup_join(
-        list_entries(orders).where(F.isnotnull("quantity")).drop("quantity_text"),
-        articles,
-        "article_key",
-        "left_semi",
-        spread_by=[record_id, "pair_no"],
-        keys_like=listed_articles(orders),
-    )
+    """The pairs of ``items`` that have a valid quantity and one of the ``known_articles``.
+
+    A large catalogue is met only by the distinct articles, and by the pairs of those that it may lack.
+    """
+
+    def known(pairs: DataFrame) -> DataFrame:
+        return lookup_join(pairs, articles, "article_key", "left_semi", spread_by=[record_id, "pair_no"])
+
+    entries = list_entries(orders).where(F.isnotnull("quantity")).drop("quantity_text")
+    if is_small(articles):
+        return known(entries)
+    both = union_all([listed_articles(orders), articles.select("article_key", F.lit(True).alias("known"))])
+    judged = both.groupBy("article_key").agg(F.max("known").alias("known"))
+    unknown = KeyFilter(judged.where(F.isnull("known")), "article_key")
+    return known(materialize(unknown.candidates(entries))).unionByName(unknown.others(entries))

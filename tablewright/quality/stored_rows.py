@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import compact_key
 from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_joins
+from tablewright.operators.key_filter import KeyFilter
 from tablewright.plans.migration import Migration
 from tablewright.plans.model import LOOKUP_SHEETS, PARENTS, PUBLIC_COLUMNS, TABLE_KEYS, TABLES
 from tablewright.plans.shop import has_unique_keys
@@ -17,6 +20,9 @@ from tablewright.sources.warehouse import Warehouse
 
 # The tables whose generated ids only stand for a name.
 _MEMBER_NAMES = {"roles": "role_name"} | {lookup.table: lookup.name for lookup in LOOKUP_SHEETS}
+_BLOCK = "_block"
+# Numeric keys that differ only in this many of their lowest bits share a block.
+_BLOCK_BITS = 4
 
 
 def write_differences(staging: Staging, stored: Warehouse, folder: str) -> DataFrame:
@@ -25,18 +31,24 @@ def write_differences(staging: Staging, stored: Warehouse, folder: str) -> DataF
     The export is migrated afresh, with unique keys if the stored tables have them, and those are only
     read. The rows of one key, such as the lines of an order, are compared as a bag. The result names
     the columns that differ but holds none of their values, so it has no passwords.
+
+    Blocks of neighbouring keys are first compared by digest, and only rows of unequal blocks are shuffled.
     """
     spark = stored.spark
     with scratch_scope():
-        expected = Warehouse(spark, scratch_dir(spark, "expected"))
+        expected = Warehouse(spark, scratch_dir(spark, "expected"), in_key_order=False)
         Migration(staging, expected, has_unique_keys(stored, "sales_orders")).load(TABLES)
-        found = union_all(_differences(name, _comparable(expected, name), _comparable(stored, name)) for name in TABLES)
+        sides = {name: (_comparable(expected, name), _comparable(stored, name)) for name in TABLES}
+        unequal = KeyFilter(_unequal_blocks(sides.values()), _BLOCK)
+        found = union_all(
+            _differences(name, *(unequal.candidates(rows).drop(_BLOCK) for rows in sides[name])) for name in TABLES
+        )
         found.write.parquet(folder)
     return spark.read.schema(found.schema).parquet(folder)
 
 
 def _comparable(warehouse: Warehouse, name: str) -> DataFrame:
-    """A table's ``key_value`` and its columns in short forms that are equal exactly when they mean the same."""
+    """A table's ``key_value``, its block, and its columns in short forms that are equal when they mean the same."""
     lookups = {TABLE_KEYS[parent]: parent for parent in PARENTS.get(name, ()) if parent in _MEMBER_NAMES}
     members = {
         key: warehouse.read(lookup).select(key, F.lower(_MEMBER_NAMES[lookup]).alias(lookup))
@@ -48,7 +60,23 @@ def _comparable(warehouse: Warehouse, name: str) -> DataFrame:
         meanings[TABLE_KEYS[name]] = F.lower(_MEMBER_NAMES[name])
     rows = rows.select([meanings.get(column, F.col(column)).alias(column) for column in PUBLIC_COLUMNS[name]])
     short = (compact_key(F.col(column)).alias(column) if kind == "string" else column for column, kind in rows.dtypes)
-    return rows.select(F.col(TABLE_KEYS[name]).cast("string").alias("key_value"), *short)
+    key = F.col(TABLE_KEYS[name])
+    block = key if dict(rows.dtypes)[TABLE_KEYS[name]] == "string" else F.shiftright(key, _BLOCK_BITS)
+    return rows.select(key.cast("string").alias("key_value"), F.xxhash64(F.lit(name), block).alias(_BLOCK), *short)
+
+
+def _unequal_blocks(tables: Iterable[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """The blocks in which the two sides' rows differ as bags, told by sums over 128 bits of their SHA-256."""
+    digests = union_all(
+        rows.select(_BLOCK, F.sha2(F.to_json(F.struct(*rows.drop(_BLOCK).columns)), 256), F.lit(sign)).toDF(
+            _BLOCK, "digest", "sign"
+        )
+        for sides in tables
+        for rows, sign in zip(sides, (1, -1))
+    )
+    words = {f"word_{start}": F.conv(F.substring("digest", start, 8), 16, 10) for start in range(1, 32, 8)}
+    sums = (F.sum(word.cast("bigint") * F.col("sign")).alias(name) for name, word in words.items())
+    return digests.groupBy(_BLOCK).agg(*sums).where(F.greatest(*map(F.abs, words)) > 0)
 
 
 def _differences(name: str, expected: DataFrame, stored: DataFrame) -> DataFrame:

@@ -87,11 +87,15 @@ class Journal:
 
 
 class Warehouse:
-    """The tables under ``root``. Each table takes one writer at a time; nothing is ever deleted."""
+    """The tables under ``root``. Each table takes one writer at a time; nothing is ever deleted.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables that nothing will be merged into need not be ``in_key_order``, which saves a shuffle of each.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, in_key_order: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._in_key_order = in_key_order
 
     def exists(self, name: str) -> bool:
         return bool(self._state(name))
@@ -192,7 +196,7 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> Folders:
         folder, rows = f"rows-{uuid.uuid4().hex}", table.conform(rows)
-        if table.key:
+        if table.key and self._in_key_order:
             # The hash lets the rows of one hot key spread over several tasks.
             rows = rows.repartitionByRange(table.key, F.xxhash64(*table.columns))
         rows.write.parquet(f"{self.root}/{table.name}/{folder}")

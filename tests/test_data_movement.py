@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import runtime
+from tablewright.operators import key_filter
+from tablewright.plans import loads
 from tablewright.profiling import keys
-from tests.support import bag
+from tablewright.quality import stored_rows
+from tests.support import bag, frame
 
 
 def test_more_input_gives_more_tasks(spark):
@@ -27,3 +30,26 @@ def test_sets_that_share_a_column_are_counted_together_even_if_it_is_hot(spark):
     records = spark.range(1000).selectExpr("if(id < 900, NULL, id) AS a", "id % 450 AS b", "id % 7 AS c")
     assert list(keys._families([0b011, 0b101, 0b110], {0b001: 10**6})) == [[0b011, 0b101], [0b110]]
     assert keys._exact_counts(records, [0b011, 0b101]) == {0b011: 550, 0b101: 107}
+
+
+def test_a_key_filter_keeps_its_keys_and_hardly_any_others(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")
+    chosen = key_filter.KeyFilter(rows.where("key IS NULL OR key < 100"), "key")
+    assert bag(chosen.candidates(rows)) == bag(rows.where("key IS NULL OR key < 100"))
+    assert bag(chosen.others(rows)) == bag(rows.where("key >= 100"))
+
+
+def test_a_crowded_key_filter_changes_no_load(as_if_large, monkeypatch):
+    monkeypatch.setattr(key_filter, "_WORDS", 1)
+    orders = as_if_large.range(100).selectExpr("id AS src_row", "id % 80 AS order_id", "'A' || id || ', 2' AS items")
+    last = bag(loads.last_records(orders, "order_id"), "src_row", "copies")
+    assert last == {(row, 1 + row // 80): 1 for row in range(20, 100)}
+    lines = loads.order_lines(orders, as_if_large.range(70).selectExpr("'a' || id AS article_key"))
+    assert bag(lines, "src_row", "quantity") == {(row, 2): 1 for row in range(70)}
+
+
+def test_blocks_are_unequal_when_their_bags_of_rows_are(spark):
+    schema = "_block bigint, a int, b int"
+    expected = frame(spark, [(1, 1, 2), (1, 3, 4), (2, 5, None), (3, 6, 6), (4, 7, 7)], schema)
+    stored = frame(spark, [(1, 3, 4), (1, 1, 2), (2, None, 5), *[(3, 6, 6)] * 3], schema)
+    assert set(bag(stored_rows._unequal_blocks([(expected, stored)]), "_block")) == {(2,), (3,), (4,)}
