@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_joins
+from tablewright.operators.key_filter import KeyFilter
 from tablewright.operators.lookups import Lookup, next_id
 from tablewright.operators.ordering import number_rows
 from tablewright.plans import model
@@ -108,6 +109,7 @@ class _Merge:
         """Numbers stay unless they are taken. Those follow the highest of both shops, in their own order."""
         source, taken = (side.read("sales_orders").select("order_id") for side in (self._other, self._stored))
         first_free = next_id(source.union(taken), "order_id")
+        taken = KeyFilter(source, "order_id").candidates(taken)
         clashing = source.join(taken, "order_id", "left_semi")
         free = source.join(taken, "order_id", "left_anti").withColumn("merged_id", F.col("order_id"))
         renumbered = [] if clashing.isEmpty() else [number_rows(clashing, ["order_id"], "merged_id", first_free)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright import runtime
 from tablewright.operators import key_filter
 from tablewright.plans import loads
+from tablewright.plans.shop import StoredShop
 from tablewright.profiling import keys
 from tablewright.quality import stored_rows
 from tests.support import bag, frame
@@ -53,3 +54,11 @@ def test_blocks_are_unequal_when_their_bags_of_rows_are(spark):
     expected = frame(spark, [(1, 1, 2), (1, 3, 4), (2, 5, None), (3, 6, 6), (4, 7, 7)], schema)
     stored = frame(spark, [(1, 3, 4), (1, 1, 2), (2, None, 5), *[(3, 6, 6)] * 3], schema)
     assert set(bag(stored_rows._unequal_blocks([(expected, stored)]), "_block")) == {(2,), (3,), (4,)}
+
+
+def test_a_narrowed_shop_reads_only_the_wanted_orders(keyed):
+    shop = StoredShop(keyed)
+    wanted = F.col("order_id") == shop.lines().first().order_id
+    narrowed = shop.narrowed_to(shop.orders().where(wanted))
+    assert bag(narrowed.lines()) == bag(shop.lines().where(wanted))
+    assert narrowed.orders().count() == 1 < shop.orders().count()
