@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.sketches import frequent_values
-from tablewright.runtime import estimated_bytes, materialize, spread, task_count, tasks_for
+from tablewright.runtime import estimated_bytes, materialize, spread, tasks_for
 
 # At most this many keys are salted; any further key holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
@@ -46,7 +46,7 @@ def salt_counts(rows: DataFrame, key: str) -> dict[str | None, int]:
 
 def _salt_counts_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
     """``salt_counts`` of several key columns, from one pass over the rows."""
-    found, tasks = {column: {} for column in columns}, task_count(rows.sparkSession)
+    found, tasks = {column: {} for column in columns}, tasks_for(rows)
     if columns:
         texts = F.array(*(F.col(key).cast("string") for key in columns))
         keys = rows.select(F.posexplode(texts).alias("column", "key"))
@@ -86,9 +86,9 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: Mapping[str | None, int], spread_by: Sequence[str]
 ) -> DataFrame:
     if not hot:
-        return rows.join(lookup, key, how)
+        return spread_join(rows, lookup, [key], how)
     rows, lookup = _salt(rows, lookup, salts_of(key, hot), spread_by, "_salt")
-    return rows.join(lookup, [key, "_salt"], how).drop("_salt")
+    return spread_join(rows, lookup, [key, "_salt"], how).drop("_salt")
 
 
 def lookup_joins(
@@ -116,7 +116,7 @@ def left_join_all(
     hot = salt_counts(rows if keys_like is None else keys_like, key)
     matches, rows = _salt(matches, rows, salts_of(key, crowded), matches.columns, "_match_salt")
     rows, matches = _salt(rows, matches, salts_of(key, hot), spread_by, "_salt")
-    joined = rows.join(matches.withColumn("_found", F.lit(True)), [key, "_salt", "_match_salt"], "left")
+    joined = spread_join(rows, matches.withColumn("_found", F.lit(True)), [key, "_salt", "_match_salt"], "left")
     # A crowded key has matches under some salt, so its copies that found none are surplus.
     return joined.where(F.col("_found") | (salts_of(key, crowded) == 1)).drop("_salt", "_match_salt", "_found")
 

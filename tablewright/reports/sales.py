@@ -11,6 +11,7 @@ from tablewright.operators.frames import literal_rows, union_all
 from tablewright.operators.joins import lookup_join, lookup_joins
 from tablewright.plans.model import POINT_SHEET
 from tablewright.plans.shop import Shop
+from tablewright.runtime import spread
 
 AMOUNT = "decimal(38,2)"
 
@@ -99,8 +100,9 @@ def category_month_rollup(shop: Shop) -> DataFrame:
 
 
 def _demand(lines: DataFrame, quantity: str, orders: str) -> DataFrame:
-    by_article = lines.groupBy("article_key")
-    return by_article.agg(F.sum("quantity").alias(quantity), F.count_distinct("order_id").alias(orders))
+    pair = ["article_key", "order_id"]
+    per_order = spread(lines, pair).groupBy(*pair).agg(F.sum("quantity").alias("quantity"))
+    return per_order.groupBy("article_key").agg(F.sum("quantity").alias(quantity), F.count("order_id").alias(orders))
 
 
 def top_products(shop: Shop, per_category: int = 3) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,27 @@ from tablewright.plans import loads
 from tablewright.plans.shop import StoredShop
 from tablewright.profiling import keys
 from tablewright.quality import stored_rows
-from tests.support import bag, frame
+from tablewright.reports import sales
+from tablewright.sources.warehouse import Warehouse
+from tests.support import bag, frame, plan_of
+
+
+@pytest.fixture
+def outgrown(as_if_large, monkeypatch):
+    """A session in which the small shop is too large for the configured number of tasks."""
+    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", 256)
+    return as_if_large
+
+
+@pytest.fixture
+def outgrown_shop(outgrown, keyed) -> StoredShop:
+    return StoredShop(Warehouse(outgrown, keyed.root))
+
+
+def fixed_shuffle_keys(rows) -> set[str]:
+    """The columns that are shuffled on with the configured number of tasks, whatever the size of the input."""
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), 4\), ", plan_of(rows))
+    return set(re.findall(r"(\w+)#", " ".join(shuffles)))
 
 
 def test_more_input_gives_more_tasks(spark):
@@ -62,3 +84,10 @@ def test_a_narrowed_shop_reads_only_the_wanted_orders(keyed):
     narrowed = shop.narrowed_to(shop.orders().where(wanted))
     assert bag(narrowed.lines()) == bag(shop.lines().where(wanted))
     assert narrowed.orders().count() == 1 < shop.orders().count()
+
+
+def test_demand_is_counted_in_tasks_that_follow_the_input(outgrown_shop, keyed):
+    top = sales.top_products(outgrown_shop)
+    assert not re.search(r"hashpartitioning\(article_key#\d+, order_id#\d+L, 4\)", plan_of(top))
+    assert re.search(r"hashpartitioning\(article_key#\d+, order_id#\d+L, \d\d+\)", plan_of(top))
+    assert bag(top) == bag(sales.top_products(StoredShop(keyed)))
