@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright import files
 from tablewright.operators.frames import union_all
 from tablewright.plans.model import PUBLIC_COLUMNS
-from tablewright.runtime import concurrently
+from tablewright.runtime import concurrently, write_parquet
 from tablewright.sources.warehouse import Warehouse
 
 
@@ -34,7 +34,7 @@ def publish_tables(warehouse: Warehouse, namespace: str, location: str) -> None:
             raise ValueError(f"{namespace}.{name} exists, and is not a published table")
 
     edition = f"{location}/edition-{uuid.uuid4().hex}"
-    concurrently(spark, [partial(rows.write.parquet, f"{edition}/{name}") for name, rows in contents.items()])
+    concurrently(spark, [partial(write_parquet, rows, f"{edition}/{name}") for name, rows in contents.items()])
     for name, table in tables.items():
         if name in existing:
             spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(f'{edition}/{name}')}")

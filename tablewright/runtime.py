@@ -63,6 +63,11 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write to a new folder, with Zstandard unless the session names a codec itself."""
+    rows.write.parquet(path, compression=rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them back, through ``reader`` if given.
 
@@ -71,7 +76,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     spark = reader or rows.sparkSession
     path = f"{scratch_dir(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

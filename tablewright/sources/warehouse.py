@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright import files
 from tablewright.operators.frames import count_rows
+from tablewright.runtime import write_parquet
 
 FILE = "_file"
 
@@ -201,7 +202,7 @@ class Warehouse:
             rows = rows.repartitionByRange(table.key, F.xxhash64(*table.columns))
         if kept is not None:
             rows = rows.union(table.conform(kept))
-        rows.write.parquet(f"{self.root}/{table.name}/{folder}")
+        write_parquet(rows, f"{self.root}/{table.name}/{folder}")
         return {folder: []}
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright import runtime
 from tablewright.operators import key_filter
-from tablewright.plans import loads
+from tablewright.plans import catalog, loads
 from tablewright.plans.shop import StoredShop
 from tablewright.profiling import keys
 from tablewright.quality import stored_rows
@@ -91,3 +93,10 @@ def test_demand_is_counted_in_tasks_that_follow_the_input(outgrown_shop, keyed):
     assert not re.search(r"hashpartitioning\(article_key#\d+, order_id#\d+L, 4\)", plan_of(top))
     assert re.search(r"hashpartitioning\(article_key#\d+, order_id#\d+L, \d\d+\)", plan_of(top))
     assert bag(top) == bag(sales.top_products(StoredShop(keyed)))
+
+
+def test_stored_and_published_tables_are_written_with_zstandard(keyed, tmp_path):
+    catalog.publish_tables(keyed, "compressed_shop", str(tmp_path))
+    for folder in (tmp_path, Path(keyed.root)):
+        footers = map(pq.read_metadata, folder.rglob("part-*.parquet"))
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
