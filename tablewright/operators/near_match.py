@@ -7,29 +7,40 @@ other. So an equi-join on a digest of each deletion finds every such pair and no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.runtime import task_count
+from tablewright.runtime import spread, tasks_for
 
 _NOTHING_DELETED = 0
 # The work on a text grows with its length squared, so a long one is shared out in stretches.
 _STRETCH = 256
+# The deletions of a name take about this many times the room of the record that it is stored in.
+_GROWTH = 8
 
 
-def _deletions(texts: DataFrame, text_id: str, text: str, scope: Sequence[str] = ()) -> DataFrame:
+def _without(text: str, gap: str) -> Column:
+    return F.concat(F.left(text, F.col(gap) - 1), F.substr(text, F.col(gap) + 1))
+
+
+def _sha256(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _deletions(
+    texts: DataFrame, text_id: str, text: str, scope: Sequence[str] = (), digest: Callable[[Column], Column] = _sha256
+) -> DataFrame:
     """A row per deleted position (``gap``) of each text, and one for the text itself."""
-    whole, gap = F.col(text), F.col("gap")
-    rest = F.concat(F.left(whole, gap - 1), F.substr(whole, gap + 1))
+    whole = F.col(text)
     # Spark cannot foresee that the rows multiply, so it is told to spread them and not to broadcast.
     return (
         texts.select(*scope, text_id, text)
         .withColumn("start", F.explode(F.sequence(F.lit(_NOTHING_DELETED), F.length(whole), F.lit(_STRETCH))))
-        .repartition(task_count(texts.sparkSession), text_id, "start")
+        .repartition(tasks_for(texts, growth=_GROWTH), text_id, "start")
         .withColumn("gap", F.explode(F.sequence("start", F.least(F.col("start") + _STRETCH - 1, F.length(whole)))))
-        .select(*scope, text_id, "gap", F.unhex(F.sha2(rest, 256)).alias("rest"))
+        .select(*scope, text_id, "gap", digest(_without(text, "gap")).alias("rest"))
         .hint("merge")
     )
 
@@ -38,10 +49,21 @@ def one_edit_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: st
     """The (``left_id``, ``right_id``) pairs whose texts are equal or one edit apart.
 
     Each side must hold a text only once; that bounds a join key's rows by the size of the alphabet.
+    Deletions meet by a short hash, and the few that do are then compared as texts.
     """
-    theirs = _deletions(right, right_id, text).withColumnRenamed("gap", "their_gap")
+    tasks = tasks_for(left, right, growth=_GROWTH)
+    ours = spread(_deletions(left, left_id, text, digest=F.xxhash64), ["rest"], tasks)
+    theirs = spread(_deletions(right, right_id, text, digest=F.xxhash64), ["rest"], tasks)
     aligned = (F.col("gap") == F.col("their_gap")) | (F.least("gap", "their_gap") == _NOTHING_DELETED)
-    return _deletions(left, left_id, text).join(theirs, "rest").where(aligned).select(left_id, right_id).distinct()
+    return (
+        ours.join(theirs.withColumnRenamed("gap", "their_gap"), "rest")
+        .where(aligned)
+        .join(left.select(left_id, F.col(text).alias("our_text")), left_id)
+        .join(right.select(right_id, F.col(text).alias("their_text")), right_id)
+        .where(_without("our_text", "gap") == _without("their_text", "their_gap"))
+        .select(left_id, right_id)
+        .distinct()
+    )
 
 
 def one_edit_links(texts: DataFrame, text_id: str, text: str, scope: Sequence[str] = ()) -> DataFrame:

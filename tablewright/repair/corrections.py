@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.convert import to_decimal
 from tablewright.functions.text import match_key
 from tablewright.operators.frames import union_all
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.joins import is_small, lookup_join
+from tablewright.operators.key_filter import KeyFilter
 from tablewright.plans.model import ORDER_SHEET, PRODUCT_LOOKUPS, PRODUCT_SHEET, SHEETS
 from tablewright.plans.shop import StagedShop
 from tablewright.quality.names import spellings
@@ -38,6 +39,8 @@ def _corrections(rows: DataFrame, sheet: Sheet, column: str, rule: str) -> DataF
 
 def _renamings(staging: Staging, sheet: Sheet, column: str, new_names: DataFrame, rule: str) -> DataFrame:
     named = staging.rows(sheet).withColumn("name_key", match_key(column))
+    if not is_small(new_names):
+        named = KeyFilter(new_names, "name_key").candidates(named)
     return _corrections(lookup_join(named, new_names, "name_key", spread_by=["src_row"]), sheet, column, rule)
 
 
@@ -102,7 +105,7 @@ def with_corrections(staging: Staging, corrections: DataFrame) -> Staging:
         change = F.struct("old_value", "new_value")
         per_row = (
             corrections.where(F.col("table_name") == table)
-            .groupBy("src_row")
+            .groupBy(F.col("src_row").cast("bigint").alias("src_row"))
             .agg(*(F.max(F.when(F.col("column_name") == column, change)).alias(f"_{column}") for column in columns))
         )
 
@@ -110,6 +113,8 @@ def with_corrections(staging: Staging, corrections: DataFrame) -> Staging:
             applies = F.isnotnull(f"_{column}") & F.col(column).eqNullSafe(F.col(f"_{column}.old_value"))
             return F.when(applies, F.col(f"_{column}.new_value")).otherwise(F.col(column)).alias(column)
 
-        return staging.rows(sheets[table]).join(per_row, "src_row", "left").select("src_row", *map(cell, columns))
+        records, changed = staging.rows(sheets[table]), KeyFilter(per_row, "src_row")
+        mended = changed.candidates(records).join(per_row, "src_row", "left").select("src_row", *map(cell, columns))
+        return mended.unionByName(changed.others(records))
 
     return Staging(corrected)

@@ -10,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright import runtime
-from tablewright.operators import key_filter
+from tablewright.operators import key_filter, near_match
 from tablewright.plans import catalog, loads
+from tablewright.plans.model import ORDER_SHEET
 from tablewright.plans.shop import StoredShop
 from tablewright.profiling import keys
 from tablewright.quality import stored_rows
+from tablewright.repair.corrections import with_corrections
 from tablewright.reports import sales
+from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Warehouse
 from tests.support import bag, frame, plan_of
 
@@ -100,3 +103,22 @@ def test_stored_and_published_tables_are_written_with_zstandard(keyed, tmp_path)
     for folder in (tmp_path, Path(keyed.root)):
         footers = map(pq.read_metadata, folder.rglob("part-*.parquet"))
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_names_meet_by_a_short_hash_whose_collisions_make_no_pairs(spark, monkeypatch):
+    left = frame(spark, [(1, "кот"), (2, "дом")], "ours bigint, name string")
+    right = frame(spark, [(1, "кит"), (2, "крот"), (3, "лес"), (4, "дом")], "theirs bigint, name string")
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    pairs = near_match.one_edit_pairs(left, "ours", right, "theirs", "name")
+    assert "sha2" not in plan_of(pairs)
+    assert bag(pairs) == {(1, 1): 1, (1, 2): 1, (2, 4): 1}
+
+
+def test_records_without_corrections_bypass_the_join(as_if_large, small_dir):
+    staging = Staging.in_folder(as_if_large, small_dir)
+    first, *others = staging.rows(ORDER_SHEET).select("src_row", "status").collect()
+    schema = "table_name string, src_row int, column_name string, old_value string, new_value string"
+    corrections = frame(as_if_large, [("stg_orders", first.src_row, "status", first.status, "mended")], schema)
+    orders = with_corrections(staging, corrections).rows(ORDER_SHEET)
+    assert plan_of(orders).index("Union") < plan_of(orders).index("Join")
+    assert bag(orders, "src_row", "status") == dict.fromkeys([(first.src_row, "mended"), *map(tuple, others)], 1)
