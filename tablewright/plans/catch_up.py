@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.text import match_key
 from tablewright.operators.frames import union_all
 from tablewright.operators.joins import lookup_join
+from tablewright.operators.key_filter import KeyFilter
 from tablewright.operators.lookups import Lookup, next_id, resolve
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.versions import last_per_key
@@ -46,7 +47,8 @@ def catch_up(feeds: Staging, warehouse: Warehouse) -> None:
     with scratch_scope():
         concurrently(warehouse.spark, referred_to)
         concurrently(warehouse.spark, merges)
-        standing = feed[ORDER_SHEET].distinct().join(warehouse.read("sales_orders"), "feed_id", "left_semi")
+        records = feed[ORDER_SHEET].drop("client_name").distinct()
+        standing = records.join(warehouse.read("sales_orders"), "feed_id", "left_semi")
         refresh_order_lines(warehouse, standing)
 
 
@@ -121,15 +123,18 @@ def refresh_order_lines(warehouse: Warehouse, feed: DataFrame) -> None:
         return lookup_join(lines, orders.select("order_id"), "order_id", how, spread_by=["src_row", "pair_no"])
 
     # The catalogue only grows, so lines are up to date if as many of them came from the same record.
-    outgoing = of_orders(warehouse.read_near(table, newest), newest, "left_semi")
+    exported = KeyFilter(newest, "order_id")
+    outgoing = of_orders(exported.candidates(warehouse.read_near(table, newest)), newest, "left_semi")
     signed = union_all([outgoing.withColumn("sign", F.lit(-1)), fresh.withColumn("sign", F.lit(1))])
     per_record = signed.groupBy("order_id", "feed_id")
     balances = per_record.agg(F.sum("sign").alias("balance"), F.collect_set(FILE).alias(FILE))
     outdated = materialize(balances.where(F.col("balance") != 0))
     if not outdated.isEmpty():
         touched = files_of(outdated.select(F.explode(FILE).alias(FILE)))
-        staying = of_orders(warehouse.read(table.name, touched), outdated, "left_anti")
-        warehouse.replace_files(table, touched, union_all([staying, fresh.join(outdated, "order_id", "left_semi")]))
+        stored = warehouse.read(table.name, touched)
+        staying = of_orders(exported.candidates(stored), outdated, "left_anti")
+        lines = union_all([staying, fresh.join(outdated, "order_id", "left_semi")])
+        warehouse.replace_files(table, touched, lines, kept=exported.others(stored))
 
 
 def relink_clients(warehouse: Warehouse) -> DataFrame:
@@ -176,10 +181,13 @@ def _append_if_any(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
 
 def _upsert(warehouse: Warehouse, table: Table, newest: DataFrame, keys: DataFrame) -> None:
     """Both sides have one row per key, so no join here can be skewed. ``keys`` covers those of ``newest``."""
-    version = F.struct(*FEED_VERSION)
-    standing = warehouse.read_near(table, keys).select(table.key, "src_row", "copies", FILE, version.alias("stored"))
+    version, exported = F.struct(*FEED_VERSION), KeyFilter(keys, table.key)
+    near = exported.candidates(warehouse.read_near(table, keys))
+    standing = near.select(table.key, "src_row", "copies", FILE, version.alias("stored"))
     is_newer = F.col("stored.feed_id").isNull() | (version > F.col("stored"))
     changes = materialize(newest.join(standing, table.key, "left").where(is_newer).drop("stored"))
     if (touched := files_of(changes)) or not changes.isEmpty():
-        staying = warehouse.read(table.name, touched).join(changes, table.key, "left_anti")
-        warehouse.replace_files(table, touched, staying.unionByName(table.conform(changes)))
+        stored = warehouse.read(table.name, touched)
+        staying = exported.candidates(stored).join(changes, table.key, "left_anti")
+        rows = staying.unionByName(table.conform(changes))
+        warehouse.replace_files(table, touched, rows, kept=exported.others(stored))

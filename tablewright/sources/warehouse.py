@@ -148,8 +148,13 @@ class Warehouse:
         """Add rows to a table, creating it if need be."""
         self.commit(table, self._folders_to_extend(table) | self._write(table, rows), labels)
 
-    def replace_files(self, table: Table, replaced: Collection[str], rows: DataFrame, **labels) -> None:
-        """Put ``rows`` in place of all rows of some files, and leave the other files unread."""
+    def replace_files(
+        self, table: Table, replaced: Collection[str], rows: DataFrame, kept: DataFrame | None = None, **labels
+    ) -> None:
+        """Put ``rows`` in place of all rows of some files, and leave the other files unread.
+
+        Their rows that are ``kept`` are copied without a shuffle, so key ranges may overlap until ``compact``.
+        """
         folders = self._folders_to_extend(table)
         for folder, name in (file.split("/") for file in replaced):
             folders[folder].append(name)
@@ -157,7 +162,7 @@ class Warehouse:
             stored = files.list_names(self.spark, f"{self.root}/{table.name}/{folder}")
             if len(folders[folder]) == sum(name.endswith(".parquet") for name in stored):
                 del folders[folder]
-        self.commit(table, folders | self._write(table, rows), labels)
+        self.commit(table, folders | self._write(table, rows, kept), labels)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends and merges have spread over many folders."""

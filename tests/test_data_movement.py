@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright import runtime
 from tablewright.operators import key_filter, near_match
-from tablewright.plans import catalog, loads
+from tablewright.plans import catalog, catch_up, loads
 from tablewright.plans.model import ORDER_SHEET
 from tablewright.plans.shop import StoredShop
 from tablewright.profiling import keys
@@ -122,3 +123,22 @@ def test_records_without_corrections_bypass_the_join(as_if_large, small_dir):
     orders = with_corrections(staging, corrections).rows(ORDER_SHEET)
     assert plan_of(orders).index("Union") < plan_of(orders).index("Join")
     assert bag(orders, "src_row", "status") == dict.fromkeys([(first.src_row, "mended"), *map(tuple, others)], 1)
+
+
+def test_stored_orders_that_a_feed_leaves_alone_bypass_its_joins(spark, keyed, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(shutil.copytree(keyed.root, tmp_path / "copy")))
+    number, *untouched = [row.order_id for row in keyed.read("sales_orders").collect()]
+    record = dict.fromkeys(ORDER_SHEET.feed_types) | {"feed_id": 1, "exported_at": "2025-01-01", "order_no": number}
+    record["status"] = keyed.read("order_statuses").first().status_name
+    cells = (F.lit(record[column]).cast(kind).alias(column) for column, kind in ORDER_SHEET.feed_types.items())
+    joined, candidates = set(), key_filter.KeyFilter.candidates
+
+    def watched(self, rows):
+        joined.update(bag(candidates(self, rows), "order_id"))
+        return candidates(self, rows)
+
+    monkeypatch.setattr(key_filter.KeyFilter, "candidates", watched)
+    catch_up.upsert_orders(warehouse, spark.range(1).select(*cells))
+    assert joined == {(number,)}
+    merged = bag(warehouse.read("sales_orders"), "order_id", "feed_id")
+    assert merged == dict.fromkeys([(number, 1), *((other, None) for other in untouched)], 1)
