@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.convert import month_label, to_bigint, to_date
 from tablewright.functions.text import match_key
 from tablewright.operators.frames import literal_rows, union_all
+from tablewright.operators.joins import lookup_join, spread_join
 from tablewright.plans import loads
 from tablewright.plans.model import ORDER_RULES, ORDER_SHEET, POINT_SHEET, PRODUCT_RULES, PRODUCT_SHEET, USER_SHEET
 from tablewright.sources.staging import Staging
@@ -30,19 +31,17 @@ def _record_totals(staging: Staging, records: DataFrame, *by: str) -> DataFrame:
         F.count("*").alias("staged"), F.count_if(F.isnull("reason")).alias("accepted")
     )
     loaded = F.col("accepted") * F.coalesce("count", F.lit(1))
-    return per_name.join(namesakes, "client_key", "left").select(*by, "staged", "accepted", loaded.alias("loaded"))
+    matched = spread_join(per_name, namesakes, ["client_key"], "left")
+    return matched.select(*by, "staged", "accepted", loaded.alias("loaded"))
 
 
 def _entry_totals(staging: Staging, records: DataFrame, *by: str) -> DataFrame:
-    """The list ``entries`` of the order ``records`` and their ``quantity``, by whether they load."""
-    well_formed = (F.isnotnull("order_id") & F.isnotnull("quantity")).alias("well_formed")
-    entries = loads.list_entries(records.select(*by, "items", to_bigint("order_no").alias("order_id")))
-    per_article = entries.groupBy(*by, "article_key", well_formed).agg(
-        F.count("*").alias("entries"), F.sum("quantity").alias("quantity")
-    )
+    """A row per list entry of the order ``records``, with its ``quantity`` and whether it ``loads``."""
+    entries = loads.list_entries(records.select(*by, "src_row", "items", to_bigint("order_no").alias("order_id")))
     known = loads.known_articles(PRODUCT_RULES.accepted(staging.rows(PRODUCT_SHEET))).withColumn("known", F.lit(True))
-    loading = F.col("well_formed") & F.isnotnull("known")
-    return per_article.join(known, "article_key", "left").withColumn("loads", loading)
+    listed = loads.listed_articles(staging.rows(ORDER_SHEET))
+    judged = lookup_join(entries, known, "article_key", "left", spread_by=["src_row", "pair_no"], keys_like=listed)
+    return judged.withColumn("loads", F.isnotnull("order_id") & F.isnotnull("quantity") & F.isnotnull("known"))
 
 
 def load_balance(staging: Staging, warehouse: Warehouse | None = None) -> DataFrame:
@@ -59,14 +58,14 @@ def load_balance(staging: Staging, warehouse: Warehouse | None = None) -> DataFr
         figures = rows.select(F.lit(table), inputs, inputs - accepted, loaded - accepted, loaded)
         return figures.toDF("table_name", "input_count", "rejected_count", "extra_count", "loaded_count")
 
-    one, orders, entries = F.lit(1), staging.rows(ORDER_SHEET), F.col("entries")
+    one, orders = F.lit(1), staging.rows(ORDER_SHEET)
     per_client = _record_totals(staging, ORDER_RULES.judged(orders))
     loading = {
         "pickup_points": (staging.rows(POINT_SHEET), one, one),
         "users": (staging.rows(USER_SHEET), one, loads.role_id("role_name").isNotNull().cast("int")),
         "products": (PRODUCT_RULES.judged(staging.rows(PRODUCT_SHEET)), one, F.isnull("reason").cast("int")),
         "sales_orders": (per_client, F.col("staged"), F.col("accepted"), F.col("loaded")),
-        "order_lines": (_entry_totals(staging, orders), entries, entries * F.col("loads").cast("int")),
+        "order_lines": (_entry_totals(staging, orders), one, F.col("loads").cast("int")),
     }
     parts = [totals(table, *counted) for table, counted in loading.items()]
     parts.append(literal_rows(orders.sparkSession, [(table,) for table in loading], {"table_name": "string"}))

@@ -16,7 +16,7 @@ from tablewright.plans import catalog, catch_up, loads
 from tablewright.plans.model import ORDER_SHEET
 from tablewright.plans.shop import StoredShop
 from tablewright.profiling import keys
-from tablewright.quality import stored_rows
+from tablewright.quality import reconciliation, stored_rows
 from tablewright.repair.corrections import with_corrections
 from tablewright.reports import sales
 from tablewright.sources.staging import Staging
@@ -142,3 +142,10 @@ def test_stored_orders_that_a_feed_leaves_alone_bypass_its_joins(spark, keyed, t
     assert joined == {(number,)}
     merged = bag(warehouse.read("sales_orders"), "order_id", "feed_id")
     assert merged == dict.fromkeys([(number, 1), *((other, None) for other in untouched)], 1)
+
+
+def test_control_totals_keep_no_group_per_month_and_article(outgrown, small, small_dir):
+    totals = reconciliation.monthly_totals(Staging.in_folder(outgrown, small_dir))
+    assert not re.search(r"keys=\[order_month[^]]*article_key", plan_of(totals))
+    assert re.search(r"hashpartitioning\(article_key#.*, \d\d+\), REPARTITION", plan_of(totals))
+    assert bag(totals) == bag(reconciliation.monthly_totals(small))
