@@ -73,15 +73,22 @@ def category_month_rollup(shop: Shop) -> DataFrame:
     """Orders, quantity and value by category and month, by either alone, and in total."""
     groups = ["category_name", "order_month"]
     measures = {
-        "order_count": F.count_distinct("order_id"),
+        "order_count": F.count("order_id"),
         "total_quantity": F.sum("quantity"),
         "net_amount": F.sum("net_amount"),
     }
-    # An order lies in one month, so distinct counts add up over months, though not over categories.
-    subtotals = (
+    lines = (
         shop.lines(["order_date"], ["category_name", *_PRICE_COLUMNS])
         .withColumns({"order_month": month_label("order_date"), "net_amount": net_amount()})
-        .groupingSets([groups, ["order_month"]], *groups)
+        .select("order_id", *groups, "quantity", "net_amount")
+    )
+    # An order lies in one month, so distinct counts add up over months, though not over categories.
+    subtotals = (
+        spread(lines, ["order_id"])
+        .withColumn("category_name", F.explode(F.array("category_name", F.lit(None))))
+        .groupBy("order_id", *groups)
+        .agg(F.sum("quantity").alias("quantity"), F.sum("net_amount").alias("net_amount"))
+        .groupBy(*groups)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .withColumn("order_month", F.explode(F.array("order_month", F.lit(None))))
     )

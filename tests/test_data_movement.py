@@ -149,3 +149,9 @@ def test_control_totals_keep_no_group_per_month_and_article(outgrown, small, sma
     assert not re.search(r"keys=\[order_month[^]]*article_key", plan_of(totals))
     assert re.search(r"hashpartitioning\(article_key#.*, \d\d+\), REPARTITION", plan_of(totals))
     assert bag(totals) == bag(reconciliation.monthly_totals(small))
+
+
+def test_the_rollup_counts_orders_in_tasks_that_follow_the_input(outgrown_shop, keyed):
+    rollup = sales.category_month_rollup(outgrown_shop)
+    assert not re.search(r"hashpartitioning\((?=.*category_name)(?=.*order_id)", plan_of(rollup))
+    assert bag(rollup) == bag(sales.category_month_rollup(StoredShop(keyed)))
