@@ -183,7 +183,7 @@ class StoredShop(Shop):
         record = {"_record": _record()}
         stored = self.read("order_lines").withColumns(record | {"article_key": F.lower("article")})
         orders = self.orders("feed_id", "src_row", *order_columns).withColumns(record)
-        lines = stored.join(orders, ["order_id", "_record"]).select(*_LINE_COLUMNS, *order_columns)
+        lines = spread_join(stored, orders, ["order_id", "_record"]).select(*_LINE_COLUMNS, *order_columns)
         return self._with_products(lines, product_columns, stored)
 
     def _unique(self, name: str, key: str, columns: Sequence[str]) -> DataFrame:

@@ -155,3 +155,9 @@ def test_the_rollup_counts_orders_in_tasks_that_follow_the_input(outgrown_shop,
     rollup = sales.category_month_rollup(outgrown_shop)
     assert not re.search(r"hashpartitioning\((?=.*category_name)(?=.*order_id)", plan_of(rollup))
     assert bag(rollup) == bag(sales.category_month_rollup(StoredShop(keyed)))
+
+
+def test_lines_meet_their_orders_in_tasks_that_follow_the_input(outgrown_shop, keyed):
+    facts = sales.line_facts(outgrown_shop)
+    assert fixed_shuffle_keys(facts) == set()
+    assert bag(facts) == bag(sales.line_facts(StoredShop(keyed)))
