@@ -11,7 +11,7 @@ from tablewright.operators.frames import literal_rows, union_all
 from tablewright.operators.joins import lookup_join, lookup_joins
 from tablewright.plans.model import POINT_SHEET
 from tablewright.plans.shop import Shop
-from tablewright.runtime import spread
+from tablewright.runtime import spread, tasks_for
 
 AMOUNT = "decimal(38,2)"
 
@@ -56,14 +56,17 @@ def order_totals(shop: Shop) -> DataFrame:
     }
     shop = shop.settled("user_id", "pickup_point_id")
     lines = shop.lines(product_columns=_PRICE_COLUMNS)
-    totals = lines.groupBy("order_id").agg(*(measure.alias(name) for name, measure in measures.items()))
     address = F.when(F.coalesce(*POINT_SHEET.columns).isNotNull(), F.concat_ws(", ", *POINT_SHEET.columns))
     details = {
         "user_id": shop.read("users").select("user_id", F.col("full_name").alias("client_name")),
         "pickup_point_id": shop.read("pickup_points").select("pickup_point_id", address.alias("pickup_address")),
     }
+    orders = lookup_joins(shop.orders(*details), details, "left", spread_by=["order_id"])
+    tasks = tasks_for(lines, orders)
+    by_order = spread(lines, ["order_id"], tasks).groupBy("order_id")
+    totals = by_order.agg(*(measure.alias(name) for name, measure in measures.items()))
     return (
-        lookup_joins(shop.orders(*details), details, "left", spread_by=["order_id"])
+        spread(orders, ["order_id"], tasks)
         .join(totals, "order_id", "left")
         .select("order_id", "client_name", "pickup_address", *(F.zeroifnull(name).alias(name) for name in measures))
     )

@@ -161,3 +161,9 @@ def test_lines_meet_their_orders_in_tasks_that_follow_the_input(outgrown_shop, k
     facts = sales.line_facts(outgrown_shop)
     assert fixed_shuffle_keys(facts) == set()
     assert bag(facts) == bag(sales.line_facts(StoredShop(keyed)))
+
+
+def test_orders_are_totalled_in_tasks_that_follow_the_input(outgrown_shop, keyed):
+    totals = sales.order_totals(outgrown_shop)
+    assert fixed_shuffle_keys(totals) == set()
+    assert bag(totals) == bag(sales.order_totals(StoredShop(keyed)))
