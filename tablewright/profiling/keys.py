@@ -154,8 +154,8 @@ def _exact_counts(records: DataFrame, family: Sequence[int]) -> dict[int, int]:
     shared, used = (_names(reduce(combine, family), records.columns) for combine in (operator.and_, operator.or_))
     tasks = tasks_for(records, growth=len(family) * _GROWTH_PER_SET)
     parts = records.select(F.xxhash64(*shared).alias("_part"), *used)
-    commonest = frequent_values(parts, [], "_part", _MAX_HOT_PARTS).collect()
-    hot = [part for part, count, total in commonest if count * tasks > _HOT_PART_TASKS * total]
+    commonest = frequent_values(parts.select("_part", F.lit(0).alias("all")), ["all"], "_part", _MAX_HOT_PARTS)
+    hot = [part for _, part, count, total in commonest.collect() if count * tasks > _HOT_PART_TASKS * total]
 
     def counted(rows: DataFrame) -> Counter[int]:
         return Counter(dict(_combinations(rows, records.columns, family).distinct().groupBy("_set").count().collect()))

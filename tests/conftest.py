@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -107,6 +107,13 @@ def job_results(request, job_inputs):
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def lone_patch(job_results, monkeypatch) -> pytest.MonkeyPatch:
+    """``monkeypatch`` for code that jobs use, once no background job is left to see the change."""
+    wait(job_results.values())
+    return monkeypatch
+
+
 def pytest_collection_modifyitems(items) -> None:
     """The tests that wait for background jobs go last."""
-    items.sort(key=lambda item: "job" in item.fixturenames)
+    items.sort(key=lambda item: ("lone_patch" in item.fixturenames, "job" in item.fixturenames))

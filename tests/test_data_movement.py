@@ -25,9 +25,9 @@ from tests.support import bag, frame, plan_of
 
 
 @pytest.fixture
-def outgrown(as_if_large, monkeypatch):
+def outgrown(as_if_large, lone_patch):
     """A session in which the small shop is too large for the configured number of tasks."""
-    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", 256)
+    lone_patch.setattr(runtime, "INPUT_BYTES_PER_TASK", 256)
     return as_if_large
 
 
@@ -47,16 +47,16 @@ def test_more_input_gives_more_tasks(spark):
 
 
 @pytest.mark.parametrize("repeating", ["id % 50", "if(id < 1000, 0, id)"])
-def test_only_nearly_unique_column_sets_are_shuffled_whole(spark, monkeypatch, repeating):
+def test_only_nearly_unique_column_sets_are_shuffled_whole(spark, lone_patch, repeating):
     counted, count = [], keys._exact_counts
-    monkeypatch.setattr(keys, "_exact_counts", lambda rows, sets: counted.extend(sets) or count(rows, sets))
+    lone_patch.setattr(keys, "_exact_counts", lambda rows, sets: counted.extend(sets) or count(rows, sets))
     rows = spark.range(2000).select(F.expr("string(id % 1990)").alias("a"), F.expr(f"string({repeating})").alias("b"))
     assert bag(keys.minimal_keys(rows), "key_columns", "distinct_count", "record_count") == {("a", 1990, 2000): 1}
     assert counted == [0b01]
 
 
-def test_sets_that_share_a_column_are_counted_together_even_if_it_is_hot(spark):
-    records = spark.range(1000).selectExpr("if(id < 900, NULL, id) AS a", "id % 450 AS b", "id % 7 AS c")
+def test_sets_that_share_a_column_are_counted_together_even_if_it_is_hot(as_if_large):
+    records = as_if_large.range(1000).selectExpr("if(id < 900, NULL, id) AS a", "id % 450 AS b", "id % 7 AS c")
     assert list(keys._families([0b011, 0b101, 0b110], {0b001: 10**6})) == [[0b011, 0b101], [0b110]]
     assert keys._exact_counts(records, [0b011, 0b101]) == {0b011: 550, 0b101: 107}
 
@@ -68,8 +68,8 @@ def test_a_key_filter_keeps_its_keys_and_hardly_any_others(spark):
     assert bag(chosen.others(rows)) == bag(rows.where("key >= 100"))
 
 
-def test_a_crowded_key_filter_changes_no_load(as_if_large, monkeypatch):
-    monkeypatch.setattr(key_filter, "_WORDS", 1)
+def test_a_crowded_key_filter_changes_no_load(as_if_large, lone_patch):
+    lone_patch.setattr(key_filter, "_WORDS", 1)
     orders = as_if_large.range(100).selectExpr("id AS src_row", "id % 80 AS order_id", "'A' || id || ', 2' AS items")
     last = bag(loads.last_records(orders, "order_id"), "src_row", "copies")
     assert last == {(row, 1 + row // 80): 1 for row in range(20, 100)}
@@ -106,10 +106,10 @@ def test_stored_and_published_tables_are_written_with_zstandard(keyed, tmp_path)
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
 
 
-def test_names_meet_by_a_short_hash_whose_collisions_make_no_pairs(spark, monkeypatch):
+def test_names_meet_by_a_short_hash_whose_collisions_make_no_pairs(spark, lone_patch):
     left = frame(spark, [(1, "кот"), (2, "дом")], "ours bigint, name string")
     right = frame(spark, [(1, "кит"), (2, "крот"), (3, "лес"), (4, "дом")], "theirs bigint, name string")
-    monkeypatch.setattr(F, "xxhash64", F.length)
+    lone_patch.setattr(F, "xxhash64", F.length)
     pairs = near_match.one_edit_pairs(left, "ours", right, "theirs", "name")
     assert "sha2" not in plan_of(pairs)
     assert bag(pairs) == {(1, 1): 1, (1, 2): 1, (2, 4): 1}
@@ -125,7 +125,7 @@ def test_records_without_corrections_bypass_the_join(as_if_large, small_dir):
     assert bag(orders, "src_row", "status") == dict.fromkeys([(first.src_row, "mended"), *map(tuple, others)], 1)
 
 
-def test_stored_orders_that_a_feed_leaves_alone_bypass_its_joins(spark, keyed, tmp_path, monkeypatch):
+def test_stored_orders_that_a_feed_leaves_alone_bypass_its_joins(spark, keyed, tmp_path, lone_patch):
     warehouse = Warehouse(spark, str(shutil.copytree(keyed.root, tmp_path / "copy")))
     number, *untouched = [row.order_id for row in keyed.read("sales_orders").collect()]
     record = dict.fromkeys(ORDER_SHEET.feed_types) | {"feed_id": 1, "exported_at": "2025-01-01", "order_no": number}
@@ -137,7 +137,7 @@ def test_stored_orders_that_a_feed_leaves_alone_bypass_its_joins(spark, keyed, t
         joined.update(bag(candidates(self, rows), "order_id"))
         return candidates(self, rows)
 
-    monkeypatch.setattr(key_filter.KeyFilter, "candidates", watched)
+    lone_patch.setattr(key_filter.KeyFilter, "candidates", watched)
     catch_up.upsert_orders(warehouse, spark.range(1).select(*cells))
     assert joined == {(number,)}
     merged = bag(warehouse.read("sales_orders"), "order_id", "feed_id")
