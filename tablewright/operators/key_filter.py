@@ -25,16 +25,18 @@ class KeyFilter:
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and a few others."""
-        return self._rows(rows, passing=True)
+        return self._rows(rows, self._passes())
 
-    def others(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not ``candidates``."""
-        return self._rows(rows, passing=False)
+    def others(self, rows: DataFrame, spared: Column | bool = False) -> DataFrame:
+        """The rows that are not ``candidates`` and, from the same pass, the candidates that are ``spared``."""
+        return self._rows(rows, ~self._passes() | spared)
 
-    def _rows(self, rows: DataFrame, passing: bool) -> DataFrame:
-        passes = F.col("_bits").bitwiseAND(self._bits()).eqNullSafe(self._bits())
+    def _rows(self, rows: DataFrame, wanted: Column) -> DataFrame:
         beside = rows.join(F.broadcast(self._words), self._word() == F.col("_word"), "left")
-        return beside.where(passes if passing else ~passes).drop("_word", "_bits")
+        return beside.where(wanted).drop("_word", "_bits")
+
+    def _passes(self) -> Column:
+        return F.col("_bits").bitwiseAND(self._bits()).eqNullSafe(self._bits())
 
     def _word(self) -> Column:
         return F.shiftright(self._hash, 6 * _BITS_PER_KEY).bitwiseAND(_WORDS - 1)

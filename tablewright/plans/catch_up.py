@@ -27,7 +27,7 @@ from tablewright.quality.rejects import rejected_records
 from tablewright.runtime import concurrently, materialize, scratch_scope
 from tablewright.sources.sheets import Sheet
 from tablewright.sources.staging import Staging
-from tablewright.sources.warehouse import FILE, Table, Warehouse, files_of
+from tablewright.sources.warehouse import FILE, Table, Warehouse, files_of, key_range
 
 MERGED_TABLES = (*(lookup.table for lookup in model.LOOKUP_SHEETS), "users", "products", "sales_orders", "order_lines")
 
@@ -122,19 +122,20 @@ def refresh_order_lines(warehouse: Warehouse, feed: DataFrame) -> None:
     def of_orders(lines: DataFrame, orders: DataFrame, how: str) -> DataFrame:
         return lookup_join(lines, orders.select("order_id"), "order_id", how, spread_by=["src_row", "pair_no"])
 
+    exported, in_range = KeyFilter(newest, "order_id"), key_range(table, newest)
+    concerned = materialize(exported.candidates(warehouse.read_near(table, in_range)))
     # The catalogue only grows, so lines are up to date if as many of them came from the same record.
-    exported = KeyFilter(newest, "order_id")
-    outgoing = of_orders(exported.candidates(warehouse.read_near(table, newest)), newest, "left_semi")
+    outgoing = of_orders(concerned, newest, "left_semi")
     signed = union_all([outgoing.withColumn("sign", F.lit(-1)), fresh.withColumn("sign", F.lit(1))])
     per_record = signed.groupBy("order_id", "feed_id")
     balances = per_record.agg(F.sum("sign").alias("balance"), F.collect_set(FILE).alias(FILE))
     outdated = materialize(balances.where(F.col("balance") != 0))
     if not outdated.isEmpty():
         touched = files_of(outdated.select(F.explode(FILE).alias(FILE)))
-        stored = warehouse.read(table.name, touched)
-        staying = of_orders(exported.candidates(stored), outdated, "left_anti")
+        staying = of_orders(concerned.where(F.col(FILE).isin(touched)), outdated, "left_anti")
         lines = union_all([staying, fresh.join(outdated, "order_id", "left_semi")])
-        warehouse.replace_files(table, touched, lines, kept=exported.others(stored))
+        unconcerned = exported.others(warehouse.read(table.name, touched), spared=~in_range.eqNullSafe(True))
+        warehouse.replace_files(table, touched, lines, kept=unconcerned)
 
 
 def relink_clients(warehouse: Warehouse) -> DataFrame:

@@ -129,16 +129,20 @@ def listed_articles(orders: DataFrame) -> DataFrame:
 def order_lines(orders: DataFrame, articles: DataFrame, record_id: str = "src_row") -> DataFrame:
     """The pairs of ``items`` that have a valid quantity and one of the ``known_articles``.
 
-    A large catalogue is met only by the distinct articles, and by the pairs of those that it may lack.
+    A large catalogue is met only by the distinct articles, and a filter of those that it lacks drops their pairs.
+    The filter mistakes some known articles. Only if those are too many to broadcast do the pairs take a second pass.
     """
 
-    def known(pairs: DataFrame) -> DataFrame:
-        return lookup_join(pairs, articles, "article_key", "left_semi", spread_by=[record_id, "pair_no"])
+    def join(pairs: DataFrame, known: DataFrame, how: str) -> DataFrame:
+        return lookup_join(pairs, known, "article_key", how, spread_by=[record_id, "pair_no"])
 
     entries = list_entries(orders).where(F.isnotnull("quantity")).drop("quantity_text")
     if is_small(articles):
-        return known(entries)
-    both = union_all([listed_articles(orders), articles.select("article_key", F.lit(True).alias("known"))])
-    judged = both.groupBy("article_key").agg(F.max("known").alias("known"))
-    unknown = KeyFilter(judged.where(F.isnull("known")), "article_key")
-    return known(materialize(unknown.candidates(entries))).unionByName(unknown.others(entries))
+        return join(entries, articles, "left_semi")
+    catalogue = articles.select("article_key", F.lit(True).alias("_known"))
+    judged = union_all([listed_articles(orders), catalogue]).groupBy("article_key").agg(F.max("_known").alias("_known"))
+    unknown = KeyFilter(judged.where(F.isnull("_known")), "article_key")
+    mistaken = materialize(unknown.candidates(catalogue).distinct())
+    if is_small(mistaken):
+        return unknown.others(join(entries, mistaken, "left"), spared=F.col("_known")).drop("_known")
+    return join(materialize(unknown.candidates(entries)), mistaken, "left_semi").unionByName(unknown.others(entries))

@@ -14,7 +14,7 @@ from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright import files
@@ -115,11 +115,10 @@ class Warehouse:
         superseded = ", ".join(f"'{file}'" for names in state["folders"].values() for file in names)
         return rows.where(f"_metadata.file_name NOT IN ({superseded})") if superseded and only is None else rows
 
-    def read_near(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows from the lowest to the highest of ``keys``, each with its ``FILE``. Other files are skipped."""
-        lowest, highest = keys.agg(F.min(table.key), F.max(table.key)).first()
+    def read_near(self, table: Table, keys: DataFrame | Column) -> DataFrame:
+        """The rows in the range of ``keys``, or in a ``key_range``, each with its ``FILE``. Other files are skipped."""
         located = self.read(table.name).withColumn(FILE, F.substring_index("_metadata.file_path", "/", -2))
-        return located.where(F.col(table.key).between(F.lit(lowest), F.lit(highest)))
+        return located.where(keys if isinstance(keys, Column) else key_range(table, keys))
 
     def files_holding(self, table: Table, keys: DataFrame) -> set[str]:
         """The files that have a row with one of ``keys``."""
@@ -211,6 +210,12 @@ class Warehouse:
         return {folder: []}
 
 
+def key_range(table: Table, keys: DataFrame) -> Column:
+    """Whether a row's key lies between the lowest and the highest of ``keys``; null if either side has no key."""
+    lowest, highest = keys.agg(F.min(table.key), F.max(table.key)).first()
+    return F.col(table.key).between(F.lit(lowest), F.lit(highest))
+
+
 def files_of(located: DataFrame) -> set[str]:
     """The files that rows from ``read_near`` lie in."""
     return {row[0] for row in located.select(FILE).dropna().distinct().collect()}
