@@ -24,7 +24,7 @@ from tablewright.plans.catch_up import extend_lookup
 from tablewright.plans.migration import REJECT_REPORTS, Migration, stage
 from tablewright.plans.model import LOOKUP_SHEETS, SHEETS, TABLE_KEYS
 from tablewright.plans.shop import require_unique_keys, standing_lines
-from tablewright.runtime import concurrently, scratch_dir, scratch_scope
+from tablewright.runtime import concurrently, materialize, scratch_dir, scratch_scope
 from tablewright.sources.csv_import import STRAY_FILES, Delivery, default_patterns, problems_table
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Table, Warehouse
@@ -110,10 +110,12 @@ class _Merge:
         source, taken = (side.read("sales_orders").select("order_id") for side in (self._other, self._stored))
         first_free = next_id(source.union(taken), "order_id")
         taken = KeyFilter(source, "order_id").candidates(taken)
-        clashing = source.join(taken, "order_id", "left_semi")
-        free = source.join(taken, "order_id", "left_anti").withColumn("merged_id", F.col("order_id"))
-        renumbered = [] if clashing.isEmpty() else [number_rows(clashing, ["order_id"], "merged_id", first_free)]
-        return union_all([free, *renumbered]).toDF("source_id", "merged_id")
+        clashes = taken.where(F.col("order_id") == F.col("source_id").outer()).exists()
+        numbers = materialize(source.toDF("source_id").withColumn("clashes", clashes))
+        clashing = numbers.where("clashes").select("source_id")
+        free = numbers.where("NOT clashes").select("source_id", F.col("source_id").alias("merged_id"))
+        renumbered = [] if clashing.isEmpty() else [number_rows(clashing, ["source_id"], "merged_id", first_free)]
+        return union_all([free, *renumbered])
 
     def _append(self, table: Table, rows: DataFrame, *rekeyed: str) -> None:
         """Append once, with the merged ids of the ``rekeyed`` tables. An id that leads nowhere becomes null."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.convert import to_bigint
 from tablewright.operators.frames import union_all
-from tablewright.operators.joins import lookup_join, lookup_joins, sized, spread_join
+from tablewright.operators.joins import is_small, lookup_join, lookup_joins, sized, spread_join
 from tablewright.operators.key_filter import KeyFilter
 from tablewright.operators.lookups import Lookup, resolve
 from tablewright.operators.versions import last_per_key
@@ -160,13 +160,21 @@ class StoredShop(Shop):
     def __init__(self, warehouse: Warehouse, wanted_orders: KeyFilter | None = None):
         self._warehouse = warehouse
         self._wanted_orders = wanted_orders
+        self._wanted_rows: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         rows = self._warehouse.read(name)
-        return self._wanted_orders.candidates(rows) if self._wanted_orders and "order_id" in rows.columns else rows
+        if self._wanted_orders and "order_id" in rows.columns:
+            if name not in self._wanted_rows:
+                self._wanted_rows[name] = materialize(self._wanted_orders.candidates(rows))
+            return self._wanted_rows[name]
+        return rows
 
     def narrowed_to(self, orders: DataFrame) -> StoredShop:
-        """At least that part of the shop's orders and lines which has an ``order_id`` of ``orders``."""
+        """At least that part of the shop's orders and lines which has an ``order_id`` of ``orders``.
+
+        Each of the two tables is scanned once, when it is first asked for.
+        """
         return StoredShop(self._warehouse, KeyFilter(orders, "order_id"))
 
     def with_names(self, rows: DataFrame, lookups: Sequence[Lookup], row_id: str) -> DataFrame:
@@ -203,11 +211,18 @@ def drop_stranded_lines(warehouse: Warehouse) -> None:
 
 
 def _checked_and_safe_lines(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Only the lines of order numbers that have a dropped or displaced record need to meet the orders."""
+    """A filter of the dropped and displaced records finds their lines, and mistakes some standing records.
+
+    Only if those are too many to broadcast do any lines take a second pass, to be checked in a shuffle.
+    """
     lines, orders = (warehouse.read(name).withColumn("_record", _record()) for name in ("order_lines", "sales_orders"))
     record = ["order_id", "_record"]
-    stranded = KeyFilter(spread_join(lines.select(record).distinct(), orders, record, "left_anti"), "order_id")
-    checked = spread_join(stranded.candidates(lines), stranded.candidates(orders), record, "left_semi")
+    stranded = KeyFilter(spread_join(lines.select(record).distinct(), orders, record, "left_anti"), "_record")
+    mistaken = materialize(stranded.candidates(orders).select(record).distinct().withColumn("_stands", F.lit(True)))
+    if is_small(mistaken):
+        safe = stranded.others(spread_join(lines, mistaken, record, "left"), spared=F.col("_stands"))
+        return lines.limit(0).drop("_record"), safe.drop("_record", "_stands")
+    checked = spread_join(stranded.candidates(lines), mistaken, record, "left_semi")
     return checked.drop("_record"), stranded.others(lines).drop("_record")
 
 

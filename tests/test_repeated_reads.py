@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import key_filter
-from tablewright.plans import catch_up, loads, model
+from tablewright.plans import catch_up, loads, model, second_shop
+from tablewright.plans.shop import StoredShop, drop_stranded_lines
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Warehouse
 from tests import shops
@@ -86,3 +87,39 @@ def test_a_refresh_reads_the_stored_lines_twice_and_loses_none(as_if_large, crow
     catch_up.refresh_order_lines(metered, feed)
     assert bag(warehouse.read("order_lines")) == Counter(untouched + [line(number, 9, number) for number in exported])
     assert metered.meters["order_lines"].rows <= 2 * len(stored)
+
+
+@pytest.mark.parametrize(("broadcast_limit", "passes"), [("64k", 2), ("-1", 3)])
+def test_stranded_lines_take_two_passes_if_few_are_mistaken(spark, crowded_filters, tmp_path, broadcast_limit, passes):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    standing = [(row, row, None) for row in (1, *range(100))] + [(500, None, 150)]
+    keyless = [(None, 7, None), (7, None, None)]
+    stranded = [(row % 120, row, None) for row in range(100, 200)] + keyless
+    warehouse, schema = Warehouse(session, str(tmp_path)), "order_id bigint, src_row bigint, feed_id bigint"
+    warehouse.save("sales_orders", frame(session, standing + keyless, schema))
+    entry = {"pair_no": F.lit(1), "article": F.lit("A"), "quantity": F.lit(2)}
+    warehouse.replace(model.LINES_BY_ORDER, frame(session, standing + stranded, schema).withColumns(entry))
+
+    metered = MeteredWarehouse(warehouse, "order_lines")
+    drop_stranded_lines(metered)
+    assert bag(warehouse.read("order_lines"), "order_id", "src_row", "feed_id") == Counter(standing)
+    assert metered.meters["order_lines"].rows == passes * len(standing + stranded)
+
+
+def test_clashing_order_numbers_are_looked_up_once(as_if_large, tmp_path):
+    other, stored = (Warehouse(as_if_large, str(tmp_path / name)) for name in ("other", "stored"))
+    taken = [(2,), (2,), (5,), (None,), (8,)]
+    other.save("sales_orders", frame(as_if_large, [(5,), (3,), (None,), (2,)], "order_id bigint"))
+    stored.save("sales_orders", frame(as_if_large, taken, "order_id bigint"))
+    metered = MeteredWarehouse(stored, "sales_orders")
+    numbers = second_shop._Merge("shop", other, metered)._order_numbers()
+    assert bag(numbers) == Counter([(2, 9), (3, 3), (5, 10), (None, None)])
+    # The other pass finds the highest number.
+    assert metered.meters["sales_orders"].rows == 2 * len(taken)
+
+
+def test_a_narrowed_shop_scans_orders_and_lines_once(as_if_large, keyed):
+    metered = MeteredWarehouse(Warehouse(as_if_large, keyed.root), "sales_orders", "order_lines")
+    shop = StoredShop(metered).narrowed_to(frame(as_if_large, [(1,), (1,), (None,)], "order_id bigint"))
+    assert bag(shop.orders().join(shop.lines(), "order_id"), "order_id", "article", "quantity") == {(1, "B", 6): 1}
+    assert [meter.rows for meter in metered.meters.values()] == [keyed.read(name).count() for name in metered.meters]
