@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators import key_filter
-from tablewright.plans import catch_up, loads, model, second_shop
+from tablewright.operators import key_filter, validation
+from tablewright.plans import catch_up, loads, migration, model, second_shop
+from tablewright.plans.migration import REJECT_REPORTS, Migration
 from tablewright.plans.shop import StoredShop, drop_stranded_lines
+from tablewright.runtime import materialize
 from tablewright.sources.staging import Staging
 from tablewright.sources.warehouse import Warehouse
 from tests import shops
-from tests.support import bag, frame, session_with
+from tests.support import FailingWarehouse, Outage, bag, frame, session_with
 
 
 class Meter:
@@ -123,3 +125,23 @@ def test_a_narrowed_shop_scans_orders_and_lines_once(as_if_large, keyed):
     shop = StoredShop(metered).narrowed_to(frame(as_if_large, [(1,), (1,), (None,)], "order_id bigint"))
     assert bag(shop.orders().join(shop.lines(), "order_id"), "order_id", "article", "quantity") == {(1, "B", 6): 1}
     assert [meter.rows for meter in metered.meters.values()] == [keyed.read(name).count() for name in metered.meters]
+
+
+def test_a_stopped_and_resumed_migration_stores_only_shared_verdicts(spark, lone_patch, tmp_path):
+    orders = shops.SMALL_SHOP["stg_orders"]
+    orders = [*orders, orders[0], (7, *[None] * 8), (8, *[""] * 8), (9, *shops.order("x", "A", status=" Lost "))]
+    staging = Staging.in_folder(spark, shops.write_shop(tmp_path, shops.SMALL_SHOP | {"stg_orders": orders}))
+    whole, resumed = (Warehouse(spark, str(tmp_path / name)) for name in ("whole", "resumed"))
+    Migration(staging, whole).run()
+
+    meter = Meter(spark)
+    for module in (validation, migration):
+        lone_patch.setattr(module, "materialize", lambda rows: meter.watched(materialize(rows)))
+    with pytest.raises(Outage):
+        Migration(staging, FailingWarehouse(resumed, "products")).run()
+    assert all(map(resumed.exists, REJECT_REPORTS))
+    Migration(staging, resumed).resume()
+    # One pass gives the statuses and one the rejected orders.
+    assert meter.rows == 2 * len(orders)
+    assert set(bag(resumed.read("order_statuses"), "status_name")) == {("",), ("Lost",), ("New",)}
+    assert all(bag(resumed.read(name)) == bag(whole.read(name)) for name in model.TABLES + REJECT_REPORTS)
